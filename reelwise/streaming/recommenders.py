@@ -1,0 +1,299 @@
+"""Streaming jobs that answer live ratings with recommendations.
+
+They take ``similarities`` as a function and call it for every micro-batch, so a newly published
+similarity table is picked up without a restart.
+"""
+
+from collections.abc import Callable
+from datetime import timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.functions.clock import window_start
+from reelwise.operators.messages import event_time, message_ratings, rejected_messages
+from reelwise.operators.neighbours import (
+    distinct_offers,
+    minute_ratings,
+    nearest_other,
+    offer_neighbours,
+)
+from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
+from reelwise.operators.ratings import PAIR
+from reelwise.runtime import broadcast_if_small, run_together
+from reelwise.sources.store import FolderStore, Store
+from reelwise.sources.versions import ScheduledTable, VersionedTable
+from reelwise.streaming.job import HourlyLog, MicroBatch, StreamJob
+
+USER_MINUTE = ["batch_start", "uid"]
+USER_WINDOW = ["window_start", "uid"]
+MINUTE_RATING = "batch_start timestamp, uid bigint, mid bigint, rating double"
+
+TableReader = Callable[[], DataFrame]
+
+
+class RealtimeRecommender(StreamJob):
+    """Append the movies most like each user's best-rated ones of a minute to ``recommend``.
+
+    Offers are appended at once and never changed. If the rest of a minute arrives in a later
+    micro-batch, lower ratings add nothing and equal ones add their offers. A higher one also lists
+    the offers that it outdoes in ``recommend_withdrawn``, which ``result`` leaves out. So the
+    result does not depend on how the stream is cut. Bad messages go to ``rejected_messages``.
+
+    Args:
+        tables: where ``recommend`` lives, if not in ``out``. An existing table keeps its columns.
+    """
+
+    def __init__(self, out: FolderStore, similarities: TableReader, tables: Store | None = None):
+        super().__init__(out)
+        self.similarities = similarities
+        self.tables = tables or out
+        self.log = HourlyLog(out, "offers", MINUTE_RATING, time="batch_start", prefix="batch")
+        self.columns = self.log.columns
+        if self.tables.exists("recommend"):
+            present = {name.lower() for name in self.tables.read("recommend").columns}
+            self.columns = [name for name in ("origin", *self.columns) if name in present]
+
+    def process(self, batch: MicroBatch) -> None:
+        rejected = rejected_messages(batch.rows)
+        run_together(
+            self.spark,
+            lambda: self._offer(batch),
+            lambda: self.out.append_once("rejected_messages", rejected, batch.token),
+        )
+
+    def result(self) -> DataFrame:
+        if not self.tables.exists("recommend"):
+            return self.log.read().select(self.columns)
+        rows = self.tables.read("recommend").select(self.columns)
+        if not self.tables.exists("recommend_withdrawn"):
+            return rows
+        return rows.exceptAll(self.tables.read("recommend_withdrawn").select(self.columns))
+
+    def _offer(self, batch: MicroBatch) -> None:
+        ratings = batch.keep(minute_ratings(batch.rows))
+        hours = self.log.hours_of(ratings)
+        if earlier := self.log.earlier(hours, batch):
+            standing = batch.keep(best_with_ties(earlier, USER_MINUTE, "rating"))
+            withdrawn = _outdone(standing, ratings, "left_semi")
+            if not withdrawn.isEmpty():
+                self._append("recommend_withdrawn", withdrawn, batch)
+            ratings = _outdone(ratings, standing, "left_anti")
+        offers = offer_neighbours(ratings, self.similarities(), "batch_start")
+        self._append("recommend", self.log.append(offers, hours, batch), batch)
+
+    def _append(self, table: str, offers: DataFrame, batch: MicroBatch) -> None:
+        rows = offers.withColumn("origin", F.lit("realtime")).select(self.columns)
+        self.tables.append_once(table, rows, batch.token)
+
+
+def _outdone(rows: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
+    """Keep (semi) or drop (anti) the rows whose user has a higher rival rating in their minute."""
+    best = rivals.groupBy(USER_MINUTE).max("rating").toDF("minute", "user", "best")
+    return rows.join(best, F.expr("batch_start = minute AND uid = `user` AND rating < best"), how)
+
+
+class WindowedRecommender(StreamJob):
+    """Per user and window of event time: the one best-rated movie, and the one most like it.
+
+    A message received more than ``max_delay`` after its event time goes to ``late_messages``. So a
+    window is complete once the broker's clock is that far past its end, and only then is it
+    written. Should the stream deliver an old message even later, the window's row is corrected.
+    """
+
+    BEST_MESSAGE = (
+        "window_start timestamp, uid bigint, rated_mid bigint, rating double,"
+        " event_time timestamp, msg_id bigint"
+    )
+
+    def __init__(
+        self,
+        out: FolderStore,
+        similarities: TableReader,
+        window: timedelta = timedelta(minutes=5),
+        max_delay: timedelta = timedelta(minutes=10),
+    ):
+        super().__init__(out)
+        self.similarities, self.window, self.max_delay = similarities, window, max_delay
+        self.open = VersionedTable(out.root / "open_windows", self.BEST_MESSAGE)
+        self.table = VersionedTable(
+            out.root / "window_recommend", f"{self.BEST_MESSAGE}, mid bigint", self._best
+        )
+
+    def process(self, batch: MicroBatch) -> None:
+        # Even versions are left to `catch_up`, which closes the windows between two batches.
+        version = 2 * batch.number + 1
+        ratings = message_ratings(batch.rows).withColumn("event_time", event_time())
+        is_late = F.col("received_at") - F.col("event_time") > self.max_delay
+        on_time = ratings.where(~is_late).select(
+            window_start("event_time", int(self.window.total_seconds())).alias("window_start"),
+            "uid",
+            F.col("mid").alias("rated_mid"),
+            "rating",
+            "event_time",
+            "msg_id",
+        )
+        best = batch.keep(self._best(on_time.unionByName(self.open.read(version - 1))))
+        clock = batch.rows.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        age = F.lit(clock) - F.unix_seconds("window_start")
+        is_complete = age >= (self.window + self.max_delay).total_seconds()
+        run_together(
+            self.spark,
+            lambda: self._write(best.where(is_complete), version),
+            lambda: self.open.replace(best.where(~is_complete), version),
+            lambda: self.out.append_once("late_messages", ratings.where(is_late), batch.token),
+        )
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that ``stream`` holds now, then write the windows that are still open."""
+        super().catch_up(stream)
+        version = self.open.version() + 1
+        if version % 2 == 0:
+            self._write(self.open.read(), version)
+            self.open.replace(self.open.read().limit(0), version)
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("event_time", "msg_id")
+
+    def _write(self, windows: DataFrame, version: int) -> None:
+        nearest = nearest_other(self.similarities())
+        self.table.upsert(windows.join(nearest, "rated_mid", "left"), version)
+
+    @staticmethod
+    def _best(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, USER_WINDOW, latest_first("rating", "event_time", "msg_id"))
+
+
+class ScheduledRecommender(StreamJob):
+    """The real-time rule with a similarity table whose editions take effect at set moments.
+
+    Each minute uses the edition in force at its start, so no minute mixes two. A row that has been
+    written keeps its neighbour, whatever is published or replayed later.
+    """
+
+    def __init__(self, out: FolderStore, similarities: ScheduledTable):
+        super().__init__(out)
+        self.similarities = similarities
+        self.table = VersionedTable(
+            out.root / "minute_recommend",
+            "batch_start timestamp, uid bigint, rated_mid bigint, rating double,"
+            " sim_version string, mid bigint, written_in int",
+            self._settle,
+        )
+
+    def process(self, batch: MicroBatch) -> None:
+        ratings = batch.keep(minute_ratings(batch.rows).withColumnRenamed("mid", "rated_mid"))
+        editions = self.similarities.editions()
+        in_force = F.lit(None).cast("string")
+        for start, label, _ in editions:
+            in_force = F.when(F.unix_seconds("batch_start") >= start, label).otherwise(in_force)
+        labels = {row[0] for row in ratings.select(in_force).distinct().collect()}
+        if None in labels:
+            raise LookupError("some messages are older than the first similarity table")
+        if not labels:
+            return
+        tables = [
+            self.spark.read.parquet(path).withColumn("sim_version", F.lit(label))
+            for _, label, path in editions
+            if label in labels
+        ]
+        nearest = nearest_other(reduce(DataFrame.unionByName, tables), "sim_version")
+        rows = ratings.distinct().withColumns(
+            {"sim_version": in_force, "written_in": F.lit(batch.version)}
+        )
+        self.table.upsert(rows.join(nearest, ["sim_version", "rated_mid"], "left"), batch.version)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("written_in")
+
+    @staticmethod
+    def _settle(rows: DataFrame) -> DataFrame:
+        best = best_with_ties(rows, USER_MINUTE, "rating")
+        return first_per_key(best, [*USER_MINUTE, "rated_mid"], ["written_in"])
+
+
+class UpsertingRecommender(StreamJob):
+    """Keep one recommendation per user and movie, with the greatest weight it was ever given."""
+
+    def __init__(self, out: FolderStore, similarities: TableReader, recommend: DataFrame):
+        super().__init__(out)
+        self.similarities = similarities
+        self.table = VersionedTable(
+            out.root / "recommend_weights",
+            "uid bigint, mid bigint, rating double, stored double",
+            lambda rows: rows.groupBy(PAIR).agg(
+                F.max("rating").alias("rating"), F.max("stored").alias("stored")
+            ),
+        )
+        stored = recommend.where(F.col("mid").isNotNull()).withColumn("stored", F.col("rating"))
+        self.table.replace(stored, version=0)
+
+    def process(self, batch: MicroBatch) -> None:
+        ratings = batch.keep(minute_ratings(batch.rows))
+        offers = distinct_offers(ratings, self.similarities(), "batch_start")
+        self.table.upsert(offers.withColumn("stored", F.lit(None).cast("double")), batch.version)
+
+    def result(self) -> DataFrame:
+        outcome = (
+            F.when(F.isnull("stored"), "inserted")
+            .when(F.col("rating") > F.col("stored"), "raised")
+            .otherwise("kept")
+        )
+        return self.table.read().select(*PAIR, "rating", outcome.alias("outcome"))
+
+
+class UnseenRecommender(StreamJob):
+    """Per user and minute, the closest movie to their favourites that they have never rated.
+
+    The job remembers every live rating. A batch works out its users' answers again from the
+    earliest minute it brings for each, because a late rating also bears on the minutes after it.
+    """
+
+    def __init__(self, out: FolderStore, similarities: TableReader, history: DataFrame):
+        super().__init__(out)
+        self.similarities, self.history = similarities, history
+        self.rated = VersionedTable(
+            out.root / "live_ratings",
+            MINUTE_RATING,
+            lambda rows: rows.groupBy(*USER_MINUTE, "mid").agg(F.max("rating").alias("rating")),
+        )
+        preference = [*latest_first("written_in", "similarity"), "mid"]
+        self.table = VersionedTable(
+            out.root / "unseen_recommend",
+            "batch_start timestamp, uid bigint, mid bigint, similarity double, rating double,"
+            " written_in int",
+            lambda rows: first_per_key(rows, USER_MINUTE, preference),
+        )
+
+    def process(self, batch: MicroBatch) -> None:
+        ratings = batch.keep(minute_ratings(batch.rows))
+        self.rated.upsert(ratings, batch.version)
+        users = batch.keep(ratings.groupBy("uid").agg(F.min("batch_start").alias("since")))
+        users = broadcast_if_small(users, users.count())
+        rated = batch.keep(self.rated.look_up(users.select("uid"), batch.version))
+        open_minutes = rated.join(users, "uid").where("batch_start >= since").drop("since")
+        favourites = best_with_ties(open_minutes, USER_MINUTE, "rating")
+
+        always = F.lit(float("-inf"))
+        seen = (
+            self.history.join(users, "uid", "left_semi")
+            .select(*PAIR, always.alias("seen_at"))
+            .unionByName(rated.select(*PAIR, F.unix_seconds("batch_start").alias("seen_at")))
+            .groupBy("uid", F.col("mid").alias("sim_id"))
+            .agg(F.min("seen_at").alias("seen_at"))
+        )
+        links = self.similarities().groupBy("mid", "sim_id")
+        candidates = (
+            favourites.join(links.agg(F.max("similarity").alias("similarity")), "mid")
+            .join(seen, ["uid", "sim_id"], "left")
+            .where(F.isnull("seen_at") | (F.col("seen_at") > F.unix_seconds("batch_start")))
+            .selectExpr(*USER_MINUTE, "sim_id AS mid", "similarity", "rating")
+        )
+        # An empty row per minute replaces an earlier answer for which no candidate is left.
+        rows = candidates.unionByName(open_minutes.select(USER_MINUTE), allowMissingColumns=True)
+        self.table.upsert(rows.withColumn("written_in", F.lit(batch.version)), batch.version)
+
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.col("mid").isNotNull()).drop("written_in")
