@@ -88,7 +88,7 @@ def ratings_database_roundtrip(
     spark: SparkSession,
     data_dir: str,
     url: str | None = None,
-    options: Mapping[str, str] | None = None,
+    credentials: Mapping[str, str] | None = None,
     append_from: datetime = FIRST_APPENDED_MOMENT,
 ) -> DataFrame:
     """Load the older ratings into a new database table, append the rest and read all back.
@@ -98,7 +98,7 @@ def ratings_database_roundtrip(
     ratings = spell_out_non_finite(read_table(spark, data_dir, "ratings"), "rating")
     is_old = (F.col("rated_at") < append_from).eqNullSafe(True)
     with nullcontext(url) if url else private_database(spark) as address:
-        database = DatabaseStore(spark, address, options)
+        database = DatabaseStore(spark, address, credentials)
         database.create("ratings", ratings.where(is_old))
         database.append_once("ratings", ratings.where(~is_old), f"from-{append_from.date()}")
         return materialize(restore_non_finite(database.read("ratings"), "rating"))

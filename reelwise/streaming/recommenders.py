@@ -122,7 +122,7 @@ class WindowedRecommender(StreamJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
-        # Even versions are left to `catch_up`, which closes the windows between two batches.
+        # Even versions are left to `run`, which closes the windows between two batches.
         version = 2 * batch.number + 1
         ratings = message_ratings(batch.rows).withColumn("event_time", event_time())
         is_late = F.col("received_at") - F.col("event_time") > self.max_delay
@@ -145,9 +145,9 @@ class WindowedRecommender(StreamJob):
             lambda: self.out.append_once("late_messages", ratings.where(is_late), batch.token),
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that ``stream`` holds now, then write the windows that are still open."""
-        super().catch_up(stream)
+    def run(self, stream: DataFrame, every_seconds: float | None = None) -> DataFrame:
+        """Run the query to its end, then write the windows that are still open."""
+        self.start(stream, every_seconds).awaitTermination()
         version = self.open.version() + 1
         if version % 2 == 0:
             self._write(self.open.read(), version)

@@ -1,6 +1,8 @@
 """Running SQL in DuckDB and comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same(ours, theirs)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on ``frame``, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float | list)]
     loose = [round(v, 6) + 0.0 if isinstance(v, float) else v for v in row]
