@@ -30,13 +30,13 @@ class IdDictionary:
 
     @classmethod
     def of(cls, entities: DataFrame) -> "IdDictionary":
-        """Number distinct ``(side, entity_id)`` rows."""
-        numbered = number_rows(entities.select("side", "entity_id"), ["side"], ["entity_id"], "n")
+        """Number distinct ``(side, entity_id)`` rows; their other columns are kept."""
+        numbered = number_rows(entities, ["side"], ["entity_id"], "n")
         index = F.col("n") - 1
         dense_id = F.when(index <= MAX_DENSE_ID, index.cast("int")).otherwise(
             F.raise_error("too many distinct ids for a 32-bit dictionary")
         )
-        return cls(materialize(numbered.select("side", "entity_id", dense_id.alias("dense_id"))))
+        return cls(materialize(numbered.select(*entities.columns, dense_id.alias("dense_id"))))
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace ``uid`` and ``mid``, whichever ``frame`` has, with their dense ids."""

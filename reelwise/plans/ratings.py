@@ -134,7 +134,7 @@ def dense_id_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None
     """Number users and movies from 0 in id order. Writes ``id_dictionary`` and ``dense_ratings``."""
     out = output_store(spark, out_dir, "dense-ids")
     ratings = usable_ratings(spark, data_dir)
-    dictionary = IdDictionary.of(rating_counts(ratings))
+    dictionary = IdDictionary.of(rating_counts(ratings).drop("rating_count"))
     entries, _ = run_together(
         spark,
         lambda: out.publish("id_dictionary", dictionary.entries),

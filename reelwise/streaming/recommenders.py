@@ -8,17 +8,12 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.clock import window_start
 from reelwise.operators.messages import event_time, message_ratings, rejected_messages
-from reelwise.operators.neighbours import (
-    distinct_offers,
-    minute_ratings,
-    nearest_other,
-    offer_neighbours,
-)
+from reelwise.operators.neighbours import minute_ratings, nearest_other, offer_neighbours
 from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
 from reelwise.operators.ratings import PAIR
 from reelwise.runtime import broadcast_if_small, run_together
@@ -33,13 +28,50 @@ MINUTE_RATING = "batch_start timestamp, uid bigint, mid bigint, rating double"
 TableReader = Callable[[], DataFrame]
 
 
+class OfferLog(HourlyLog):
+    """Every offer that the real-time rule has made, for minutes that span several micro-batches.
+
+    When more of a user's minute arrives, lower ratings add nothing and equal ones add their offers.
+    A higher one also withdraws the offers that it outdoes. So the offers that stand do not depend
+    on how the stream is cut.
+    """
+
+    def __init__(self, store: FolderStore):
+        super().__init__(store, "offers", MINUTE_RATING, time="batch_start", prefix="batch")
+
+    def record(
+        self, ratings: DataFrame, similarities: DataFrame, batch: MicroBatch
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """Apply the rule to a batch. Returns its offers, and those it withdraws if there are any."""
+        ratings = batch.keep(ratings)
+        hours = self.hours_of(ratings)
+        withdrawn = None
+        if (earlier := self.earlier(hours, batch)) is not None:
+            standing = batch.keep(best_with_ties(earlier, USER_MINUTE, "rating"))
+            outdone = batch.keep(_outdone(standing, ratings, "left_semi"))
+            withdrawn = None if outdone.isEmpty() else outdone
+            ratings = _outdone(ratings, standing, "left_anti")
+        offers = offer_neighbours(ratings, similarities, "batch_start")
+        return self.append(offers, hours, batch), withdrawn
+
+    def standing(self, users: DataFrame) -> DataFrame:
+        """All offers to the given users that have not been withdrawn."""
+        offers = self.read().select(self.columns).join(users.select("uid"), "uid", "left_semi")
+        return best_with_ties(offers, USER_MINUTE, "rating")
+
+
+def _outdone(rows: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
+    """Keep (semi) or drop (anti) the rows whose user has a higher rival rating in their minute."""
+    best = rivals.groupBy(USER_MINUTE).max("rating").toDF("minute", "user", "best")
+    return rows.join(best, F.expr("batch_start = minute AND uid = `user` AND rating < best"), how)
+
+
 class RealtimeRecommender(StreamJob):
     """Append the movies most like each user's best-rated ones of a minute to ``recommend``.
 
-    Offers are appended at once and never changed. If the rest of a minute arrives in a later
-    micro-batch, lower ratings add nothing and equal ones add their offers. A higher one also lists
-    the offers that it outdoes in ``recommend_withdrawn``, which ``result`` leaves out. So the
-    result does not depend on how the stream is cut. Bad messages go to ``rejected_messages``.
+    Offers are appended at once and never changed. Those that the rest of their minute outdoes are
+    listed in ``recommend_withdrawn``, which ``result`` leaves out. Bad messages go to
+    ``rejected_messages``.
 
     Args:
         tables: where ``recommend`` lives, if not in ``out``. An existing table keeps its columns.
@@ -49,7 +81,7 @@ class RealtimeRecommender(StreamJob):
         super().__init__(out)
         self.similarities = similarities
         self.tables = tables or out
-        self.log = HourlyLog(out, "offers", MINUTE_RATING, time="batch_start", prefix="batch")
+        self.log = OfferLog(out)
         self.columns = self.log.columns
         if self.tables.exists("recommend"):
             present = {name.lower() for name in self.tables.read("recommend").columns}
@@ -72,28 +104,16 @@ class RealtimeRecommender(StreamJob):
         return rows.exceptAll(self.tables.read("recommend_withdrawn").select(self.columns))
 
     def _offer(self, batch: MicroBatch) -> None:
-        ratings = batch.keep(minute_ratings(batch.rows))
-        hours = self.log.hours_of(ratings)
-        if earlier := self.log.earlier(hours, batch):
-            standing = batch.keep(best_with_ties(earlier, USER_MINUTE, "rating"))
-            withdrawn = _outdone(standing, ratings, "left_semi")
-            if not withdrawn.isEmpty():
-                self._append("recommend_withdrawn", withdrawn, batch)
-            ratings = _outdone(ratings, standing, "left_anti")
-        offers = offer_neighbours(ratings, self.similarities(), "batch_start")
-        self._append("recommend", self.log.append(offers, hours, batch), batch)
+        offers, withdrawn = self.log.record(minute_ratings(batch.rows), self.similarities(), batch)
+        self._append("recommend", offers, batch)
+        if withdrawn is not None:
+            self._append("recommend_withdrawn", withdrawn, batch)
 
     def _append(self, table: str, offers: DataFrame, batch: MicroBatch) -> None:
         rows = offers.withColumn("origin", F.lit("realtime")).select(self.columns)
         self.tables.append_once(table, rows, batch.token)
 
 
-def _outdone(rows: DataFrame, rivals: DataFrame, how: str) -> DataFrame:
-    """Keep (semi) or drop (anti) the rows whose user has a higher rival rating in their minute."""
-    best = rivals.groupBy(USER_MINUTE).max("rating").toDF("minute", "user", "best")
-    return rows.join(best, F.expr("batch_start = minute AND uid = `user` AND rating < best"), how)
-
-
 class WindowedRecommender(StreamJob):
     """Per user and window of event time: the one best-rated movie, and the one most like it.
 
@@ -215,33 +235,59 @@ class ScheduledRecommender(StreamJob):
 
 
 class UpsertingRecommender(StreamJob):
-    """Keep one recommendation per user and movie, with the greatest weight it was ever given."""
+    """Keep one recommendation per user and movie, with the greatest weight it was ever given.
+
+    An offer can only raise a weight, so it is upserted without reading the table. Only a pair that
+    loses an offer is worked out again from the log, in a row that overrules all earlier ones.
+    """
 
     def __init__(self, out: FolderStore, similarities: TableReader, recommend: DataFrame):
         super().__init__(out)
         self.similarities = similarities
+        self.log = OfferLog(out)
         self.table = VersionedTable(
             out.root / "recommend_weights",
-            "uid bigint, mid bigint, rating double, stored double",
-            lambda rows: rows.groupBy(PAIR).agg(
-                F.max("rating").alias("rating"), F.max("stored").alias("stored")
-            ),
+            "uid bigint, mid bigint, stored double, offered double, written_in int, reset_in int",
+            self._heaviest,
+        )
+        pairs = recommend.where(F.col("mid").isNotNull()).groupBy(PAIR)
+        stored = pairs.agg(F.max("rating").alias("stored")).selectExpr(
+            "*", "double(null) AS offered", "0 AS written_in", "0 AS reset_in"
         )
-        stored = recommend.where(F.col("mid").isNotNull()).withColumn("stored", F.col("rating"))
         self.table.replace(stored, version=0)
 
     def process(self, batch: MicroBatch) -> None:
-        ratings = batch.keep(minute_ratings(batch.rows))
-        offers = distinct_offers(ratings, self.similarities(), "batch_start")
-        self.table.upsert(offers.withColumn("stored", F.lit(None).cast("double")), batch.version)
+        ratings, similarities = minute_ratings(batch.rows), self.similarities()
+        offers, withdrawn = self.log.record(ratings.distinct(), similarities.distinct(), batch)
+        changes = offers.withColumn("reset_in", F.lit(0))
+        if withdrawn is not None:
+            lowered = withdrawn.select(PAIR).distinct()
+            remaining = lowered.join(self.log.standing(lowered), PAIR, "left")
+            changes = changes.unionByName(remaining.withColumn("reset_in", F.lit(batch.version)))
+        weights = changes.where(F.col("mid").isNotNull()).groupBy(PAIR).agg(
+            F.lit(None).cast("double").alias("stored"),
+            F.max("rating").alias("offered"),
+            F.lit(batch.version).alias("written_in"),
+            F.max("reset_in").alias("reset_in"),
+        )
+        self.table.upsert(weights, batch.version)
 
     def result(self) -> DataFrame:
         outcome = (
             F.when(F.isnull("stored"), "inserted")
-            .when(F.col("rating") > F.col("stored"), "raised")
+            .when(F.col("offered") > F.col("stored"), "raised")
             .otherwise("kept")
         )
-        return self.table.read().select(*PAIR, "rating", outcome.alias("outcome"))
+        rating = F.greatest("stored", "offered")
+        weights = self.table.read().where(rating.isNotNull())
+        return weights.select(*PAIR, rating.alias("rating"), outcome.alias("outcome"))
+
+    @staticmethod
+    def _heaviest(rows: DataFrame) -> DataFrame:
+        counts = F.col("written_in") >= F.max("reset_in").over(Window.partitionBy(PAIR))
+        current = rows.withColumn("offered", F.when(counts, F.col("offered")))
+        values = [name for name in rows.columns if name not in PAIR]
+        return current.groupBy(PAIR).agg(*[F.max(name).alias(name) for name in values])
 
 
 class UnseenRecommender(StreamJob):
