@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelwise.kernels.matching import NO_DIRECTION, TIE_SCALE
+from reelwise.kernels.cells import NO_DIRECTION
+from reelwise.kernels.selection import TIE_SCALE
 
 # Longer sums would outgrow the size of method that the JVM compiles to machine code.
 MAX_UNROLLED_LENGTH = 32

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+ArrowRows = pa.Table | pa.RecordBatch
 
 
 def flat(column: ArrowColumn) -> np.ndarray:
@@ -39,6 +40,11 @@ def from_matrix(rows: np.ndarray) -> pa.ListArray:
     return to_lists(np.full(len(rows), rows.shape[1]), rows.ravel())
 
 
+def pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+    """``values`` cut into consecutive pieces of at most ``size``."""
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal neighbours in ``keys`` starts, and how long it is."""
     changes = np.ones(len(keys), bool)

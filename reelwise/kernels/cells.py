@@ -1,105 +1,175 @@
-"""A coarse map of a vector table: cell centres, and what a cell can score at best."""
+"""Dividing vectors into cells, and bounding what the members of a cell can score.
 
-from typing import NamedTuple
+A division is learned from a sample and steers speed only. Each member gets an *extent*, and a
+cell's *ceiling* for a query follows from the greatest extent among its actual members, so it holds
+however poor the sample was.
+"""
+
+from collections.abc import Iterable
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from reelwise.kernels.matching import NO_DIRECTION, SCORES_PER_STEP
+# The cosine of a zero vector with any vector.
+NO_DIRECTION = -1.0
+# Arrays of this many scores stay in the processor's cache.
+SCORES_PER_STEP = 1 << 18
+SAMPLE_ROWS_PER_CELL = 32
+K_MEANS_STEPS = 10
+# Widens every ceiling by more than its floating-point error.
+SLACK = 1e-6
 
-LLOYD_STEPS = 10
-# Widens every bound by more than its floating-point error.
-BOUND_SLACK = 1e-6
 
+class DirectionCells(NamedTuple):
+    """Cells of unit vectors for cosines. A member's extent is its distance to the nearest centre."""
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every vector, the index of the closest centre and the distance to it."""
-    step = max(1, SCORES_PER_STEP // len(centres))
-    nearest = np.concatenate(
-        [
-            _closeness(vectors[start : start + step], centres).argmax(axis=1)
-            for start in range(0, len(vectors), step)
-        ]
-    )
-    return nearest.astype(np.int32), np.linalg.norm(vectors - centres[nearest], axis=1)
+    centres: np.ndarray
+
+    @classmethod
+    def learn(cls, sample: np.ndarray, count: int) -> Self:
+        """Up to ``count`` cells around the k-means centres of a sample."""
+        distinct = np.unique(sample, axis=0)
+        centres = np.random.default_rng(0).permutation(distinct)[:count]
+        for _ in range(K_MEANS_STEPS):
+            nearest, _ = nearest_centres(distinct, centres)
+            sums = np.zeros_like(centres)
+            np.add.at(sums, nearest, distinct)
+            sizes = np.bincount(nearest, minlength=len(centres))
+            centres = sums[sizes > 0] / sizes[sizes > 0, None]
+        return cls(centres)
+
+    @property
+    def cell_count(self) -> int:
+        """How many cells there are, including any that stay empty."""
+        return len(self.centres)
+
+    def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every vector's cell and extent. A zero vector scores least and widens no cell."""
+        cells, distances = nearest_centres(vectors, self.centres)
+        return cells, distances * vectors.any(axis=1)
+
+    def promise(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and cell, a number that is greater where good matches are more likely."""
+        return _closeness(queries, self.centres)
+
+    def ceilings(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Per unit query and cell, a cosine that no member exceeds.
+
+        Members lie within the ball around their centre, and beyond the plane halfway between it and
+        the centre that is nearest to the query. The query is at least as far from them as from
+        either of the two.
+        """
+        closeness = _closeness(queries, self.centres)
+        home = self.centres[closeness.argmax(axis=1)]
+        between_centres = _distances((home**2).sum(axis=1), _closeness(home, self.centres))
+        to_plane = (closeness.max(axis=1, keepdims=True) - closeness) / (between_centres + SLACK)
+        to_ball = _distances(np.ones(len(queries)), closeness) - extents
+        return (1 - np.maximum(to_plane, to_ball) ** 2 / 2).clip(NO_DIRECTION) + SLACK
+
+
+class LengthBands(NamedTuple):
+    """Cells for dot products, from the longest vectors to the shortest. The extent is the length.
+
+    A dot product cannot exceed the product of two lengths, and in factor models that rules out all
+    but the longest few vectors (Teflioudi, Gemulla and Mykytiuk, "LEMP", 2015).
+    """
+
+    edges: np.ndarray
+
+    @classmethod
+    def learn(cls, sample: np.ndarray, count: int) -> Self:
+        """Up to ``count`` bands that hold equal shares of a sample."""
+        lengths = np.sort(np.linalg.norm(sample, axis=1))
+        return cls(np.unique(lengths[len(lengths) * np.arange(1, count) // count]))
+
+    @property
+    def cell_count(self) -> int:
+        """How many cells there are, including any that stay empty."""
+        return len(self.edges) + 1
+
+    def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every vector's cell and extent."""
+        lengths = np.linalg.norm(vectors, axis=1)
+        edges_reached = np.searchsorted(self.edges, lengths, side="right")
+        return (len(self.edges) - edges_reached).astype(np.int32), lengths
+
+    def promise(self, queries: np.ndarray) -> np.ndarray:
+        """Per query and cell, a number that is greater where good matches are more likely."""
+        return np.broadcast_to(-np.arange(self.cell_count), (len(queries), self.cell_count))
 
+    def ceilings(self, queries: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Per query and cell, a dot product that no member exceeds."""
+        return np.outer(np.linalg.norm(queries, axis=1), extents * (1 + SLACK)) + SLACK
 
-def spread_centres(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` k-means centres of a sample. They steer speed only, never results."""
-    distinct = np.unique(sample, axis=0)
-    centres = np.random.default_rng(0).permutation(distinct)[:count]
-    for _ in range(LLOYD_STEPS):
-        nearest, _ = nearest_centres(distinct, centres)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, distinct)
-        sizes = np.bincount(nearest, minlength=len(centres))
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
+
+Division = DirectionCells | LengthBands
+
+
+def learn_division(sample: np.ndarray, count: int, by_cosine: bool) -> Division:
+    """The kind of division that suits the score, with up to ``count`` cells."""
+    return (DirectionCells if by_cosine else LengthBands).learn(sample, count)
 
 
 class CellMap(NamedTuple):
-    """Non-empty cells, each holding the candidates that are closest to its centre."""
+    """A division with the size, the greatest extent and the smallest id of every cell.
 
-    by_cosine: bool
-    numbers: np.ndarray
-    centres: np.ndarray
+    A zero vector ties with all candidates, so it is led to the cells with the smallest ids.
+    """
+
+    division: Division
     sizes: np.ndarray
-    radii: np.ndarray
+    extents: np.ndarray
     first_ids: np.ndarray
 
-    def preference(self, queries: np.ndarray) -> np.ndarray:
-        """For every query, the cells from the most promising to the least.
+    @classmethod
+    def of(cls, division: Division, measures: Iterable[tuple]) -> Self:
+        """The map for rows ``(cell, size, extent, first_id)`` of the cells that have members."""
+        measured = {cell: values for cell, *values in measures}
+        rows = [measured.get(cell, (0, 0.0, 0)) for cell in range(division.cell_count)]
+        return cls(division, *map(np.array, zip(*rows)))
 
-        A zero vector ties with all candidates, so it wants the cells with the smallest ids.
-        """
-        if self.by_cosine:
-            promise = _closeness(queries, self.centres)
-        else:
-            promise = queries @ self.centres.T
-        order = np.argsort(-promise, axis=1)
-        order[~queries.any(axis=1)] = np.argsort(self.first_ids)
+    def preference(self, queries: np.ndarray) -> np.ndarray:
+        """For every query, the cells from the most promising to the least."""
+        order = np.argsort(np.where(self.sizes > 0, -self.division.promise(queries), np.inf))
+        order[~queries.any(axis=1)] = np.lexsort((self.first_ids, self.sizes == 0))
         return order
 
     def first_choice(self, queries: np.ndarray, wanted: np.ndarray, probes: int) -> np.ndarray:
         """Mark each query's ``probes`` best cells, and more until they hold ``wanted`` rows."""
         order = self.preference(queries)
         sizes = self.sizes[order]
-        at_least = np.where(queries.any(axis=1), probes, wanted)
-        taken = (sizes.cumsum(axis=1) - sizes < wanted[:, None]) | (
-            np.arange(len(self.sizes)) < at_least[:, None]
-        )
-        chosen = np.empty_like(taken)
-        np.put_along_axis(chosen, order, taken, axis=1)
-        return chosen
+        still_short = sizes.cumsum(axis=1) - sizes < wanted[:, None]
+        probed = np.arange(len(self.sizes)) < np.where(queries.any(axis=1), probes, wanted)[:, None]
+        chosen = np.empty_like(probed)
+        np.put_along_axis(chosen, order, still_short | probed, axis=1)
+        return chosen & (self.sizes > 0)
 
     def challengers(
         self, queries: np.ndarray, floors: np.ndarray, last_ids: np.ndarray
     ) -> np.ndarray:
         """Mark the cells that might beat a list ending in score ``floors`` and id ``last_ids``."""
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        reach = self.radii + BOUND_SLACK * (self.radii + np.linalg.norm(self.centres, axis=1))
-        ceilings = queries @ self.centres.T + lengths * reach
-        if self.by_cosine:
-            ceilings = np.minimum(ceilings, 1 - self._gaps(queries) ** 2 / 2).clip(NO_DIRECTION)
-        possible = ceilings + BOUND_SLACK >= floors[:, None]
+        possible = self.division.ceilings(queries, self.extents) >= floors[:, None]
         zero = ~queries.any(axis=1)
         possible[zero] = np.isinf(floors[zero, None]) | (self.first_ids < last_ids[zero, None])
-        return possible
+        return possible & (self.sizes > 0)
 
-    def _gaps(self, queries: np.ndarray) -> np.ndarray:
-        """A lower bound on the distance from each unit query to the members of each cell.
 
-        Members lie within the cell's radius, and beyond the plane halfway between its centre and
-        the centre that is closest to the query.
-        """
-        closeness = _closeness(queries, self.centres)
-        home = self.centres[closeness.argmax(axis=1)]
-        squares = (home**2).sum(axis=1, keepdims=True) - 2 * _closeness(home, self.centres)
-        lead = closeness.max(axis=1, keepdims=True) - closeness
-        to_plane = lead / (np.sqrt(squares.clip(0)) + BOUND_SLACK)
-        to_ball = np.sqrt((1 - 2 * closeness).clip(0)) - self.radii
-        return np.maximum(to_plane, to_ball)
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every vector, the index of the closest centre and the distance to it."""
+    step = max(1, SCORES_PER_STEP // len(centres))
+    nearest = np.concatenate(
+        [
+            _closeness(vectors[start : start + step], centres).argmax(axis=1)
+            for start in range(0, len(vectors), step)
+        ]
+    )
+    return nearest.astype(np.int32), np.linalg.norm(vectors - centres[nearest], axis=1)
 
 
 def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Half of (squared norm of the vector minus squared distance to the centre)."""
     return vectors @ centres.T - (centres**2).sum(axis=1) / 2
+
+
+def _distances(squared_norms: np.ndarray, closeness: np.ndarray) -> np.ndarray:
+    return np.sqrt((squared_norms[:, None] - 2 * closeness).clip(0))

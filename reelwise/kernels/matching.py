@@ -1,18 +1,38 @@
-"""The best candidates for a block of query vectors, by dot product or cosine."""
+"""The best of a task's candidates for a block of query vectors, by dot product or cosine.
 
-from collections.abc import Iterator
+The candidates are divided into small cells. A query gets a first list from its most promising
+cells, and then scores only those other cells whose ceiling reaches the end of that list.
+"""
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from reelwise.kernels.arrays import flat, list_lengths, list_values, matrix, position_in_run
-
-# Scores are compared at nine decimals; the smaller id wins a tie.
-TIE_SCALE = 1e9
-# The cosine of a zero vector with any vector.
-NO_DIRECTION = -1.0
-
-SCORES_PER_STEP = 1 << 19
+from reelwise.kernels.arrays import (
+    ArrowRows,
+    flat,
+    list_lengths,
+    list_values,
+    matrix,
+    pieces,
+    position_in_run,
+    runs,
+)
+from reelwise.kernels.cells import (
+    NO_DIRECTION,
+    SAMPLE_ROWS_PER_CELL,
+    SCORES_PER_STEP,
+    CellMap,
+    learn_division,
+)
+from reelwise.kernels.selection import best_in_rows, descending
+
+ROWS_PER_CELL = 512
+MAX_CELLS = 128
+MATCHES_PER_STEP = 1 << 22
+GREATEST_ID = np.iinfo(np.int64).max
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -22,85 +42,129 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
 
 
-def vectors_of(rows: pa.Table | pa.RecordBatch, by_cosine: bool) -> np.ndarray:
+def vectors_of(rows: ArrowRows, by_cosine: bool) -> np.ndarray:
     """The ``features`` of ``rows``, scaled so that dot products are the wanted scores."""
     vectors = matrix(rows["features"])
     return unit_rows(vectors) if by_cosine else vectors
 
 
+class _Queries(NamedTuple):
+    ids: np.ndarray
+    depths: np.ndarray
+    floors: np.ndarray
+    # The most candidates that a query can get through before its list is full.
+    reaches: np.ndarray
+    vectors: np.ndarray
+    skips: pa.Array
+
+    def take(self, rows: np.ndarray) -> Self:
+        *arrays, skips = self
+        return self._make([*(array[rows] for array in arrays), skips.take(rows)])
+
+
+class _Matches(NamedTuple):
+    queries: np.ndarray = np.empty(0, np.int64)
+    ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0)
+
+
 class Candidates:
     """A bounded, non-empty set of ``(id, features)`` rows that queries are matched against."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, by_cosine: bool):
+    def __init__(self, rows: ArrowRows, by_cosine: bool):
         rows = rows.select(["id", "features"]).sort_by("id")
-        self.ids = flat(rows["id"])
         self.by_cosine = by_cosine
+        self.ids = flat(rows["id"])
         self.vectors = vectors_of(rows, by_cosine)
-        self.zeros = np.flatnonzero(~self.vectors.any(axis=1))
-
-    def match(self, queries: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        self.earlier_copies = _earlier_copies(self.vectors)
+
+        cell_count = min(MAX_CELLS, len(rows) // ROWS_PER_CELL + 1)
+        sample = self.vectors[:: len(rows) // (cell_count * SAMPLE_ROWS_PER_CELL) + 1]
+        division = learn_division(sample, cell_count, by_cosine)
+        cells, extents = division.assign(self.vectors)
+        self.members = {cell: np.flatnonzero(cells == cell) for cell in np.unique(cells)}
+        self.cells = CellMap.of(
+            division,
+            [(cell, len(m), extents[m].max(), self.ids[m[0]]) for cell, m in self.members.items()],
+        )
+
+    def match(self, rows: ArrowRows) -> Iterator[pa.RecordBatch]:
         """Rows ``(id, place, match_id, score, depth)``: each query's ``depth`` best candidates.
 
         Candidates that the query lists in ``skip`` or that score below its ``floor`` are left out.
         """
-        step = max(8, SCORES_PER_STEP // len(self.ids))
-        ids, depths, floors = (flat(queries[name]) for name in ("id", "depth", "floor"))
-        vectors = vectors_of(queries, self.by_cosine)
-        skip_rows, skip_columns = self._locate(queries["skip"])
-        found, pending = [], 0
-        for start in range(0, len(ids), step):
-            part = slice(start, start + step)
-            scores = self._scores(vectors[part])
-            skipped = slice(*np.searchsorted(skip_rows, [start, start + step]))
-            scores[skip_rows[skipped] - start, skip_columns[skipped]] = -np.inf
-            rows, places, columns = _best_cells(scores, depths[part], floors[part])
-            found.append((rows + start, places, columns, scores[rows, columns]))
-            pending += len(rows)
-            if pending >= SCORES_PER_STEP or start + step >= len(ids):
-                rows, places, columns, values = map(np.concatenate, zip(*found))
-                yield pa.record_batch(
-                    [ids[rows], places, self.ids[columns], values + 0.0, depths[rows]],
-                    names=["id", "place", "match_id", "score", "depth"],
-                )
-                found, pending = [], 0
-
-    def _scores(self, vectors: np.ndarray) -> np.ndarray:
-        scores = vectors @ self.vectors.T
-        if self.by_cosine:
-            scores[:, self.zeros] = NO_DIRECTION
-            scores[~vectors.any(axis=1)] = NO_DIRECTION
-        return scores
-
-    def _locate(self, id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The score matrix cells of the listed ids that are among these candidates."""
-        wanted = list_values(id_lists)
-        rows = np.repeat(np.arange(len(id_lists)), list_lengths(id_lists))
-        columns = np.searchsorted(self.ids, wanted).clip(max=len(self.ids) - 1)
-        present = self.ids[columns] == wanted
-        return rows[present], columns[present]
-
-
-def _best_cells(scores: np.ndarray, depths: np.ndarray, floors: np.ndarray) -> tuple:
-    """Row, place and column of each row's best scores, ties going to the leftmost column.
-
-    Sorting whole rows would cost more than computing them. The n-th greatest of the maxima of
-    disjoint column groups is a bar that at least n scores reach, so only those are sorted.
-    """
-    width, deepest = scores.shape[1], int(depths.max())
-    bar = np.maximum(floors, np.finfo(float).min / (2 * TIE_SCALE))
-    if 4 * deepest <= width:
-        groups = np.arange(0, width, width // (4 * deepest))
-        maxima = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
-        bar = np.maximum(bar, maxima[np.arange(len(scores)), -depths])
-    rows, columns = np.divmod(np.flatnonzero(scores >= bar[:, None] - 1.5 / TIE_SCALE), width)
-    keys = np.rint(scores[rows, columns] * TIE_SCALE)
-
-    bar_keys = np.rint(bar * TIE_SCALE)[rows]
-    keep, tied = keys > bar_keys, np.flatnonzero(keys == bar_keys)
-    keep[tied[position_in_run(rows[tied]) < deepest]] = True
-    rows, columns, keys = rows[keep], columns[keep], keys[keep]
-
-    columns = columns[np.lexsort((-keys, rows))]
-    places = position_in_run(rows).astype(np.int32) + 1
-    listed = places <= depths[rows]
-    return rows[listed], places[listed], columns[listed]
+        ids, depths, floors = (flat(rows[name]) for name in ("id", "depth", "floor"))
+        reaches, vectors = depths + list_lengths(rows["skip"]), vectors_of(rows, self.by_cosine)
+        queries = _Queries(ids, depths, floors, reaches, vectors, rows["skip"])
+        most_matches = np.minimum(depths * len(self.members), len(self.ids))
+        for start, length in zip(*runs(most_matches.cumsum() // MATCHES_PER_STEP)):
+            yield self._lists(queries.take(np.arange(start, start + length)))
+
+    def _lists(self, queries: _Queries) -> pa.RecordBatch:
+        first = self.cells.first_choice(queries.vectors, queries.reaches, probes=1)
+        found, places = _merge(self._visit(queries, first), queries.depths)
+
+        is_end = places == queries.depths[found.queries]
+        floors, last_ids = queries.floors.copy(), np.full(len(queries.ids), GREATEST_ID)
+        floors[found.queries[is_end]] = found.scores[is_end]
+        last_ids[found.queries[is_end]] = found.ids[is_end]
+        second = self.cells.challengers(queries.vectors, floors, last_ids) & ~first
+        rivals = self._visit(queries._replace(floors=floors), second)
+
+        found, places = _merge([found, *rivals], queries.depths)
+        return pa.record_batch(
+            {
+                "id": queries.ids[found.queries],
+                "place": places,
+                "match_id": found.ids,
+                # Adding zero turns a negative zero into a plain one.
+                "score": found.scores + 0.0,
+                "depth": queries.depths[found.queries],
+            }
+        )
+
+    def _visit(self, queries: _Queries, chosen: np.ndarray) -> Iterator[_Matches]:
+        """Each query's best members in every cell that is marked for it."""
+        for cell in np.flatnonzero(chosen.any(axis=0)):
+            visitors, members = np.flatnonzero(chosen[:, cell]), self.members[cell]
+            members = members[self.earlier_copies[members] < queries.reaches[visitors].max()]
+            if not len(members):
+                continue
+            ids, vectors = self.ids[members], self.vectors[members]
+            is_zero = ~vectors.any(axis=1)
+            for positions in pieces(visitors, SCORES_PER_STEP // len(members) + 1):
+                part = queries.take(positions)
+                scores = part.vectors @ vectors.T
+                if self.by_cosine:
+                    scores[:, is_zero] = scores[~part.vectors.any(axis=1)] = NO_DIRECTION
+                scores[_locate(part.skips, ids)] = -np.inf
+                rows, columns = best_in_rows(scores, part.depths, part.floors)
+                yield _Matches(positions[rows], ids[columns], scores[rows, columns])
+
+
+def _merge(parts: Iterable[_Matches], depths: np.ndarray) -> tuple[_Matches, np.ndarray]:
+    """One list per query from partial ones, and the place of every match."""
+    queries, ids, scores = map(np.concatenate, zip(_Matches(), *parts))
+    order = np.lexsort((ids, descending(scores), queries))
+    places = position_in_run(queries[order]).astype(np.int32) + 1
+    listed = places <= depths[queries[order]]
+    order = order[listed]
+    return _Matches(queries[order], ids[order], scores[order]), places[listed]
+
+
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For every vector, a number of equal ones that come before it and so win any tie with it."""
+    order = np.argsort(vectors.sum(axis=1), kind="stable")
+    differs = np.diff(vectors[order], axis=0).any(axis=1)
+    copies = np.empty(len(vectors), np.int64)
+    copies[order] = position_in_run(np.append(0, np.cumsum(differs)))
+    return copies
+
+
+def _locate(id_lists: pa.Array, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the listed ids that are among ``sorted_ids``: their list and their position there."""
+    wanted = list_values(id_lists)
+    rows = np.repeat(np.arange(len(id_lists)), list_lengths(id_lists))
+    columns = np.searchsorted(sorted_ids, wanted).clip(max=len(sorted_ids) - 1)
+    present = sorted_ids[columns] == wanted
+    return rows[present], columns[present]

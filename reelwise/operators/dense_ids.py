@@ -1,12 +1,13 @@
 """Translating sparse 64-bit ids to the dense 32-bit ids that Spark ML's ALS needs, and back."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.ranking import number_rows
-from reelwise.runtime import materialize
+from reelwise.runtime import broadcast_if_small, materialize
 
 SIDE_NAMES = {"uid": "user", "mid": "movie"}
 MAX_DENSE_ID = 2**31 - 1
@@ -38,6 +39,11 @@ class IdDictionary:
         )
         return cls(materialize(numbered.select(*entities.columns, dense_id.alias("dense_id"))))
 
+    @cached_property
+    def size(self) -> int:
+        """The number of entries on both sides."""
+        return self.entries.count()
+
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace ``uid`` and ``mid``, whichever ``frame`` has, with their dense ids."""
         return self._translate(frame, "entity_id", "dense_id")
@@ -53,6 +59,6 @@ class IdDictionary:
                 lookup = self.entries.where(F.col("side") == side).select(
                     F.col(source).alias(key), F.col(target).alias("translation")
                 )
-                joined = translated.join(lookup, key)
+                joined = translated.join(broadcast_if_small(lookup, self.size), key)
                 translated = joined.drop(key).withColumnRenamed("translation", key)
         return translated.select(frame.columns)

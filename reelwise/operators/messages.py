@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.clock import MICROS_PER_SECOND
 from reelwise.functions.fields import (
     SEPARATOR,
     SIGNED_DECIMAL,
@@ -15,6 +16,8 @@ FIELDS = ["uid", "mid", "rating"]
 PADDING = " \t\r\n"
 MIN_STARS = 1
 MAX_STARS = 5
+# An integer of this form always fits into 64 bits.
+SHORT_INTEGER = r"[0-9]{1,18}"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -50,12 +53,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def message_ratings(messages: DataFrame) -> DataFrame:
     """The well-formed messages with their ``uid``, ``mid`` and ``rating``, whatever its range."""
-    fields = split_fields("msg_value")
-    three_integers = SEPARATOR.join([SIGNED_INTEGER] * len(FIELDS))
-    numbers = [F.get(fields, at).try_cast("bigint").alias(name) for at, name in enumerate(FIELDS)]
+    heads = [F.substring_index("msg_value", SEPARATOR, count) for count in (1, 2, 3)]
+    numbers = [
+        F.substring_index(head, SEPARATOR, -1).try_cast("bigint").alias(name)
+        for head, name in zip(heads, FIELDS)
+    ]
     # The null filter cannot be pushed through `inline`, where it would split the text again.
     return (
-        messages.where(F.col("msg_value").rlike(rf"\A{three_integers}(?:{SEPARATOR}|\z)"))
+        messages.where(_starts_with_three(SIGNED_INTEGER))
         .select("*", F.inline(F.array(F.struct(*numbers))))
         .dropna(subset=FIELDS)
         .withColumn("rating", F.col("rating").cast("double"))
@@ -69,7 +74,7 @@ def star_ratings(messages: DataFrame) -> DataFrame:
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The raw messages that look like ratings but do not parse, with their ``status``."""
-    parsed = parse_messages(messages)
+    parsed = parse_messages(messages.where(~_starts_with_three(SHORT_INTEGER)))
     return parsed.where(~F.col("status").isin("ok", "ignored")).drop(*FIELDS)
 
 
@@ -78,11 +83,13 @@ def recover_messages(rejected: DataFrame) -> DataFrame:
     uid, mid, rating = (
         F.btrim(F.get(split_fields("msg_value"), position), F.lit(PADDING)) for position in range(3)
     )
+    whole_stars = parse_number(F.substring_index(rating, ".", 1), SIGNED_INTEGER, "bigint")
+    stars = F.when(whole_stars.isNotNull(), parse_number(rating, SIGNED_DECIMAL, "double"))
     return rejected.withColumns(
         {
             "uid": parse_number(uid, SIGNED_INTEGER, "bigint"),
             "mid": parse_number(mid, SIGNED_INTEGER, "bigint"),
-            "rating": parse_number(rating, SIGNED_DECIMAL, "double"),
+            "rating": stars,
             "fault": F.when(rating.contains("."), "fraction").otherwise("white_space"),
         }
     ).dropna(subset=FIELDS)
@@ -91,3 +98,13 @@ def recover_messages(rejected: DataFrame) -> DataFrame:
 def event_time() -> Column:
     """When a message was sent, or received if the sender did not say."""
     return F.coalesce("sent_at", "received_at")
+
+
+def delay_seconds() -> Column:
+    """How long after its event time a message was received."""
+    return (F.unix_micros("received_at") - F.unix_micros(event_time())) / MICROS_PER_SECOND
+
+
+def _starts_with_three(grammar: str) -> Column:
+    fields = SEPARATOR.join([grammar] * len(FIELDS))
+    return F.col("msg_value").rlike(rf"\A{fields}(?:{SEPARATOR}|\z)")

@@ -1,39 +1,20 @@
 """Top-k search between two tables of ``(id, features)`` vectors, without forming their pairs.
 
-* Candidates that pass a size check are broadcast, and the queries stay where they are.
-* Otherwise candidates are divided into cells of nearby vectors. A query first visits its most
-  promising cells. The score that ends its list then rules out every cell whose ceiling is lower,
-  and a second visit to the remaining cells makes the list exact.
-* An approximate search skips the second visit. It measures on a sample of the queries how many
-  cells the first visit must cover to reach the wanted recall on the data at hand.
-
-Queries meet candidates in tiles of bounded size, so neither a crowded cell nor a popular one ends
-up in a single task.
+Candidates that pass a size check are broadcast. Larger tables, and all approximate searches, go
+through a ``CellIndex`` that stays spread over the cluster.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
-
-from reelwise.functions.vectors import best_first
-from reelwise.kernels.arrays import flat, to_lists
-from reelwise.kernels.cells import CellMap, nearest_centres, spread_centres
-from reelwise.kernels.matching import SCORES_PER_STEP, Candidates, vectors_of
-from reelwise.operators.ranking import top_per_key
-from reelwise.runtime import materialize, parallelism, small_table
 
-MATCH_COLUMNS = "id bigint, place int, match_id bigint, score double, depth bigint"
-MAX_CELLS = 4096
-SAMPLE_ROWS_PER_CELL = 32
-CALIBRATION_QUERIES = 1000
-EXACT_FIRST_PROBES = 2
+from reelwise.kernels.matching import Candidates
+from reelwise.operators.cell_index import MATCH_COLUMNS, CellIndex, skip_pairs, spread
+from reelwise.runtime import small_table
 
 
 @dataclass(frozen=True)
@@ -87,12 +68,9 @@ def top_matches(
     if recall is None and fits:
         return _match_broadcast(asked, candidates, by_cosine, excluded).drop("depth")
 
-    if excluded is None and count > limits.tile_rows:
-        # Of many equal vectors only those with the smallest ids can ever be listed.
-        candidates = top_per_key(candidates, ["features"], ["id"], deepest + 1).drop("place")
-        candidates = materialize(candidates)
-        count = candidates.count()
     index = CellIndex(candidates, count, by_cosine, limits.tile_rows)
+    if excluded is None:
+        index.drop_surplus_copies(deepest + exclude_self)
     if recall is None:
         return index.search_exactly(asked, deepest, excluded).drop("depth")
     return index.search_approximately(asked, deepest, recall).drop("depth")
@@ -102,200 +80,15 @@ def _match_broadcast(
     asked: DataFrame, candidates: DataFrame, by_cosine: bool, excluded: DataFrame | None
 ) -> DataFrame:
     """Match against candidates whose size the caller has checked."""
-    spark = asked.sparkSession
-    shared = spark.sparkContext.broadcast(candidates.toArrow())
+    shared = asked.sparkSession.sparkContext.broadcast(candidates.toArrow())
     if excluded is not None:
-        # Keeping only candidates bounds each list by their checked number.
-        lists = (
-            excluded.join(candidates.selectExpr("id AS match_id"), "match_id", "left_semi")
-            .groupBy("id")
-            .agg(F.collect_set("match_id").alias("excluded"))
-        )
-        asked = _skipping(asked, lists, ["id"])
+        # Keeping only candidates bounds each query's list by their checked number.
+        ids = F.broadcast(candidates.selectExpr("id AS match_id"))
+        asked = skip_pairs(asked, excluded.join(ids, "match_id", "left_semi"), ["id"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everything = Candidates(shared.value, by_cosine)
         for batch in filter(len, batches):
             yield from everything.match(batch)
 
-    # A query costs far more than its bytes suggest, so files are too coarse a unit of work.
-    return asked.repartition(_task_count(asked), "id").mapInArrow(match, MATCH_COLUMNS)
-
-
-class CellIndex:
-    """Candidates divided into at most ``MAX_CELLS`` cells of nearby vectors."""
-
-    def __init__(self, candidates: DataFrame, count: int, by_cosine: bool, tile_rows: int):
-        cell_count = min(MAX_CELLS, math.ceil(math.sqrt(count) / 2))
-        sample = _sample(candidates, count, cell_count * SAMPLE_ROWS_PER_CELL)
-        centres = spread_centres(vectors_of(sample, by_cosine), cell_count)
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                vectors = vectors_of(batch, by_cosine)
-                cells, distances = nearest_centres(vectors, centres)
-                if by_cosine:
-                    # A zero vector has the lowest cosine there is and cannot raise a ceiling.
-                    distances *= vectors.any(axis=1)
-                yield batch.append_column("cell", cells).append_column("distance", distances)
-
-        self.members = materialize(
-            candidates.mapInArrow(
-                place, "id bigint, features array<double>, cell int, distance double"
-            )
-        )
-        extents = self.members.groupBy("cell").agg(F.count("*"), F.max("distance"), F.min("id"))
-        numbers, *measures = map(flat, extents.toArrow().sort_by("cell").columns)
-        self.cells = CellMap(by_cosine, numbers, centres[numbers], *measures)
-        self.tile_rows = tile_rows
-
-    def search_exactly(
-        self, asked: DataFrame, deepest: int, excluded: DataFrame | None
-    ) -> DataFrame:
-        """Visit the most promising cells, then every other cell that could still matter."""
-        cells = self.cells
-        first = self._first_choice(asked, EXACT_FIRST_PROBES)
-        found = materialize(_merge(self._visit(first, excluded), deepest))
-        list_ends = found.where(F.col("place") == F.col("depth")).selectExpr(
-            "id", "score AS floor", "match_id AS last_id"
-        )
-        unsettled = (
-            first.drop("floor")
-            .withColumnRenamed("cells", "visited")
-            .join(list_ends, "id", "left")
-            .fillna({"floor": -math.inf, "last_id": 0})
-        )
-        second = self._route(
-            unsettled,
-            lambda vectors, rows: cells.challengers(
-                vectors, flat(rows["floor"]), flat(rows["last_id"])
-            ),
-        ).withColumn("cells", F.array_except("cells", "visited"))
-        second = materialize(second.where(F.size("cells") > 0).select(first.columns))
-        return _merge(found.unionByName(self._visit(second, excluded)), deepest)
-
-    def search_approximately(self, asked: DataFrame, deepest: int, recall: float) -> DataFrame:
-        """Visit just as many cells as a sample of the queries needs for ``recall``."""
-        routed = self._first_choice(asked, self.probes_for(asked, deepest, recall))
-        return _merge(self._visit(routed, None), deepest)
-
-    def probes_for(self, asked: DataFrame, deepest: int, recall: float) -> int:
-        """How many of a query's preferred cells hold ``recall`` of the exact matches."""
-        cells = self.cells
-        sample = _sample(asked, asked.count(), CALIBRATION_QUERIES)
-        if not len(sample):
-            return 1
-
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns = cells.preference(vectors_of(sample, cells.by_cosine)).argsort(axis=1)
-            for batch in filter(len, batches):
-                homes = np.searchsorted(cells.numbers, flat(batch["cell"]))
-                for found in Candidates(batch, cells.by_cosine).match(sample):
-                    query = flat(pc.index_in(found["id"], sample["id"].combine_chunks()))
-                    member = flat(pc.index_in(found["match_id"], batch["id"]))
-                    yield found.append_column("turn", turns[query, homes[member]])
-
-        exact = _merge(self.members.mapInArrow(match, f"{MATCH_COLUMNS}, turn bigint"), deepest)
-        return math.ceil(exact.agg(F.percentile("turn", recall)).first()[0] or 0) + 1
-
-    def _first_choice(self, asked: DataFrame, probes: int) -> DataFrame:
-        cells = self.cells
-        return materialize(
-            self._route(
-                asked,
-                lambda vectors, rows: cells.first_choice(vectors, flat(rows["depth"]) + 1, probes),
-            )
-        )
-
-    def _route(self, asked: DataFrame, choose: Callable) -> DataFrame:
-        """Add the ``cells`` that ``choose(vectors, rows)`` marks for each query."""
-        cells = self.cells
-        step = max(1, SCORES_PER_STEP // len(cells.numbers))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), step):
-                    rows = batch.slice(start, step)
-                    chosen = choose(vectors_of(rows, cells.by_cosine), rows)
-                    numbers = cells.numbers[np.nonzero(chosen)[1]]
-                    yield rows.append_column("cells", to_lists(chosen.sum(axis=1), numbers))
-
-        schema = StructType([*asked.schema, StructField("cells", ArrayType(IntegerType()))])
-        return asked.repartition(_task_count(asked), "id").mapInArrow(route, schema)
-
-    def _visit(self, routed: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        """Each query's best members in every shard of its ``cells``.
-
-        A cell's members are cut into shards and its visitors into chunks; a tile is one of each.
-        """
-        by_cosine = self.cells.by_cosine
-        layout, tile_count = self._layout(routed)
-        members = self.members.join(layout, "cell").withColumn("shard", _one_of("shards"))
-        visitors = (
-            routed.withColumn("cell", F.explode("cells"))
-            .join(layout, "cell")
-            .withColumn("chunk", _one_of("chunks"))
-            .withColumn("shard", _each_of("shards"))
-        )
-        if excluded is not None:
-            # Cutting the pairs by shard bounds each list by the size of a shard.
-            lists = (
-                excluded.join(members.selectExpr("id AS match_id", "cell", "shard"), "match_id")
-                .groupBy("id", "cell", "shard")
-                .agg(F.collect_set("match_id").alias("excluded"))
-            )
-            visitors = _skipping(visitors, lists, ["id", "cell", "shard"])
-
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(list(batches)).combine_chunks()
-            is_query = rows["depth"].is_valid()
-            chunk, shard = rows.filter(is_query), rows.filter(pc.invert(is_query))
-            if len(chunk) and len(shard):
-                yield from Candidates(shard, by_cosine).match(chunk)
-
-        tile = ["cell", "shard", "chunk"]
-        rows = visitors.select(*tile, "id", "features", "depth", "floor", "skip").unionByName(
-            members.withColumn("chunk", _each_of("chunks")).select(*tile, "id", "features"),
-            allowMissingColumns=True,
-        )
-        tasks = max(_task_count(rows), tile_count // 16)
-        return rows.repartition(tasks, *tile).groupBy(*tile).applyInArrow(match, MATCH_COLUMNS)
-
-    def _layout(self, routed: DataFrame) -> tuple[DataFrame, int]:
-        """Rows ``(cell, shards, chunks)`` of the at most ``MAX_CELLS`` visited cells."""
-        visits = routed.select(F.explode("cells").alias("cell")).groupBy("cell").count().toArrow()
-        sizes = self.cells.sizes[np.searchsorted(self.cells.numbers, flat(visits["cell"]))]
-        shards = np.ceil(sizes / self.tile_rows).astype(np.int64)
-        chunks = np.ceil(flat(visits["count"]) / self.tile_rows).astype(np.int64)
-        layout = pa.table({"cell": visits["cell"], "shards": shards, "chunks": chunks})
-        return F.broadcast(routed.sparkSession.createDataFrame(layout)), int(shards @ chunks)
-
-
-def _merge(matches: DataFrame, deepest: int) -> DataFrame:
-    """Merge partial lists into one list per query."""
-    merged = top_per_key(matches.drop("place"), ["id"], [best_first("score"), "match_id"], deepest)
-    return merged.where(F.col("place") <= F.col("depth")).select(matches.columns)
-
-
-def _skipping(asked: DataFrame, lists: DataFrame, keys: list[str]) -> DataFrame:
-    skip = F.coalesce(F.concat("skip", "excluded"), F.col("skip"))
-    return asked.join(lists, keys, "left").withColumn("skip", skip).drop("excluded")
-
-
-def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
-    """At most ``size`` of the ``count`` rows, the same ones in every run."""
-    draw = F.xxhash64("id", F.lit("sample"))
-    likely = vectors.where(F.pmod(draw, F.lit(max(1, count // (2 * size)))) == 0)
-    return likely.orderBy(draw).limit(size).toArrow()
-
-
-def _task_count(frame: DataFrame) -> int:
-    return parallelism(frame.sparkSession)
-
-
-def _one_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(parts))
-
-
-def _each_of(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    return spread(asked).mapInArrow(match, MATCH_COLUMNS)

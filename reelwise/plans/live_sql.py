@@ -24,7 +24,7 @@ lenient AS (
     SELECT msg_id, {number("f[1]")} AS uid, {number("f[2]")} AS mid,
         {number("f[3]", "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")} AS rating,
         CASE WHEN contains(f[3], '.') THEN 'fraction' ELSE 'white_space' END AS fault
-    FROM trimmed)
+    FROM trimmed WHERE {number("split_part(f[3], '.', 1)")} IS NOT NULL)
 SELECT DISTINCT * FROM lenient WHERE uid IS NOT NULL AND mid IS NOT NULL AND rating IS NOT NULL"""
 
 MINUTE_OFFERS = f"""

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -65,9 +65,19 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def broadcast_if_small(keys: DataFrame, rows: int) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark a frame of a few fixed-width columns for broadcast, if its counted ``rows`` allow it."""
-    return keys.hint("broadcast") if rows <= MAX_BROADCAST_KEYS else keys
+    return frame.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else frame
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Prepare a frame of a few fixed-width columns for a join to rows with hot keys.
+
+    It is counted, and broadcast if it is small. Otherwise the join shuffles, and adaptive execution
+    splits the hot keys, which it cannot do to a side that comes straight from an aggregate.
+    """
+    table = materialize(frame)
+    return broadcast_if_small(table, table.count())
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.clock import window_start
-from reelwise.operators.messages import event_time, message_ratings, rejected_messages
+from reelwise.operators.messages import (
+    delay_seconds,
+    event_time,
+    message_ratings,
+    rejected_messages,
+)
 from reelwise.operators.neighbours import minute_ratings, nearest_other, offer_neighbours
 from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
 from reelwise.operators.ratings import PAIR
@@ -145,7 +150,7 @@ class WindowedRecommender(StreamJob):
         # Even versions are left to `run`, which closes the windows between two batches.
         version = 2 * batch.number + 1
         ratings = message_ratings(batch.rows).withColumn("event_time", event_time())
-        is_late = F.col("received_at") - F.col("event_time") > self.max_delay
+        is_late = delay_seconds() > self.max_delay.total_seconds()
         on_time = ratings.where(~is_late).select(
             window_start("event_time", int(self.window.total_seconds())).alias("window_start"),
             "uid",

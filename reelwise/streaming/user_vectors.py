@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from reelwise.kernels.least_squares import Objective
 from reelwise.operators.als import DEFAULT_LAMBDA
 from reelwise.operators.factor_model import vector_length
-from reelwise.operators.least_squares import SOLVED_COLUMNS, normal_equations, pair_totals, solve
+from reelwise.operators.least_squares import best_vectors, observations
 from reelwise.operators.messages import FIELDS, star_ratings
 from reelwise.operators.ranking import first_per_key, latest_first
 from reelwise.runtime import broadcast_if_small
@@ -34,22 +34,22 @@ class UserVectorUpdater(StreamJob):
         self.log = DeliveryLog(out, "learned_messages", RATING_DELIVERY)
         self.table = VersionedTable(
             out.root / "user_vectors",
-            SOLVED_COLUMNS,
+            "id bigint, rating_count bigint, features array<double>, equations array<double>",
             lambda rows: first_per_key(rows, ["id"], latest_first("rating_count")),
         )
 
     def process(self, batch: MicroBatch) -> None:
-        modelled = star_ratings(batch.rows).join(self.movies, "mid", "left_semi")
-        live = self.log.admit(modelled, batch).select(FIELDS)
+        fresh = self.log.admit(star_ratings(batch.rows), batch)
+        live = fresh.select(FIELDS).join(self.movies, "mid")
         users = batch.keep(live.selectExpr("uid AS id").distinct())
         user_count = users.count()
         known = self.table.look_up(broadcast_if_small(users, user_count), batch.version - 1)
-        known = batch.keep(known.drop("features"))
+        known = batch.keep(known)
         first_timers = users.join(known, "id", "left_anti").withColumnRenamed("id", "uid")
         past = self.history.join(broadcast_if_small(first_timers, user_count), "uid", "left_semi")
-        observed = pair_totals(past.select(FIELDS).unionByName(live)).join(self.movies, "mid")
-        added = normal_equations(observed.withColumnRenamed("uid", "id"), self.objectives)
-        self.table.upsert(solve(added.unionByName(known), self.objectives), batch.version)
+        rated = past.select(FIELDS).join(self.movies, "mid").unionByName(live)
+        vectors = best_vectors(observations(rated, "uid"), self.objectives, earlier=known)
+        self.table.upsert(vectors, batch.version)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("id AS uid", "rating_count", "features")

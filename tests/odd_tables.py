@@ -90,6 +90,8 @@ _MESSAGES = numbered(
                 "5::12::4.5",
                 "5::12:: -4.50\t",
                 "5::12::4.",
+                f"5::12::{HUGE + 1}",
+                f"5::12::{HUGE + 1}.5",
                 "5::12::4,5",
                 "5::12::1e1",
                 "5::12::NaN",

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelwise.kernels.arrays import from_matrix
-from reelwise.kernels.cells import CellMap, nearest_centres, spread_centres
+from reelwise.kernels.cells import learn_division
 from reelwise.kernels.least_squares import Objective, Observations, solve_equations
 from reelwise.kernels.matching import Candidates, unit_rows
 from tests.brute_force import best_matches, ridge, score
@@ -17,11 +17,11 @@ generated = settings(max_examples=60, deadline=None, database=None)
 
 
 @generated
-@given(SEEDS, st.integers(1, 120), st.booleans())
-def test_matching_equals_sorting_all_scores(seed, size, by_cosine):
+@given(SEEDS, st.integers(1, 120) | st.integers(500, 900), st.sampled_from([2, 40]), st.booleans())
+def test_matching_equals_sorting_all_scores(seed, size, spread, by_cosine):
     random = np.random.default_rng(seed)
     ids = random.permutation(size) - 3
-    candidates = random.integers(-2, 3, (size, 2)).astype(float)
+    candidates = random.integers(-spread, spread + 1, (size, 2)).astype(float)
     queries = random.integers(-2, 3, (9, 2)).astype(float)
     depths = random.integers(1, 8, len(queries))
     skips = [random.integers(-5, size, random.integers(0, 2 * size)).tolist() for _ in queries]
@@ -50,23 +50,20 @@ def test_matching_equals_sorting_all_scores(seed, size, by_cosine):
 
 @generated
 @given(SEEDS, st.integers(1, 6), st.booleans())
-def test_no_cell_that_reaches_the_floor_is_ruled_out(seed, length, by_cosine):
+def test_no_member_scores_above_the_ceiling_of_its_cell(seed, length, by_cosine):
     random = np.random.default_rng(seed)
     members, queries = random.normal(size=(80, length)), random.normal(size=(10, length))
+    members[:3] = 0
     if by_cosine:
         members, queries = unit_rows(members), unit_rows(queries)
-    centres = spread_centres(members, 9)
-    homes, distances = nearest_centres(members, centres)
-    numbers = np.unique(homes)
-    radii = np.array([distances[homes == cell].max() for cell in numbers])
-    cells = CellMap(by_cosine, numbers, centres[numbers], np.bincount(homes)[numbers], radii, numbers)
-    scores = np.array([[score(query, member, by_cosine) for member in members] for query in queries])
-    floors = np.sort(scores)[:, -random.integers(1, 30)]
+    division = learn_division(members[:20], 9, by_cosine)
+    cells, extents = division.assign(members)
+    widest = [extents[cells == cell].max(initial=0) for cell in range(division.cell_count)]
 
-    possible = cells.challengers(queries, floors, np.zeros(len(queries)))
+    ceilings = division.ceilings(queries, np.array(widest))
 
-    needed = np.array([scores[:, homes == cell].max(axis=1) >= floors for cell in numbers]).T
-    assert (possible | ~needed).all()
+    scores = [[score(query, member, by_cosine) for member in members] for query in queries]
+    assert (ceilings[:, cells] > np.array(scores) + 1e-9).all()
 
 
 @generated
@@ -81,11 +78,14 @@ def test_weighted_stacks_equal_one_regression_per_owner(seed, rank):
     block, objective = Observations(lengths, rows, counts, counts * ratings), Objective(rank, 0.1)
     one_by_one = zip(*(np.repeat(column, counts) for column in (owners, rows, ratings)))
     expected = np.array(list(ridge(one_by_one, dict(enumerate(fixed)))[0].values()))
+    misses = (expected[owners] * fixed[rows]).sum(axis=1) - ratings
+    gains = np.bincount(owners, counts * (ratings**2 - misses**2))
 
     summed = solve_equations(block.equations(fixed, objective), block.rating_counts, objective)
 
-    np.testing.assert_allclose(block.solve(fixed, objective), expected, atol=1e-9)
-    np.testing.assert_allclose(summed, expected, atol=1e-9)
+    for vectors, explained in (block.solve(fixed, objective), summed):
+        np.testing.assert_allclose(vectors, expected, atol=1e-9)
+        np.testing.assert_allclose(explained, gains, atol=1e-9)
 
 
 def test_unit_rows_survive_extreme_magnitudes():
