@@ -32,7 +32,7 @@ from reelwise.sources.database import DatabaseStore
 from reelwise.sources.schemas import conform
 from reelwise.sources.store import FolderStore, Store
 from reelwise.streaming.collectors import LogIngest
-from reelwise.streaming.recommenders import RealtimeRecommender
+from reelwise.streaming.realtime import RealtimeRecommender
 from reelwise.streaming.sources import Subscription, log_lines
 
 JOB_MODULES = (ratings, catalog, tuning, training, recommendations, similarity, evaluation, live)
@@ -70,6 +70,8 @@ def build_parser() -> ArgumentParser:
     _add_rating_source(offline)
     offline.add_argument("--destination", required=True, help=LOCATION_HELP)
     offline.add_argument("--model-dir", help="also save the chosen model to this new folder")
+    offline.add_argument("--skip-rated", action="store_true", help="recommend only unrated movies")
+    offline.add_argument("--skip-self", action="store_true", help="no movie is its own neighbour")
     _add_fields(offline, tuning.OFFLINE_GRID)
 
     tune = add_command("tune", _run_tuner, _run_tuner.__doc__)
@@ -84,6 +86,7 @@ def build_parser() -> ArgumentParser:
     realtime.add_argument("--topics", required=True, type=_list_of(str), help="comma-separated")
     realtime.add_argument("--threads", required=True, type=int, help="readers per topic")
     realtime.add_argument("--tables", required=True, help=f"sim_movies, recommend: {LOCATION_HELP}")
+    realtime.add_argument("--similarity-table", default="sim_movies", help="default: %(default)s")
     _add_credentials(realtime)
     _add_stream_options(realtime)
 
@@ -106,6 +109,8 @@ def _run_offline(spark: SparkSession, options: Namespace) -> DataFrame:
         _read_fields(options, Grid),
         options.seed,
         options.model_dir,
+        skip_rated=options.skip_rated,
+        skip_self=options.skip_self,
     )
 
 
@@ -126,17 +131,17 @@ def _run_realtime(spark: SparkSession, options: Namespace) -> DataFrame:
     tables = _open_store(spark, options.tables, options.credentials)
 
     def similarities() -> DataFrame:
-        table = tables.read("sim_movies").withColumnRenamed("simId", "sim_id")
+        table = tables.read(options.similarity_table).withColumnRenamed("simId", "sim_id")
         return conform(table, "sim_movies")
 
     job = RealtimeRecommender(FolderStore(spark, options.out_dir), similarities, tables)
-    return job.run(subscription.open(spark), options.interval)
+    return job.run(subscription.open(spark, **options.source_options), options.interval)
 
 
 def _run_log_ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Follow a folder of web server logs and store the ratings in them."""
     job = LogIngest(FolderStore(spark, options.out_dir))
-    return job.run(log_lines(spark, options.logs), options.interval)
+    return job.run(log_lines(spark, options.logs, **options.source_options), options.interval)
 
 
 def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFrame:
@@ -216,6 +221,13 @@ def _add_credentials(command: ArgumentParser) -> None:
 
 def _add_stream_options(command: ArgumentParser) -> None:
     command.add_argument("--out-dir", required=True, help="the job's checkpoint and own tables")
+    command.add_argument(
+        "--source-options",
+        type=_read_properties,
+        default={},
+        metavar="FILE",
+        help="options of the Spark source as key=value lines, such as maxOffsetsPerTrigger",
+    )
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
     pace.add_argument(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import dot
 from reelwise.operators.dense_ids import SIDE_NAMES
 from reelwise.operators.vector_search import top_matches
+from reelwise.runtime import small_table
 
 MOVIES_PER_USER = 5
 NEIGHBOURS_PER_MOVIE = 10
@@ -42,6 +43,18 @@ class FactorModel:
         )
         return users.unionByName(movies)
 
+    def only(self, uid: int | None = None, mid: int | None = None) -> "FactorModel":
+        """The model cut down to one user, one movie or both, for answering a single question."""
+        return FactorModel(
+            self.users if uid is None else self.users.where(F.col("uid") == uid),
+            self.movies if mid is None else self.movies.where(F.col("mid") == mid),
+        )
+
+    def predict_one(self, uid: int, mid: int) -> float | None:
+        """One user's predicted rating of one movie; None if the model lacks either."""
+        pair = small_table(self.users.sparkSession, [(uid, mid)], "uid bigint, mid bigint")
+        return self.only(uid, mid).predict(pair).first().prediction
+
     def attach(self, pairs: DataFrame, how: str = "left") -> DataFrame:
         """Add ``user_vector`` and ``movie_vector`` to rows with a ``uid`` and a ``mid``."""
         users = self.users.select("uid", F.col("features").alias("user_vector"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.clock import MICROS_PER_SECOND
+from reelwise.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, window_start
 from reelwise.functions.fields import (
     SEPARATOR,
     SIGNED_DECIMAL,
@@ -18,6 +18,7 @@ MIN_STARS = 1
 MAX_STARS = 5
 # An integer of this form always fits into 64 bits.
 SHORT_INTEGER = r"[0-9]{1,18}"
+REPORTED_DELAYS = {"a_minute": MINUTE, "ten_minutes": 10 * MINUTE, "an_hour": HOUR}
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -105,6 +106,23 @@ def delay_seconds() -> Column:
     return (F.unix_micros("received_at") - F.unix_micros(event_time())) / MICROS_PER_SECOND
 
 
+def delay_profile(messages: DataFrame) -> DataFrame:
+    """Per hour of receipt and topic: how many distinct messages are undated, early or delayed."""
+    delay = delay_seconds()
+    return (
+        messages.select("msg_id", "topic", "sent_at", "received_at")
+        .distinct()
+        .groupBy(window_start("received_at", HOUR).alias("hour_start"), "topic")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.isnull("sent_at")).alias("undated"),
+            F.count_if(delay < 0).alias("clock_ahead"),
+            *[F.count_if(delay > span).alias(f"over_{n}") for n, span in REPORTED_DELAYS.items()],
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def _starts_with_three(grammar: str) -> Column:
     fields = SEPARATOR.join([grammar] * len(FIELDS))
     return F.col("msg_value").rlike(rf"\A{fields}(?:{SEPARATOR}|\z)")

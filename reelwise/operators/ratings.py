@@ -8,6 +8,7 @@ from reelwise.operators.ranking import first_per_key, latest_first, top_per_key
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+MIN_LIKED_RATING = 4.0
 PAIR = ["uid", "mid"]
 
 # Sketches of 2**14 entries are exact up to that many ids and err by about 0.8% beyond.
@@ -28,6 +29,11 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_usable())
 
 
+def liked(ratings: DataFrame) -> DataFrame:
+    """The rows that give one of the scale's highest ratings."""
+    return ratings.where(F.col("rating").between(MIN_LIKED_RATING, MAX_RATING))
+
+
 def with_status(ratings: DataFrame) -> DataFrame:
     """Add ``status``: 'ok' for a usable row, otherwise the first thing wrong with it."""
     status = (

@@ -27,6 +27,17 @@ lenient AS (
     FROM trimmed WHERE {number("split_part(f[3], '.', 1)")} IS NOT NULL)
 SELECT DISTINCT * FROM lenient WHERE uid IS NOT NULL AND mid IS NOT NULL AND rating IS NOT NULL"""
 
+MESSAGE_DELAYS = """
+WITH delays AS (
+    SELECT DISTINCT *, coalesce(epoch_us(received_at) - epoch_us(sent_at), 0) / 1e6 AS delay
+    FROM rating_messages)
+SELECT date_trunc('hour', received_at) AS hour_start, topic, count(*) AS messages,
+    count(*) FILTER (sent_at IS NULL) AS undated, count(*) FILTER (delay < 0) AS clock_ahead,
+    count(*) FILTER (delay > 60) AS over_a_minute,
+    count(*) FILTER (delay > 600) AS over_ten_minutes,
+    count(*) FILTER (delay > 3600) AS over_an_hour, max(delay) AS max_delay_seconds
+FROM delays GROUP BY hour_start, topic"""
+
 MINUTE_OFFERS = f"""
 WITH {MESSAGES}, {NEAREST}
 SELECT batch_start, uid, sim_id AS mid, rating FROM minute_best LEFT JOIN nearest USING (mid)"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.clock import during_days, utc_date
-from reelwise.operators import serving
+from reelwise.operators import recommend_table, serving
 from reelwise.operators.factor_model import (
     APPROXIMATE_RECALL,
     MOVIES_PER_USER,
@@ -16,7 +16,10 @@ from reelwise.operators.factor_model import (
 )
 from reelwise.operators.item_cf import item_neighbours, recommend_from_neighbours
 from reelwise.operators.neighbours import offer_neighbours
+from reelwise.operators.ratings import liked
+from reelwise.operators.requests import answer_requests, request_status
 from reelwise.plans.ratings import current_rating_matrix, usable_ratings
+from reelwise.runtime import materialize
 from reelwise.sources.models import read_model
 from reelwise.sources.store import output_store, read_table, working_copy
 from reelwise.sources.versions import DailyTable
@@ -30,11 +33,17 @@ __all__ = [
     "recommend_requested_users",
     "audience_requested_movies",
     "similar_requested_movies",
+    "model_request_audit",
     "recommend_cold_users",
+    "recommend_everyone",
+    "recommendation_reasons",
     "neighbour_candidates_rerank",
     "itemcf_recommend",
+    "recommend_blended",
     "recommend_user_feed",
+    "offline_list_churn",
     "recommend_table_refresh",
+    "recommend_table_prune",
     "history_recommend_backfill",
 ]
 
@@ -58,7 +67,9 @@ def recommend_all_users_approx(
     return read_model(spark, data_dir).recommend(depth, recall=recall)
 
 
-def recommend_unseen_movies(spark: SparkSession, data_dir: str, depth: int = LONG_LIST) -> DataFrame:
+def recommend_unseen_movies(
+    spark: SparkSession, data_dir: str, depth: int = LONG_LIST
+) -> DataFrame:
     """Every modelled user's best movies among those for which they have no rating row at all."""
     return read_model(spark, data_dir).recommend(depth, seen=read_table(spark, data_dir, "ratings"))
 
@@ -77,7 +88,7 @@ def predict_requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued 'movies' requests, each with as many of its user's best as it asks for."""
     model = read_model(spark, data_dir)
-    return serving.answer_requests(
+    return answer_requests(
         _requests(spark, data_dir, "movies"),
         "uid",
         model.users,
@@ -88,7 +99,7 @@ def recommend_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_requested_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued 'audience' requests with the users most likely to enjoy the movie."""
     model = read_model(spark, data_dir)
-    return serving.answer_requests(
+    return answer_requests(
         _requests(spark, data_dir, "audience"),
         "mid",
         model.movies,
@@ -99,7 +110,7 @@ def audience_requested_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_requested_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued 'similar' requests with the closest other movies and their titles."""
     vectors = read_table(spark, data_dir, "movie_factors")
-    answers = serving.answer_requests(
+    answers = answer_requests(
         _requests(spark, data_dir, "similar"),
         "mid",
         vectors,
@@ -109,6 +120,12 @@ def similar_requested_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.join(titles, "sim_id", "left").select(*answers.columns, "title")
 
 
+def model_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every queued request with 'ok' or the reason why it goes unanswered."""
+    requests = read_table(spark, data_dir, "model_requests")
+    return request_status(requests, read_model(spark, data_dir))
+
+
 def recommend_cold_users(
     spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
 ) -> DataFrame:
@@ -117,6 +134,23 @@ def recommend_cold_users(
     return serving.popular_unseen(usable_ratings(spark, data_dir), known_users, depth)
 
 
+def recommend_everyone(
+    spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
+) -> DataFrame:
+    """Unrated movies for all users: from their vector, from one made for them, or popular ones."""
+    ratings = usable_ratings(spark, data_dir)
+    return serving.serve_everyone(read_model(spark, data_dir), ratings, depth)
+
+
+def recommendation_reasons(
+    spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
+) -> DataFrame:
+    """Every user's best unseen movies, each with the liked movie that it resembles most."""
+    lists = materialize(recommend_unseen_movies(spark, data_dir, depth))
+    likes = liked(usable_ratings(spark, data_dir))
+    return serving.with_reasons(read_model(spark, data_dir), lists, likes)
+
+
 def neighbour_candidates_rerank(
     spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
 ) -> DataFrame:
@@ -135,20 +169,52 @@ def itemcf_recommend(spark: SparkSession, data_dir: str, depth: int = MOVIES_PER
     return recommend_from_neighbours(ratings, item_neighbours(ratings, NEIGHBOURS_PER_MOVIE), depth)
 
 
+def recommend_blended(spark: SparkSession, data_dir: str, depth: int = LONG_LIST) -> DataFrame:
+    """One list per user from both offline methods, the factor model and item-based filtering."""
+    lists = {
+        "model": recommend_unseen_movies(spark, data_dir, depth),
+        "itemcf": itemcf_recommend(spark, data_dir, depth),
+    }
+    return serving.blend(lists, depth)
+
+
 def recommend_user_feed(spark: SparkSession, data_dir: str, depth: int = LONG_LIST) -> DataFrame:
     """One ranked list per user from the stored offline and real-time recommendations."""
-    return serving.user_feed(read_table(spark, data_dir, "recommend"), depth)
+    return recommend_table.user_feed(read_table(spark, data_dir, "recommend"), depth)
+
+
+def offline_list_churn(
+    spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
+) -> DataFrame:
+    """Before a refresh: how many of each user's offline movies it would keep, drop and add."""
+    lists = recommend_all_users(spark, data_dir, depth)
+    return recommend_table.list_churn(read_table(spark, data_dir, "recommend"), lists)
 
 
 def recommend_table_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = MOVIES_PER_USER
 ) -> DataFrame:
-    """Swap the offline rows in a copy of ``recommend`` for the stored model's lists, in one step."""
+    """Swap the offline rows in a copy of ``recommend`` for the model's lists, in one step."""
     out = output_store(spark, out_dir, "recommend-refresh")
-    refreshed = serving.replace_offline_rows(
+    refreshed = recommend_table.replace_offline_rows(
         working_copy(out, data_dir, "recommend"), recommend_all_users(spark, data_dir, depth)
     )
-    return out.publish("recommend", refreshed).withColumn("origin", serving.origin())
+    return out.publish("recommend", refreshed).withColumn("origin", recommend_table.origin())
+
+
+def recommend_table_prune(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Rid a copy of ``recommend`` of repeats and of rows not worth showing, and list the verdicts.
+
+    The real-time job only ever appends, so without this the table grows without end.
+    """
+    out = output_store(spark, out_dir, "recommend-prune")
+    others = [read_table(spark, data_dir, name) for name in ("movies", "ratings")]
+    pairs = recommend_table.judge_pairs(working_copy(out, data_dir, "recommend"), *others)
+    verdicts = out.publish("recommend_verdicts", pairs)
+    out.publish("recommend", verdicts.where("verdict = 'kept'").drop("copies", "verdict"))
+    return verdicts
 
 
 def history_recommend_backfill(

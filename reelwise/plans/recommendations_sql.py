@@ -2,6 +2,7 @@
 
 from reelwise.plans.common_sql import (
     LATEST,
+    MOVIE_COSINES,
     NEAREST,
     OTHER_MOVIE_LISTS,
     SCORES,
@@ -44,6 +45,31 @@ SELECT request_id, place, l.mid, sim_id, similarity, title
 FROM model_requests r JOIN other_movie_lists l ON l.mid = r.mid LEFT JOIN movies m ON m.mid = sim_id
 WHERE kind = 'similar' AND place <= num"""
 
+REQUEST_STATUSES = """
+WITH arguments AS (
+    SELECT *, kind IN ('predict', 'movies') AS by_user, kind <> 'movies' AS by_movie,
+        kind <> 'predict' AS for_list
+    FROM model_requests)
+SELECT request_id, kind, CASE
+    WHEN coalesce(kind, '') NOT IN ('predict', 'movies', 'audience', 'similar') THEN 'unknown_kind'
+    WHEN by_user AND uid IS NULL OR by_movie AND mid IS NULL OR for_list AND num IS NULL
+        THEN 'missing_argument'
+    WHEN for_list AND num < 1 THEN 'bad_length'
+    WHEN by_user AND uid NOT IN (SELECT uid FROM user_factors) THEN 'unknown_user'
+    WHEN by_movie AND mid NOT IN (SELECT mid FROM movie_factors) THEN 'unknown_movie'
+    ELSE 'ok' END AS status
+FROM arguments"""
+
+CLOSEST_LIKED_MOVIES = f"""
+WITH {USABLE}, {MOVIE_COSINES},
+lists AS (SELECT * FROM ({BEST_UNSEEN_MOVIES}) WHERE place <= 5),
+reasons AS (
+    SELECT l.uid, l.mid, sim_id AS because_mid, similarity
+    FROM lists l JOIN usable u ON u.uid = l.uid AND rating >= 4
+    JOIN cosines c ON c.mid = l.mid AND sim_id = u.mid
+    QUALIFY {place("l.uid, l.mid", "similarity", "sim_id")} = 1)
+SELECT * FROM lists LEFT JOIN reasons USING (uid, mid)"""
+
 POPULAR_FOR_COLD_USERS = f"""
 WITH {USABLE},
 cold AS (SELECT uid FROM usable EXCEPT SELECT uid FROM user_factors),
@@ -64,13 +90,24 @@ scored AS (
 SELECT uid, {place("uid", "score", "mid")} AS place, mid, score, favourite_count
 FROM scored QUALIFY place <= 5"""
 
-ITEM_CF_RECOMMENDATIONS = f"""
+ITEM_CF_LISTS = f"""
 WITH {LATEST}, {item_neighbours("latest")},
 candidates AS (
     SELECT uid, sim_id AS mid, sum(similarity * rating) AS score
     FROM latest JOIN neighbours USING (mid) GROUP BY uid, sim_id)
 SELECT uid, {place("uid", "score", "mid")} AS place, mid, score
-FROM candidates ANTI JOIN latest USING (uid, mid) QUALIFY place <= 5"""
+FROM candidates ANTI JOIN latest USING (uid, mid)"""
+
+ITEM_CF_RECOMMENDATIONS = f"{ITEM_CF_LISTS} QUALIFY place <= 5"
+
+BLENDED_LISTS = f"""
+WITH fused AS (
+    SELECT uid, mid, m.place AS model_place, i.place AS itemcf_place,
+        coalesce(1 / (60 + m.place), 0) + coalesce(1 / (60 + i.place), 0) AS score
+    FROM ({BEST_UNSEEN_MOVIES}) m
+    FULL JOIN ({ITEM_CF_LISTS} QUALIFY place <= 10) i USING (uid, mid))
+SELECT uid, {place("uid", "score", "mid")} AS place, mid, score, model_place, itemcf_place
+FROM fused QUALIFY place <= 10"""
 
 USER_FEEDS = """
 WITH pairs AS (
@@ -86,6 +123,22 @@ WITH {USER_LISTS}
 SELECT *, 'realtime' AS origin FROM recommend WHERE rating <> 0
 UNION ALL SELECT uid, mid, 0, 'offline' FROM user_lists WHERE place <= 5"""
 
+OFFLINE_CHURN = f"""
+WITH {USER_LISTS},
+sides AS (
+    SELECT uid, mid, 1 AS side FROM recommend WHERE rating = 0 AND mid IS NOT NULL
+    UNION SELECT uid, mid, 2 FROM user_lists WHERE place <= 5)
+SELECT uid, count(*) FILTER (found = 3) AS kept, count(*) FILTER (found = 1) AS dropped,
+    count(*) FILTER (found = 2) AS added
+FROM (SELECT uid, mid, sum(side) AS found FROM sides GROUP BY uid, mid) GROUP BY uid"""
+
+PRUNING_VERDICTS = """
+SELECT *, CASE WHEN mid IS NULL THEN 'empty'
+    WHEN mid NOT IN (SELECT mid FROM movies) THEN 'not_in_catalog'
+    WHEN EXISTS (SELECT 1 FROM ratings r WHERE r.uid = p.uid AND r.mid = p.mid) THEN 'already_rated'
+    ELSE 'kept' END AS verdict
+FROM (SELECT uid, mid, max(rating) AS rating, count(*) AS copies FROM recommend GROUP BY ALL) p"""
+
 DAILY_OFFERS = f"""
 WITH {USABLE}, {NEAREST},
 best AS (

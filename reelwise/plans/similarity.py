@@ -22,6 +22,7 @@ from reelwise.sources.text_files import read_csv, write_csv
 
 __all__ = [
     "movie_similarity_top10",
+    "movie_similarity_legacy",
     "movie_similarity_approx",
     "similar_users_top10",
     "similar_users_approx",
@@ -42,6 +43,16 @@ def movie_similarity_top10(
     return similar_movies(read_table(spark, data_dir, "movie_factors"), depth, exclude_self=False)
 
 
+def movie_similarity_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity table in its legacy form, for comparing row by row with a table in that form.
+
+    It has no places, calls the neighbour ``simId`` and holds the first movie's best row twice.
+    """
+    lists = materialize(movie_similarity_top10(spark, data_dir))
+    rows = lists.unionByName(lists.orderBy("mid", "place").limit(1))
+    return rows.selectExpr("mid", "sim_id AS simId", "similarity")
+
+
 def movie_similarity_approx(
     spark: SparkSession,
     data_dir: str,

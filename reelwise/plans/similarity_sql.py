@@ -30,6 +30,12 @@ WITH {MOVIE_COSINES}
 SELECT mid, {place("mid", "similarity", "sim_id")} AS place, sim_id, similarity
 FROM cosines QUALIFY place <= 10"""
 
+LEGACY_SIMILARITIES = f"""
+WITH lists AS ({CLOSEST_MOVIES})
+SELECT mid, sim_id AS simId, similarity FROM lists
+UNION ALL SELECT mid, sim_id, similarity FROM lists
+WHERE place = 1 AND mid = (SELECT min(mid) FROM movie_factors)"""
+
 CLOSEST_OTHER_MOVIES = f"WITH {OTHER_MOVIE_LISTS} SELECT * FROM other_movie_lists WHERE place <= 10"
 
 CLOSEST_USERS = f"""

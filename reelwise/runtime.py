@@ -65,9 +65,14 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def may_broadcast(rows: int) -> bool:
+    """Whether that many rows of a few fixed-width columns are few enough to broadcast."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark a frame of a few fixed-width columns for broadcast, if its counted ``rows`` allow it."""
-    return frame.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else frame
+    return frame.hint("broadcast") if may_broadcast(rows) else frame
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:

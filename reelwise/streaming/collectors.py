@@ -16,11 +16,12 @@ from reelwise.runtime import run_together
 from reelwise.sources.schemas import TABLES
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
-from reelwise.streaming.job import DeliveryLog, MicroBatch, StreamJob
+from reelwise.streaming.hourly_log import DeliveryLog
+from reelwise.streaming.job import MicroBatch, StreamJob
 
 
 class LogIngest(StreamJob):
-    """Store the ratings in log lines as ``logged_ratings``, and broken ones as ``rejected_lines``."""
+    """Store the ratings in log lines as ``logged_ratings``, broken ones as ``rejected_lines``."""
 
     def __init__(self, out: FolderStore):
         super().__init__(out)

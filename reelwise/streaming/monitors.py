@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.clock import MINUTE, window_start
+from reelwise.functions.vectors import dot
 from reelwise.operators.evaluation import pair_moments, root_mean, squared_error
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.messages import parse_messages, star_ratings
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
-from reelwise.streaming.job import RATING_DELIVERY, DeliveryLog, MicroBatch, StreamJob
+from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog
+from reelwise.streaming.job import MicroBatch, StreamJob
 
 
 def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
@@ -25,9 +27,8 @@ class TrafficMonitor(StreamJob):
 
     def __init__(self, out: FolderStore):
         super().__init__(out)
-        self.log = DeliveryLog(
-            out, "counted_messages", "msg_id bigint, received_at timestamp, topic string, status string"
-        )
+        columns = "msg_id bigint, received_at timestamp, topic string, status string"
+        self.log = DeliveryLog(out, "counted_messages", columns)
         self.table = VersionedTable(
             out.root / "traffic",
             "batch_start timestamp, topic string, deliveries bigint, messages bigint, good bigint,"
@@ -70,11 +71,17 @@ class ErrorMonitor(StreamJob):
         ratings = self.log.admit(star_ratings(batch.rows), batch).withColumn(
             "window_start", window_start("received_at", self.window_seconds)
         )
-        sums = self.model.predict(pair_moments(ratings, "window_start")).select(
+        model = FactorModel(
+            batch.narrow(self.model.users, ratings.select("uid")),
+            batch.narrow(self.model.movies, ratings.select("mid")),
+        )
+        pairs = model.attach(pair_moments(ratings, "window_start"))
+        errors = squared_error(dot("user_vector", "movie_vector", self.model.rank))
+        sums = pairs.withColumn("errors", errors).select(
             "window_start",
             F.col("count").alias("rating_count"),
-            F.when(F.col("prediction").isNotNull(), F.col("count")).alias("scored_count"),
-            squared_error(F.col("prediction")).alias("errors"),
+            F.when(F.col("errors").isNotNull(), F.col("count")).alias("scored_count"),
+            "errors",
         )
         self.table.upsert(sums, batch.version)
 

@@ -11,7 +11,8 @@ from reelwise.operators.ranking import first_per_key, latest_first
 from reelwise.runtime import broadcast_if_small
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
-from reelwise.streaming.job import RATING_DELIVERY, DeliveryLog, MicroBatch, StreamJob
+from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog
+from reelwise.streaming.job import MicroBatch, StreamJob
 
 
 class UserVectorUpdater(StreamJob):
