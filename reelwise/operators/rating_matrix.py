@@ -3,26 +3,32 @@
 Spark ML's ALS always starts from random vectors, runs to the end and keeps all ratings of an id in
 one task. The loop here covers what it cannot: continuing from given vectors, stopping to look at
 the model, biases, several settings in one pass, and ids too heavy for one task.
+
+Spark hands arrays to Python number by number, but binary values in one copy. So between two steps
+a block's pairs, and the vectors that go from one block to another, travel as binary values.
 """
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import flat, from_matrix, list_lengths, list_values, matrix
+from reelwise.kernels import arrays
 from reelwise.kernels.least_squares import Objective, Observations, split_columns
 from reelwise.operators.least_squares import best_vectors
 from reelwise.runtime import lookup_table, materialize, materialize_step, parallelism, run_together
 
 BLOCK_PAIRS = 1_000_000
-ITERATIONS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 10
+PARCEL_NUMBERS = 1 << 22
+PARCEL_COLUMNS = "reader int, ids array<bigint>, features binary"
 OTHER_SIDE = {"uid": "mid", "mid": "uid"}
 
 
@@ -34,9 +40,9 @@ class NoRatingsError(ValueError):
 
 
 class RatingMatrix:
-    """The ``pair_totals`` of some ratings, laid out once for many alternating updates.
+    """Materialized ``pair_moments``, laid out once for many alternating steps.
 
-    The ids of each side are hashed into blocks of about ``block_pairs`` pairs. An update sends each
+    The ids of each side are hashed into blocks of about ``block_pairs`` pairs. A step sends each
     fixed vector once to every block that needs it, its ``readers``, and solves a block per task.
     A *heavy* id, which would fill over a quarter of a block, belongs to no block: its pairs stay
     spread over the cluster and only their sums meet.
@@ -44,7 +50,6 @@ class RatingMatrix:
 
     def __init__(self, pairs: DataFrame, block_pairs: int = BLOCK_PAIRS):
         spark = pairs.sparkSession
-        pairs = materialize(pairs)
         degrees = pairs.unpivot([], ["uid", "mid"], "side", "id").groupBy("side", "id").count()
         is_heavy = F.col("count") > block_pairs // 4
         sides = degrees.groupBy("side").agg(
@@ -59,22 +64,27 @@ class RatingMatrix:
         self.vectors_per_block = min(
             math.ceil(sizes["uid"].pairs / self.blocks), max(row.ids for row in sizes.values())
         )
-        self._lists: dict[str, DataFrame] = {}
+        self._light_pairs: dict[str, DataFrame] = {}
         self._heavy_pairs: dict[str, DataFrame] = {}
 
         def lay_out(side: str) -> None:
-            light = pairs.withColumnsRenamed({side: "id", OTHER_SIDE[side]: "other"})
+            light = pairs.select(side, OTHER_SIDE[side], "count", "mean")
+            light = light.toDF("id", "other", "count", "mean")
             if sizes[side].heavy:
                 heavy = lookup_table(degrees.where((F.col("side") == side) & is_heavy).select("id"))
                 self._heavy_pairs[side] = materialize(light.join(heavy, "id", "left_semi"))
                 light = light.join(heavy, "id", "left_anti")
-            self._lists[side] = materialize(self._gather(light))
+            places = {"block": self._block_of("id"), "reader": self._block_of("other")}
+            blocks = light.withColumns(places).repartitionById(self.blocks, "block")
+            self._light_pairs[side] = materialize(
+                blocks.groupBy("block").applyInArrow(_pack_block, "block int, lists binary")
+            )
 
-        run_together(spark, lambda: lay_out("uid"), lambda: lay_out("mid"))
+        run_together(spark, partial(lay_out, "uid"), partial(lay_out, "mid"))
 
     def movies(self) -> DataFrame:
         """Rows ``(id, readers)`` of all movies; add ``features`` to start alternating from them."""
-        movies = self._lists["mid"].select("id", "readers")
+        movies = self._light_pairs["mid"].mapInArrow(_owners, "id bigint, readers array<int>")
         if "mid" in self._heavy_pairs:
             heavy = self._heavy_pairs["mid"].select("id").distinct()
             movies = movies.unionByName(heavy.withColumn("readers", self._every_block()))
@@ -95,62 +105,41 @@ class RatingMatrix:
         """
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
-        for done in range(1, iterations + 1):
-            # Vectors that heavy ids need are read twice, so they are always stored first.
-            users = self._renew("uid", movies, objectives, solve_seconds)
-            if done == iterations or "mid" in self._heavy_pairs:
-                users = materialize_step(users)
-            movies = self._renew("mid", users, objectives, solve_seconds)
-            due = done == iterations or done % ITERATIONS_PER_CHECKPOINT == 0
-            if due or "uid" in self._heavy_pairs:
-                movies = materialize_step(movies)
-        return users, movies
-
-    def _renew(
-        self,
-        side: str,
-        fixed: DataFrame,
-        objectives: Sequence[Objective],
-        solve_seconds: Accumulator | None,
-    ) -> DataFrame:
-        """The best vectors of one side, given the ``fixed`` vectors of the other."""
-        precision = fixed.schema["features"].dataType.simpleString()
-        sent = fixed.selectExpr("explode(readers) AS reader", "id AS other", "features")
-        light = (
-            self._lists[side]
-            .repartitionById(self.blocks, "block")
-            .groupBy("block")
-            .cogroup(sent.repartitionById(self.blocks, "reader").groupBy("reader"))
-            .applyInArrow(
-                lambda lists, vectors: _solve_block(lists, vectors, objectives, solve_seconds),
-                f"id bigint, rating_count bigint, features {precision}, explained array<double>,"
-                " readers array<int>",
-            )
-        )
-        if side not in self._heavy_pairs:
-            return light
-        others = fixed.selectExpr("id AS other", "features")
-        heavy = best_vectors(self._heavy_pairs[side].join(others, "other"), objectives).withColumns(
-            {"features": F.col("features").cast(precision), "readers": self._every_block()}
-        )
-        return light.unionByName(heavy.select(light.columns))
-
-    def _gather(self, pairs: DataFrame) -> DataFrame:
-        """One row per light id. Its entries are sorted so that sums repeat bit for bit."""
-        entries = F.sort_array(F.collect_list(F.struct("other", "count", "total")))
-        return (
-            pairs.repartition(self.blocks, "id")
-            .groupBy("id")
-            .agg(entries.alias("entries"), F.collect_set(self._block_of("other")).alias("readers"))
-            .select(
-                self._block_of("id").alias("block"),
-                "id",
-                F.col("entries.other").alias("others"),
-                F.col("entries.count").alias("counts"),
-                F.col("entries.total").alias("totals"),
-                "readers",
-            )
+        precision = movies.schema["features"].dataType.simpleString()
+        columns = (
+            f"id bigint, rating_count bigint, features {precision}, explained array<double>,"
+            " readers array<int>"
         )
+        number_type = np.float32 if precision == "array<float>" else np.float64
+        solve = partial(_solve_block, objectives, number_type, solve_seconds)
+
+        stored, parcels = {"mid": movies}, _send(movies)
+        for step, side in enumerate(["uid", "mid"] * iterations, 1):
+            blocks = self._deliver(side, parcels)
+            is_result = step > 2 * (iterations - 1)
+            if is_result or self._heavy_pairs or step % STEPS_PER_CHECKPOINT == 0:
+                renewed = blocks.applyInArrow(lambda own, sent: solve(own, sent), columns)
+                if side in self._heavy_pairs:
+                    heavy = self._solve_heavy(side, stored[OTHER_SIDE[side]], objectives)
+                    renewed = renewed.unionByName(heavy.to(renewed.schema))
+                stored[side] = materialize_step(renewed)
+                parcels = _send(stored[side])
+            else:
+                parcels = blocks.applyInArrow(
+                    lambda own, sent: pa.Table.from_batches(_parcels([solve(own, sent)])),
+                    PARCEL_COLUMNS,
+                )
+        return stored["uid"], stored["mid"]
+
+    def _deliver(self, side: str, parcels: DataFrame) -> PandasCogroupedOps:
+        blocks = self._light_pairs[side].repartitionById(self.blocks, "block").groupBy("block")
+        return blocks.cogroup(parcels.repartitionById(self.blocks, "reader").groupBy("reader"))
+
+    def _solve_heavy(
+        self, side: str, fixed: DataFrame, objectives: Sequence[Objective]
+    ) -> DataFrame:
+        rated = self._heavy_pairs[side].join(fixed.selectExpr("id AS other", "features"), "other")
+        return best_vectors(rated, objectives).withColumn("readers", self._every_block())
 
     def _block_of(self, ids: str) -> Column:
         return F.pmod(F.hash(ids), F.lit(self.blocks))
@@ -159,25 +148,68 @@ class RatingMatrix:
         return F.sequence(F.lit(0), F.lit(self.blocks - 1))
 
 
+def _pack_block(pairs: pa.Table) -> pa.Table:
+    """One list per id, in one value. The lists are sorted so that sums repeat bit for bit."""
+    in_order = pairs.sort_by([("id", "ascending"), ("other", "ascending")])
+    lists = in_order.group_by("id", use_threads=False).aggregate(
+        [("other", "list"), ("count", "list"), ("mean", "list"), ("reader", "distinct")]
+    )
+    lists = lists.rename_columns(["id", "others", "counts", "means", "readers"])
+    return pa.table({"block": pairs["block"][:1], "lists": [arrays.pack(lists)]})
+
+
+def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lists in batch["lists"]:
+            yield from arrays.unpack(lists).select(["id", "readers"]).to_batches()
+
+
+def _send(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "features", "readers").mapInArrow(_parcels, PARCEL_COLUMNS)
+
+
+def _parcels(batches: Iterable[arrays.ArrowRows]) -> Iterator[pa.RecordBatch]:
+    """Copy every vector to each of its readers, with one row per reader and bounded piece."""
+    yield _parcel_rows(np.empty(0, np.int32), np.empty(0, np.int64), np.empty((0, 0)))
+    for batch in filter(len, batches):
+        ids, vectors = arrays.flat(batch["id"]), arrays.matrix(batch["features"])
+        readers = arrays.list_values(batch["readers"])
+        senders = np.repeat(np.arange(len(ids)), arrays.list_lengths(batch["readers"]))
+        by_reader = np.argsort(readers, kind="stable")
+        for piece in arrays.pieces(by_reader, PARCEL_NUMBERS // vectors.shape[1] + 1):
+            yield _parcel_rows(readers[piece], ids[senders[piece]], vectors[senders[piece]])
+
+
+def _parcel_rows(readers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    starts, lengths = arrays.runs(readers)
+    return pa.record_batch(
+        [readers[starts], arrays.to_lists(lengths, ids), arrays.to_binary(lengths, vectors)],
+        names=["reader", "ids", "features"],
+    )
+
+
 def _solve_block(
-    lists: pa.Table,
-    vectors: pa.Table,
     objectives: Sequence[Objective],
+    number_type: type,
     solve_seconds: Accumulator | None,
+    block: pa.Table,
+    parcels: pa.Table,
 ) -> pa.Table:
-    if not len(lists):
+    """The best vector of every id in a block, given the fixed vectors that were sent to it."""
+    if not len(block):
         return pa.table({})
-    rows = pc.index_in(pc.list_flatten(lists["others"]), vectors["other"].combine_chunks())
-    block = Observations(
-        list_lengths(lists["others"]),
-        flat(rows),
-        list_values(lists["counts"]),
-        list_values(lists["totals"]),
+    lists = arrays.unpack(block["lists"][0])
+    sent_ids = pa.array(arrays.list_values(parcels["ids"]))
+    observed = Observations(
+        arrays.list_lengths(lists["others"]),
+        arrays.flat(pc.index_in(pc.list_flatten(lists["others"]), sent_ids)),
+        arrays.list_values(lists["counts"]),
+        arrays.list_values(lists["means"]),
     )
-    parts = split_columns(matrix(vectors["features"]), [o.width for o in objectives])
+    sent = arrays.from_binary(parcels["features"], number_type).reshape(len(sent_ids), -1)
     solutions, clock = [], [time.perf_counter()]
-    for fixed, objective in zip(parts, objectives):
-        solutions.append(block.solve(fixed, objective))
+    for fixed, objective in zip(split_columns(sent, [o.width for o in objectives]), objectives):
+        solutions.append(observed.solve(fixed, objective))
         clock.append(time.perf_counter())
     if solve_seconds is not None:
         solve_seconds.add(np.diff(clock))
@@ -185,9 +217,9 @@ def _solve_block(
     return pa.table(
         {
             "id": lists["id"],
-            "rating_count": block.rating_counts,
-            "features": from_matrix(np.hstack(renewed)),
-            "explained": from_matrix(np.column_stack(explained)),
-            "readers": lists["readers"].cast(pa.list_(pa.int32())),
+            "rating_count": observed.rating_counts,
+            "features": arrays.from_matrix(np.hstack(renewed)),
+            "explained": arrays.from_matrix(np.column_stack(explained)),
+            "readers": lists["readers"],
         }
     )

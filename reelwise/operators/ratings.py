@@ -46,6 +46,28 @@ def with_status(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("status", status)
 
 
+def blank_unusable(ratings: DataFrame) -> DataFrame:
+    """Rows ``(uid, mid, rating)``, all null if unusable: one group that can be counted on the side."""
+    return ratings.select([F.when(is_usable(), F.col(c)).alias(c) for c in (*PAIR, "rating")])
+
+
+def pair_moments(ratings: DataFrame, *labels: str) -> DataFrame:
+    """Per pair: the ``count`` of its ratings, their ``mean``, and their ``scatter`` around it.
+
+    That is all that fitting and scoring need, so a pair that is rated again and again is one row.
+    """
+    return ratings.groupBy(*PAIR, *labels).agg(
+        F.count("*").alias("count"),
+        (F.sum("rating") / F.count("*")).alias("mean"),
+        (F.var_pop("rating") * F.count("*")).alias("scatter"),
+    )
+
+
+def mean_rating() -> Column:
+    """Aggregate: the mean of the ratings behind some ``pair_moments`` rows."""
+    return F.sum(F.col("mean") * F.col("count")) / F.sum("count")
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie."""
     return first_per_key(ratings, PAIR, latest_first("rated_at", "rating_id"))
@@ -68,8 +90,8 @@ def current_with_history(ratings: DataFrame) -> DataFrame:
 
 def profile(ratings: DataFrame) -> DataFrame:
     """One row that counts all ratings and describes the usable ones, from a single scan."""
-    blanked = ratings.select([F.when(is_usable(), F.col(c)).alias(c) for c in (*PAIR, "rating")])
-    pairs = blanked.groupBy(*PAIR).agg(
+    by_pair = blank_unusable(ratings).groupBy(*PAIR)
+    pairs = by_pair.agg(
         F.count("*").alias("rows"),
         F.count("rating").alias("valid"),
         F.min("rating").alias("low"),

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.clock import MINUTE, window_start
 from reelwise.functions.vectors import dot
-from reelwise.operators.evaluation import pair_moments, root_mean, squared_error
+from reelwise.operators.evaluation import root_mean, squared_error
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.messages import parse_messages, star_ratings
+from reelwise.operators.ratings import pair_moments
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog

@@ -75,7 +75,7 @@ def test_weighted_stacks_equal_one_regression_per_owner(seed, rank):
     owners = np.repeat(np.arange(len(lengths)), lengths)
     rows, counts = random.integers(0, 12, len(owners)), random.integers(1, 4, len(owners))
     ratings = random.uniform(0.5, 5, len(owners))
-    block, objective = Observations(lengths, rows, counts, counts * ratings), Objective(rank, 0.1)
+    block, objective = Observations(lengths, rows, counts, ratings), Objective(rank, 0.1)
     one_by_one = zip(*(np.repeat(column, counts) for column in (owners, rows, ratings)))
     expected = np.array(list(ridge(one_by_one, dict(enumerate(fixed)))[0].values()))
     misses = (expected[owners] * fixed[rows]).sum(axis=1) - ratings
