@@ -24,7 +24,8 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Order, limit: int)
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key."""
-    return top_per_key(frame, keys, order, 1).drop("place")
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_number", number).where(F.col("_number") == 1).drop("_number")
 
 
 def latest_first(*columns: str) -> list[Column]:
@@ -42,6 +43,21 @@ def best_with_ties(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return frame.join(greatest, [*keys, value], "left_semi").select(frame.columns)
 
 
+def first_places(wishes: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    """Join every wish to those rows of its key's list whose ``place`` is at most its ``num``.
+
+    They meet in bands that double in length, so a short wish never scans a long list.
+    """
+
+    def band(number: str) -> Column:
+        return F.length(F.bin(number))
+
+    banded_wishes = wishes.withColumn("band", F.explode(F.sequence(F.lit(1), band("num"))))
+    # Spark cannot foresee how long the lists are, so it must not choose to broadcast them.
+    banded_lists = lists.withColumn("band", band("place")).hint("merge")
+    return banded_wishes.join(banded_lists, [key, "band"]).where("place <= num").drop("band")
+
+
 def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each key from 1, however many there are. ``order`` must have no ties.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.factor_model import FactorModel
+from reelwise.operators.ranking import first_places
 from reelwise.runtime import materialize
 
 # The kinds of request, and the arguments that each one takes.
@@ -26,20 +27,11 @@ def answer_requests(
     """Give every ``(request_id, key, num)`` row the first ``num`` places of its key's list.
 
     ``make_lists(asked_vectors, depth_column)`` is called once, with the longest wish per key.
-    Requests and places meet in bands that double in length, so a short request never scans a long
-    list.
     """
     requests = requests.where(F.col("num") >= 1).select("request_id", key, "num")
     wishes = requests.groupBy(key).agg(F.max("num").alias("num"))
     lists = make_lists(materialize(vectors.join(wishes, key)), "num")
-
-    def band(number: str) -> Column:
-        return F.length(F.bin(number))
-
-    banded_requests = requests.withColumn("band", F.explode(F.sequence(F.lit(1), band("num"))))
-    # Spark cannot foresee how long the lists are, so it must not choose to broadcast them.
-    banded_lists = lists.withColumn("band", band("place")).hint("merge")
-    answers = banded_requests.join(banded_lists, [key, "band"]).where("place <= num")
+    answers = first_places(requests, lists, key)
     return answers.select("request_id", "place", *lists.drop("place").columns)
 
 

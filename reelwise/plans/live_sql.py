@@ -48,6 +48,12 @@ SELECT 'offline' AS origin, uid, mid, 0::DOUBLE AS rating FROM user_lists WHERE
 UNION ALL SELECT 'realtime', uid, sim_id, rating
 FROM minute_best LEFT JOIN (SELECT * FROM other_movie_lists WHERE place = 1) USING (mid)"""
 
+FIVE_MINUTE_BEST = f"""
+WITH {MESSAGES},
+timed AS (SELECT *, least(sent_at, received_at) AS event_time FROM live)
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, uid, max(rating) AS rating
+FROM timed WHERE received_at <= event_time + INTERVAL 10 MINUTE GROUP BY ALL"""
+
 FIVE_MINUTE_OFFERS = f"""
 WITH {MESSAGES}, {NEAREST_OTHER},
 timed AS (SELECT *, coalesce(sent_at, received_at) AS event_time FROM live),

@@ -75,10 +75,11 @@ def rating_import_job(
     """
     out = output_store(spark, out_dir, "rating-import")
     lines = read_lines(spark, files) if files else read_table(spark, data_dir, "rating_dump_lines")
-    parsed = parse_lines(lines)
+    parsed = materialize(parse_lines(lines))
+    current = merge_lines(usable_ratings(spark, data_dir), parsed)
     merged, _ = run_together(
         spark,
-        lambda: out.publish("current_ratings", merge_lines(usable_ratings(spark, data_dir), parsed)),
+        lambda: out.publish("current_ratings", current),
         lambda: out.publish("rejected_lines", rejected_lines(parsed)),
     )
     return merged

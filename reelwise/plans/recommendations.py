@@ -18,6 +18,7 @@ from reelwise.operators.item_cf import item_neighbours, recommend_from_neighbour
 from reelwise.operators.neighbours import offer_neighbours
 from reelwise.operators.ratings import liked
 from reelwise.operators.requests import answer_requests, request_status
+from reelwise.operators.reranking import rerank_neighbours
 from reelwise.plans.ratings import current_rating_matrix, usable_ratings
 from reelwise.runtime import materialize
 from reelwise.sources.models import read_model
@@ -155,7 +156,7 @@ def neighbour_candidates_rerank(
     spark: SparkSession, data_dir: str, depth: int = MOVIES_PER_USER
 ) -> DataFrame:
     """The stored neighbours of each user's favourite movies, in the order the model prefers."""
-    return serving.rerank_neighbours(
+    return rerank_neighbours(
         read_model(spark, data_dir),
         usable_ratings(spark, data_dir),
         read_table(spark, data_dir, "sim_movies"),

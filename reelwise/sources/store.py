@@ -11,6 +11,8 @@ from reelwise.runtime import scratch_folder
 from reelwise.sources.folders import Folder
 from reelwise.sources.schemas import conform
 
+APPENDS = "_appends"
+
 
 class TableExistsError(FileExistsError):
     """A job was asked to create a table that is already there."""
@@ -83,14 +85,22 @@ class FolderStore:
         """Add rows to the table. Repeating a call with the same token adds nothing twice.
 
         The files are first committed to a hidden folder named after the token and then moved into
-        the table. A repeat finds that folder and only moves what is still in it.
+        the table. A repeat finds that folder and only moves what is still in it. A new table
+        appears with its first rows and their token, so it is never seen without a schema.
         """
-        table = self.folder(name)
+        table, write = self.folder(name), rows.write.partitionBy(*partition_by).parquet
         if table.is_file():
             raise NotADirectoryError(f"cannot append to the single file {table.path}")
-        committed = table / "_appends" / token
+
+        def start_table(draft: str) -> None:
+            write(draft)
+            (Folder(self.spark, draft) / APPENDS / token).make()
+
+        if not table.exists():
+            table.create(start_table)
+        committed = table / APPENDS / token
         if not committed.exists():
-            committed.create(rows.write.partitionBy(*partition_by).parquet)
+            committed.create(write)
         committed.move_files_into(table)
 
     def _version(self, name: str) -> int:

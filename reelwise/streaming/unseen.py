@@ -1,12 +1,19 @@
 """Real-time offers that remember what each user has rated."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.neighbours import MINUTE_RATING, USER_MINUTE, minute_ratings
+from reelwise.operators.neighbours import (
+    MINUTE_RATING,
+    USER_MINUTE,
+    minute_ratings,
+    unseen_neighbours,
+)
 from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
 from reelwise.operators.ratings import PAIR
-from reelwise.runtime import broadcast_if_small
+from reelwise.runtime import broadcast_if_small, run_together
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.job import MicroBatch, StreamJob, TableReader
@@ -37,28 +44,21 @@ class UnseenRecommender(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         ratings = batch.keep(minute_ratings(batch.rows))
-        self.rated.upsert(ratings, batch.version)
         users = batch.keep(ratings.groupBy("uid").agg(F.min("batch_start").alias("since")))
-        users = broadcast_if_small(users, users.count())
+        user_count, _ = run_together(
+            self.spark, users.count, lambda: self.rated.upsert(ratings, batch.version)
+        )
+        users = broadcast_if_small(users, user_count)
         rated = batch.keep(self.rated.look_up(users.select("uid"), batch.version))
         open_minutes = rated.join(users, "uid").where("batch_start >= since").drop("since")
-        favourites = best_with_ties(open_minutes, USER_MINUTE, "rating")
 
-        always = F.lit(float("-inf"))
         seen = (
             self.history.join(users, "uid", "left_semi")
-            .select(*PAIR, always.alias("seen_at"))
+            .select(*PAIR, F.lit(-math.inf).alias("seen_at"))
             .unionByName(rated.select(*PAIR, F.unix_seconds("batch_start").alias("seen_at")))
-            .groupBy("uid", F.col("mid").alias("sim_id"))
-            .agg(F.min("seen_at").alias("seen_at"))
-        )
-        links = self.similarities().groupBy("mid", "sim_id")
-        candidates = (
-            favourites.join(links.agg(F.max("similarity").alias("similarity")), "mid")
-            .join(seen, ["uid", "sim_id"], "left")
-            .where(F.isnull("seen_at") | (F.col("seen_at") > F.unix_seconds("batch_start")))
-            .selectExpr(*USER_MINUTE, "sim_id AS mid", "similarity", "rating")
         )
+        favourites = best_with_ties(open_minutes, USER_MINUTE, "rating")
+        candidates = unseen_neighbours(favourites, self.similarities(), seen)
         # An empty row per minute replaces an earlier answer for which no candidate is left.
         rows = candidates.unionByName(open_minutes.select(USER_MINUTE), allowMissingColumns=True)
         self.table.upsert(rows.withColumn("written_in", F.lit(batch.version)), batch.version)

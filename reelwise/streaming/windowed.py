@@ -1,4 +1,4 @@
-"""The real-time rule in event time: one offer per user and window."""
+"""Windows of event time: each user's best rating in them, and the offer that follows from it."""
 
 from datetime import timedelta
 
@@ -14,7 +14,55 @@ from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.job import MicroBatch, StreamJob, TableReader
 
-USER_WINDOW = ["window_start", "uid"]
+USER_WINDOW = ["uid", "window_start"]
+WINDOW = timedelta(minutes=5)
+MAX_DELAY = timedelta(minutes=10)
+MAX_DISORDER = timedelta(hours=1)
+
+
+class BestRatingWindows(StreamJob):
+    """Each user's best rating per window of event time, kept up to date in ``best_ratings``.
+
+    Open windows live in Spark's state store until a watermark clears them. Messages received more
+    than ``max_delay`` after their event time do not count, and those that reach the job more than
+    ``max_disorder`` behind the newest may not. A sender's clock counts no further than the broker's,
+    so that one wrong clock cannot close everybody's windows.
+    """
+
+    def __init__(
+        self,
+        out: FolderStore,
+        window: timedelta = WINDOW,
+        max_delay: timedelta = MAX_DELAY,
+        max_disorder: timedelta = MAX_DISORDER,
+    ):
+        super().__init__(out)
+        self.window, self.max_delay, self.max_disorder = window, max_delay, max_disorder
+        self.table = VersionedTable(
+            out.root / "best_ratings",
+            "window_start timestamp, uid bigint, rating double",
+            lambda rows: rows.groupBy(USER_WINDOW).agg(F.max("rating").alias("rating")),
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            message_ratings(stream)
+            .where(delay_seconds() <= self.max_delay.total_seconds())
+            .select("uid", "rating", F.least("sent_at", "received_at").alias("event_time"))
+            .withWatermark("event_time", _interval(self.max_delay + self.max_disorder))
+            .groupBy(F.window("event_time", _interval(self.window)), "uid")
+            .agg(F.max("rating").alias("rating"))
+            .withColumn("window_start", F.col("window.start"))
+        )
+
+    def process(self, batch: MicroBatch) -> None:
+        changed = batch.keep(batch.rows)
+        # Spark saves its state only if all rows are read, which a repeated upsert would not do.
+        changed.count()
+        self.table.upsert(changed, batch.version)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class WindowedRecommender(StreamJob):
@@ -34,8 +82,8 @@ class WindowedRecommender(StreamJob):
         self,
         out: FolderStore,
         similarities: TableReader,
-        window: timedelta = timedelta(minutes=5),
-        max_delay: timedelta = timedelta(minutes=10),
+        window: timedelta = WINDOW,
+        max_delay: timedelta = MAX_DELAY,
     ):
         super().__init__(out)
         self.similarities, self.window, self.max_delay = similarities, window, max_delay
@@ -45,6 +93,9 @@ class WindowedRecommender(StreamJob):
         )
 
     def process(self, batch: MicroBatch) -> None:
+        clock = batch.rows.agg(F.max(F.unix_seconds("received_at"))).first()[0]
+        if clock is None:
+            return
         # Even versions are left to `run`, which closes the windows between two batches.
         version = 2 * batch.number + 1
         ratings = message_ratings(batch.rows).withColumn("event_time", event_time())
@@ -58,7 +109,6 @@ class WindowedRecommender(StreamJob):
             "msg_id",
         )
         best = batch.keep(self._best(on_time.unionByName(self.open.read(version - 1))))
-        clock = batch.rows.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         age = F.lit(clock) - F.unix_seconds("window_start")
         is_complete = age >= (self.window + self.max_delay).total_seconds()
         run_together(
@@ -87,3 +137,7 @@ class WindowedRecommender(StreamJob):
     @staticmethod
     def _best(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, USER_WINDOW, latest_first("rating", "event_time", "msg_id"))
+
+
+def _interval(span: timedelta) -> str:
+    return f"{span // timedelta(seconds=1)} seconds"
