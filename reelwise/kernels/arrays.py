@@ -48,7 +48,9 @@ def to_binary(lengths: np.ndarray, rows: np.ndarray) -> pa.BinaryArray:
 
 
 def from_binary(column: ArrowColumn, number_type: np.dtype | type) -> np.ndarray:
-    """The numbers in all values of a non-empty binary column, end to end."""
+    """The numbers in all values of a binary column, end to end."""
+    if not len(column):
+        return np.empty(0, number_type)
     if isinstance(column, pa.ChunkedArray):
         column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
     _, offsets, data = column.buffers()
@@ -70,7 +72,7 @@ def unpack(value: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(value.as_buffer()).read_all()
 
 
-def pieces(values: np.ndarray, size: int) -> list[np.ndarray]:
+def pieces(values: np.ndarray | list, size: int) -> list:
     """``values`` cut into consecutive pieces of at most ``size``."""
     return [values[start : start + size] for start in range(0, len(values), size)]
 

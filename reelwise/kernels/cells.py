@@ -21,7 +21,7 @@ SLACK = 1e-6
 
 
 class DirectionCells(NamedTuple):
-    """Cells of unit vectors for cosines. A member's extent is its distance to the nearest centre."""
+    """Cells of unit vectors for cosines. A member's extent is its distance to its centre."""
 
     centres: np.ndarray
 

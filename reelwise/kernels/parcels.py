@@ -1,0 +1,46 @@
+"""What one step of alternating least squares hands to the next, in few large rows.
+
+Spark passes arrays to Python number by number, but binary values in one copy. So all vectors that
+go from one task to the same block travel as one *parcel*. A parcel without ``ids`` holds a whole
+packed table instead, which rides along until the next checkpoint.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from reelwise.kernels import arrays
+
+PARCELS = pa.schema({"reader": pa.int32(), "ids": pa.list_(pa.int64()), "content": pa.binary()})
+MAX_NUMBERS = 1 << 22
+
+
+def address_vectors(batches: Iterable[arrays.ArrowRows]) -> Iterator[pa.RecordBatch]:
+    """Parcels that take every ``(id, features, readers)`` row to each of its readers."""
+    for batch in filter(len, batches):
+        ids, vectors = arrays.flat(batch["id"]), arrays.matrix(batch["features"])
+        readers = arrays.list_values(batch["readers"])
+        senders = np.repeat(np.arange(len(ids)), arrays.list_lengths(batch["readers"]))
+        by_reader = np.argsort(readers, kind="stable")
+        for piece in arrays.pieces(by_reader, MAX_NUMBERS // vectors.shape[1] + 1):
+            starts, lengths = arrays.runs(readers[piece])
+            listed = arrays.to_lists(lengths, ids[senders[piece]])
+            content = arrays.to_binary(lengths, vectors[senders[piece]])
+            yield pa.record_batch([readers[piece[starts]], listed, content], PARCELS)
+
+
+def address_table(table: pa.Table, reader: int) -> pa.RecordBatch:
+    """A parcel that takes a whole table to one reader."""
+    return pa.record_batch([[reader], [[]], [arrays.pack(table)]], PARCELS)
+
+
+def open_parcels(
+    parcels: pa.Table, number_type: type
+) -> tuple[np.ndarray, np.ndarray, list[pa.Table]]:
+    """The ids and the concatenated numbers of all vectors that arrived, and all whole tables."""
+    is_table = arrays.list_lengths(parcels["ids"]) == 0
+    contents = parcels["content"]
+    tables = [arrays.unpack(contents[at]) for at in np.flatnonzero(is_table)]
+    numbers = arrays.from_binary(contents.filter(~is_table) if tables else contents, number_type)
+    return arrays.list_values(parcels["ids"]), numbers, tables

@@ -75,7 +75,7 @@ def latest_posters(fetches: DataFrame) -> DataFrame:
 
 
 def poster_status(movies: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Every movie with its poster, its number of attempts and 'found', 'failed' or 'never_tried'."""
+    """Every movie with its poster, its ``attempts`` and 'found', 'failed' or 'never_tried'."""
     attempts = fetches.groupBy("film_code").agg(F.count_distinct("fetch_id").alias("attempts"))
     status = (
         F.when(F.col("poster_url").isNotNull(), "found")

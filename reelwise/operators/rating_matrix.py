@@ -3,32 +3,31 @@
 Spark ML's ALS always starts from random vectors, runs to the end and keeps all ratings of an id in
 one task. The loop here covers what it cannot: continuing from given vectors, stopping to look at
 the model, biases, several settings in one pass, and ids too heavy for one task.
-
-Spark hands arrays to Python number by number, but binary values in one copy. So between two steps
-a block's pairs, and the vectors that go from one block to another, travel as binary values.
 """
 
 import math
 import time
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.kernels import arrays
 from reelwise.kernels.least_squares import Objective, Observations, split_columns
+from reelwise.kernels.parcels import PARCELS, address_table, address_vectors, open_parcels
 from reelwise.operators.least_squares import best_vectors
 from reelwise.runtime import lookup_table, materialize, materialize_step, parallelism, run_together
 
 BLOCK_PAIRS = 1_000_000
-STEPS_PER_CHECKPOINT = 10
-PARCEL_NUMBERS = 1 << 22
-PARCEL_COLUMNS = "reader int, ids array<bigint>, features binary"
+ITERATIONS_PER_CHECKPOINT = 5
+NUMBER_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
 OTHER_SIDE = {"uid": "mid", "mid": "uid"}
 
 
@@ -39,6 +38,17 @@ class NoRatingsError(ValueError):
         super().__init__("cannot fit a model: there are no usable ratings to train on")
 
 
+class _Step(NamedTuple):
+    """Renewing the vectors of one side. Those that are ``wanted`` are part of the result."""
+
+    iteration: int
+    side: str
+    wanted: bool
+
+    def selects(self) -> Column:
+        return (F.col("iteration") == self.iteration) & (F.col("side") == self.side)
+
+
 class RatingMatrix:
     """Materialized ``pair_moments``, laid out once for many alternating steps.
 
@@ -95,51 +105,58 @@ class RatingMatrix:
         movies: DataFrame,
         objectives: Sequence[Objective],
         iterations: int,
+        *,
+        keep_all: bool = False,
         solve_seconds: Accumulator | None = None,
     ) -> tuple[DataFrame, DataFrame]:
         """Renew all user vectors and then all movie vectors, ``iterations`` times over.
 
-        Returns both sides as ``(id, rating_count, features, explained, readers)``. The vectors of
-        all objectives lie side by side in ``features``, in the precision of the given ``movies``.
-        ``solve_seconds`` collects the time that tasks spend on each objective.
+        Returns both sides as ``(id, rating_count, features, explained, readers, iteration)``. The
+        vectors of all objectives lie side by side in ``features``, in the precision of ``movies``.
+
+        Args:
+            keep_all: return the vectors of every iteration, not just of the last.
+            solve_seconds: collects the time that tasks spend on each objective.
         """
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
-        precision = movies.schema["features"].dataType.simpleString()
-        columns = (
-            f"id bigint, rating_count bigint, features {precision}, explained array<double>,"
-            " readers array<int>"
-        )
-        number_type = np.float32 if precision == "array<float>" else np.float64
-        solve = partial(_solve_block, objectives, number_type, solve_seconds)
-
-        stored, parcels = {"mid": movies}, _send(movies)
-        for step, side in enumerate(["uid", "mid"] * iterations, 1):
-            blocks = self._deliver(side, parcels)
-            is_result = step > 2 * (iterations - 1)
-            if is_result or self._heavy_pairs or step % STEPS_PER_CHECKPOINT == 0:
-                renewed = blocks.applyInArrow(lambda own, sent: solve(own, sent), columns)
-                if side in self._heavy_pairs:
-                    heavy = self._solve_heavy(side, stored[OTHER_SIDE[side]], objectives)
-                    renewed = renewed.unionByName(heavy.to(renewed.schema))
-                stored[side] = materialize_step(renewed)
-                parcels = _send(stored[side])
-            else:
-                parcels = blocks.applyInArrow(
-                    lambda own, sent: pa.Table.from_batches(_parcels([solve(own, sent)])),
-                    PARCEL_COLUMNS,
-                )
-        return stored["uid"], stored["mid"]
-
-    def _deliver(self, side: str, parcels: DataFrame) -> PandasCogroupedOps:
-        blocks = self._light_pairs[side].repartitionById(self.blocks, "block").groupBy("block")
-        return blocks.cogroup(parcels.repartitionById(self.blocks, "reader").groupBy("reader"))
-
-    def _solve_heavy(
-        self, side: str, fixed: DataFrame, objectives: Sequence[Objective]
-    ) -> DataFrame:
-        rated = self._heavy_pairs[side].join(fixed.selectExpr("id AS other", "features"), "other")
-        return best_vectors(rated, objectives).withColumn("readers", self._every_block())
+        solver = _BlockSolver(objectives, dict(movies.dtypes)["features"], solve_seconds)
+        steps = [
+            _Step(number, side, keep_all or number == iterations)
+            for number in range(1, iterations + 1)
+            for side in ("uid", "mid")
+        ]
+        # Heavy ids read the fixed vectors a second time, so then every step is stored.
+        stretch = 1 if self._heavy_pairs else 2 * ITERATIONS_PER_CHECKPOINT
+        fixed, results = movies, []
+        for chain in arrays.pieces(steps, stretch):
+            stored = materialize_step(self._chain(fixed, chain, solver))
+            fixed = stored.where(chain[-1].selects())
+            if chain[-1].wanted:
+                results.append(stored)
+        both = reduce(DataFrame.union, results)
+        return tuple(both.where(F.col("side") == side).drop("side") for side in ("uid", "mid"))
+
+    def _chain(self, fixed: DataFrame, steps: Sequence[_Step], solver: "_BlockSolver") -> DataFrame:
+        """One stage per step. Gives the vectors of the last step and of all wanted ones."""
+        parcels, last = from_arrow_schema(PARCELS), steps[-1]
+        rows = fixed.select("id", "features", "readers").mapInArrow(address_vectors, parcels)
+        blocks = {side: self._by(pairs, "block") for side, pairs in self._light_pairs.items()}
+        for step in steps:
+            task = solver.task(step, is_last=step is last)
+            columns = solver.columns if step is last else parcels
+            rows = blocks[step.side].cogroup(self._by(rows, "reader")).applyInArrow(task, columns)
+        if last.side not in self._heavy_pairs:
+            return rows
+        others = fixed.selectExpr("id AS other", "features")
+        heavy = best_vectors(self._heavy_pairs[last.side].join(others, "other"), solver.objectives)
+        labels = {"iteration": F.lit(last.iteration), "side": F.lit(last.side)}
+        heavy = heavy.withColumns({"readers": self._every_block(), **labels})
+        return rows.union(heavy.to(rows.schema))
+
+    def _by(self, rows: DataFrame, block: str) -> GroupedData:
+        """One task per block; hashing their numbers would give some tasks two and others none."""
+        return rows.repartitionById(self.blocks, block).groupBy(block)
 
     def _block_of(self, ids: str) -> Column:
         return F.pmod(F.hash(ids), F.lit(self.blocks))
@@ -164,62 +181,58 @@ def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from arrays.unpack(lists).select(["id", "readers"]).to_batches()
 
 
-def _send(vectors: DataFrame) -> DataFrame:
-    return vectors.select("id", "features", "readers").mapInArrow(_parcels, PARCEL_COLUMNS)
-
+class _BlockSolver(NamedTuple):
+    """What a task does with one block and the parcels that were sent to it."""
 
-def _parcels(batches: Iterable[arrays.ArrowRows]) -> Iterator[pa.RecordBatch]:
-    """Copy every vector to each of its readers, with one row per reader and bounded piece."""
-    yield _parcel_rows(np.empty(0, np.int32), np.empty(0, np.int64), np.empty((0, 0)))
-    for batch in filter(len, batches):
-        ids, vectors = arrays.flat(batch["id"]), arrays.matrix(batch["features"])
-        readers = arrays.list_values(batch["readers"])
-        senders = np.repeat(np.arange(len(ids)), arrays.list_lengths(batch["readers"]))
-        by_reader = np.argsort(readers, kind="stable")
-        for piece in arrays.pieces(by_reader, PARCEL_NUMBERS // vectors.shape[1] + 1):
-            yield _parcel_rows(readers[piece], ids[senders[piece]], vectors[senders[piece]])
-
-
-def _parcel_rows(readers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    starts, lengths = arrays.runs(readers)
-    return pa.record_batch(
-        [readers[starts], arrays.to_lists(lengths, ids), arrays.to_binary(lengths, vectors)],
-        names=["reader", "ids", "features"],
-    )
+    objectives: Sequence[Objective]
+    precision: str
+    solve_seconds: Accumulator | None
 
+    @property
+    def columns(self) -> str:
+        return (
+            f"id bigint, rating_count bigint, features {self.precision}, explained array<double>,"
+            " readers array<int>, iteration int, side string"
+        )
 
-def _solve_block(
-    objectives: Sequence[Objective],
-    number_type: type,
-    solve_seconds: Accumulator | None,
-    block: pa.Table,
-    parcels: pa.Table,
-) -> pa.Table:
-    """The best vector of every id in a block, given the fixed vectors that were sent to it."""
-    if not len(block):
-        return pa.table({})
-    lists = arrays.unpack(block["lists"][0])
-    sent_ids = pa.array(arrays.list_values(parcels["ids"]))
-    observed = Observations(
-        arrays.list_lengths(lists["others"]),
-        arrays.flat(pc.index_in(pc.list_flatten(lists["others"]), sent_ids)),
-        arrays.list_values(lists["counts"]),
-        arrays.list_values(lists["means"]),
-    )
-    sent = arrays.from_binary(parcels["features"], number_type).reshape(len(sent_ids), -1)
-    solutions, clock = [], [time.perf_counter()]
-    for fixed, objective in zip(split_columns(sent, [o.width for o in objectives]), objectives):
-        solutions.append(observed.solve(fixed, objective))
-        clock.append(time.perf_counter())
-    if solve_seconds is not None:
-        solve_seconds.add(np.diff(clock))
-    renewed, explained = zip(*solutions)
-    return pa.table(
-        {
+    def task(self, step: _Step, is_last: bool) -> Callable:
+        iteration, side, wanted = step
+
+        def renew(key: tuple, block: pa.Table, inbox: pa.Table) -> pa.Table:
+            ids, numbers, results = open_parcels(inbox, NUMBER_TYPES[self.precision])
+            renewed = []
+            for lists in map(arrays.unpack, block["lists"]):
+                columns = self._solve(lists, ids, numbers.reshape(len(ids), -1))
+                columns["iteration"] = np.full(len(lists), iteration, np.int32)
+                renewed.append(pa.table(columns | {"side": pa.repeat(side, len(lists))}))
+            if wanted or is_last:
+                results += renewed
+            if is_last:
+                return pa.concat_tables(results) if results else pa.table({})
+            carried = [address_table(table, key[0].as_py()) for table in results]
+            return pa.Table.from_batches([*carried, *address_vectors(renewed)], PARCELS)
+
+        return renew
+
+    def _solve(self, lists: pa.Table, fixed_ids: np.ndarray, fixed: np.ndarray) -> dict:
+        observed = Observations(
+            arrays.list_lengths(lists["others"]),
+            arrays.flat(pc.index_in(pc.list_flatten(lists["others"]), pa.array(fixed_ids))),
+            arrays.list_values(lists["counts"]),
+            arrays.list_values(lists["means"]),
+        )
+        parts = split_columns(fixed, [objective.width for objective in self.objectives])
+        solutions, clock = [], [time.perf_counter()]
+        for part, objective in zip(parts, self.objectives):
+            solutions.append(observed.solve(part, objective))
+            clock.append(time.perf_counter())
+        if self.solve_seconds is not None:
+            self.solve_seconds.add(np.diff(clock))
+        renewed, explained = zip(*solutions)
+        return {
             "id": lists["id"],
             "rating_count": observed.rating_counts,
             "features": arrays.from_matrix(np.hstack(renewed)),
             "explained": arrays.from_matrix(np.column_stack(explained)),
             "readers": lists["readers"],
         }
-    )

@@ -47,7 +47,7 @@ def with_status(ratings: DataFrame) -> DataFrame:
 
 
 def blank_unusable(ratings: DataFrame) -> DataFrame:
-    """Rows ``(uid, mid, rating)``, all null if unusable: one group that can be counted on the side."""
+    """Rows ``(uid, mid, rating)``, all null if unusable, so those form one countable group."""
     return ratings.select([F.when(is_usable(), F.col(c)).alias(c) for c in (*PAIR, "rating")])
 
 

@@ -21,7 +21,8 @@ SCORES = """scores AS (
 
 def number(field: str, pattern: str = "[+-]?[0-9]+", data_type: str = "BIGINT") -> str:
     """``field`` as a number if it matches ``pattern`` in full, else null."""
-    return f"CASE WHEN regexp_full_match({field}, '{pattern}') THEN TRY_CAST({field} AS {data_type}) END"
+    matches = f"regexp_full_match({field}, '{pattern}')"
+    return f"CASE WHEN {matches} THEN TRY_CAST({field} AS {data_type}) END"
 
 
 def place(owner: str, score: str, tie_break: str) -> str:

@@ -56,7 +56,8 @@ FROM predicted"""
 
 RANKING_METRICS = f"""
 WITH {MESSAGES}, {USER_LISTS},
-liked AS (SELECT DISTINCT uid, mid FROM live SEMI JOIN user_factors USING (uid) WHERE rating IN (4, 5)),
+liked AS (
+    SELECT DISTINCT uid, mid FROM live SEMI JOIN user_factors USING (uid) WHERE rating IN (4, 5)),
 judged AS (
     SELECT uid, count(*) AS liked_count, count(place) AS hits,
         coalesce(sum(1 / log2(place + 1)), 0) AS gain

@@ -78,7 +78,8 @@ SELECT batch_start, uid, sim_id AS mid, similarity, rating
 FROM minute_best b JOIN sim_movies s ON s.mid = b.mid
 WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = b.uid AND r.mid = sim_id)
     AND NOT EXISTS (
-        SELECT 1 FROM live l WHERE l.uid = b.uid AND l.mid = sim_id AND l.batch_start <= b.batch_start)
+        SELECT 1 FROM live l
+        WHERE l.uid = b.uid AND l.mid = sim_id AND l.batch_start <= b.batch_start)
 QUALIFY row_number() OVER (PARTITION BY batch_start, uid ORDER BY similarity DESC, sim_id) = 1"""
 
 ARCHIVED_MESSAGES = """

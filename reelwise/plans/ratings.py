@@ -57,10 +57,11 @@ def ratings_validate_load(
     """Sort every rating into the clean ``ratings`` or, with its status, ``rejected_ratings``."""
     out = output_store(spark, out_dir, "validated-ratings")
     ratings = read_table(spark, data_dir, "ratings")
+    unusable = history.with_status(ratings).where("status != 'ok'")
     clean, rejected = run_together(
         spark,
         lambda: out.publish("ratings", history.usable(ratings)),
-        lambda: out.publish("rejected_ratings", history.with_status(ratings).where("status != 'ok'")),
+        lambda: out.publish("rejected_ratings", unusable),
     )
     return clean.withColumn("status", F.lit("ok")).unionByName(rejected)
 
@@ -131,8 +132,13 @@ def ratings_latest_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.current_with_history(usable_ratings(spark, data_dir))
 
 
-def dense_id_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number users and movies from 0 in id order. Writes ``id_dictionary`` and ``dense_ratings``."""
+def dense_id_dictionary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Number users and movies from 0 in id order.
+
+    Writes ``id_dictionary`` and ``dense_ratings``.
+    """
     out = output_store(spark, out_dir, "dense-ids")
     ratings = usable_ratings(spark, data_dir)
     dictionary = IdDictionary.of(rating_counts(ratings).drop("rating_count"))

@@ -42,7 +42,8 @@ FROM usable"""
 
 EXACT_MONTHLY_GROWTH = f"""
 WITH {USABLE},
-dated AS (SELECT *, date_trunc('month', rated_at AT TIME ZONE 'UTC')::DATE AS month_start FROM usable)
+dated AS (
+    SELECT *, date_trunc('month', rated_at AT TIME ZONE 'UTC')::DATE AS month_start FROM usable)
 SELECT month_start, count(*) AS rating_rows,
     count(DISTINCT uid) AS user_count, count(DISTINCT mid) AS movie_count,
     (SELECT count(DISTINCT uid) FROM dated e WHERE e.month_start <= d.month_start) AS users_so_far,
@@ -57,7 +58,8 @@ FROM usable FULL JOIN movie_factors USING (mid) GROUP BY mid"""
 
 USER_TOP_MOVIES = f"""
 WITH {USABLE}
-SELECT rating_id, uid, mid, rating FROM usable QUALIFY rating = max(rating) OVER (PARTITION BY uid)"""
+SELECT rating_id, uid, mid, rating FROM usable
+QUALIFY rating = max(rating) OVER (PARTITION BY uid)"""
 
 LATEST_PER_PAIR = f"""
 WITH {USABLE}
@@ -70,7 +72,8 @@ QUALIFY row_number() OVER newest = 1"""
 DENSE_IDS = f"""
 WITH {USABLE},
 ids AS (SELECT 'user' AS side, uid AS entity_id FROM usable UNION SELECT 'movie', mid FROM usable)
-SELECT *, (row_number() OVER (PARTITION BY side ORDER BY entity_id) - 1)::INT AS dense_id FROM ids"""
+SELECT *, (row_number() OVER (PARTITION BY side ORDER BY entity_id) - 1)::INT AS dense_id
+FROM ids"""
 
 THREE_WAY_SPLIT = f"""
 WITH {USABLE}

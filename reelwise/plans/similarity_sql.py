@@ -12,7 +12,8 @@ from reelwise.plans.common_sql import (
 
 def item_neighbours(ratings: str) -> str:
     """A table ``neighbours`` of each movie's ten nearest by the cosine of their ``ratings``."""
-    return f"""norms AS (SELECT mid, sqrt(sum(rating * rating)) AS norm FROM {ratings} GROUP BY mid),
+    return f"""
+norms AS (SELECT mid, sqrt(sum(rating * rating)) AS norm FROM {ratings} GROUP BY mid),
 products AS (
     SELECT a.mid, b.mid AS sim_id, sum(a.rating * b.rating) AS product, count(*) AS shared_raters
     FROM {ratings} a JOIN {ratings} b ON a.uid = b.uid AND a.mid <> b.mid
@@ -51,12 +52,14 @@ ITEM_CF_NEIGHBOURS = f"WITH {LATEST}, {item_neighbours('latest')} SELECT * FROM
 NEAREST_STORED = f"WITH {NEAREST} SELECT *, count(*) AS copies FROM nearest GROUP BY ALL"
 
 STORED_PAIR_COSINES = """
-WITH pairs AS (SELECT mid, sim_id, max(similarity) AS stored_similarity FROM sim_movies GROUP BY ALL)
+WITH pairs AS (
+    SELECT mid, sim_id, max(similarity) AS stored_similarity FROM sim_movies GROUP BY ALL)
 SELECT p.*, sqrt(list_dot_product(a.features, a.features)) AS mid_norm,
     sqrt(list_dot_product(b.features, b.features)) AS sim_norm,
     list_dot_product(a.features, b.features) AS dot_product,
     CASE WHEN mid_norm * sim_norm = 0 THEN -1 ELSE dot_product / (mid_norm * sim_norm) END AS cosine
-FROM pairs p LEFT JOIN movie_factors a ON a.mid = p.mid LEFT JOIN movie_factors b ON b.mid = sim_id"""
+FROM pairs p
+LEFT JOIN movie_factors a ON a.mid = p.mid LEFT JOIN movie_factors b ON b.mid = sim_id"""
 
 SIMILARITY_CHANGES = f"""
 WITH fresh AS ({CLOSEST_OTHER_MOVIES}),

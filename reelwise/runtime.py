@@ -18,8 +18,11 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the cluster busy, including executors that it has yet to start."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -42,7 +42,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self, write: Callable[[str], object]) -> None:
-        """Let ``write`` fill a hidden folder, then give it this path. Fails if the path is taken."""
+        """Let ``write`` fill a hidden folder, then give it this path, which must be free."""
         self.require_free()
         parent = self._location.getParent().toString()
         draft = Folder(self.spark, f"{parent}/_draft-{uuid.uuid4().hex}")

@@ -1,7 +1,5 @@
 """Streaming jobs that watch the stream and the model. Their tables hold sums, which just add up."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +10,11 @@ from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.messages import parse_messages, star_ratings
 from reelwise.operators.ratings import pair_moments
 from reelwise.sources.store import FolderStore
-from reelwise.sources.versions import VersionedTable
+from reelwise.sources.versions import VersionedTable, summed_by
 from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog
 from reelwise.streaming.job import MicroBatch, StreamJob
 
 
-def _summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.groupBy(*keys).agg(
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in keys]
-    )
-
-
 class TrafficMonitor(StreamJob):
     """Count deliveries and distinct good, ignored and rejected messages per minute and topic."""
 
@@ -34,7 +26,7 @@ class TrafficMonitor(StreamJob):
             out.root / "traffic",
             "batch_start timestamp, topic string, deliveries bigint, messages bigint, good bigint,"
             " ignored bigint, rejected bigint",
-            _summed_by("batch_start", "topic"),
+            summed_by("batch_start", "topic"),
         )
 
     def process(self, batch: MicroBatch) -> None:
@@ -65,7 +57,7 @@ class ErrorMonitor(StreamJob):
         self.table = VersionedTable(
             out.root / "live_error",
             "window_start timestamp, rating_count bigint, scored_count bigint, errors double",
-            _summed_by("window_start"),
+            summed_by("window_start"),
         )
 
     def process(self, batch: MicroBatch) -> None:

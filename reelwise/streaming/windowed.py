@@ -25,8 +25,8 @@ class BestRatingWindows(StreamJob):
 
     Open windows live in Spark's state store until a watermark clears them. Messages received more
     than ``max_delay`` after their event time do not count, and those that reach the job more than
-    ``max_disorder`` behind the newest may not. A sender's clock counts no further than the broker's,
-    so that one wrong clock cannot close everybody's windows.
+    ``max_disorder`` behind the newest may not. A sender's clock counts no further than the
+    broker's, so that one wrong clock cannot close everybody's windows.
     """
 
     def __init__(

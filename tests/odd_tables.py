@@ -46,7 +46,9 @@ RATINGS = numbered(
 )
 
 
-def _message(value: str | None, received: str, sent: str | None = None, topic: str = "web") -> tuple:
+def _message(
+    value: str | None, received: str, sent: str | None = None, topic: str = "web"
+) -> tuple:
     return topic, None, value, sent and at(f"2026-01-{sent}"), at(f"2026-01-{received}")
 
 

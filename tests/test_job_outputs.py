@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelwise.operators.dense_ids import IdDictionary
 from reelwise.plans import catalog, evaluation, live, ratings, recommendations, similarity
 from reelwise.plans.ratings_sql import EXACT_MONTHLY_GROWTH
+from reelwise.sources.schemas import schema_of
 from reelwise.sources.store import FolderStore
 from tests.building import at, numbered, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
@@ -62,9 +63,11 @@ def test_each_set_of_a_split_can_be_read_alone(spark, site, tmp_path):
 
 def test_random_split_is_complete_fair_and_follows_its_seed(spark, larger_site):
     split = ratings.split_random_rows(spark, larger_site)
-    assert_same(split.drop("split_name"), ratings.usable_ratings(spark, larger_site).drop("rated_at"))
+    usable = ratings.usable_ratings(spark, larger_site)
+    assert_same(split.drop("split_name"), usable.drop("rated_at"))
+    counts = F.count("*"), F.count_if(split.split_name == "train")
     for groups in (split.groupBy(), split.groupBy("rating"), split.where("uid = 1").groupBy()):
-        for *_, rows, train in groups.agg(F.count("*"), F.count_if(split.split_name == "train")).collect():
+        for *_, rows, train in groups.agg(*counts).collect():
             assert abs(train - 0.8 * rows) <= 1 + 2 * math.sqrt(rows)
     assert split.exceptAll(ratings.split_random_rows(spark, larger_site)).isEmpty()
     assert not split.exceptAll(ratings.split_random_rows(spark, larger_site, seed=1)).isEmpty()
@@ -73,7 +76,8 @@ def test_random_split_is_complete_fair_and_follows_its_seed(spark, larger_site):
 @pytest.mark.parametrize("tables", ["site", "odd_site", "empty_site"])
 def test_growth_estimates_are_exact_for_few_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_same(ratings.rating_profile_approx(spark, data_dir), run_sql(EXACT_MONTHLY_GROWTH, data_dir))
+    estimates = ratings.rating_profile_approx(spark, data_dir)
+    assert_same(estimates, run_sql(EXACT_MONTHLY_GROWTH, data_dir))
 
 
 def test_growth_estimates_of_many_ids_are_close_and_ignore_repeats(spark, tmp_path):
@@ -87,7 +91,8 @@ def test_growth_estimates_of_many_ids_are_close_and_ignore_repeats(spark, tmp_pa
     FolderStore(spark, tmp_path / "once").create("ratings", rows.coalesce(1))
     FolderStore(spark, tmp_path / "twice").create("ratings", rows.union(rows).repartition(7))
 
-    once, twice = (ratings.rating_profile_approx(spark, f"{tmp_path}/{n}") for n in ("once", "twice"))
+    once = ratings.rating_profile_approx(spark, f"{tmp_path}/once")
+    twice = ratings.rating_profile_approx(spark, f"{tmp_path}/twice")
 
     assert_same(once.drop("rating_rows"), twice.drop("rating_rows"))
     exact = rows_of(run_sql(EXACT_MONTHLY_GROWTH, f"{tmp_path}/once"))
@@ -97,7 +102,7 @@ def test_growth_estimates_of_many_ids_are_close_and_ignore_repeats(spark, tmp_pa
 
 def test_catalog_job_tidies_quarantines_and_is_idempotent(spark, odd_site, tmp_path):
     first = catalog.movie_catalog_job(spark, odd_site, f"{tmp_path}/out")
-    movies = rows_of(first.select("mid", "film_code", "title", "release_year", "director", "actors"))
+    movies = rows_of(first.select(schema_of("movies").names))
     again = write_tables(tmp_path / "again", **ODD_TABLES | {"movies": movies})
 
     assert (10, "fc10", "Amélie Two", 1999, "Old Hand", ["Bo", "Al", "al"]) in movies
@@ -158,7 +163,8 @@ def test_refreshing_the_recommendations_twice_gives_the_same_table(spark, odd_si
 
 
 def test_refreshing_refreshed_similarities_gives_only_updates(spark, odd_site, tmp_path):
-    first, second = (similarity.similarity_table_refresh(spark, odd_site, str(tmp_path)) for _ in "12")
+    first = similarity.similarity_table_refresh(spark, odd_site, str(tmp_path))
+    second = similarity.similarity_table_refresh(spark, odd_site, str(tmp_path))
     kept = first.where("change_type != 'delete'")
     assert_same(second, kept.select("mid", "sim_id", F.lit("update"), *["new_similarity"] * 2))
 

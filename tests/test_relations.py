@@ -46,11 +46,13 @@ def test_groups_follow_long_chains_and_wide_stars(spark, small_graph_links):
     assert_same(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize(("tables", "count"), [("larger_site", 20), ("odd_site", 4), ("empty_site", 0)])
+@pytest.mark.parametrize(
+    ("tables", "count"), [("larger_site", 20), ("odd_site", 4), ("empty_site", 0)]
+)
 def test_users_join_the_nearest_written_centre(spark, request, tmp_path, tables, count):
     data_dir = request.getfixturevalue(tables)
     vectors = stored_vectors(data_dir, "user_factors")
-    units = {uid: vector / np.linalg.norm(vector) for uid, vector in vectors.items() if vector.any()}
+    units = {uid: taste / np.linalg.norm(taste) for uid, taste in vectors.items() if taste.any()}
 
     rows = user_taste_groups(spark, data_dir, str(tmp_path)).collect()
 

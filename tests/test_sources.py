@@ -40,7 +40,7 @@ def test_creating_a_table_twice_fails_and_leaves_it_unchanged(spark, store):
 
 
 def test_a_failed_write_leaves_no_table(spark, store):
-    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error("no")).otherwise(1).alias("n"))
+    broken = spark.range(9).selectExpr("IF(id > 7, raise_error('no'), 1) AS n")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         store.create("things", broken)
     assert not store.exists("things")
@@ -102,7 +102,8 @@ def test_replacing_days_also_empties_those_without_rows(spark, tmp_path):
     days = [date(2025, 1, number) for number in range(1, 5)]
     first = small_table(spark, [(day, "first") for day in days], "day date, run string")
     table.replace(first, days[0], days[3])
-    table.replace(first.where(F.col("day") != days[2]).withColumn("run", F.lit("second")), *days[1:3])
+    second = first.where(F.col("day") != days[2]).withColumn("run", F.lit("second"))
+    table.replace(second, days[1], days[2])
     assert_same(table.read(), [(days[0], "first"), (days[1], "second"), (days[3], "first")])
 
 
