@@ -101,11 +101,11 @@ FROM candidates ANTI JOIN latest USING (uid, mid)"""
 ITEM_CF_RECOMMENDATIONS = f"{ITEM_CF_LISTS} QUALIFY place <= 5"
 
 BLENDED_LISTS = f"""
-WITH fused AS (
+WITH by_model AS ({BEST_UNSEEN_MOVIES}), by_items AS ({ITEM_CF_LISTS} QUALIFY place <= 10),
+fused AS (
     SELECT uid, mid, m.place AS model_place, i.place AS itemcf_place,
         coalesce(1 / (60 + m.place), 0) + coalesce(1 / (60 + i.place), 0) AS score
-    FROM ({BEST_UNSEEN_MOVIES}) m
-    FULL JOIN ({ITEM_CF_LISTS} QUALIFY place <= 10) i USING (uid, mid))
+    FROM by_model m FULL JOIN by_items i USING (uid, mid))
 SELECT uid, {place("uid", "score", "mid")} AS place, mid, score, model_place, itemcf_place
 FROM fused QUALIFY place <= 10"""
 
