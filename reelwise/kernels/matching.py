@@ -18,6 +18,7 @@ from reelwise.kernels.arrays import (
     matrix,
     pieces,
     position_in_run,
+    ranges,
     runs,
 )
 from reelwise.kernels.cells import (
@@ -52,14 +53,26 @@ class _Queries(NamedTuple):
     ids: np.ndarray
     depths: np.ndarray
     floors: np.ndarray
-    # The most candidates that a query can get through before its list is full.
-    reaches: np.ndarray
     vectors: np.ndarray
-    skips: pa.Array
+    skip_starts: np.ndarray
+    skip_counts: np.ndarray
+    skipped_ids: np.ndarray
 
     def take(self, rows: np.ndarray) -> Self:
-        *arrays, skips = self
-        return self._make([*(array[rows] for array in arrays), skips.take(rows)])
+        *per_query, skipped_ids = self
+        return self._make([*(array[rows] for array in per_query), skipped_ids])
+
+    def reaches(self) -> np.ndarray:
+        """The most candidates that each query can get through before its list is full."""
+        return self.depths + self.skip_counts
+
+    def skipped_among(self, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which queries skip which positions of ``sorted_ids``."""
+        skipped = self.skipped_ids[ranges(self.skip_starts, self.skip_counts)]
+        rows = np.repeat(np.arange(len(self.ids)), self.skip_counts)
+        columns = np.searchsorted(sorted_ids[:-1], skipped)
+        present = sorted_ids[columns] == skipped
+        return rows[present], columns[present]
 
 
 class _Matches(NamedTuple):
@@ -94,14 +107,15 @@ class Candidates:
         Candidates that the query lists in ``skip`` or that score below its ``floor`` are left out.
         """
         ids, depths, floors = (flat(rows[name]) for name in ("id", "depth", "floor"))
-        reaches, vectors = depths + list_lengths(rows["skip"]), vectors_of(rows, self.by_cosine)
-        queries = _Queries(ids, depths, floors, reaches, vectors, rows["skip"])
+        counts = list_lengths(rows["skip"])
+        skips = counts.cumsum() - counts, counts, list_values(rows["skip"])
+        queries = _Queries(ids, depths, floors, vectors_of(rows, self.by_cosine), *skips)
         most_matches = np.minimum(depths * len(self.members), len(self.ids))
         for start, length in zip(*runs(most_matches.cumsum() // MATCHES_PER_STEP)):
             yield self._lists(queries.take(np.arange(start, start + length)))
 
     def _lists(self, queries: _Queries) -> pa.RecordBatch:
-        first = self.cells.first_choice(queries.vectors, queries.reaches, probes=1)
+        first = self.cells.first_choice(queries.vectors, queries.reaches(), probes=1)
         found, places = _merge(self._visit(queries, first), queries.depths)
 
         is_end = places == queries.depths[found.queries]
@@ -125,23 +139,37 @@ class Candidates:
 
     def _visit(self, queries: _Queries, chosen: np.ndarray) -> Iterator[_Matches]:
         """Each query's best members in every cell that is marked for it."""
+        reaches = queries.reaches()
         for cell in np.flatnonzero(chosen.any(axis=0)):
             visitors, members = np.flatnonzero(chosen[:, cell]), self.members[cell]
-            members = members[self.earlier_copies[members] < queries.reaches[visitors].max()]
+            members = members[self.earlier_copies[members] < reaches[visitors].max()]
             if not len(members):
                 continue
             ids, vectors = self.ids[members], self.vectors[members]
-            is_zero = ~vectors.any(axis=1)
-            for positions in pieces(visitors, SCORES_PER_STEP // len(members) + 1):
+            is_zero, step = ~vectors.any(axis=1), SCORES_PER_STEP // len(members) + 1
+            if self.by_cosine:
+                visitors = visitors[_may_reach(queries, visitors, vectors)]
+            for positions in pieces(visitors, step):
                 part = queries.take(positions)
                 scores = part.vectors @ vectors.T
                 if self.by_cosine:
                     scores[:, is_zero] = scores[~part.vectors.any(axis=1)] = NO_DIRECTION
-                scores[_locate(part.skips, ids)] = -np.inf
+                scores[part.skipped_among(ids)] = -np.inf
                 rows, columns = best_in_rows(scores, part.depths, part.floors)
                 yield _Matches(positions[rows], ids[columns], scores[rows, columns])
 
 
+def _may_reach(queries: _Queries, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which of some unit queries come near their floor, by a quick look in single precision."""
+    floors = queries.floors[rows]
+    if np.isinf(floors).all():
+        return np.ones(len(rows), bool)
+    members, step = members.astype(np.float32), SCORES_PER_STEP // len(members) + 1
+    parts = pieces(queries.vectors[rows].astype(np.float32), step)
+    best = np.concatenate([(members @ part.T).max(axis=0) for part in parts])
+    return best >= floors - (members.shape[1] + 2) * np.finfo(np.float32).eps
+
+
 def _merge(parts: Iterable[_Matches], depths: np.ndarray) -> tuple[_Matches, np.ndarray]:
     """One list per query from partial ones, and the place of every match."""
     queries, ids, scores = map(np.concatenate, zip(_Matches(), *parts))
@@ -159,12 +187,3 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     copies = np.empty(len(vectors), np.int64)
     copies[order] = position_in_run(np.append(0, np.cumsum(differs)))
     return copies
-
-
-def _locate(id_lists: pa.Array, sorted_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the listed ids that are among ``sorted_ids``: their list and their position there."""
-    wanted = list_values(id_lists)
-    rows = np.repeat(np.arange(len(id_lists)), list_lengths(id_lists))
-    columns = np.searchsorted(sorted_ids, wanted).clip(max=len(sorted_ids) - 1)
-    present = sorted_ids[columns] == wanted
-    return rows[present], columns[present]

@@ -21,7 +21,7 @@ from reelwise.runtime import small_table
 class SearchLimits:
     """How much a search may broadcast, and how many rows of either side meet in one tile."""
 
-    broadcast_rows: int = 131_072
+    broadcast_rows: int = 500_000
     broadcast_numbers: int = 8_000_000
     tile_rows: int = 32_768
 

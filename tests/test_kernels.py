@@ -119,3 +119,16 @@ def test_every_reader_gets_exactly_what_was_addressed_to_it():
         inbox = pa.Table.from_batches(parcels).filter(pc.field("reader") == reader)
         ids, numbers, tables = open_parcels(inbox, np.float32)
         assert (ids.tolist(), numbers.tolist(), tables) == contents
+
+
+def test_cosines_too_close_for_single_precision_are_still_told_apart():
+    random = np.random.default_rng(1)
+    vectors = np.ones(3) + 3e-4 * random.normal(size=(1500, 3))
+    table = pa.table({"id": np.arange(len(vectors)), "features": from_matrix(vectors)})
+    wishes = {"depth": [6] * 40, "floor": [-np.inf] * 40, "skip": [[-1]] * 40}
+    asked = pa.table(table[:40].to_pydict() | wishes)
+
+    found = pa.Table.from_batches(Candidates(table, True).match(asked)).drop_columns("depth")
+
+    by_id = dict(enumerate(vectors))
+    assert_same(found, best_matches(dict(enumerate(vectors[:40])), by_id, 6, by_cosine=True))
