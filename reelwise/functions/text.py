@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 WHITE_SPACE = r"\p{IsWhite_Space}"
 VISIBLE = r"\P{IsWhite_Space}"
 FOUR_DIGITS = r"(?<![0-9])[0-9]{4}(?![0-9])"
-NAME_SEPARATOR = r"\|"
+NAME_SEPARATOR = r" ?\| ?"
 
 
 @F.pandas_udf(StringType())
@@ -37,7 +37,7 @@ def first_year(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(FOUR_DIGITS)).cast("int")
 
 
-def name_list(text: Column | str) -> Column:
+def name_list(text: Column) -> Column:
     """The distinct names of a ``|``-joined list in their first order; null if there are none."""
-    names = F.array_compact(F.transform(F.split(text, NAME_SEPARATOR), collapse_spaces))
+    names = F.array_remove(F.split(collapse_spaces(text), NAME_SEPARATOR), "")
     return F.nullif(F.array_distinct(names), F.array().cast("array<string>"))

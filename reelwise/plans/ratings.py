@@ -99,8 +99,8 @@ def ratings_database_roundtrip(
     """
     ratings = spell_out_non_finite(read_table(spark, data_dir, "ratings"), "rating")
     is_old = (F.col("rated_at") < append_from).eqNullSafe(True)
-    with nullcontext(url) if url else private_database(spark) as address:
-        database = DatabaseStore(spark, address, credentials)
+    with nullcontext(url) if url else private_database(spark, bulk_load=True) as address:
+        database = DatabaseStore(spark, address, credentials if url else None)
         database.create("ratings", ratings.where(is_old))
         database.append_once("ratings", ratings.where(~is_old), f"from-{append_from.date()}")
         return materialize(restore_non_finite(database.read("ratings"), "rating"))

@@ -1,8 +1,6 @@
 """Running SQL in DuckDB and comparing results regardless of row order."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,9 +48,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on ``frame``, as adaptive execution left it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelwise.plans import (
@@ -87,11 +89,21 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("tables", ["site", "odd_site", "empty_site"])
-@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-def test_job_matches_sql_without_forming_all_pairs(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = job(spark, data_dir)
-    assert_matches_sql(result, SQL_OF[job], data_dir)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+@pytest.fixture(scope="module", params=SQL_OF, ids=lambda job: job.__name__)
+def checks(request, spark, site, odd_site, empty_site) -> dict:
+    """One job's finished checks. They run side by side, because tiny jobs mostly wait."""
+    job, folders = request.param, {"generated": site, "odd": odd_site, "empty": empty_site}
+
+    def check(data_dir: str) -> None:
+        result = job(spark, data_dir)
+        assert_matches_sql(result, SQL_OF[job], data_dir)
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(check, folder) for name, folder in folders.items()}
+
+
+@pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
+def test_job_matches_sql_without_forming_all_pairs(checks, tables):
+    checks[tables].result()
