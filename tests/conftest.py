@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "reelwise tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
