@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.kernels.arrays import flat, from_matrix, matrix
 from reelwise.kernels.cells import nearest_centres
 from reelwise.kernels.matching import vectors_of
+from reelwise.operators.skew import salted_join
 from reelwise.runtime import materialize, materialize_step, small_table
 
 # A graph with no more links than this is finished in one task.
@@ -25,30 +26,40 @@ def connected_groups(
 ) -> DataFrame:
     """Rows ``(node, group_id, group_size)`` for distinct ``node`` rows and ``(a, b)`` links.
 
-    A group is named after its smallest node. Each step relabels every node as its neighbour with
-    the lowest hash, which shrinks even a long chain by a constant share, so the number of steps
-    grows with the logarithm of the graph (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    A group is named after its smallest node.
+    """
+    labelled = nodes.join(component_labels(links, small_graph_links), "node", "left")
+    labels = materialize(labelled.select("node", F.coalesce("label", "node").alias("label")))
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return salted_join(labels, groups, ["label"]).drop("label")
+
+
+def component_labels(links: DataFrame, small_graph_links: int = SMALL_GRAPH_LINKS) -> DataFrame:
+    """Rows ``(node, label)`` for the ends of ``(a, b)`` links; a component shares one of its nodes.
+
+    Each step relabels every node as its neighbour with the lowest hash, which shrinks even a long
+    chain by a constant share, so the number of steps grows with the logarithm of the graph
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     links = materialize(_simple(links))
     steps = []
     while links.count() > small_graph_links:
         labels = materialize_step(_lowest_neighbours(links, seed=len(steps)))
         for end in ("a", "b"):
-            relabelled = links.join(labels.withColumnRenamed("node", end), end)
+            relabelled = salted_join(links, labels.withColumnRenamed("node", end), [end])
             links = relabelled.drop(end).withColumnRenamed("label", end)
-        links = materialize_step(_simple(links))
+            links = materialize_step(links.distinct() if end == "a" else _simple(links))
         steps.append(labels)
 
-    labels = links.coalesce(1).mapInArrow(_label_small_graph, "node bigint, label bigint")
-    for step in [*reversed(steps), nodes.withColumn("label", F.col("node"))]:
+    remainder = links.repartition(1).mapInArrow(_label_small_graph, "node bigint, label bigint")
+    labels = materialize(remainder)
+    for step in reversed(steps):
         later = labels.selectExpr("node AS label", "label AS final")
-        resolved = step.join(later, "label", "left")
+        resolved = salted_join(step, later, ["label"], "left")
         labels = materialize(resolved.select("node", F.coalesce("final", "label").alias("label")))
-    groups = labels.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return labels.join(materialize(groups), "label").drop("label")
+    return labels
 
 
 def _simple(links: DataFrame) -> DataFrame:

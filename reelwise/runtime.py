@@ -17,11 +17,16 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_CONCURRENT_JOBS = 8
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, including executors that it has yet to start."""
     cores = spark.sparkContext.defaultParallelism
     if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return max(cores, shuffle_partitions(spark))
     return cores
 
 
@@ -54,6 +59,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_scratch_table(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but compressed and by column, for rows that are many or wide."""
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_step(frame: DataFrame) -> DataFrame:
     """Materialize one step of a loop and free its shuffle files, which would otherwise pile up."""
     result = materialize(frame)

@@ -30,6 +30,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._system.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def make(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._system.mkdirs(self._location)
