@@ -40,38 +40,6 @@ def from_matrix(rows: np.ndarray) -> pa.ListArray:
     return to_lists(np.full(len(rows), rows.shape[1]), rows.ravel())
 
 
-def to_binary(lengths: np.ndarray, rows: np.ndarray) -> pa.BinaryArray:
-    """Cut a matrix into consecutive binary values that hold the given numbers of rows."""
-    offsets = np.append(0, np.cumsum(lengths)) * rows[:1].nbytes
-    buffers = [pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(rows.ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, *buffers])
-
-
-def from_binary(column: ArrowColumn, number_type: np.dtype | type) -> np.ndarray:
-    """The numbers in all values of a binary column, end to end."""
-    if not len(column):
-        return np.empty(0, number_type)
-    if isinstance(column, pa.ChunkedArray):
-        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int32 if column.type == pa.binary() else np.int64)
-    start, end = offsets[[column.offset, column.offset + len(column)]]
-    return np.frombuffer(data[start:end], number_type)
-
-
-def pack(table: pa.Table) -> bytes:
-    """A whole table as one binary value."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(value: pa.BinaryScalar) -> pa.Table:
-    """Undo ``pack``."""
-    return pa.ipc.open_stream(value.as_buffer()).read_all()
-
-
 def pieces(values: np.ndarray | list, size: int) -> list:
     """``values`` cut into consecutive pieces of at most ``size``."""
     return [values[start : start + size] for start in range(0, len(values), size)]

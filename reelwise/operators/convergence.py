@@ -1,17 +1,16 @@
 """Following one ALS fit, iteration by iteration, until its loss stops falling."""
 
 import math
-from functools import partial, reduce
-from itertools import pairwise
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot
-from reelwise.operators.als import AlsSetting, as_model, random_start
-from reelwise.operators.evaluation import rows_where, side_by_side_errors, squared_error
-from reelwise.operators.rating_matrix import ITERATIONS_PER_CHECKPOINT, RatingMatrix
-from reelwise.runtime import run_together, small_table
+from reelwise.operators.als import AlsSetting, random_start
+from reelwise.operators.evaluation import rows_where, squared_error
+from reelwise.operators.rating_matrix import HeldOutRatings, RatingMatrix
+from reelwise.runtime import small_table
 
 
 def learning_curve(
@@ -20,52 +19,45 @@ def learning_curve(
     """Loss and errors after each iteration, until the loss falls by less than ``tolerance``.
 
     Takes two sets of ``split_moments``. The loss is the fit's own objective per training rating,
-    and ``setting.iterations`` is the most that are run. The losses are looked at once per
-    checkpoint, which costs less than stopping after every iteration.
+    and ``setting.iterations`` is the most that are run.
     """
-    spark, objectives = train.sparkSession, [setting.objective()]
-    ratings, (rows, squares) = run_together(
-        spark,
-        partial(RatingMatrix, train),
-        train.agg(rows_where(), F.sum(squared_error(F.lit(0.0)))).first,
-    )
-    start = random_start(ratings, objectives, seed)
-    stretches, losses, train_errors, stop = [], [], [], None
-    while stop is None and (done := len(losses)) < setting.iterations:
-        count = min(ITERATIONS_PER_CHECKPOINT, setting.iterations - done)
-        users, movies = sides = ratings.alternate(start, objectives, count, keep_all=True)
-        start = movies.where(F.col("iteration") == count)
-        stretches.append([side.withColumn("round_no", F.col("iteration") + done) for side in sides])
-        for _, explained, penalties in _objective_terms(users, movies, setting):
-            mean_error = max(0.0, squares - explained) / rows
-            losses.append(mean_error + penalties / rows)
-            train_errors.append(math.sqrt(mean_error))
-        stop = _first_small_gain(losses, tolerance)
-
-    models = as_model(*map(_side_by_side, zip(*stretches)))
-    scores = side_by_side_errors(models, [setting.rank] * len(losses), validation)
-    validation_errors = [math.sqrt(total / scored) if scored else None for scored, total in scores]
-    curve = zip(range(1, (stop or len(losses)) + 1), losses, train_errors, validation_errors)
+    objectives = [setting.objective()]
+    ratings = RatingMatrix(train, setting.rank)
+    rows, squares = train.agg(rows_where(), F.sum(squared_error(F.lit(0.0)))).first()
+    movies = random_start(ratings, objectives, seed)
+    models, losses, train_errors = [], [], []
+    while len(losses) < setting.iterations and not _has_settled(losses, tolerance):
+        users, movies = ratings.alternate(movies, objectives, 1)
+        explained, penalties = _objective_terms(users, movies, setting)
+        mean_error = max(0.0, squares - explained) / rows
+        models.append((users, movies))
+        losses.append(mean_error + penalties / rows)
+        train_errors.append(math.sqrt(mean_error))
+
+    held_out = HeldOutRatings(validation, ratings)
+    sums = held_out.squared_errors(*map(_side_by_side, zip(*models)), [setting.rank] * len(models))
+    scored = held_out.scored_rows
+    validation_errors = [math.sqrt(total / scored) if scored else None for total in sums]
+    curve = zip(range(1, len(losses) + 1), losses, train_errors, validation_errors)
     columns = "round_no int, loss double, train_rmse double, validation_rmse double"
-    return small_table(spark, list(curve), columns)
+    return small_table(train.sparkSession, list(curve), columns)
 
 
-def _objective_terms(users: DataFrame, movies: DataFrame, setting: AlsSetting) -> list[tuple]:
-    """Per iteration, what the vectors explain and their penalties. No rating has to be scored."""
+def _objective_terms(users: DataFrame, movies: DataFrame, setting: AlsSetting) -> tuple:
+    """What the vectors explain, and their penalties. No rating has to be scored."""
     penalty = setting.reg_lambda * F.col("rating_count") * dot("features", "features", setting.rank)
     # The movies were solved last, so only what they explain still holds.
     both = movies.unionByName(users.drop("explained"), allowMissingColumns=True)
-    sums = both.groupBy("iteration").agg(F.sum(F.get("explained", 0)), F.sum(penalty))
-    return sorted(sums.collect())
+    return both.agg(F.sum(F.get("explained", 0)), F.sum(penalty)).first()
 
 
-def _first_small_gain(losses: list[float], tolerance: float) -> int | None:
-    steps = enumerate(pairwise(losses), 2)
-    return next((number for number, (old, new) in steps if new > old * (1 - tolerance)), None)
+def _has_settled(losses: list[float], tolerance: float) -> bool:
+    return len(losses) > 1 and losses[-1] > losses[-2] * (1 - tolerance)
 
 
-def _side_by_side(stretches: tuple[DataFrame, ...]) -> DataFrame:
+def _side_by_side(iterations: tuple[DataFrame, ...]) -> DataFrame:
     """One row per id with its vectors of all iterations, in order."""
-    history = F.sort_array(F.collect_list(F.struct("round_no", "features")))
-    by_id = reduce(DataFrame.union, stretches).groupBy("id", "rating_count")
+    numbered = [side.withColumn("number", F.lit(number)) for number, side in enumerate(iterations)]
+    history = F.sort_array(F.collect_list(F.struct("number", "features")))
+    by_id = reduce(DataFrame.union, numbered).groupBy("id")
     return by_id.agg(F.flatten(history["features"]).alias("features"))

@@ -1,33 +1,31 @@
-"""Alternating least squares as a loop of DataFrame steps.
+"""Alternating least squares as a loop of joins and grouped regressions.
 
 Spark ML's ALS always starts from random vectors, runs to the end and keeps all ratings of an id in
-one task. The loop here covers what it cannot: continuing from given vectors, stopping to look at
-the model, biases, several settings in one pass, and ids too heavy for one task.
+one task. The loop here can also continue from given vectors, stop to look at the model, learn
+biases, fit several settings in one pass and spread an id over many tasks.
 """
 
 import math
-import time
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise.kernels import arrays
 from reelwise.kernels.least_squares import Objective, Observations, split_columns
-from reelwise.kernels.parcels import PARCELS, address_table, address_vectors, open_parcels
-from reelwise.operators.least_squares import best_vectors
+from reelwise.operators.least_squares import SOLVED_COLUMNS, finish_split_ids
 from reelwise.runtime import lookup_table, materialize, materialize_step, parallelism, run_together
 
 BLOCK_PAIRS = 1_000_000
+# The vectors that one task holds have about so many numbers at most.
+BLOCK_NUMBERS = 16_000_000
+SLICE_PAIRS = 20_000
 ITERATIONS_PER_CHECKPOINT = 5
-NUMBER_TYPES = {"array<float>": np.float32, "array<double>": np.float64}
+PREDICTIONS_PER_STEP = 512
 OTHER_SIDE = {"uid": "mid", "mid": "uid"}
 
 
@@ -38,201 +36,171 @@ class NoRatingsError(ValueError):
         super().__init__("cannot fit a model: there are no usable ratings to train on")
 
 
-class _Step(NamedTuple):
-    """Renewing the vectors of one side. Those that are ``wanted`` are part of the result."""
+class RatingLists:
+    """The ``pair_moments`` of every user, or of every movie, as lists that are hashed into blocks.
 
-    iteration: int
-    side: str
-    wanted: bool
+    An id with more than ``slice_pairs`` pairs has several lists, which fall into different blocks.
+    """
+
+    def __init__(self, pairs: DataFrame, side: str, blocks: int, slice_pairs: int):
+        self.blocks = blocks
+        pairs = pairs.selectExpr(f"{side} AS id", f"{OTHER_SIDE[side]} AS other", "count", "mean")
+        slices = pairs.groupBy("id").agg(F.ceil(F.count("*") / slice_pairs).alias("slices"))
+        split = lookup_table(slices.where(F.col("slices") > 1))
+        self.has_split_ids = not split.isEmpty()
+        self.lists = materialize(
+            pairs.join(split, "id", "left")
+            .select(*pairs.columns, F.pmod(F.xxhash64("other"), "slices").alias("slice"))
+            .repartition(blocks, "id", "slice")
+            .groupBy("id", "slice")
+            .agg(F.sort_array(F.collect_list(F.struct("other", "count", "mean"))).alias("pairs"))
+            .select(
+                F.pmod(F.hash("id", "slice"), F.lit(blocks)).alias("block"),
+                "id",
+                F.isnull("slice").alias("is_whole"),
+                *[F.col("pairs")[name].alias(f"{name}s") for name in ("other", "count", "mean")],
+            )
+        )
+        self._needs = lookup_table(
+            self.lists.select("block", F.explode("others").alias("id")).distinct()
+        )
+
+    def meet(
+        self, fixed: DataFrame, function: Callable, columns: str, own: DataFrame | None = None
+    ) -> DataFrame:
+        """Apply ``function(lists, vectors)`` to each block and the ``fixed`` vectors that it names.
+
+        A vector is thus shuffled once per block and not once per rating. With ``own``, every list
+        also gets the ``features`` of its id.
+        """
+        lists = self.lists if own is None else self.lists.join(own.select("id", "features"), "id")
+        vectors = fixed.select("id", "features").join(self._needs.toDF("reader", "id"), "id")
+        blocks = self._by(lists, "block").cogroup(self._by(vectors, "reader"))
+        return blocks.applyInArrow(lambda left, right: function(left, right), columns)
 
-    def selects(self) -> Column:
-        return (F.col("iteration") == self.iteration) & (F.col("side") == self.side)
+    def _by(self, rows: DataFrame, block: str) -> GroupedData:
+        """One task per block; hashing their numbers would give some tasks two and others none."""
+        return rows.repartitionById(self.blocks, block).groupBy(block)
 
 
 class RatingMatrix:
-    """Materialized ``pair_moments``, laid out once for many alternating steps.
+    """Materialized ``pair_moments``, listed by user and by movie for many alternating steps.
+
+    Blocks and slices only divide the work. The model is the same, but for rounding, however many
+    there are.
 
-    The ids of each side are hashed into blocks of about ``block_pairs`` pairs. A step sends each
-    fixed vector once to every block that needs it, its ``readers``, and solves a block per task.
-    A *heavy* id, which would fill over a quarter of a block, belongs to no block: its pairs stay
-    spread over the cluster and only their sums meet.
+    Args:
+        width: how many numbers a vector will have. Wider vectors get smaller blocks.
     """
 
-    def __init__(self, pairs: DataFrame, block_pairs: int = BLOCK_PAIRS):
-        spark = pairs.sparkSession
-        degrees = pairs.unpivot([], ["uid", "mid"], "side", "id").groupBy("side", "id").count()
-        is_heavy = F.col("count") > block_pairs // 4
-        sides = degrees.groupBy("side").agg(
-            F.sum("count").alias("pairs"),
-            F.count("*").alias("ids"),
-            F.count_if(is_heavy).alias("heavy"),
-        )
-        sizes = {row.side: row for row in sides.collect()}
-        if not sizes:
+    def __init__(
+        self,
+        pairs: DataFrame,
+        width: int,
+        blocks: int | None = None,
+        slice_pairs: int = SLICE_PAIRS,
+    ):
+        spark, count = pairs.sparkSession, pairs.count()
+        if not count:
             raise NoRatingsError()
-        self.blocks = max(parallelism(spark), math.ceil(sizes["uid"].pairs / block_pairs))
-        self.vectors_per_block = min(
-            math.ceil(sizes["uid"].pairs / self.blocks), max(row.ids for row in sizes.values())
+        block_pairs = min(BLOCK_PAIRS, BLOCK_NUMBERS / max(width, 1))
+        self.blocks = blocks or parallelism(spark) * math.ceil(
+            count / block_pairs / parallelism(spark)
+        )
+        self.by_user, self.by_movie = run_together(
+            spark, *[partial(RatingLists, pairs, side, self.blocks, slice_pairs) for side in OTHER_SIDE]
         )
-        self._light_pairs: dict[str, DataFrame] = {}
-        self._heavy_pairs: dict[str, DataFrame] = {}
-
-        def lay_out(side: str) -> None:
-            light = pairs.select(side, OTHER_SIDE[side], "count", "mean")
-            light = light.toDF("id", "other", "count", "mean")
-            if sizes[side].heavy:
-                heavy = lookup_table(degrees.where((F.col("side") == side) & is_heavy).select("id"))
-                self._heavy_pairs[side] = materialize(light.join(heavy, "id", "left_semi"))
-                light = light.join(heavy, "id", "left_anti")
-            places = {"block": self._block_of("id"), "reader": self._block_of("other")}
-            blocks = light.withColumns(places).repartitionById(self.blocks, "block")
-            self._light_pairs[side] = materialize(
-                blocks.groupBy("block").applyInArrow(_pack_block, "block int, lists binary")
-            )
-
-        run_together(spark, partial(lay_out, "uid"), partial(lay_out, "mid"))
 
-    def movies(self) -> DataFrame:
-        """Rows ``(id, readers)`` of all movies; add ``features`` to start alternating from them."""
-        movies = self._light_pairs["mid"].mapInArrow(_owners, "id bigint, readers array<int>")
-        if "mid" in self._heavy_pairs:
-            heavy = self._heavy_pairs["mid"].select("id").distinct()
-            movies = movies.unionByName(heavy.withColumn("readers", self._every_block()))
-        return movies
+    def ids(self, side: str) -> DataFrame:
+        """Every ``uid`` or ``mid`` as ``id``."""
+        return (self.by_user if side == "uid" else self.by_movie).lists.select("id").distinct()
 
     def alternate(
-        self,
-        movies: DataFrame,
-        objectives: Sequence[Objective],
-        iterations: int,
-        *,
-        keep_all: bool = False,
-        solve_seconds: Accumulator | None = None,
+        self, movies: DataFrame, objectives: Sequence[Objective], iterations: int
     ) -> tuple[DataFrame, DataFrame]:
         """Renew all user vectors and then all movie vectors, ``iterations`` times over.
 
-        Returns both sides as ``(id, rating_count, features, explained, readers, iteration)``. The
-        vectors of all objectives lie side by side in ``features``, in the precision of ``movies``.
-
-        Args:
-            keep_all: return the vectors of every iteration, not just of the last.
-            solve_seconds: collects the time that tasks spend on each objective.
+        Starts from rows ``(id, features)`` and returns both sides as ``(id, rating_count, features,
+        explained)``. The vectors of all objectives lie side by side in ``features``.
         """
         if iterations < 1:
             raise ValueError("iterations must be at least 1")
-        solver = _BlockSolver(objectives, dict(movies.dtypes)["features"], solve_seconds)
-        steps = [
-            _Step(number, side, keep_all or number == iterations)
-            for number in range(1, iterations + 1)
-            for side in ("uid", "mid")
-        ]
-        # Heavy ids read the fixed vectors a second time, so then every step is stored.
-        stretch = 1 if self._heavy_pairs else 2 * ITERATIONS_PER_CHECKPOINT
-        fixed, results = movies, []
-        for chain in arrays.pieces(steps, stretch):
-            stored = materialize_step(self._chain(fixed, chain, solver))
-            fixed = stored.where(chain[-1].selects())
-            if chain[-1].wanted:
-                results.append(stored)
-        both = reduce(DataFrame.union, results)
-        return tuple(both.where(F.col("side") == side).drop("side") for side in ("uid", "mid"))
-
-    def _chain(self, fixed: DataFrame, steps: Sequence[_Step], solver: "_BlockSolver") -> DataFrame:
-        """One stage per step. Gives the vectors of the last step and of all wanted ones."""
-        parcels, last = from_arrow_schema(PARCELS), steps[-1]
-        rows = fixed.select("id", "features", "readers").mapInArrow(address_vectors, parcels)
-        blocks = {side: self._by(pairs, "block") for side, pairs in self._light_pairs.items()}
-        for step in steps:
-            task = solver.task(step, is_last=step is last)
-            columns = solver.columns if step is last else parcels
-            rows = blocks[step.side].cogroup(self._by(rows, "reader")).applyInArrow(task, columns)
-        if last.side not in self._heavy_pairs:
-            return rows
-        others = fixed.selectExpr("id AS other", "features")
-        heavy = best_vectors(self._heavy_pairs[last.side].join(others, "other"), solver.objectives)
-        labels = {"iteration": F.lit(last.iteration), "side": F.lit(last.side)}
-        heavy = heavy.withColumns({"readers": self._every_block(), **labels})
-        return rows.union(heavy.to(rows.schema))
-
-    def _by(self, rows: DataFrame, block: str) -> GroupedData:
-        """One task per block; hashing their numbers would give some tasks two and others none."""
-        return rows.repartitionById(self.blocks, block).groupBy(block)
-
-    def _block_of(self, ids: str) -> Column:
-        return F.pmod(F.hash(ids), F.lit(self.blocks))
+        for number in range(1, iterations + 1):
+            users = _renew(self.by_user, movies, objectives)
+            if number == iterations or number % ITERATIONS_PER_CHECKPOINT == 0:
+                users = materialize_step(users)
+            movies = _renew(self.by_movie, users, objectives)
+        return users, materialize_step(movies)
 
-    def _every_block(self) -> Column:
-        return F.sequence(F.lit(0), F.lit(self.blocks - 1))
 
+class HeldOutRatings:
+    """Materialized ``pair_moments`` on which the models of one ``RatingMatrix`` are measured.
 
-def _pack_block(pairs: pa.Table) -> pa.Table:
-    """One list per id, in one value. The lists are sorted so that sums repeat bit for bit."""
-    in_order = pairs.sort_by([("id", "ascending"), ("other", "ascending")])
-    lists = in_order.group_by("id", use_threads=False).aggregate(
-        [("other", "list"), ("count", "list"), ("mean", "list"), ("reader", "distinct")]
-    )
-    lists = lists.rename_columns(["id", "others", "counts", "means", "readers"])
-    return pa.table({"block": pairs["block"][:1], "lists": [arrays.pack(lists)]})
-
-
-def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lists in batch["lists"]:
-            yield from arrays.unpack(lists).select(["id", "readers"]).to_batches()
-
-
-class _BlockSolver(NamedTuple):
-    """What a task does with one block and the parcels that were sent to it."""
-
-    objectives: Sequence[Objective]
-    precision: str
-    solve_seconds: Accumulator | None
+    Of their ``rows`` ratings, ``scored_rows`` have a user and a movie that both trained.
+    """
 
-    @property
-    def columns(self) -> str:
-        return (
-            f"id bigint, rating_count bigint, features {self.precision}, explained array<double>,"
-            " readers array<int>, iteration int, side string"
+    def __init__(self, pairs: DataFrame, trained: RatingMatrix):
+        scored = pairs
+        for side in OTHER_SIDE:
+            scored = scored.join(lookup_table(trained.ids(side).toDF(side)), side, "left_semi")
+        scored = materialize(scored)
+        totals = [F.zeroifnull(F.sum(name)) for name in ("count", "scatter")]
+        self._lists, (self.rows, _), (self.scored_rows, self._scatter) = run_together(
+            pairs.sparkSession,
+            partial(RatingLists, scored, "uid", trained.blocks, SLICE_PAIRS),
+            pairs.agg(*totals).first,
+            scored.agg(*totals).first,
         )
 
-    def task(self, step: _Step, is_last: bool) -> Callable:
-        iteration, side, wanted = step
-
-        def renew(key: tuple, block: pa.Table, inbox: pa.Table) -> pa.Table:
-            ids, numbers, results = open_parcels(inbox, NUMBER_TYPES[self.precision])
-            renewed = []
-            for lists in map(arrays.unpack, block["lists"]):
-                columns = self._solve(lists, ids, numbers.reshape(len(ids), -1))
-                columns["iteration"] = np.full(len(lists), iteration, np.int32)
-                renewed.append(pa.table(columns | {"side": pa.repeat(side, len(lists))}))
-            if wanted or is_last:
-                results += renewed
-            if is_last:
-                return pa.concat_tables(results) if results else pa.table({})
-            carried = [address_table(table, key[0].as_py()) for table in results]
-            return pa.Table.from_batches([*carried, *address_vectors(renewed)], PARCELS)
-
-        return renew
-
-    def _solve(self, lists: pa.Table, fixed_ids: np.ndarray, fixed: np.ndarray) -> dict:
-        observed = Observations(
-            arrays.list_lengths(lists["others"]),
-            arrays.flat(pc.index_in(pc.list_flatten(lists["others"]), pa.array(fixed_ids))),
-            arrays.list_values(lists["counts"]),
-            arrays.list_values(lists["means"]),
-        )
-        parts = split_columns(fixed, [objective.width for objective in self.objectives])
-        solutions, clock = [], [time.perf_counter()]
-        for part, objective in zip(parts, self.objectives):
-            solutions.append(observed.solve(part, objective))
-            clock.append(time.perf_counter())
-        if self.solve_seconds is not None:
-            self.solve_seconds.add(np.diff(clock))
-        renewed, explained = zip(*solutions)
-        return {
-            "id": lists["id"],
-            "rating_count": observed.rating_counts,
-            "features": arrays.from_matrix(np.hstack(renewed)),
-            "explained": arrays.from_matrix(np.column_stack(explained)),
-            "readers": lists["readers"],
-        }
+    def squared_errors(
+        self, users: DataFrame, movies: DataFrame, ranks: Sequence[int]
+    ) -> list[float]:
+        """The summed squared error of each of the models whose vectors lie side by side."""
+        measure = partial(_squared_errors, ranks=ranks)
+        sums = self._lists.meet(movies, measure, "model bigint, errors double", own=users)
+        by_model = dict(sums.groupBy("model").sum("errors").collect())
+        return [self._scatter + by_model.get(model, 0.0) for model in range(len(ranks))]
+
+
+def _renew(side: RatingLists, fixed: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
+    solved = side.meet(fixed, partial(_regress, objectives=objectives), SOLVED_COLUMNS)
+    if side.has_split_ids:
+        solved = finish_split_ids(solved, objectives)
+    return solved.drop("equations")
+
+
+def _regress(lists: pa.Table, vectors: pa.Table, objectives: Sequence[Objective]) -> pa.Table:
+    """The best vector for every whole list, and the normal equations of every slice."""
+    fixed = split_columns(arrays.matrix(vectors["features"]), [o.width for o in objectives])
+    results = []
+    for is_whole in lists["is_whole"].unique().to_pylist():
+        part = lists.filter(pc.field("is_whole") == is_whole).sort_by("id")
+        observed = Observations(*_entries(part, vectors))
+        features = explained = equations = np.empty((len(part), 0))
+        if is_whole:
+            best, gains = zip(*map(observed.solve, fixed, objectives))
+            features, explained = np.hstack(best), np.column_stack(gains)
+        else:
+            equations = np.hstack(list(map(observed.equations, fixed, objectives)))
+        numbers = {"features": features, "explained": explained, "equations": equations}
+        columns = {name: arrays.from_matrix(values) for name, values in numbers.items()}
+        results.append(pa.table({"id": part["id"], "rating_count": observed.rating_counts} | columns))
+    return pa.concat_tables(results)
+
+
+def _squared_errors(lists: pa.Table, vectors: pa.Table, ranks: Sequence[int]) -> pa.Table:
+    lengths, rows, counts, means = _entries(lists, vectors)
+    owners = np.repeat(np.arange(len(lists)), lengths)
+    users, movies = arrays.matrix(lists["features"]), arrays.matrix(vectors["features"])
+    errors, starts = np.zeros(len(ranks)), np.cumsum(ranks) - ranks
+    for step in arrays.pieces(np.arange(len(rows)), PREDICTIONS_PER_STEP):
+        predictions = np.add.reduceat(users[owners[step]] * movies[rows[step]], starts, axis=1)
+        errors += counts[step] @ (predictions - means[step, None]) ** 2
+    return pa.table({"model": np.arange(len(ranks)), "errors": errors})
+
+
+def _entries(lists: pa.Table, vectors: pa.Table) -> tuple[np.ndarray, ...]:
+    """The lists' lengths, and for each of their pairs its row in ``vectors``, count and mean."""
+    rows = pc.index_in(pc.list_flatten(lists["others"]), vectors["id"].combine_chunks())
+    counts, means = arrays.list_values(lists["counts"]), arrays.list_values(lists["means"])
+    return arrays.list_lengths(lists["others"]), arrays.flat(rows), counts, means

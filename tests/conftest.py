@@ -12,6 +12,13 @@ from tests.building import write_tables
 from tests.odd_tables import ODD_TABLES
 
 
+def generated_tables(scale: str) -> str:
+    """The folder of the generated tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A local session whose time zone is far from UTC, so that any reliance on it shows."""
@@ -34,13 +41,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def site() -> str:
     """The smallest generated tables of the rating site."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_site() -> str:
     """Tables ten times the size of ``site``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

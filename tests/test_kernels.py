@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,7 +9,6 @@ from reelwise.kernels.arrays import from_matrix
 from reelwise.kernels.cells import learn_division
 from reelwise.kernels.least_squares import Objective, Observations, solve_equations
 from reelwise.kernels.matching import Candidates, unit_rows
-from reelwise.kernels.parcels import address_table, address_vectors, open_parcels
 from tests.brute_force import best_matches, ridge, score
 from tests.comparing import assert_same
 
@@ -95,7 +93,7 @@ def test_unit_rows_survive_extreme_magnitudes():
     np.testing.assert_allclose(unit_rows(vectors), [[0.6, 0.8], [0.6, 0.8], [0, 0]])
 
 
-def test_many_owners_in_single_precision_equal_one_regression_each():
+def test_many_owners_equal_one_regression_each():
     random = np.random.default_rng(0)
     fixed, lengths = random.normal(size=(50, 6)), random.zipf(1.6, 2000).clip(max=9000)
     owners = np.repeat(np.arange(len(lengths)), lengths)
@@ -103,22 +101,9 @@ def test_many_owners_in_single_precision_equal_one_regression_each():
     expected, _ = ridge(zip(owners, rows, ratings), dict(enumerate(fixed)))
 
     block = Observations(lengths, rows, np.ones(len(owners), int), ratings)
-    vectors, _ = block.solve(fixed.astype(np.float32), Objective(6, 0.1))
+    vectors, _ = block.solve(fixed, Objective(6, 0.1))
 
-    np.testing.assert_allclose(vectors, list(expected.values()), atol=1e-4)
-
-
-def test_every_reader_gets_exactly_what_was_addressed_to_it():
-    vectors = np.arange(6, dtype=np.float32).reshape(3, 2)
-    readers = pa.array([[0, 2], [], [2]], pa.list_(pa.int32()))
-    rows = pa.table({"id": [7, 8, 9], "features": from_matrix(vectors), "readers": readers})
-    parcels = [address_table(rows, 1), *address_vectors([rows]), address_table(rows, 2)]
-    expected = [([7], [0, 1], []), ([], [], [rows]), ([7, 9], [0, 1, 4, 5], [rows])]
-
-    for reader, contents in enumerate(expected):
-        inbox = pa.Table.from_batches(parcels).filter(pc.field("reader") == reader)
-        ids, numbers, tables = open_parcels(inbox, np.float32)
-        assert (ids.tolist(), numbers.tolist(), tables) == contents
+    np.testing.assert_allclose(vectors, list(expected.values()), atol=1e-9)
 
 
 def test_cosines_too_close_for_single_precision_are_still_told_apart():
