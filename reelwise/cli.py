@@ -33,7 +33,7 @@ from reelwise.sources.schemas import conform
 from reelwise.sources.store import FolderStore, Store
 from reelwise.streaming.collectors import LogIngest
 from reelwise.streaming.realtime import RealtimeRecommender
-from reelwise.streaming.sources import Subscription, log_lines
+from reelwise.streaming.sources import Feed, Subscription, log_lines
 
 JOB_MODULES = (ratings, catalog, tuning, training, recommendations, similarity, evaluation, live)
 LOCATION_HELP = "a JDBC URL or a folder of Parquet tables"
@@ -73,6 +73,7 @@ def build_parser() -> ArgumentParser:
     offline.add_argument("--skip-rated", action="store_true", help="recommend only unrated movies")
     offline.add_argument("--skip-self", action="store_true", help="no movie is its own neighbour")
     _add_fields(offline, tuning.OFFLINE_GRID)
+    _add_fields(offline, tuning.OutputNames())
 
     tune = add_command("tune", _run_tuner, _run_tuner.__doc__)
     _add_rating_source(tune)
@@ -81,14 +82,14 @@ def build_parser() -> ArgumentParser:
     _add_fields(tune, tuning.SWEEPS, prefix="sweep_")
 
     realtime = add_command("realtime", _run_realtime, _run_realtime.__doc__)
-    realtime.add_argument("--source", required=True, help="kafka://host:port, or message files")
-    realtime.add_argument("--group", required=True, help="the consumer group")
-    realtime.add_argument("--topics", required=True, type=_list_of(str), help="comma-separated")
-    realtime.add_argument("--threads", required=True, type=int, help="readers per topic")
+    _add_subscription(realtime, required=True)
     realtime.add_argument("--tables", required=True, help=f"sim_movies, recommend: {LOCATION_HELP}")
     realtime.add_argument("--similarity-table", default="sim_movies", help="default: %(default)s")
     _add_credentials(realtime)
     _add_stream_options(realtime)
+    realtime.add_argument(
+        "--final", action="store_true", help="after catching up, close the minute that is open"
+    )
 
     tail_logs = add_command("tail-logs", _run_log_ingest, _run_log_ingest.__doc__)
     tail_logs.add_argument("--logs", required=True, help="a folder with one subfolder per topic")
@@ -111,6 +112,7 @@ def _run_offline(spark: SparkSession, options: Namespace) -> DataFrame:
         options.model_dir,
         skip_rated=options.skip_rated,
         skip_self=options.skip_self,
+        names=_read_fields(options, tuning.OutputNames),
     )
 
 
@@ -127,7 +129,8 @@ def _run_tuner(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _run_realtime(spark: SparkSession, options: Namespace) -> DataFrame:
     """Subscribe to rating messages and append recommendations to the table recommend."""
-    subscription = Subscription(options.source, options.group, options.topics, options.threads)
+    subscription = _read_subscription(options)
+    feed = Feed(subscription, options.interval, not options.final, options.source_options)
     tables = _open_store(spark, options.tables, options.credentials)
 
     def similarities() -> DataFrame:
@@ -135,7 +138,7 @@ def _run_realtime(spark: SparkSession, options: Namespace) -> DataFrame:
         return conform(table, "sim_movies")
 
     job = RealtimeRecommender(FolderStore(spark, options.out_dir), similarities, tables)
-    return job.run(subscription.open(spark, **options.source_options), options.interval)
+    return feed.run(job, feed.messages(spark))
 
 
 def _run_log_ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -145,13 +148,17 @@ def _run_log_ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFrame:
-    values = {
-        parameter.name: _read_fields(options, parameter.annotation)
-        if parameter.annotation in (AlsSetting, Grid)
-        else getattr(options, parameter.name)
-        for parameter in _job_parameters(job)
-    }
-    return job(spark, **values)
+    def value_of(parameter: inspect.Parameter) -> object:
+        if parameter.annotation in (AlsSetting, Grid):
+            return _read_fields(options, parameter.annotation)
+        if parameter.annotation is Feed:
+            subscription = _read_subscription(options)
+            return Feed(subscription, options.interval, options.more_to_come, options.source_options)
+        if parameter.name == "destination" and options.destination:
+            return _open_store(spark, options.destination, options.credentials)
+        return getattr(options, parameter.name)
+
+    return job(spark, **{parameter.name: value_of(parameter) for parameter in _job_parameters(job)})
 
 
 def _job_parameters(job: Callable) -> list[inspect.Parameter]:
@@ -167,6 +174,14 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     for parameter in _job_parameters(job):
         if parameter.annotation in (AlsSetting, Grid):
             _add_fields(command, parameter.default)
+        elif parameter.annotation is Feed:
+            _add_subscription(command, required=False)
+            _add_source_options(command)
+            command.add_argument("--interval", type=float, help="run for good; seconds per batch")
+            command.add_argument("--more-to-come", action="store_true", help="close nothing early")
+        elif parameter.name == "destination":
+            command.add_argument("--destination", help=LOCATION_HELP)
+            _add_credentials(command)
         elif parameter.default is parameter.empty:
             command.add_argument(_flag(parameter.name), required=True)
         else:
@@ -179,7 +194,7 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
             )
 
 
-def _add_fields(command: ArgumentParser, defaults: AlsSetting | Grid, prefix: str = "") -> None:
+def _add_fields(command: ArgumentParser, defaults: tuple, prefix: str = "") -> None:
     for name, default in defaults._asdict().items():
         kind = _list_of(type(default[0])) if isinstance(default, tuple) else type(default)
         command.add_argument(
@@ -187,7 +202,7 @@ def _add_fields(command: ArgumentParser, defaults: AlsSetting | Grid, prefix: st
         )
 
 
-def _read_fields(options: Namespace, kind: type, prefix: str = "") -> AlsSetting | Grid:
+def _read_fields(options: Namespace, kind: type, prefix: str = "") -> tuple:
     return kind(*[getattr(options, prefix + name) for name in kind._fields])
 
 
@@ -219,8 +234,20 @@ def _add_credentials(command: ArgumentParser) -> None:
     )
 
 
-def _add_stream_options(command: ArgumentParser) -> None:
-    command.add_argument("--out-dir", required=True, help="the job's checkpoint and own tables")
+def _add_subscription(command: ArgumentParser, required: bool) -> None:
+    add = partial(command.add_argument, required=required)
+    add("--source", help="kafka://host:port, or message files")
+    add("--group", help="the consumer group")
+    add("--topics", type=_list_of(str), help="comma-separated")
+    add("--threads", type=int, default=0, help="readers per topic")
+
+
+def _read_subscription(options: Namespace) -> Subscription | None:
+    parts = options.source, options.group, options.topics, options.threads
+    return Subscription(*parts) if any(parts) else None
+
+
+def _add_source_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--source-options",
         type=_read_properties,
@@ -228,6 +255,11 @@ def _add_stream_options(command: ArgumentParser) -> None:
         metavar="FILE",
         help="options of the Spark source as key=value lines, such as maxOffsetsPerTrigger",
     )
+
+
+def _add_stream_options(command: ArgumentParser) -> None:
+    command.add_argument("--out-dir", required=True, help="the job's checkpoint and own tables")
+    _add_source_options(command)
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=float, default=BATCH_SECONDS, help="seconds per batch")
     pace.add_argument(

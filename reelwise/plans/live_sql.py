@@ -42,6 +42,17 @@ MINUTE_OFFERS = f"""
 WITH {MESSAGES}, {NEAREST}
 SELECT batch_start, uid, sim_id AS mid, rating FROM minute_best LEFT JOIN nearest USING (mid)"""
 
+BACKLOG_OFFERS = f"""
+WITH positions AS (
+    SELECT topic, partition_no, arg_max(next_offset, commit_id) AS next_offset
+    FROM broker_commits WHERE group_name = 'recommender' GROUP BY ALL),
+rating_messages AS (
+    SELECT record_value::VARCHAR AS msg_value, appended_at AS received_at
+    FROM broker_records LEFT JOIN positions USING (topic, partition_no)
+    WHERE topic IN ('log_web', 'log_app', 'log_wap')
+        AND (next_offset IS NULL OR record_offset >= next_offset))
+FROM ({MINUTE_OFFERS})"""
+
 OFFLINE_AND_LIVE_OFFERS = f"""
 WITH {MESSAGES}, {USER_LISTS}, {OTHER_MOVIE_LISTS}
 SELECT 'offline' AS origin, uid, mid, 0::DOUBLE AS rating FROM user_lists WHERE place <= 5
@@ -50,7 +61,7 @@ FROM minute_best LEFT JOIN (SELECT * FROM other_movie_lists WHERE place = 1) USI
 
 FIVE_MINUTE_BEST = f"""
 WITH {MESSAGES},
-timed AS (SELECT *, least(sent_at, received_at) AS event_time FROM live)
+timed AS (SELECT *, coalesce(sent_at, received_at) AS event_time FROM live)
 SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, uid, max(rating) AS rating
 FROM timed WHERE received_at <= event_time + INTERVAL 10 MINUTE GROUP BY ALL"""
 

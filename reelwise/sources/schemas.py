@@ -31,6 +31,14 @@ TABLES = {
     "sim_movies": "mid bigint, sim_id bigint, similarity double",
     "recommend": "uid bigint, mid bigint, rating double",
     "model_requests": "request_id bigint, kind string, uid bigint, mid bigint, num int",
+    "broker_records": (
+        "record_id bigint, record_key binary, record_value binary, topic string, partition_no int,"
+        " record_offset bigint, appended_at timestamp"
+    ),
+    "broker_commits": (
+        "commit_id bigint, group_name string, topic string, partition_no int, next_offset bigint,"
+        " committed_at timestamp"
+    ),
 }
 
 # For each declared type, the other types that a source may use for it.

@@ -1,17 +1,21 @@
 """Named tables in a folder, and what jobs expect of any place that keeps tables."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.runtime import scratch_folder
+from reelwise.runtime import lookup_table, scratch_folder
 from reelwise.sources.folders import Folder
 from reelwise.sources.schemas import conform
 
 APPENDS = "_appends"
+SUPERSEDED = "_superseded"
 
 
 class TableExistsError(FileExistsError):
@@ -30,8 +34,17 @@ class Store(Protocol):
     def create(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a new table, whole or not at all, and return it as read back."""
 
-    def append_once(self, name: str, rows: DataFrame, token: str) -> None:
-        """Add rows to the table. Repeating a call with the same token adds nothing twice."""
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a table a name that is still free, in one step."""
+
+    def append_once(
+        self, name: str, rows: DataFrame, token: str, replacing: DataFrame | None = None
+    ) -> None:
+        """Add rows to the table. Repeating a call with the same token changes nothing twice.
+
+        Rows that equal one of ``replacing`` in its columns, of which the first is never null, leave
+        the table in the same change.
+        """
 
 
 def require_absent(store: Store, *names: str) -> None:
@@ -40,6 +53,40 @@ def require_absent(store: Store, *names: str) -> None:
         raise TableExistsError(f"table {', '.join(taken)} already exists")
 
 
+def create_together(
+    store: Store, tables: Mapping[str, DataFrame], report_name: str, report: DataFrame
+) -> None:
+    """Create several tables and a report on them, none of which shows until all are written.
+
+    They are written under provisional names and then renamed. The report, which must have rows,
+    is written and renamed last, so that ``finish_creating`` can tell what a stopped run has left.
+    """
+    run = uuid.uuid4().hex[:12]
+    for name, rows in tables.items():
+        store.create(f"{name}_{run}", rows)
+    store.create(f"{report_name}_pending", report.withColumn("run_id", F.lit(run)))
+    finish_creating(store, list(tables), report_name)
+
+
+def finish_creating(store: Store, names: Sequence[str], report_name: str) -> bool:
+    """Do the renames that ``create_together`` has left undone, and tell whether there were any."""
+    pending = f"{report_name}_pending"
+    if not store.exists(pending):
+        return False
+    run = store.read(pending).first().run_id
+    for name in names:
+        if store.exists(f"{name}_{run}"):
+            store.rename(f"{name}_{run}", name)
+    store.rename(pending, report_name)
+    return True
+
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal one of ``keys`` in its columns, null equalling null; or the others."""
+    renamed = keys.toDF(*[f"_{name}" for name in keys.columns])
+    return rows.join(renamed, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in keys.columns], how)
+
+
 class FolderStore:
     """Tables kept as ``<root>/<name>.parquet``, each a Parquet file or a folder of them.
 
@@ -79,29 +126,60 @@ class FolderStore:
         self._version_folder(name, version).create(rows.write.partitionBy(*partition_by).parquet)
         return self.read(name, rows.schema)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a table that was never replaced a name that is still free, in one step."""
+        require_absent(self, new_name)
+        self.folder(name).move_to(self.folder(new_name))
+
     def append_once(
-        self, name: str, rows: DataFrame, token: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        token: str,
+        replacing: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        """Add rows to the table. Repeating a call with the same token adds nothing twice.
+        """Add rows to the table. Repeating a call with the same token changes nothing twice.
 
         The files are first committed to a hidden folder named after the token and then moved into
         the table. A repeat finds that folder and only moves what is still in it. A new table
         appears with its first rows and their token, so it is never seen without a schema.
+
+        In a table without partitions, the files with rows that match ``replacing`` are rewritten
+        without them. The old files are kept in the token's folder, where readers do not look.
         """
-        table, write = self.folder(name), rows.write.partitionBy(*partition_by).parquet
+        table = self.folder(name)
         if table.is_file():
             raise NotADirectoryError(f"cannot append to the single file {table.path}")
 
         def start_table(draft: str) -> None:
-            write(draft)
+            rows.write.parquet(draft, partitionBy=partition_by)
             (Folder(self.spark, draft) / APPENDS / token).make()
 
+        def commit(draft: str) -> None:
+            files, staying = ([], None) if replacing is None else self._split(table, replacing)
+            content = staying.unionByName(rows, allowMissingColumns=True) if files else rows
+            content.write.parquet(draft, partitionBy=partition_by)
+            for file in files:
+                (Folder(self.spark, draft) / SUPERSEDED / file).make()
+
         if not table.exists():
             table.create(start_table)
         committed = table / APPENDS / token
         if not committed.exists():
-            committed.create(write)
+            committed.create(commit)
         committed.move_files_into(table)
+        for file in (committed / SUPERSEDED).names():
+            if (table / file).exists():
+                (table / file).move_to(committed / SUPERSEDED / file / file)
+
+    def _split(self, table: Folder, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The names of the files in which rows match ``keys``, and those files' other rows."""
+        stored, keys = self.spark.read.parquet(table.path), lookup_table(keys)
+        found = matching(stored.select(*keys.columns, "_metadata.file_name"), keys)
+        files = [unquote(file) for (file,) in found.select("file_name").distinct().collect()]
+        rows = self.spark.read.schema(stored.schema).parquet(*[(table / f).path for f in files])
+        return files, matching(rows, keys, "left_anti")
 
     def _version(self, name: str) -> int:
         pattern = re.compile(rf"{re.escape(name)}\.v([0-9]+)\.parquet")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the live rating messages.
 
-Messages are replayed and arrive in any order, so only ``BestRatingWindows`` relies on a watermark.
-The other jobs keep what they must remember in tables beside their checkpoint. Every write can be
-repeated after a stop.
+Messages are replayed and arrive in any order, and a watermark would silently drop some of them. So
+the jobs keep what they must remember in tables beside their checkpoint. Every write can be repeated
+after a stop.
 """

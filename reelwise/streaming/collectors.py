@@ -69,6 +69,7 @@ class RatingUpsert(StreamJob):
             "uid bigint, mid bigint, rating double, rated_at timestamp, is_live boolean,"
             " position bigint",
             lambda rows: first_per_key(rows, PAIR, order),
+            bucket_by="uid",
         )
         stored = history.withColumns({"is_live": F.lit(False), "position": F.col("rating_id")})
         self.table.replace(stored, version=0)

@@ -13,7 +13,7 @@ from reelwise.operators.neighbours import (
 )
 from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
 from reelwise.operators.ratings import PAIR
-from reelwise.runtime import broadcast_if_small, run_together
+from reelwise.runtime import broadcast_if_small, lookup_table, run_together
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.job import MicroBatch, StreamJob, TableReader
@@ -22,17 +22,23 @@ from reelwise.streaming.job import MicroBatch, StreamJob, TableReader
 class UnseenRecommender(StreamJob):
     """Per user and minute, the closest movie to their favourites that they have never rated.
 
-    The job remembers every live rating. A batch works out its users' answers again from the
-    earliest minute it brings for each, because a late rating also bears on the minutes after it.
+    The job files the ``history`` by user when it first starts, and remembers every live rating. A
+    batch works out its users' answers again from the earliest minute it brings for each, because a
+    late rating also bears on the minutes after it.
     """
 
     def __init__(self, out: FolderStore, similarities: TableReader, history: DataFrame):
         super().__init__(out)
-        self.similarities, self.history = similarities, history
+        self.similarities = similarities
+        self.history = VersionedTable(
+            out.root / "rated_before", "uid bigint, mid bigint", bucket_by="uid"
+        )
+        self.history.replace(history.select(PAIR).dropna().distinct(), version=0)
         self.rated = VersionedTable(
             out.root / "live_ratings",
             MINUTE_RATING,
             lambda rows: rows.groupBy(*USER_MINUTE, "mid").agg(F.max("rating").alias("rating")),
+            bucket_by="uid",
         )
         preference = [*latest_first("written_in", "similarity"), "mid"]
         self.table = VersionedTable(
@@ -53,12 +59,14 @@ class UnseenRecommender(StreamJob):
         open_minutes = rated.join(users, "uid").where("batch_start >= since").drop("since")
 
         seen = (
-            self.history.join(users, "uid", "left_semi")
+            self.history.look_up(users.select("uid"))
             .select(*PAIR, F.lit(-math.inf).alias("seen_at"))
             .unionByName(rated.select(*PAIR, F.unix_seconds("batch_start").alias("seen_at")))
         )
-        favourites = best_with_ties(open_minutes, USER_MINUTE, "rating")
-        candidates = unseen_neighbours(favourites, self.similarities(), seen)
+        favourites = batch.keep(best_with_ties(open_minutes, USER_MINUTE, "rating"))
+        movies = lookup_table(favourites.select("mid").distinct())
+        similarities = batch.keep(self.similarities().join(movies, "mid", "left_semi"))
+        candidates = unseen_neighbours(favourites, similarities, seen)
         # An empty row per minute replaces an earlier answer for which no candidate is left.
         rows = candidates.unionByName(open_minutes.select(USER_MINUTE), allowMissingColumns=True)
         self.table.upsert(rows.withColumn("written_in", F.lit(batch.version)), batch.version)

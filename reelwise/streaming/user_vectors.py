@@ -1,6 +1,7 @@
 """Keeping the taste vectors of active users up to date between two trainings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.kernels.least_squares import Objective
 from reelwise.operators.als import DEFAULT_LAMBDA
@@ -8,7 +9,6 @@ from reelwise.operators.factor_model import vector_length
 from reelwise.operators.least_squares import best_vectors, observations
 from reelwise.operators.messages import FIELDS, star_ratings
 from reelwise.operators.ranking import first_per_key, latest_first
-from reelwise.runtime import broadcast_if_small
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog
@@ -18,8 +18,8 @@ from reelwise.streaming.job import MicroBatch, StreamJob
 class UserVectorUpdater(StreamJob):
     """Refit the vector of every user who rates a modelled movie; movie vectors stay fixed.
 
-    A user's row keeps the normal equations of all their ratings so far. New ratings are added to
-    them, and the usable ``history`` is consulted only when the user first appears.
+    A user's row keeps the normal equations of all their ratings so far, to which new ones are
+    added. The usable ``history`` is read once, when the job first starts.
     """
 
     def __init__(
@@ -30,27 +30,28 @@ class UserVectorUpdater(StreamJob):
         reg_lambda: float = DEFAULT_LAMBDA,
     ):
         super().__init__(out)
-        self.movies, self.history = movies, history
+        self.movies = movies
         self.objectives = [Objective(vector_length(movies), reg_lambda)]
         self.log = DeliveryLog(out, "learned_messages", RATING_DELIVERY)
         self.table = VersionedTable(
             out.root / "user_vectors",
-            "id bigint, rating_count bigint, features array<double>, equations array<double>",
+            "id bigint, rating_count bigint, features array<double>, equations array<double>,"
+            " is_active boolean",
             lambda rows: first_per_key(rows, ["id"], latest_first("rating_count")),
+            bucket_by="id",
         )
+        past = observations(history.select(FIELDS).join(movies, "mid"), "uid")
+        vectors = best_vectors(past, self.objectives)
+        self.table.replace(vectors.withColumn("is_active", F.lit(False)), version=0)
 
     def process(self, batch: MicroBatch) -> None:
-        fresh = self.log.admit(star_ratings(batch.rows), batch)
-        live = fresh.select(FIELDS).join(self.movies, "mid")
-        users = batch.keep(live.selectExpr("uid AS id").distinct())
-        user_count = users.count()
-        known = self.table.look_up(broadcast_if_small(users, user_count), batch.version - 1)
-        known = batch.keep(known)
-        first_timers = users.join(known, "id", "left_anti").withColumnRenamed("id", "uid")
-        past = self.history.join(broadcast_if_small(first_timers, user_count), "uid", "left_semi")
-        rated = past.select(FIELDS).join(self.movies, "mid").unionByName(live)
-        vectors = best_vectors(observations(rated, "uid"), self.objectives, earlier=known)
-        self.table.upsert(vectors, batch.version)
+        fresh = self.log.admit(star_ratings(batch.rows), batch).select(FIELDS)
+        movies = batch.narrow(self.movies, fresh.select("mid"))
+        live = batch.keep(observations(fresh.join(movies, "mid"), "uid"))
+        known = self.table.look_up(live.select("id"), batch.version - 1)
+        vectors = best_vectors(live, self.objectives, earlier=known)
+        self.table.upsert(vectors.withColumn("is_active", F.lit(True)), batch.version)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr("id AS uid", "rating_count", "features")
+        active = self.table.read().where("is_active")
+        return active.selectExpr("id AS uid", "rating_count", "features")

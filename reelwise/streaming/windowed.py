@@ -1,6 +1,7 @@
 """Windows of event time: each user's best rating in them, and the offer that follows from it."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,135 +10,122 @@ from reelwise.functions.clock import window_start
 from reelwise.operators.messages import delay_seconds, event_time, message_ratings
 from reelwise.operators.neighbours import nearest_other
 from reelwise.operators.ranking import first_per_key, latest_first
-from reelwise.runtime import run_together
-from reelwise.sources.store import FolderStore
+from reelwise.runtime import run_together, small_table
+from reelwise.sources.store import FolderStore, Store
 from reelwise.sources.versions import VersionedTable
+from reelwise.streaming.hourly_log import HourlyLog
 from reelwise.streaming.job import MicroBatch, StreamJob, TableReader
+from reelwise.streaming.periods import PeriodJob
 
 USER_WINDOW = ["uid", "window_start"]
-WINDOW = timedelta(minutes=5)
-MAX_DELAY = timedelta(minutes=10)
-MAX_DISORDER = timedelta(hours=1)
+WINDOW_RATING = (
+    "window_start timestamp, uid bigint, rated_mid bigint, rating double,"
+    " event_time timestamp, msg_id bigint"
+)
+
+
+class Windowing(NamedTuple):
+    """Windows of event time. A message that is received over ``max_delay`` after it is late."""
+
+    length: timedelta = timedelta(minutes=5)
+    max_delay: timedelta = timedelta(minutes=10)
+
+    def on_time(self, messages: DataFrame) -> DataFrame:
+        """The ratings that are not late, as ``WINDOW_RATING`` rows."""
+        return (
+            message_ratings(messages)
+            .where(delay_seconds() <= self.max_delay.total_seconds())
+            .select(
+                window_start(event_time(), int(self.length.total_seconds())).alias("window_start"),
+                "uid",
+                F.col("mid").alias("rated_mid"),
+                "rating",
+                event_time().alias("event_time"),
+                "msg_id",
+            )
+        )
+
+    def set_late_aside(self, batch: MicroBatch, out: FolderStore) -> None:
+        """Append a batch's late ratings to ``late_messages``."""
+        late = message_ratings(batch.rows).where(delay_seconds() > self.max_delay.total_seconds())
+        out.append_once("late_messages", late, batch.token)
 
 
 class BestRatingWindows(StreamJob):
-    """Each user's best rating per window of event time, kept up to date in ``best_ratings``.
+    """Each user's best rating per window, kept up to date in ``best_ratings`` while it is open.
 
-    Open windows live in Spark's state store until a watermark clears them. Messages received more
-    than ``max_delay`` after their event time do not count, and those that reach the job more than
-    ``max_disorder`` behind the newest may not. A sender's clock counts no further than the
-    broker's, so that one wrong clock cannot close everybody's windows.
+    Every on-time message counts, whenever it is read. Late ones go to ``late_messages``.
     """
 
-    def __init__(
-        self,
-        out: FolderStore,
-        window: timedelta = WINDOW,
-        max_delay: timedelta = MAX_DELAY,
-        max_disorder: timedelta = MAX_DISORDER,
-    ):
+    def __init__(self, out: FolderStore, windowing: Windowing = Windowing()):
         super().__init__(out)
-        self.window, self.max_delay, self.max_disorder = window, max_delay, max_disorder
+        self.windowing = windowing
         self.table = VersionedTable(
             out.root / "best_ratings",
             "window_start timestamp, uid bigint, rating double",
             lambda rows: rows.groupBy(USER_WINDOW).agg(F.max("rating").alias("rating")),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            message_ratings(stream)
-            .where(delay_seconds() <= self.max_delay.total_seconds())
-            .select("uid", "rating", F.least("sent_at", "received_at").alias("event_time"))
-            .withWatermark("event_time", _interval(self.max_delay + self.max_disorder))
-            .groupBy(F.window("event_time", _interval(self.window)), "uid")
-            .agg(F.max("rating").alias("rating"))
-            .withColumn("window_start", F.col("window.start"))
-        )
-
     def process(self, batch: MicroBatch) -> None:
-        changed = batch.keep(batch.rows)
-        # Spark saves its state only if all rows are read, which a repeated upsert would not do.
-        changed.count()
-        self.table.upsert(changed, batch.version)
+        run_together(
+            self.spark,
+            lambda: self.table.upsert(self.windowing.on_time(batch.rows), batch.version),
+            lambda: self.windowing.set_late_aside(batch, self.out),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class WindowedRecommender(StreamJob):
-    """Per user and window of event time: the one best-rated movie, and the one most like it.
+class WindowedRecommender(PeriodJob):
+    """Per user and window, write the one best-rated movie and the one most like it.
 
-    A message received more than ``max_delay`` after its event time goes to ``late_messages``. So a
-    window is complete once the broker's clock is that far past its end, and only then is it
-    written. Should the stream deliver an old message even later, the window's row is corrected.
+    Late messages go to ``late_messages``. So a window is complete once the broker's clock is the
+    allowed delay past its end, and then it is written to ``window_recommend``. Should the stream
+    deliver an on-time message even later, the window's row is added or replaced.
+
+    Args:
+        tables: where ``window_recommend`` lives, if not in ``out``.
     """
 
-    BEST_MESSAGE = (
-        "window_start timestamp, uid bigint, rated_mid bigint, rating double,"
-        " event_time timestamp, msg_id bigint"
-    )
+    TABLE = "window_recommend"
+    COLUMNS = "window_start timestamp, uid bigint, rated_mid bigint, rating double, mid bigint"
 
     def __init__(
         self,
         out: FolderStore,
         similarities: TableReader,
-        window: timedelta = WINDOW,
-        max_delay: timedelta = MAX_DELAY,
+        tables: Store | None = None,
+        windowing: Windowing = Windowing(),
     ):
-        super().__init__(out)
-        self.similarities, self.window, self.max_delay = similarities, window, max_delay
-        self.open = VersionedTable(out.root / "open_windows", self.BEST_MESSAGE)
-        self.table = VersionedTable(
-            out.root / "window_recommend", f"{self.BEST_MESSAGE}, mid bigint", self._best
-        )
-
-    def process(self, batch: MicroBatch) -> None:
-        clock = batch.rows.agg(F.max(F.unix_seconds("received_at"))).first()[0]
-        if clock is None:
-            return
-        # Even versions are left to `run`, which closes the windows between two batches.
-        version = 2 * batch.number + 1
-        ratings = message_ratings(batch.rows).withColumn("event_time", event_time())
-        is_late = delay_seconds() > self.max_delay.total_seconds()
-        on_time = ratings.where(~is_late).select(
-            window_start("event_time", int(self.window.total_seconds())).alias("window_start"),
-            "uid",
-            F.col("mid").alias("rated_mid"),
-            "rating",
-            "event_time",
-            "msg_id",
-        )
-        best = batch.keep(self._best(on_time.unionByName(self.open.read(version - 1))))
-        age = F.lit(clock) - F.unix_seconds("window_start")
-        is_complete = age >= (self.window + self.max_delay).total_seconds()
-        run_together(
-            self.spark,
-            lambda: self._write(best.where(is_complete), version),
-            lambda: self.open.replace(best.where(~is_complete), version),
-            lambda: self.out.append_once("late_messages", ratings.where(is_late), batch.token),
-        )
+        super().__init__(out, WINDOW_RATING, "window_start", windowing.length + windowing.max_delay)
+        self.similarities, self.tables, self.windowing = similarities, tables or out, windowing
+        self.log = HourlyLog(out, "window_winners", WINDOW_RATING, "window_start", prefix="window")
 
-    def run(self, stream: DataFrame, every_seconds: float | None = None) -> DataFrame:
-        """Run the query to its end, then write the windows that are still open."""
-        self.start(stream, every_seconds).awaitTermination()
-        version = self.open.version() + 1
-        if version % 2 == 0:
-            self._write(self.open.read(), version)
-            self.open.replace(self.open.read().limit(0), version)
-        return self.result()
+    def rows_of(self, messages: DataFrame) -> DataFrame:
+        return self.windowing.on_time(messages)
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("event_time", "msg_id")
-
-    def _write(self, windows: DataFrame, version: int) -> None:
-        nearest = nearest_other(self.similarities())
-        self.table.upsert(windows.join(nearest, "rated_mid", "left"), version)
-
-    @staticmethod
-    def _best(rows: DataFrame) -> DataFrame:
+    def reduce(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, USER_WINDOW, latest_first("rating", "event_time", "msg_id"))
 
+    def set_aside(self, batch: MicroBatch) -> None:
+        self.windowing.set_late_aside(batch, self.out)
+
+    def write(self, step: MicroBatch) -> None:
+        winners, beaten = step.rows, None
+        span = self.log.span_of(winners)
+        if (earlier := self.log.earlier(span, step)) is not None:
+            best = self.reduce(winners.unionByName(earlier))
+            winners = step.keep(best.join(earlier, "msg_id", "left_anti"))
+            rewritten = winners.select(USER_WINDOW).join(earlier, USER_WINDOW, "left_semi")
+            beaten = None if rewritten.isEmpty() else rewritten
+        winners = self.log.append(winners, span, step)
+        similarities = step.narrow(self.similarities(), winners.selectExpr("rated_mid AS mid"))
+        rows = winners.join(nearest_other(similarities), "rated_mid", "left")
+        rows = rows.select("window_start", "uid", "rated_mid", "rating", "mid")
+        self.tables.append_once(self.TABLE, rows, step.token, replacing=beaten)
 
-def _interval(span: timedelta) -> str:
-    return f"{span // timedelta(seconds=1)} seconds"
+    def result(self) -> DataFrame:
+        if not self.tables.exists(self.TABLE):
+            return small_table(self.spark, [], self.COLUMNS)
+        return self.tables.read(self.TABLE)

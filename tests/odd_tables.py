@@ -166,6 +166,23 @@ _LINES = [
 ODD_TABLES = {
     "ratings": RATINGS,
     "rating_messages": _MESSAGES + [_MESSAGES[i] for i in (1, 1, 5, 10, 23, 29, 32)],
+    "broker_records": numbered(
+        [
+            (None, value, topic, partition, offset, at(f"2026-01-01T23:0{offset % 3}"))
+            for topic, partition in (("log_web", 0), ("log_web", 1), ("log_app", 0), ("LOG_APP", 0))
+            for offset, value in enumerate(
+                [b"1::10::5", b"2::11::4", b"\xff::10::5", None, b"3::10::2::\xff", b"1::12::3"], WIDE
+            )
+        ]
+    ),
+    "broker_commits": numbered(
+        [
+            ("recommender", "log_web", 0, WIDE + 5, None),
+            ("recommender", "log_web", 0, WIDE + 1, None),
+            ("recommender", "log_app", 0, WIDE + 99, None),
+            ("archiver", "log_web", 1, WIDE + 99, None),
+        ]
+    ),
     "rating_dump_lines": numbered([("delivery.dat", line) for line in _LINES]),
     "movies": [
         (10, "fc10", 'Quote ", comma ', 1990, "Old Hand", ["Zed", "Zed"]),

@@ -62,16 +62,31 @@ def test_offline_and_realtime_jobs_share_a_database(spark, tmp_path):
         main(
             f"offline --source {url} --table scores --columns userId movieId stars"
             f" --destination {url} --credentials {tmp_path}/login"
+            " --similarity-table simMovies --similar-id-column simId"
             " --ranks 3 --iterations 2 --lambdas 0.1,1 --show 0".split()
         )
         for _ in range(2):
             main(
                 f"realtime --source {data_dir}/rating_messages.parquet --group g --topics web,app"
                 f" --threads 2 --tables {url} --credentials {tmp_path}/login"
-                f" --out-dir {tmp_path}/state --catch-up --show 0".split()
+                f" --similarity-table simMovies --out-dir {tmp_path}/state"
+                " --catch-up --final --show 0".split()
             )
 
         recommend = database.read("recommend")
         assert recommend.where("rating = 0").count() == 30 * 5
-        assert database.read("sim_movies").count() == 20 * 10
+        assert database.read("simMovies").count() == 20 * 10
         assert_same(recommend.where("rating != 0"), [(5, -3, 4.0), (6, None, 5.0)])
+
+
+def test_any_stream_can_subscribe_and_serve_another_store(spark, odd_site, tmp_path):
+    sent = [("web", "5::10::4"), ("other", "7::10::4")]
+    messages = numbered([(topic, None, text, None, at("2026-01-01")) for topic, text in sent])
+    inbox = write_tables(tmp_path, rating_messages=messages)
+    main(
+        f"stream_five_minute_recommend --data-dir {odd_site} --destination {tmp_path}/served"
+        f" --source {inbox}/rating_messages.parquet --group g --topics web --threads 1"
+        " --show 0".split()
+    )
+    served = spark.read.parquet(f"{tmp_path}/served/window_recommend.parquet")
+    assert_same(served, [(at("2026-01-01"), 5, 10, 4.0, 11)])

@@ -27,6 +27,7 @@ SQL_OF = {
     live.recover_rejected_messages: live_sql.RECOVERED_MESSAGES,
     live.message_delay_profile: live_sql.MESSAGE_DELAYS,
     live.realtime_recommend_job: live_sql.MINUTE_OFFERS,
+    live.broker_subscription_job: live_sql.BACKLOG_OFFERS,
     live.recommend_cycle_job: live_sql.OFFLINE_AND_LIVE_OFFERS,
     live.stream_window_user_best: live_sql.FIVE_MINUTE_BEST,
     live.stream_five_minute_recommend: live_sql.FIVE_MINUTE_OFFERS,

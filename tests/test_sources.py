@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.factor_model import FactorModel
 from reelwise.runtime import small_table
+from reelwise.sources import versions
 from reelwise.sources.database import DatabaseStore, private_database
 from reelwise.sources.folders import Folder
 from reelwise.sources.models import BrokenModelError, load_model, save_model
@@ -52,11 +53,26 @@ def test_appends_keep_older_rows_and_happen_once_per_token(spark, store):
     assert_same(store.read("things"), [(1,), (1,), (2,)])
 
 
-def test_database_reads_use_several_tasks(spark):
+def test_replaced_rows_leave_the_table_once_and_others_stay(spark, store):
+    def pairs(*rows):
+        return small_table(spark, rows, "n bigint, m bigint")
+
+    store.create("things", pairs((1, 1), (1, None), (1, None), (2, None)))
+    store.append_once("things", pairs((3, 3)), "a")
+    for _ in range(2):
+        store.append_once("things", pairs((1, None), (4, 4)), "b", replacing=pairs((1, None), (9, 9)))
+    store.append_once("things", pairs(), "c", replacing=numbers(spark, 3, 7))
+    assert_same(store.read("things"), [(1, 1), (1, None), (2, None), (4, 4)])
+
+
+@pytest.mark.parametrize("ids", ["id - 400", "IF(id < 790, id, id * 1e15)", "id * 1024", "id DIV 5"])
+def test_no_database_reader_gets_twice_its_share(spark, ids):
+    rows = spark.range(800).selectExpr(f"CAST({ids} AS BIGINT) AS id")
     with private_database(spark) as url:
-        table = DatabaseStore(spark, url, connections=3).create("things", spark.range(-50, 50))
-        assert table.select(F.spark_partition_id()).distinct().count() == 3
-        assert_same(table, spark.range(-50, 50))
+        table = DatabaseStore(spark, url, connections=8).create("things", rows)
+        shares = [count for _, count in table.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(shares) == 8 and max(shares) < 200
+        assert_same(table, rows)
 
 
 def test_rows_that_a_repeated_task_commits_twice_never_reach_the_table(spark, monkeypatch):
@@ -79,16 +95,20 @@ def test_readers_of_a_replaced_table_are_not_disturbed(spark, tmp_path):
     assert_same(store.read("things"), [(2,), (3,)])
 
 
-def test_many_upserts_are_folded_and_every_version_stays_readable(spark, tmp_path):
+@pytest.mark.parametrize("bucket_by", [None, "key"])
+def test_upserts_are_folded_and_every_version_stays_readable(spark, tmp_path, monkeypatch, bucket_by):
+    monkeypatch.setattr(versions, "ROWS_PER_BUCKET", 4)
     table = VersionedTable(
         Folder(spark, tmp_path / "sums"),
         "key bigint, n bigint",
         lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
+        bucket_by,
     )
     for version in [*range(20), 19, 3]:
         table.upsert(small_table(spark, [(version % 2, 1)], "key bigint, n bigint"), version)
 
     assert len(table.folder.names()) - len(table.obsolete_paths()) <= MAX_LIVE_PARTS
+    assert f"{table.folder.path}/0000000000-0000000000" in table.obsolete_paths()
     assert_same(table.read(), [(0, 10), (1, 10)])
     assert_same(table.read(version=4), [(0, 3), (1, 2)])
     assert_same(table.look_up(numbers(spark, 1).toDF("key")), [(1, 10)])
