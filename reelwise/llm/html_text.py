@@ -115,8 +115,6 @@ class Layout:
         if style.get("display") == "none":
             return
         visible = _is_visible(style, visible)
-        if tag == "br":
-            return self._line_break()
         gap = self._gap(tag, style.get("display", ""))
         self._breaks = max(self._breaks, gap)
         margins, counters = len(self._margins), len(self._counters)
@@ -134,7 +132,9 @@ class Layout:
         return int(tag in ON_OWN_LINE or display in ("block", "flex", "grid", "list-item"))
 
     def _begin(self, element: Element) -> None:
-        if element.tag == "ol" and "reversed" in element.attributes:
+        if element.tag == "br":
+            self._breaks += 1
+        elif element.tag == "ol" and "reversed" in element.attributes:
             self._counters.append([_number(element, "start", len(_children(element, {"li"}))), -1])
         elif element.tag in LISTS:
             self._counters.append([_number(element, "start", 1), int(element.tag == "ol")])
@@ -214,12 +214,9 @@ class Layout:
     def _write_lines(self, lines: list[str]) -> None:
         for number, line in enumerate(lines):
             if number:
-                self._line_break()
+                self._breaks += 1
             self._write(line)
 
-    def _line_break(self) -> None:
-        self._breaks += 1
-
     def _write(self, text: str) -> None:
         if not text:
             return

@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-# Deeper elements become siblings, as in browsers. Their text is kept.
+# Deeper elements stay empty, and their text goes to the deepest one that is open.
 MAX_DEPTH = 128
 
 # Kinds of elements, as the HTML standard groups them.
@@ -32,6 +32,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, SCOPE | {"ruby"})),
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, TABLE_SCOPE)),
     "tr": ({"tr", "caption"}, TABLE_SCOPE),
+    "table": ({"table"}, CELLS | {"caption", "template"}),
     **dict.fromkeys(SECTIONS | {"caption"}, (SECTIONS | {"caption"}, TABLE_SCOPE)),
     **dict.fromkeys(HEADINGS, (HEADINGS, SCOPE | BLOCKS)),
     **{tag: ({tag}, SCOPE | BLOCKS) for tag in ("a", "button", "optgroup", "option")},
@@ -92,10 +93,10 @@ class Tree:
             self._start(IMPLIED_PARENTS[tag][0])
         pairs = reversed(ATTRIBUTE.findall(attributes))
         element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
-        del self._open[MAX_DEPTH:]
         self._attach(element)
         self._open.append(element)
-        if tag in VOID or attributes.endswith("/") and self._find(FOREIGN, ()):
+        too_deep = len(self._open) > MAX_DEPTH and tag not in TABLE_PARTS and tag not in RAW_TEXT
+        if tag in VOID or too_deep or attributes.endswith("/") and self._find(FOREIGN, ()):
             self._open.pop()
         return element
 
@@ -105,7 +106,8 @@ class Tree:
         if tag in TABLE_PARTS or tag in TABLE_SCOPE:
             self._close({tag}, () if tag == "template" else TABLE_SCOPE)
         elif tag in BLOCKS:
-            self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPE | LISTS if tag == "li" else SCOPE)
+            limits = SCOPE | LISTS if tag == "li" else SCOPE
+            self._close(HEADINGS if tag in HEADINGS else {tag}, limits)
         elif depth := self._find({tag}, SCOPE):
             # Blocks that began inside a misnested inline element stay open.
             self._open[depth:] = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
@@ -131,9 +133,9 @@ class Tree:
         parent = self._open[-1]
         between_cells = parent.tag in SECTIONS or parent.tag in ("table", "tr")
         if between_cells and (isinstance(node, str) or node.tag not in TABLE_PARTS):
-            if table := self._find({"table"}, ()):
-                return self._open[table - 1].children.insert(-1, node)
-        return parent.children.append(node)
+            self._open[self._find({"table"}, ()) - 1].children.insert(-1, node)
+        else:
+            parent.children.append(node)
 
     def _close(self, tags: frozenset | set, limits: frozenset | tuple) -> None:
         if depth := self._find(tags, limits):
