@@ -40,11 +40,11 @@ class Words(NamedTuple):
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose ``text`` exceeds ``block_bytes`` by one text at most."""
+    """The same rows in slices whose texts exceed ``block_bytes`` by one text at most."""
     for batch in batches:
-        ends = np.cumsum(flat(pc.binary_length(batch["text"])))
+        ends = np.cumsum(flat(pc.binary_length(batch[column])))
         for start, length in zip(*runs(ends // block_bytes)):
             yield batch.slice(start, length)
 

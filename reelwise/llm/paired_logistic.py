@@ -20,10 +20,12 @@ class SparseColumns(NamedTuple):
     def of(
         cls, shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, values: np.ndarray
     ) -> "SparseColumns":
-        """The matrix with these entries, of which no two are in the same place."""
-        order = np.argsort(columns, kind="stable")
-        ends = np.cumsum(np.bincount(columns, minlength=shape[1]))
-        return cls(shape[0], np.split(rows[order], ends)[:-1], np.split(values[order], ends)[:-1])
+        """The matrix with these entries, of which those in the same place add up."""
+        places, entries = np.unique(columns.astype(np.int64) << 32 | rows, return_inverse=True)
+        sums = np.bincount(entries, values)
+        places, sums = places[sums != 0], sums[sums != 0]
+        ends = np.cumsum(np.bincount(places >> 32, minlength=shape[1]))
+        return cls(shape[0], np.split(places & 0xFFFFFFFF, ends)[:-1], np.split(sums, ends)[:-1])
 
 
 def fit_paired_logistic(

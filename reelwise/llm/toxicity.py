@@ -5,8 +5,7 @@ sentence that names one is paired with a copy that names another, and training p
 difference between their scores (Garg et al., "Counterfactual fairness in text classification through
 robustness", 2019).
 
-The model is a logistic regression on which words and word stems a text has. No weight is negative,
-so no amount of harmless text can hide a toxic passage.
+The model is a sparse logistic regression on words and word stems, in which no weight is negative.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,22 +14,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import flat, list_lengths, list_values, runs, to_lists
-from reelwise.llm.blocks import Words, split_words, sum_runs, text_blocks
+from reelwise.kernels.arrays import flat, list_lengths, list_values, to_lists
+from reelwise.llm.blocks import sum_runs, text_blocks
 from reelwise.llm.corpus import texts_of
 from reelwise.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs
 from reelwise.llm.paired_logistic import SparseColumns, fit_paired_logistic, sigmoid
+from reelwise.llm.word_features import WordSets
 from reelwise.runtime import materialize
 
-STEM_LENGTHS = (4, 5, 6, 7)
-WORD_END = "$"
-# Spaces and punctuation beyond ASCII: of Latin-1, general and CJK.
-WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 BLOCK_BYTES = 2 << 20
+# A candidate feature is at least so many times as frequent in toxic texts as in clean ones.
+MIN_LIFT = 4
+# The log-likelihood ratio at which a feature's weight costs ``sparsity``, and from which it is
+# cheapest. In between, the cost falls with the square of the ratio.
+USUAL_EVIDENCE = 10
+AMPLE_EVIDENCE = 70
 
 
 class ToxicitySettings(NamedTuple):
@@ -44,7 +45,7 @@ class ToxicitySettings(NamedTuple):
     max_examples: int = 20_000
     max_pairs: int = 20_000
     max_features: int = 2_000
-    sparsity: float = 0.2
+    sparsity: float = 0.5
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     seed: int = 0
@@ -68,20 +69,20 @@ class ToxicityModel:
         any labels, every score is just under one half.
         """
         examples = materialize(_labelled_sample(documents, labels, settings))
-        sizes = dict(examples.groupBy("toxic").count().collect())
-        if not sizes:
+        if examples.isEmpty():
             return cls(-1e-6, {})
-        candidates = _telling_features(examples, sizes.get(1, 0), sizes.get(0, 0), settings)
-        features = candidates["feature"].combine_chunks()
-        found = _with_features(examples, features, "toxic int").toArrow().sort_by("doc_id")
+        evidence = _telling_features(examples, settings.max_features)
+        features = pa.array(list(evidence), pa.string())
+        ratios = np.array(list(evidence.values())).clip(max=AMPLE_EVIDENCE)
+        described = _describe(examples, features, "text").toArrow().sort_by("doc_id")
         bias, weights = fit_paired_logistic(
-            _matrix(len(features), [(found["features"], 1)]),
-            flat(found["toxic"]),
+            _matrix(described, len(features), text=1),
+            flat(described["toxic"]),
             _swap_differences(examples, features, settings),
-            settings.sparsity * flat(candidates["doubt"]),
+            settings.sparsity * (USUAL_EVIDENCE / ratios) ** 2,
             settings.pairing,
         )
-        return cls(bias, {f: w for f, w in zip(features.to_pylist(), weights.tolist()) if w})
+        return cls(bias, {name: weight for name, weight in zip(evidence, weights.tolist()) if weight})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Rows ``(doc_id, score, evidence)``: the chance of being toxic, and the features found.
@@ -95,9 +96,10 @@ class ToxicityModel:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, BLOCK_BYTES):
-                found, counts = _find(_split(block["text"]), features)
-                chances = sigmoid(bias + sum_runs(weights[found], counts))
-                columns = [block["doc_id"], chances, to_lists(counts, features.take(found))]
+                found = WordSets(block["text"]).find(features)
+                counts = np.bincount(found.texts, minlength=len(block))
+                chances = sigmoid(bias + sum_runs(weights[found.features] * found.values, counts))
+                columns = [block["doc_id"], chances, to_lists(counts, features.take(found.features))]
                 yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
 
         columns = "doc_id bigint, score double, evidence array<string>"
@@ -117,104 +119,87 @@ def _labelled_sample(
     return labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def _telling_features(
-    examples: DataFrame, all_toxic: int, all_clean: int, settings: ToxicitySettings
-) -> pa.Table:
-    """Rows ``(feature, doubt)`` for what most surely leans towards toxic texts, by a G-test.
-
-    ``doubt`` scales the cost of a feature's weight, and grows with the clean texts that have it.
-    """
+def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The features that most surely lean towards toxic texts, with their log-likelihood ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            words = _split(block["text"])
-            features = pa.concat_arrays(_features_of(words.terms)).unique()
-            found, counts = _find(words, features)
-            is_toxic = np.repeat(flat(block["toxic"]), counts) == 1
-            texts = [np.bincount(found[w], minlength=len(features)) for w in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([features, *texts], ["feature", "toxic", "clean"])
+            sets, labels = WordSets(block["text"]), flat(block["toxic"])
+            # The empty stem stands for all words.
+            totals = [labels.sum()], [sets.sizes @ labels], [sets.sizes @ (1 - labels)]
+            yield pa.record_batch([[""], *np.array(totals, float)], names)
+            features = sets.all_features()
+            found = sets.find(features)
+            is_toxic = labels[found.texts]
+            amounts = is_toxic, found.words * is_toxic, found.words * (1 - is_toxic)
+            sums = [np.bincount(found.features, amount).astype(float) for amount in amounts]
+            yield pa.record_batch([features, *sums], names)
 
     def log_likelihood(hits: Column, misses: Column) -> Column:
         return sum(n * F.log((n + 1e-9) / (hits + misses + 1e-9)) for n in (hits, misses))
 
+    names = ["feature", "toxic_texts", "toxic", "clean"]
     toxic, clean = F.col("toxic"), F.col("clean")
-    fit = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
-    return (
-        examples.mapInArrow(count, "feature string, toxic bigint, clean bigint")
+    counts = materialize(
+        examples.mapInArrow(count, "feature string, toxic_texts double, toxic double, clean double")
         .groupBy("feature")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (toxic * all_clean > clean * all_toxic))
-        .orderBy(fit.desc(), F.length("feature"), "feature")
-        .limit(settings.max_features)
-        .select("feature", F.sqrt(1 + clean).alias("doubt"))
-        .toArrow()
+        .agg(*[F.sum(name).alias(name) for name in names[1:]])
+        .where(F.col("toxic_texts") > 1)
     )
+    if not (totals := counts.where(F.col("feature") == "").first()):
+        return {}
+    all_toxic, all_clean = F.lit(totals.toxic), F.lit(totals.clean)
+    apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
+    best = (
+        counts.where(toxic * all_clean > MIN_LIFT * clean * all_toxic)
+        .select("feature", (apart - log_likelihood(all_toxic, all_clean)).alias("ratio"))
+        .orderBy(F.desc("ratio"), F.desc("feature"))
+        .limit(limit)
+        .collect()
+    )
+    # A stem with the very counts of a longer feature tells nothing more, and is less specific.
+    implied = {(feature[:end], ratio) for feature, ratio in best for end in range(len(feature))}
+    return dict(row for row in map(tuple, best) if row not in implied)
 
 
 def _swap_differences(
     examples: DataFrame, features: pa.Array, settings: ToxicitySettings
 ) -> SparseColumns:
-    """For each pair of sentences, 1 for the features that the swap removes, -1 for those it adds."""
+    """For each pair of sentences, by how much the swap changes every feature."""
     pairs = (
         counterfactual_pairs(examples, settings.identity_terms, settings.seed)
-        .withColumn("doc_id", F.xxhash64(F.lit(settings.seed), "sentence"))
-        .orderBy("doc_id")
+        .withColumn("draw", F.xxhash64(F.lit(settings.seed), "sentence"))
+        .orderBy("draw")
         .limit(settings.max_pairs)
     )
-    both = pairs.unpivot("doc_id", ["sentence", "swapped"], "side", "text")
-    found = _with_features(both, features, "side string").groupBy("doc_id")
-    before, after = (
-        F.first(F.when(F.col("side") == side, F.col("features")), ignorenulls=True)
-        for side in ("sentence", "swapped")
-    )
-    changes = found.agg(
-        F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("won")
-    )
-    table = changes.toArrow().sort_by("doc_id")
-    return _matrix(len(features), [(table["lost"], 1), (table["won"], -1)])
-
+    described = _describe(pairs, features, "sentence", "swapped").toArrow().sort_by("draw")
+    return _matrix(described, len(features), sentence=1, swapped=-1)
 
-def _with_features(texts: DataFrame, features: pa.Array, other_column: str) -> DataFrame:
-    """Rows ``(doc_id, other, text)`` with the numbers of their ``features`` in place of the text."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            found, counts = _find(_split(block["text"]), features)
-            yield block.drop_columns("text").append_column("features", to_lists(counts, found))
 
-    return texts.mapInArrow(convert, f"doc_id bigint, {other_column}, features array<int>")
+def _describe(rows: DataFrame, features: pa.Array, *texts: str) -> DataFrame:
+    """Replace each column of ``texts`` with ``<name>_features``, by number, and ``<name>_values``."""
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, BLOCK_BYTES, texts[0]):
+            for name in texts:
+                found = WordSets(block[name]).find(features)
+                counts = np.bincount(found.texts, minlength=len(block))
+                block = block.append_column(f"{name}_features", to_lists(counts, found.features))
+                block = block.append_column(f"{name}_values", to_lists(counts, found.values))
+            yield block.drop_columns(list(texts))
 
-def _matrix(width: int, parts: Sequence[tuple[pa.ChunkedArray, int]]) -> SparseColumns:
-    """The matrix that has each part's value in the columns that the part lists for every row."""
-    height = len(parts[0][0])
-    rows = [np.repeat(np.arange(height, dtype=np.int32), list_lengths(at)) for at, _ in parts]
-    columns = [list_values(at) for at, _ in parts]
-    values = [np.full(len(at), value, np.float32) for at, (_, value) in zip(rows, parts)]
-    return SparseColumns.of((height, width), *map(np.concatenate, (rows, columns, values)))
+    added = [f"{name}_features array<int>, {name}_values array<double>" for name in texts]
+    return rows.mapInArrow(describe, ", ".join([rows.drop(*texts).schema.toDDL(), *added]))
 
 
-def _split(texts: pa.Array) -> Words:
-    return split_words(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "))
-
-
-def _features_of(terms: pa.Array) -> list[pa.Array]:
-    whole = pc.binary_join_element_wise(terms, WORD_END, "")
-    return [whole, *[pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]]
-
-
-def _find(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the distinct ``features`` in each text, end to end, and how many each has."""
-    numbers = pc.index_in(pa.concat_arrays(_features_of(words.terms)), features).fill_null(-1)
-    numbers = flat(numbers).reshape(1 + len(STEM_LENGTHS), len(words.terms))
-    matters = (numbers >= 0).any(axis=0)[words.codes]
-    owners, terms = _distinct_pairs(words.owners[matters], words.codes[matters])
-    found = numbers[:, terms]
-    owners, found = _distinct_pairs(np.broadcast_to(owners, found.shape)[found >= 0], found[found >= 0])
-    return found, np.bincount(owners, minlength=len(words.per_text))
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = np.sort(first << 32 | second)
-    packed = packed[runs(packed)[0]]
-    return packed >> 32, packed.astype(np.int32)
+def _matrix(described: pa.Table, width: int, **signs: int) -> SparseColumns:
+    """The sum of the described texts' feature values, each taken with its sign."""
+    entries = [
+        (
+            np.repeat(np.arange(len(described)), list_lengths(described[f"{name}_features"])),
+            list_values(described[f"{name}_features"]),
+            list_values(described[f"{name}_values"]) * sign,
+        )
+        for name, sign in signs.items()
+    ]
+    return SparseColumns.of((len(described), width), *map(np.concatenate, zip(*entries)))
