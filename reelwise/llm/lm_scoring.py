@@ -25,7 +25,7 @@ from reelwise.llm.window_network import NetworkShape, RmsProp, WindowNetwork
 from reelwise.operators.skew import salted_join
 from reelwise.runtime import materialize
 
-BATCH_TOKENS = 4096
+BATCH_TOKENS = 8192
 WEIGHTS_PER_ROW = 256
 DRAWS = 1 << 20
 
@@ -40,7 +40,7 @@ class Schedule(NamedTuple):
     """
 
     stage_ends: tuple[float, ...] = (0.1, 0.4, 1.0)
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     min_steps: int = 40
     seed: int = 0
 
