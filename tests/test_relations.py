@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reelwise.operators import item_cf
 from reelwise.operators.grouping import connected_groups
 from reelwise.operators.item_cf import item_neighbours
 from reelwise.plans.ratings import current_rating_matrix
@@ -12,7 +13,7 @@ from reelwise.runtime import small_table
 from reelwise.sources.store import FolderStore
 from tests.brute_force import stored_vectors
 from tests.building import numbered, write_tables
-from tests.comparing import assert_matches_sql, assert_same
+from tests.comparing import assert_matches_sql, assert_same, plan_of
 
 
 @pytest.mark.parametrize(("tables", "block_rows"), [("site", 320), ("odd_site", 12)])
@@ -31,6 +32,24 @@ def test_users_who_rate_everything_alike_count_in_full(spark, tmp_path):
     assert_matches_sql(found, ITEM_CF_NEIGHBOURS, data_dir)
 
 
+def test_popular_movies_and_shared_accounts_are_cut_inside_their_tiles(spark, tmp_path, monkeypatch):
+    random, hits, others = np.random.default_rng(0), np.arange(60), np.arange(60, 360)
+    rated = [(uid, mid) for uid in (-1, -2) for mid in range(360)]
+    for uid in range(200):
+        picks = [*random.choice(hits, 45, replace=False), *random.choice(others, 6, replace=False)]
+        rated += [(uid, int(mid)) for mid in picks]
+    rows = [(*pair, float(random.integers(1, 6)), None) for pair in rated]
+    data_dir = write_tables(tmp_path, ratings=numbered(rows))
+    sums, multiply = [], item_cf._multiply
+    monkeypatch.setattr(item_cf, "_multiply", lambda *given: sums.append(multiply(*given)) or sums[0])
+
+    found = item_neighbours(current_rating_matrix(spark, data_dir), 10, 16_000, max_raters=100)
+
+    assert_matches_sql(found, ITEM_CF_NEIGHBOURS, data_dir)
+    assert sums[0].where("(mid < 60) <> (sim_id < 60)").count() < 2 * len(hits) * len(others) / 4
+    assert "Window" not in plan_of(sums[0])
+
+
 @pytest.mark.parametrize("small_graph_links", [0, 60, 10**6])
 def test_groups_follow_long_chains_and_wide_stars(spark, small_graph_links):
     chain = (np.random.default_rng(0).permutation(200) - 50).tolist()
