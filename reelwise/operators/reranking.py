@@ -2,7 +2,7 @@
 
 Joining favourites to their lists gives one row per fan and listed movie. That is cheap while lists
 are short, but a hit with a very long list is *crowded*: its rows would outnumber all others. The
-best of such a list are found by a vector search instead.
+best of all such lists are found by one vector search instead.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.neighbours import MOVIE_PAIR, long_lists
 from reelwise.operators.ranking import best_with_ties, top_per_key
 from reelwise.operators.ratings import PAIR
-from reelwise.runtime import materialize, run_together
+from reelwise.operators.vector_search import top_matches_within
+from reelwise.runtime import lookup_table, materialize, run_together
 
 CROWDED_PAIRS = 1_000_000
-# Each search is a Spark job of its own, so beyond this many the lesser lists are joined after all.
-MAX_SEARCHED_LISTS = 16
+SEARCHED = ["group", "id", "features"]
 
 
 def rerank_neighbours(
@@ -39,31 +39,35 @@ def rerank_neighbours(
         long_lists(links).isEmpty,
     )
     favourites = best_with_ties(rated, ["uid"], "rating").select(PAIR)
-    crowded = [] if has_only_short_lists else _crowded_movies(favourites, links, crowded_pairs)
-    is_crowded = F.col("mid").isin(crowded)
+    if has_only_short_lists:
+        return _best_offers(model, _listed(favourites, links), rated, depth)
 
-    offers = favourites.join(links.where(~is_crowded), "mid").selectExpr(
-        "uid", "sim_id AS mid", "1 AS votes"
+    sizes = favourites.groupBy("mid").count().join(long_lists(links), "mid")
+    pairs = F.col("count").cast("double") * F.col("length")
+    crowded = lookup_table(sizes.where(pairs > crowded_pairs).select("mid"))
+    fans = materialize(favourites.join(crowded, "mid", "left_semi"))
+    listed = links.join(crowded, "mid", "left_semi").toDF("group", "mid").join(model.movies, "mid")
+    found = top_matches_within(
+        fans.join(model.users, "uid").select("mid", "uid", "features").toDF(*SEARCHED),
+        materialize(listed.select("group", "mid", "features").toDF(*SEARCHED)),
+        depth,
+        excluded=rated.selectExpr("uid AS id", "mid AS match_id"),
     )
-    for is_hit in (F.col("mid") == mid for mid in crowded):
-        fans = model.users.join(favourites.where(is_hit), "uid", "left_semi")
-        listed = links.where(is_hit).selectExpr("sim_id AS mid").join(model.movies, "mid")
-        found = FactorModel(fans, listed).recommend(depth, seen=rated)
-        offers = offers.unionByName(found.selectExpr(*PAIR, "0 AS votes"))
+    offers = _listed(favourites, links.join(crowded, "mid", "left_anti"))
+    best = _best_offers(model, offers.union(found.withColumn("votes", F.lit(0))), rated, depth)
+    return _add_votes(materialize(best), fans, links)
+
+
+def _listed(favourites: DataFrame, links: DataFrame) -> DataFrame:
+    return favourites.join(links, "mid").selectExpr("uid", "sim_id AS mid", "1 AS votes")
+
 
+def _best_offers(model: FactorModel, offers: DataFrame, rated: DataFrame, depth: int) -> DataFrame:
     candidates = offers.groupBy(PAIR).agg(F.sum("votes").alias("favourite_count"))
     scored = model.predict(candidates.join(rated, PAIR, "left_anti"), keep_unknown=False)
-    best = top_per_key(scored, ["uid"], [best_first("prediction"), "mid"], depth).selectExpr(
+    return top_per_key(scored, ["uid"], [best_first("prediction"), "mid"], depth).selectExpr(
         "uid", "place", "mid", "prediction AS score", "favourite_count"
     )
-    return _add_votes(materialize(best), favourites.where(is_crowded), links) if crowded else best
-
-
-def _crowded_movies(favourites: DataFrame, links: DataFrame, crowded_pairs: int) -> list[int]:
-    pairs = F.col("count").cast("double") * F.col("length")
-    movies = favourites.groupBy("mid").count().join(long_lists(links), "mid")
-    worst = movies.where(pairs > crowded_pairs).orderBy(pairs.desc()).limit(MAX_SEARCHED_LISTS)
-    return [row.mid for row in worst.collect()]
 
 
 def _add_votes(best: DataFrame, favourites: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ through a ``CellIndex`` that stays spread over the cluster.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.vectors import norm
 from reelwise.kernels.matching import Candidates
 from reelwise.operators.cell_index import MATCH_COLUMNS, CellIndex, skip_pairs, spread
-from reelwise.runtime import small_table
+from reelwise.runtime import lookup_table, small_table
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,9 @@ def top_matches(
     if recall is not None and (excluded is not None or not 0 < recall <= 1):
         raise ValueError("recall must lie in (0, 1] and cannot be combined with excluded pairs")
     candidates = candidates.select("id", "features")
+    if recall is not None and not by_cosine:
+        search = partial(top_matches, exclude_self=exclude_self, recall=recall, limits=limits)
+        return _by_direction(queries, candidates, partial(search, depth=depth, by_cosine=True))
     count, length = candidates.agg(F.count("*"), F.max(F.size("features"))).first()
     deepest = queries.agg(F.max(depth)).first()[0] if isinstance(depth, str) else depth
     deepest = min(deepest or 0, count)
@@ -76,6 +81,68 @@ def top_matches(
     return index.search_approximately(asked, deepest, recall).drop("depth")
 
 
+def top_matches_within(
+    queries: DataFrame,
+    candidates: DataFrame,
+    depth: int,
+    excluded: DataFrame,
+    tile_rows: int = SearchLimits.tile_rows,
+) -> DataFrame:
+    """Rows ``(id, match_id)`` that include each query's best candidates of its own ``group``.
+
+    Both sides are rows ``(group, id, features)``. Every group is cut into tiles of bounded size,
+    each of which reports its best for every query, leaving out ``excluded`` pairs.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        return rows.join(layout, "group").select(*rows.columns, part, every)
+
+    def match(chunk: pa.Table, shard: pa.Table) -> pa.Table:
+        found = Candidates(shard, by_cosine=False).match(chunk) if len(chunk) and len(shard) else []
+        batches = [batch.select(["id", "match_id"]) for batch in found]
+        return pa.Table.from_batches(batches, pa.schema({"id": pa.int64(), "match_id": pa.int64()}))
+
+    layout = lookup_table(parts(queries, "chunk").join(parts(candidates, "shard"), "group"))
+    hosts = tiled(candidates, "shard", "chunk")
+    homes = hosts.where(F.col("chunk") == 0).selectExpr("`group`", "id AS match_id", "shard")
+    barred = queries.select("group", "id").join(excluded, "id").join(homes, ["group", "match_id"])
+    wishes = {
+        "depth": F.lit(depth).cast("bigint"),
+        "floor": F.lit(-math.inf),
+        "skip": F.array().cast("array<bigint>"),
+    }
+    visitors = tiled(queries, "chunk", "shard").withColumns(wishes)
+    tile = ["group", "shard", "chunk"]
+    chunks = skip_pairs(visitors, barred, ["group", "shard", "id"]).groupBy(tile)
+    shards = hosts.toDF(*hosts.columns).groupBy(tile)
+    return chunks.cogroup(shards).applyInArrow(match, "id bigint, match_id bigint")
+
+
+def _by_direction(
+    queries: DataFrame, candidates: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Find the greatest dot products with a ``search`` by cosine.
+
+    One more coordinate makes all candidates as long as the longest, and is 0 in the queries. Dot
+    products stay as they are, and now rank like cosines (Bachrach et al., "Speeding up the Xbox
+    recommender system using a Euclidean transformation for inner-product spaces", 2014).
+    """
+    length = norm("features")
+    longest = candidates.agg(F.max(length)).first()[0] or 0.0
+    missing = F.sqrt(F.greatest((longest - length) * (longest + length), F.lit(0.0)))
+    found = search(
+        queries.withColumn("features", F.array_append("features", F.lit(0.0))),
+        candidates.withColumn("features", F.array_append("features", missing)),
+    )
+    scaled = found.join(queries.select("id", (longest * length).alias("scale")), "id")
+    return scaled.withColumn("score", F.col("score") * F.col("scale") + 0.0).drop("scale")
+
+
 def _match_broadcast(
     asked: DataFrame, candidates: DataFrame, by_cosine: bool, excluded: DataFrame | None
 ) -> DataFrame:

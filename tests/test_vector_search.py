@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.operators.cell_index import CellIndex
 from reelwise.operators.vector_search import SearchLimits, top_matches
 from reelwise.plans import recommendations, recommendations_sql, similarity, similarity_sql
 from reelwise.runtime import small_table
@@ -92,6 +93,25 @@ def test_recall_holds_on_vectors_without_any_structure(spark, by_cosine):
     assert share_found(found, best_matches(vectors, vectors, 5, by_cosine)) >= 0.9
 
 
+def test_equally_long_vectors_are_pruned_by_direction(spark, monkeypatch):
+    drawn = np.random.default_rng(9).normal(size=(1700, 5))
+    vectors = list(enumerate(3 * drawn / np.linalg.norm(drawn, axis=1, keepdims=True)))
+    users, movies = dict(vectors[:200]), dict(vectors[200:])
+    scored, visit = [], CellIndex._visit
+
+    def counted_visit(index, routed, excluded):
+        scored.extend(index.cells.sizes[row.cells].sum() for row in routed.collect())
+        return visit(index, routed, excluded)
+
+    monkeypatch.setattr(CellIndex, "_visit", counted_visit)
+    frames = vector_frame(spark, users), vector_frame(spark, movies)
+
+    found = rows_of(top_matches(*frames, 5, recall=0.95))
+
+    assert share_found(found, best_matches(users, movies, 5, False)) >= 0.9
+    assert sum(scored) <= 0.25 * len(users) * len(movies)
+
+
 @pytest.mark.parametrize("tables", ["larger_site", "odd_site"])
 @pytest.mark.parametrize(
     ("job", "exact_sql", "sides"),
