@@ -2,41 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.runtime import materialize, shuffle_partitions
 
-# So many of the busiest keys are salted. No other key can hold a ten-thousandth of the rows.
-MAX_SALTED_KEYS = 10_000
-ROWS_PER_SALT = 128
+MIN_BUSY_ROWS = 128
+# Even a barely busy key gets so many salts, as a few might all hash to one partition.
+MIN_SALTS = 8
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: Column | int = 1,
 ) -> DataFrame:
     """``rows.join(table, keys, how)``, with the rows of every busy key spread over many tasks.
 
-    The keys of ``rows`` are counted first, so that frame should be cheap to read twice. A busy
-    key's rows draw a salt from their content, and its rows in ``table`` are repeated for each salt.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A key is busy if it would fill over a quarter of a partition, so there are fewer than four for
+    each partition, and they can be broadcast. Their rows draw a salt from their content, and their
+    rows in ``table`` are repeated for every salt. ``rows`` is read several times, and the keys must
+    have the same types on both sides.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        weight: for how many rows each one counts.
     """
-    key_hash = F.xxhash64(*keys)
-    most_salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    load, key_hash = F.sum(F.lit(weight)), F.xxhash64(*keys)
+    total = rows.agg(load).first()[0] or 0
+    limit = max(total / shuffle_partitions(rows.sparkSession) / 4, MIN_BUSY_ROWS)
+    if total <= limit:
+        return rows.join(table, list(keys), how)
     busy = materialize(
         rows.groupBy(key_hash.alias("_busy_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_busy_key")
-        .limit(MAX_SALTED_KEYS)
+        .agg(F.ceil(MIN_SALTS * load / limit).alias("_salts"))
+        .where(F.col("_salts") > MIN_SALTS)
     )
 
-    def with_salts(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(busy), key_hash == F.col("_busy_key"), "left")
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(busy), key_hash == F.col("_busy_key"), "left")
+        return marked.select(*frame.columns, salt.alias("_salt"))
 
-    salts = F.least(F.coalesce("_salts", F.lit(1)), most_salts)
-    drawn = F.pmod(F.xxhash64(*rows.columns), salts)
-    every = F.explode(F.sequence(F.lit(0), salts - 1))
-    left = with_salts(rows).select(*rows.columns, drawn.alias("_salt"))
-    right = with_salts(table).select(*table.columns, every.alias("_salt"))
+    salts = F.coalesce("_salts", F.lit(1))
+    left = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    right = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelwise import runtime
 from reelwise.operators.ranking import best_with_ties, first_per_key, number_rows
+from reelwise.operators.skew import salted_join
 from reelwise.operators.splits import exact_quantile
 from reelwise.plans import evaluation, recommendations
 from tests.building import session_settings
@@ -63,6 +64,15 @@ def test_the_ties_of_a_busy_key_stay_spread_over_tasks(spark):
     assert largest_task(best) < 5000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_spreads_a_busy_key_without_adaptive_execution(spark, how):
+    table = spark.range(600).selectExpr("id DIV 2 AS key", "id AS other")
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = runtime.materialize(salted_join(lopsided(spark), table, ["key"], how))
+    assert_same(joined, lopsided(spark).join(table, "key", how))
+    assert largest_task(joined) < 10_000
+
+
 def test_rows_of_a_busy_key_are_numbered_across_tasks(spark):
     rows = lopsided(spark)
     numbered = number_rows(rows, ["key"], ["id"], "number")
