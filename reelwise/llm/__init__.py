@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-They take DataFrames with an integer ``doc_id`` and a string ``text``. Reports hold one row per input
-row and only their own columns; filters return the input's columns unchanged. No input column can
-therefore clash with one that an operator makes. Nothing else in the library imports this package.
+They take DataFrames with an integer ``doc_id`` and a string ``text``. Reports hold one row per
+input row and only their own columns; filters return the input's columns unchanged. No input column
+can therefore clash with one that an operator makes. Nothing else in the library imports this
+package.
 """

@@ -22,9 +22,9 @@ def find_contamination(
     """Rows ``(doc_id, n_words, n_hit, spans, items, near_items)``, one for each input row.
 
     A window is ``window_words`` consecutive words of a benchmark row ``(item_id, text)``, or all
-    words of a shorter one. ``spans`` are the ranges ``(start, end)`` of the ``n_hit`` document words
-    that lie in a window, and ``items`` the sorted ids, as strings, that these windows come from.
-    ``near_items`` have a window there only with up to ``max_gaps`` other words put in.
+    words of a shorter one. ``spans`` are the ranges ``(start, end)`` of the ``n_hit`` document
+    words that lie in a window, and ``items`` the sorted ids, as strings, that these windows come
+    from. ``near_items`` have a window there only with up to ``max_gaps`` other words put in.
 
     Null and empty texts have no words, and long ones are indexed whole. Repeated documents and
     those without an id are judged each by itself. An item counts once however often it is listed;

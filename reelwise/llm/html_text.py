@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 INDENTS = {"blockquote": "> ", "dd": "  "}
 CELL_GAP = " | "
-# A wider cell is written whole but pushes the rest of its row aside, as does a larger span.
+# These bound the padding. A wider cell is written whole, but pushes the rest of its row aside.
 MAX_COLUMN_WIDTH = 60
 MAX_SPAN = 100
 
@@ -31,6 +32,9 @@ DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)", r
 CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
+# The lines of a table row's cells by ``(column, span)``, from left to right.
+Row = dict[tuple[int, int], list[str]]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The rows of ``pages`` with ``title`` and visible ``text`` in place of their ``html``.
@@ -169,26 +173,16 @@ class Layout:
             return False
         for caption in _children(table, {"caption"}):
             self.add(caption, visible)
-        rows, widths = [], defaultdict(int)
+        rows = []
         for tag in ("thead", "tbody", "tfoot"):
             for section, section_visible in self._shown(table, {tag}, visible):
                 rows += self._place_cells(section, section_visible)
-        for (column, span), lines in sorted(
-            (cell for row in rows for cell in row.items()), key=lambda cell: cell[0][1]
-        ):
-            room = _room(widths, column, span)
-            widths[column + span - 1] += max(min(max(map(_width, lines)), MAX_COLUMN_WIDTH) - room, 0)
-        for row in rows:
-            for level in range(max(map(len, row.values()), default=0)):
-                texts = [(lines[level:] or [""])[0] for lines in row.values()]
-                padding = [_room(widths, *at) - _width(text) for at, text in zip(row, texts)]
-                if any(texts):
-                    self._write(CELL_GAP.join(t + " " * pad for t, pad in zip(texts, padding)))
-                    self._breaks = 1
+        for line in _align(rows):
+            self._write(line)
+            self._breaks = 1
         return True
 
-    def _place_cells(self, section: Element, visible: bool) -> Iterator[dict]:
-        """For each row, the lines of its cells by ``(column, span)``, from left to right."""
+    def _place_cells(self, section: Element, visible: bool) -> Iterator[Row]:
         taken_until = defaultdict(int)
         for number, (row, row_visible) in enumerate(self._shown(section, {"tr"}, visible)):
             cells, column = {}, 0
@@ -231,6 +225,22 @@ class Layout:
         self._breaks, self._space = 0, False
 
 
+def _align(rows: list[Row]) -> Iterator[str]:
+    """The lines of a table, with every cell padded to the width of its columns."""
+    widths = defaultdict(int)
+
+    def room(column: int, span: int) -> int:
+        return sum(widths[column + step] for step in range(span)) + len(CELL_GAP) * (span - 1)
+
+    needs = [(span, at, max(map(_width, cell))) for row in rows for (at, span), cell in row.items()]
+    for span, column, width in sorted(needs):
+        widths[column + span - 1] += max(min(width, MAX_COLUMN_WIDTH) - room(column, span), 0)
+    for row in rows:
+        for texts in filter(any, zip_longest(*row.values(), fillvalue="")):
+            padded = [text + " " * (room(*place) - _width(text)) for place, text in zip(row, texts)]
+            yield CELL_GAP.join(padded)
+
+
 def _frames_page(element: Element) -> bool:
     children = [child for child in element.children if not isinstance(child, str)]
     if any(child.tag == "table" for child in children):
@@ -257,10 +267,6 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _room(widths: dict[int, int], column: int, span: int) -> int:
-    return sum(widths[column + step] for step in range(span)) + len(CELL_GAP) * (span - 1)
-
-
 def _width(text: str) -> int:
     """How many columns of a fixed-width font the text fills."""
     if text.isascii():

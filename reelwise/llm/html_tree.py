@@ -15,10 +15,11 @@ LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset({"td", "th"})
 SECTIONS = frozenset({"tbody", "tfoot", "thead"})
 TABLE_PARTS = CELLS | SECTIONS | {"caption", "tr"}
-BLOCKS = HEADINGS | LISTS | frozenset(
+BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure"
-    " footer form header hgroup hr legend li main nav p pre search section summary table xmp".split()
-)
+    " footer form header hgroup hr legend li main nav p pre search section summary table"
+    " xmp".split()
+).union(HEADINGS, LISTS)
 SCOPE = CELLS | {"caption", "object", "table", "template"}
 ITEM_SCOPE = SCOPE | BLOCKS - {"address", "div", "p"}
 TABLE_SCOPE = frozenset({"table", "template"})
@@ -129,7 +130,7 @@ class Tree:
             self._attach(_decode(text))
 
     def _attach(self, node: Element | str) -> None:
-        """Add a child to the open element. What strays between table cells goes before the table."""
+        """Add a child to the open element. What strays between cells goes before their table."""
         parent = self._open[-1]
         between_cells = parent.tag in SECTIONS or parent.tag in ("table", "tr")
         if between_cells and (isinstance(node, str) or node.tag not in TABLE_PARTS):

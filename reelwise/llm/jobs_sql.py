@@ -21,7 +21,8 @@ passages AS (
 hits AS (
     SELECT id, count(DISTINCT word) AS n_hit,
         list_sort(list_distinct(list(item_id::VARCHAR))) AS items
-    FROM passages JOIN windows USING (phrase), unnest(range(place, place + len(phrase))) covered(word)
+    FROM passages JOIN windows USING (phrase),
+        unnest(range(place, place + len(phrase))) covered(word)
     GROUP BY id)
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
     coalesce(len(items), 0) AS n_items,

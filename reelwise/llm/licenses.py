@@ -1,7 +1,7 @@
 """Finding the licence of every file: from its own notice, or from the nearest licence file above.
 
-Passages that speak of legal matters are compared with templates by the cosine of their sparse TF-IDF
-vectors. A term weighs more the fewer licences use it, so names and versions decide.
+Passages that speak of legal matters are compared with templates by the cosine of their sparse
+TF-IDF vectors. A term weighs more the fewer licences use it, so names and versions decide.
 """
 
 from collections.abc import Sequence
@@ -36,10 +36,10 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Rows ``(doc_id, path, license, similarity, origin, declared_in)`` for ``(doc_id, path, text)``.
+    """Rows ``(doc_id, path, license, similarity, origin, declared_in)`` for files with a ``path``.
 
-    ``origin`` is ``notice`` or ``license_file`` if the file's own text decides, ``inherited`` if the
-    licence file ``declared_in`` of its nearest directory does, and ``none`` with a null licence
+    ``origin`` is ``notice`` or ``license_file`` if the file's own text decides, ``inherited`` if
+    the licence file ``declared_in`` of its nearest directory does, and ``none`` with a null licence
     otherwise. A licence file that matches nothing is ``NOASSERTION``, and so is what lies under it.
     The closest match wins, within a file and within a directory; ties go to the first licence, then
     the first path, in sort order.

@@ -53,8 +53,8 @@ def pack_documents(
     """Rows ``(doc_id, piece, start, length, ids, sequence_id, offset)`` that place every token.
 
     Every row is packed, also a repeated one or one without an id; other columns are ignored. A null
-    or empty text is just ``end_id``, a long one is cut but never shortened, and an empty table gives
-    no rows. Pieces of equal length are ordered by a hash of their id.
+    or empty text is just ``end_id``, a long one is cut but never shortened, and an empty table
+    gives no rows. Pieces of equal length are ordered by a hash of their id.
     """
     return place_pieces(cut_pieces(documents, tokenizer_file, capacity, end_id), capacity)
 

@@ -4,6 +4,7 @@ Every block of documents is inverted where it is read, into one posting list per
 the index needs no shuffle and no list outgrows a block, however common its term.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,6 @@ from reelwise.operators.skew import salted_join
 from reelwise.runtime import lookup_table, materialize, scratch_folder
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The list of this term marks where each document ends, and says which row it was.
 END_OF_DOCUMENT = ""
 LISTS = (
@@ -34,8 +34,8 @@ BYTES_PER_COLUMN = 16
 
 
 def index_words(text: Column) -> Column:
-    """A text's words as the index sees them: A to Z lowered, split at other ASCII than 0 to z."""
-    lowered = F.translate(text, UPPER_CASE, UPPER_CASE.lower())
+    """A text's runs of digits, letters and characters beyond ASCII, with A to Z lowered."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
@@ -52,7 +52,7 @@ class PositionalIndex:
         """Index all documents into the new folder ``path``, or into the shared scratch space.
 
         If all phrases to be searched are known, ``terms`` may list each ``term`` that they use.
-        Lists of other terms are then not stored.
+        If those are few enough to broadcast, the lists of other terms are not stored.
         """
         numbered = texts_of(
             documents, text_hash().alias("text_hash"), F.monotonically_increasing_id().alias("doc")
@@ -60,7 +60,8 @@ class PositionalIndex:
         spark, lists = documents.sparkSession, numbered.mapInArrow(_invert, LISTS)
         if terms is not None:
             end_marker = spark.range(1).select(F.lit(END_OF_DOCUMENT).alias("term"))
-            lists = _of_terms(lists, terms.select("term").union(end_marker))
+            if _fits_broadcast(wanted := terms.select("term").union(end_marker).distinct()):
+                lists = lists.join(F.broadcast(wanted), "term", "left_semi")
         path = path or scratch_folder(spark, "index")
         lists.write.parquet(path, compression="zstd")
         return cls.open(spark, path)
@@ -93,7 +94,7 @@ class PositionalIndex:
         """
         words = materialize(self._by_rarity(phrases))
         rarest = words.where(F.col("rarity") == 1).select("term", "phrase", "offset")
-        proposed = _join_bounded(self.postings(rarest), rarest, "term").select(
+        proposed = _join_words(self.postings(rarest), rarest, "term").select(
             "phrase", "doc", (F.col("position") - F.col("offset")).alias("origin")
         )
         second = words.where(F.col("rarity") == F.least(F.lit(2), "n_words"))
@@ -106,12 +107,11 @@ class PositionalIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Rows ``(phrase, n_words, offset, term, rarity)``; a phrase's rarest word has rarity 1."""
-        words = phrases.select(
-            "phrase", F.size("words").alias("n_words"), F.posexplode("words").alias("offset", "term")
-        )
+        each = F.posexplode("words").alias("offset", "term")
+        words = phrases.select("phrase", F.size("words").alias("n_words"), each)
         lists = _of_terms(self.lists, words)
         frequencies = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
-        rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("frequency"), "offset")
+        rarest_first = Window.partitionBy("phrase").orderBy(F.zeroifnull("frequency"), "offset")
         counted = salted_join(words, frequencies, ["term"], "left")
         return counted.select(*words.columns, F.row_number().over(rarest_first).alias("rarity"))
 
@@ -144,18 +144,17 @@ def _fits_broadcast(words: DataFrame) -> bool:
 
 
 def _of_terms(lists: DataFrame, words: DataFrame) -> DataFrame:
-    """The lists of the terms in ``words``. In a shuffle, a common term's lists are spread out."""
-    terms = words.select("term")
-    if _fits_broadcast(terms):
-        return lists.join(F.broadcast(terms), "term", "left_semi")
-    return lists.join(materialize(terms.distinct()), "term", "left_semi")
+    terms = words.select("term").distinct()
+    return _join_words(lists, terms, "term", "left_semi", F.col("frequency"))
 
 
-def _join_bounded(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+def _join_words(
+    rows: DataFrame, words: DataFrame, key: str, how: str = "inner", weight: Column | int = 1
+) -> DataFrame:
     """Join words of the phrases to many rows: by broadcast if they are few enough, else salted."""
     if _fits_broadcast(words):
-        return rows.join(F.broadcast(words), key)
-    return salted_join(rows, words, [key])
+        return rows.join(F.broadcast(words), key, how)
+    return salted_join(rows, words, [key], how, weight)
 
 
 def _occurrences(
@@ -164,7 +163,7 @@ def _occurrences(
     """Join each of a proposal's ``words`` to its postings within ``max_gaps`` of its own place."""
     expected = F.col("origin") + F.col("offset")
     first, last = (F.floor((expected + shift) / STRETCH) for shift in (-max_gaps, max_gaps))
-    probes = _join_bounded(proposals, words, "phrase")
+    probes = _join_words(proposals, words, "phrase")
     probes = probes.withColumn("stretch", F.explode(F.sequence(first, last)))
     found = postings.selectExpr("doc AS found_in", "term AS found", "position")
     is_there = [

@@ -116,29 +116,25 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """The secrets of a text as ``(kind, start, end)`` in code points from 0, end exclusive.
 
-        They are ordered by start, then by kind as listed. Entropy does not report again what the
-        finding before it covers.
+        They are ordered by start, then by kind as listed. Entropy does not report again what an
+        earlier span covers.
         """
         kinds = F.lit([rule.kind for rule in (*self.patterns, *self.classes)])
 
-        def report(spans: Column) -> Column:
-            def is_news(span: Column, place: Column) -> Column:
-                covered = F.coalesce(F.get(spans, place - 1)["end"] >= span["end"], F.lit(False))
-                return (span["order"] < len(self.patterns)) | ~covered
+        def named(span: Column) -> Column:
+            ends = span["start"].alias("start"), span["end"].alias("end")
+            return F.struct(kinds[span["order"]].alias("kind"), *ends)
 
-            return F.transform(
-                F.filter(spans, is_news),
-                lambda span: F.struct(
-                    kinds[span["order"]].alias("kind"),
-                    span["start"].alias("start"),
-                    span["end"].alias("end"),
-                ),
-            )
+        def without_repeats(spans: Column) -> Column:
+            def unless_covered(span: Column, reach: Column) -> Column:
+                return F.when((span["order"] < len(self.patterns)) | (span["end"] > reach), span)
+
+            return F.array_compact(F.zip_with(spans, _reach_before(spans), unless_covered))
 
         found = [_pattern_spans(text, rule, order) for order, rule in enumerate(self.patterns)]
         if self.classes:
             found.append(self._entropy_spans(text))
-        return let(F.sort_array(F.concat(*found)), report)
+        return F.transform(let(F.sort_array(F.concat(*found)), without_repeats), named)
 
     def _entropy_spans(self, text: Column) -> Column:
         any_class = "".join(f"[{rule.alphabet}]" for rule in self.classes)
@@ -146,11 +142,11 @@ class SecretScanner:
         allowed = "|".join(f"(?:{entry})" for entry in self.allow_list) or "(?!)"
 
         def examine(candidate: Column, end: Column) -> Column:
-            per_class = [
-                _random_runs(candidate, end - F.length(candidate), rule, order)
-                for order, rule in enumerate(self.classes, len(self.patterns))
-            ]
-            return F.when(~candidate.rlike(allowed), F.concat(*per_class))
+            def of_all_classes(start: Column) -> Column:
+                rules = enumerate(self.classes, len(self.patterns))
+                return F.concat(*[_random_runs(candidate, start, rule, n) for n, rule in rules])
+
+            return F.when(~candidate.rlike(allowed), let(end - F.length(candidate), of_all_classes))
 
         return _for_matches(text, f"[{any_class}]{{{shortest},}}", 0, examine)
 
@@ -232,18 +228,18 @@ def _for_matches(
     )
     ends = running(steps, lambda total, step: total + step)
     found = F.zip_with(F.regexp_extract_all(text, F.lit(regex), group), ends, spans_of)
-    spans = F.flatten(F.filter(found, lambda spans: spans.isNotNull()))
+    spans = F.flatten(F.array_compact(found))
     return F.when(text.rlike(regex), spans).otherwise(F.array().cast(SPANS))
 
 
-def _mask(text: Column, spans: Column, mask: str) -> Column:
-    def rewrite(reach: Column) -> Column:
-        def up_to(start: Column, place: Column) -> Column:
-            done = F.coalesce(F.get(reach, place - 1), F.lit(0))
-            kept = F.substr(text, done + 1, start - done)
-            return F.when(start >= done, F.concat(kept, F.lit(mask)))
+def _reach_before(spans: Column) -> Column:
+    """For each of the sorted spans, and once more after the last, where the earlier ones end."""
+    return F.array_prepend(running(spans["end"], lambda reach, end: F.greatest(reach, end)), 0)
 
-        rest = F.substr(text, F.element_at(reach, -1) + 1)
-        return F.concat_ws("", F.transform(spans["start"], up_to), rest)
 
-    return let(running(spans["end"], lambda reach, end: F.greatest(reach, end)), rewrite)
+def _mask(text: Column, spans: Column, mask: str) -> Column:
+    def up_to(start: Column, done: Column) -> Column:
+        masked = F.concat(F.substr(text, done + 1, start - done), F.lit(mask))
+        return F.when(start.isNull(), F.substr(text, done + 1)).when(start >= done, masked)
+
+    return F.array_join(F.zip_with(spans["start"], _reach_before(spans), up_to), "")

@@ -89,8 +89,8 @@ def splits_at_words(definition: str) -> bool:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    With ``by_word``, texts are cut into chunks where the tokenizer is sure to cut too. Each distinct
-    chunk is encoded once and remembered, which spares most of the work.
+    With ``by_word``, texts are cut into chunks where the tokenizer is sure to cut too. Each
+    distinct chunk is encoded once and remembered, which spares most of the work.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -98,7 +98,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = self.tokenizer.get_added_tokens_decoder().values()
         self.speller = Tokenizer(self.tokenizer.model)
         self.speller.pre_tokenizer = self.tokenizer.pre_tokenizer
         vocabulary = self.speller.get_vocab()
@@ -109,7 +109,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         data, offsets = utf8_bytes(texts)
-        if not self.by_word or any(token in data for token in self.added):
+        if not self.by_word or any(token.content.encode() in data for token in self.added):
             ids = _encode(self.tokenizer, texts)
             return list_values(ids), list_lengths(ids)
         is_cut = np.zeros(len(data) + 1, bool)

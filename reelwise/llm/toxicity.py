@@ -2,8 +2,8 @@
 
 Abuse often names a group, so a plain classifier flags neutral mentions too. Here every labelled
 sentence that names one is paired with a copy that names another, and training penalises any
-difference between their scores (Garg et al., "Counterfactual fairness in text classification through
-robustness", 2019).
+difference between their scores (Garg et al., "Counterfactual fairness in text classification
+through robustness", 2019).
 
 The model is a sparse logistic regression on words and word stems, in which no weight is negative.
 """
@@ -38,8 +38,8 @@ class ToxicitySettings(NamedTuple):
     """How the classifier is fitted.
 
     It learns from at most ``max_examples`` labelled documents and ``max_pairs`` of their sentences,
-    both drawn by hash, and weighs at most ``max_features`` words and stems. ``sparsity`` is the cost
-    of a unit of weight, and ``pairing`` that of a squared unit of difference within a pair.
+    both drawn by hash, and weighs at most ``max_features`` words and stems. ``sparsity`` is the
+    cost of a unit of weight, and ``pairing`` that of a squared unit of difference within a pair.
     """
 
     max_examples: int = 20_000
@@ -60,7 +60,10 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        settings: ToxicitySettings = ToxicitySettings(),
     ) -> "ToxicityModel":
         """Learn from ``labels`` ``(doc_id, toxic)`` and the texts of these documents.
 
@@ -82,7 +85,7 @@ class ToxicityModel:
             settings.sparsity * (USUAL_EVIDENCE / ratios) ** 2,
             settings.pairing,
         )
-        return cls(bias, {name: weight for name, weight in zip(evidence, weights.tolist()) if weight})
+        return cls(bias, {name: float(value) for name, value in zip(evidence, weights) if value})
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Rows ``(doc_id, score, evidence)``: the chance of being toxic, and the features found.
@@ -99,8 +102,10 @@ class ToxicityModel:
                 found = WordSets(block["text"]).find(features)
                 counts = np.bincount(found.texts, minlength=len(block))
                 chances = sigmoid(bias + sum_runs(weights[found.features] * found.values, counts))
-                columns = [block["doc_id"], chances, to_lists(counts, features.take(found.features))]
-                yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
+                names = to_lists(counts, features.take(found.features))
+                yield pa.record_batch(
+                    {"doc_id": block["doc_id"], "score": chances, "evidence": names}
+                )
 
         columns = "doc_id bigint, score double, evidence array<string>"
         return texts_of(documents).mapInArrow(score, columns)
@@ -114,11 +119,18 @@ def _labelled_sample(
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
         .dropna()
     )
-    drawn = verdicts.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_examples)
+    drawn = _draw(verdicts, "doc_id", settings.max_examples, settings.seed)
     labelled = texts_of(documents).join(F.broadcast(drawn), "doc_id")
     return labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
+def _draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` rows with the lowest ``draw``, a hash of their key."""
+    rows = materialize(rows.withColumn("draw", F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5))
+    likely = rows.where(F.col("draw") * rows.count() <= 2 * size)
+    return materialize(likely.orderBy("draw").limit(size))
+
+
 def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
     """The features that most surely lean towards toxic texts, with their log-likelihood ratios."""
 
@@ -166,18 +178,14 @@ def _swap_differences(
     examples: DataFrame, features: pa.Array, settings: ToxicitySettings
 ) -> SparseColumns:
     """For each pair of sentences, by how much the swap changes every feature."""
-    pairs = (
-        counterfactual_pairs(examples, settings.identity_terms, settings.seed)
-        .withColumn("draw", F.xxhash64(F.lit(settings.seed), "sentence"))
-        .orderBy("draw")
-        .limit(settings.max_pairs)
-    )
+    pairs = counterfactual_pairs(examples, settings.identity_terms, settings.seed)
+    pairs = _draw(pairs, "sentence", settings.max_pairs, settings.seed)
     described = _describe(pairs, features, "sentence", "swapped").toArrow().sort_by("draw")
     return _matrix(described, len(features), sentence=1, swapped=-1)
 
 
 def _describe(rows: DataFrame, features: pa.Array, *texts: str) -> DataFrame:
-    """Replace each column of ``texts`` with ``<name>_features``, by number, and ``<name>_values``."""
+    """Replace each column of ``texts`` with ``<name>_features`` and ``<name>_values``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES, texts[0]):

@@ -71,8 +71,8 @@ class WindowNetwork:
         order = np.argsort(symbols[places], kind="stable")
         targets = symbols[places[order]]
         *_, of_groups, of_members = self._forward(self._contexts(symbols, places[order]), targets)
-        (groups, members), examples = np.divmod(targets, self.shape.group_size), np.arange(len(order))
-        chances = np.empty(len(places), np.float32)
+        groups, members = np.divmod(targets, self.shape.group_size)
+        examples, chances = np.arange(len(places)), np.empty(len(places), np.float32)
         chances[order] = of_groups[groups, examples] * of_members[members, examples]
         return np.log(np.maximum(chances, SMALLEST_CHANCE))
 

@@ -99,8 +99,10 @@ def test_job_keeps_exactly_the_visible_words(spark, larger_site):
 
 def test_odd_rows_and_clashing_columns(spark):
     columns = "page_id bigint, text int, html string"
-    rows = [(None, 0, None), (1, 0, ""), (2, 0, "<title> A &amp;\nB</title>c"), (3, 0, "<p>w" * 50_000)]
-    expected = [(None, "", None), (1, "", None), (2, "c", "A & B"), (3, "\n\n".join("w" * 50_000), None)]
+    rows = [(None, 0, None), (1, 0, ""), (2, 0, "<title> A &amp;\nB</title>c")]
+    expected = [(None, "", None), (1, "", None), (2, "c", "A & B")]
+    rows.append((3, 0, "<p>w" * 50_000))
+    expected.append((3, "\n\n".join("w" * 50_000), None))
     pages = extract_text(small_table(spark, rows * 2, columns))
     assert pages.columns == ["page_id", "text", "title"]
     assert_same(pages, expected * 2)

@@ -54,7 +54,7 @@ def test_cosines_match_dense_vectors(spark):
         return [weight / math.hypot(*weights) for weight in weights]
 
     passages = small_table(spark, list(enumerate(texts)), "passage int, text string")
-    found = sorted((r.passage, r.license, r.similarity) for r in match_templates(passages, templates).collect())
+    found = sorted(match_templates(passages, templates).drop("fallback").collect())
     expected = sorted(
         (number, template.license, cosine)
         for number, text in enumerate(texts)
@@ -80,7 +80,8 @@ def test_files_inherit_from_the_nearest_directory(spark):
         "b/a/LICENSE-MIT": (PASSAGES["MIT"][0], "MIT"),
     }
     draw = random.Random(0)
-    folders = ["a/b"] * 400 + ["/".join(draw.choices(["a", "b", "ab"], k=n % 5)) for n in range(300)]
+    folders = ["/".join(draw.choices(["a", "b", "ab"], k=n % 5)) for n in range(300)]
+    folders += ["a/b"] * 400
     paths = [f"{folder}/license_check{n}.py".lstrip("/") for n, folder in enumerate(folders)]
 
     def walk_up(path: str) -> tuple:
@@ -101,7 +102,7 @@ def test_odd_rows(spark):
     paths = ["x.txt", None, "", "/deep//./er/x", "folder/"]
     rows = [(doc_id, path, text) for doc_id, text in ODD_ROWS for path in paths]
     licensed = [(0, "LICENSE", MIT_FILE)] * 2
-    expected = [(doc_id, path, None if path is None else "MIT") for doc_id, path, _ in rows + licensed]
+    expected = [(i, path, None if path is None else "MIT") for i, path, _ in rows + licensed]
     found = scan_licenses(files(spark, rows + licensed))
     assert bag(found, "doc_id", "path", "license") == Counter(expected)
 

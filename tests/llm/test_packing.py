@@ -87,7 +87,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 def test_job_places_every_token(spark, larger_site):
     found = jobs.packed_pieces(spark, larger_site).collect()
     expected = plain_pieces(stored(larger_site, "documents", "doc_id", "text"), 2048)
-    assert Counter(row[:5] for row in found) == Counter((*p[:4], zlib.crc32(p[4])) for p in expected)
+    assert sorted(row[:5] for row in found) == sorted((*p[:4], zlib.crc32(p[4])) for p in expected)
     assert_best_fit(placements(found), 2048)
 
 
