@@ -152,8 +152,8 @@ def _run_job(job: Callable, spark: SparkSession, options: Namespace) -> DataFram
         if parameter.annotation in (AlsSetting, Grid):
             return _read_fields(options, parameter.annotation)
         if parameter.annotation is Feed:
-            subscription = _read_subscription(options)
-            return Feed(subscription, options.interval, options.more_to_come, options.source_options)
+            pace = options.interval, options.more_to_come
+            return Feed(_read_subscription(options), *pace, options.source_options)
         if parameter.name == "destination" and options.destination:
             return _open_store(spark, options.destination, options.credentials)
         return getattr(options, parameter.name)

@@ -103,13 +103,10 @@ class RatingMatrix:
         spark, count = pairs.sparkSession, pairs.count()
         if not count:
             raise NoRatingsError()
-        block_pairs = min(BLOCK_PAIRS, BLOCK_NUMBERS / max(width, 1))
-        self.blocks = blocks or parallelism(spark) * math.ceil(
-            count / block_pairs / parallelism(spark)
-        )
-        self.by_user, self.by_movie = run_together(
-            spark, *[partial(RatingLists, pairs, side, self.blocks, slice_pairs) for side in OTHER_SIDE]
-        )
+        cores, block_pairs = parallelism(spark), min(BLOCK_PAIRS, BLOCK_NUMBERS / max(width, 1))
+        self.blocks = blocks or cores * math.ceil(count / block_pairs / cores)
+        sides = [partial(RatingLists, pairs, side, self.blocks, slice_pairs) for side in OTHER_SIDE]
+        self.by_user, self.by_movie = run_together(spark, *sides)
 
     def ids(self, side: str) -> DataFrame:
         """Every ``uid`` or ``mid`` as ``id``."""
@@ -183,8 +180,9 @@ def _regress(lists: pa.Table, vectors: pa.Table, objectives: Sequence[Objective]
         else:
             equations = np.hstack(list(map(observed.equations, fixed, objectives)))
         numbers = {"features": features, "explained": explained, "equations": equations}
-        columns = {name: arrays.from_matrix(values) for name, values in numbers.items()}
-        results.append(pa.table({"id": part["id"], "rating_count": observed.rating_counts} | columns))
+        columns = {"id": part["id"], "rating_count": observed.rating_counts}
+        columns |= {name: arrays.from_matrix(values) for name, values in numbers.items()}
+        results.append(pa.table(columns))
     return pa.concat_tables(results)
 
 

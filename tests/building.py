@@ -58,6 +58,18 @@ def planted_ratings(users: int, movies: int, per_user: int, seed: int = 0) -> li
     return numbered(rows)
 
 
+def results_of(monkeypatch, owner: object, name: str) -> list:
+    """A list that receives everything that a function of ``owner`` returns from now on."""
+    results, function = [], getattr(owner, name)
+
+    def watched(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(owner, name, watched)
+    return results
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -163,6 +163,9 @@ _LINES = [
     "21,10,4,1",
 ]
 
+# These records are made up for the tests, and two are invalid UTF-8 on purpose.
+_RECORD_VALUES = [b"1::10::5", b"2::11::4", b"\xff::10::5", None, b"3::10::2::\xff", b"1::12::3"]
+
 ODD_TABLES = {
     "ratings": RATINGS,
     "rating_messages": _MESSAGES + [_MESSAGES[i] for i in (1, 1, 5, 10, 23, 29, 32)],
@@ -170,9 +173,7 @@ ODD_TABLES = {
         [
             (None, value, topic, partition, offset, at(f"2026-01-01T23:0{offset % 3}"))
             for topic, partition in (("log_web", 0), ("log_web", 1), ("log_app", 0), ("LOG_APP", 0))
-            for offset, value in enumerate(
-                [b"1::10::5", b"2::11::4", b"\xff::10::5", None, b"3::10::2::\xff", b"1::12::3"], WIDE
-            )
+            for offset, value in enumerate(_RECORD_VALUES, WIDE)
         ]
     ),
     "broker_commits": numbered(

@@ -12,7 +12,7 @@ from reelwise.plans.similarity_sql import ITEM_CF_NEIGHBOURS
 from reelwise.runtime import small_table
 from reelwise.sources.store import FolderStore
 from tests.brute_force import stored_vectors
-from tests.building import numbered, write_tables
+from tests.building import numbered, results_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same, plan_of
 
 
@@ -32,7 +32,7 @@ def test_users_who_rate_everything_alike_count_in_full(spark, tmp_path):
     assert_matches_sql(found, ITEM_CF_NEIGHBOURS, data_dir)
 
 
-def test_popular_movies_and_shared_accounts_are_cut_inside_their_tiles(spark, tmp_path, monkeypatch):
+def test_pairs_of_popular_movies_and_shared_accounts_are_cut_early(spark, tmp_path, monkeypatch):
     random, hits, others = np.random.default_rng(0), np.arange(60), np.arange(60, 360)
     rated = [(uid, mid) for uid in (-1, -2) for mid in range(360)]
     for uid in range(200):
@@ -40,8 +40,7 @@ def test_popular_movies_and_shared_accounts_are_cut_inside_their_tiles(spark, tm
         rated += [(uid, int(mid)) for mid in picks]
     rows = [(*pair, float(random.integers(1, 6)), None) for pair in rated]
     data_dir = write_tables(tmp_path, ratings=numbered(rows))
-    sums, multiply = [], item_cf._multiply
-    monkeypatch.setattr(item_cf, "_multiply", lambda *given: sums.append(multiply(*given)) or sums[0])
+    sums = results_of(monkeypatch, item_cf, "_multiply")
 
     found = item_neighbours(current_rating_matrix(spark, data_dir), 10, 16_000, max_raters=100)
 
