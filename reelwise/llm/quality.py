@@ -195,27 +195,35 @@ def _count_repeats(values: Column) -> Column:
 def _words_in_repeated_phrases(words: Column) -> Column:
     """How many words lie in a run of ``PHRASE_WORDS`` words that the text has more than once.
 
-    Each phrase is written out with its position behind it. Sorting makes equal phrases neighbours.
+    Phrases are first compared by a hash, and only the few that share one are then spelled out.
     """
 
-    def entry(start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + n] for n in range(PHRASE_WORDS)], start)
+    def phrase(start: Column) -> list[Column]:
+        return [words[start + n] for n in range(PHRASE_WORDS)]
 
-    def covered(entries: Column) -> Column:
-        def repeats_last(entry: Column, place: Column) -> Column:
-            phrase = F.concat(F.substring_index(entry, " ", PHRASE_WORDS), F.lit(" "))
-            return F.startswith(entries[place - 1], phrase)
-
-        def words_at(place: Column) -> Column:
-            start = F.substring_index(entries[place], " ", -1).cast("int")
-            return let(start, lambda first: F.sequence(first, first + PHRASE_WORDS - 1))
-
-        places = F.sequence(F.lit(1), F.size(entries) - 1)
-        repeats = F.filter(places, lambda place: repeats_last(entries[place], place))
-        with_firsts = F.flatten(F.transform(repeats, lambda place: F.array(place - 1, place)))
-        positions = F.flatten(F.transform(F.array_distinct(with_firsts), words_at))
-        return F.size(F.array_distinct(positions))
+    def covered(entry: Column) -> Column:
+        start = F.substring_index(entry, " ", -1).cast("int")
+        return let(start, lambda first: F.sequence(first, first + PHRASE_WORDS - 1))
 
     starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
-    count = let(F.sort_array(F.transform(starts, entry)), covered)
+    hashed = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*phrase(at)), 32) + at)
+    suspects = F.transform(
+        _sharing_a_head(hashed, lambda entry: F.shiftright(entry, 32)),
+        lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+    spelled = F.transform(suspects, lambda at: F.concat_ws(" ", *phrase(at), at))
+    repeats = _sharing_a_head(spelled, lambda entry: F.substring_index(entry, " ", PHRASE_WORDS))
+    count = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
     return F.when(F.size(words) > PHRASE_WORDS, count).otherwise(0)
+
+
+def _sharing_a_head(entries: Column, head: Callable[[Column], Column]) -> Column:
+    """Those of some distinct entries whose ``head``, their most significant part, is not unique."""
+
+    def with_like_neighbours(ordered: Column) -> Column:
+        places = F.slice(F.sequence(F.lit(0), F.size(ordered)), 2, F.size(ordered) - 1)
+        repeats = F.filter(places, lambda at: head(ordered[at]) == head(ordered[at - 1]))
+        pairs = F.transform(repeats, lambda at: F.array(ordered[at - 1], ordered[at]))
+        return F.when(F.size(ordered) > 0, F.array_distinct(F.flatten(pairs))).otherwise(ordered)
+
+    return let(F.sort_array(entries), with_like_neighbours)
