@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.tokenizing import map_token_ids
-from reelwise.runtime import materialize
+from reelwise.runtime import lookup_table, materialize
 
-# Suffix sums run within bands of so many lengths. As no text has 2**31 tokens, there are fewer than
-# 2**19 bands, whose totals one task can add up and every task can hold.
-BAND_WIDTH = 4096
+# Suffix sums run within bands of so many lengths, and one task adds up the bands. It takes
+# BAND_WIDTH * n**2 / 2 tokens to have lengths in n bands, so they are few in any corpus.
+BAND_WIDTH = 64
 
 
 def length_histogram(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ class LengthProfile:
         )
         in_band = Window.partitionBy("band").orderBy(F.desc("n_tokens"))
         return cls(
-            banded.join(F.broadcast(carried), "band").select(
+            banded.join(lookup_table(carried), "band").select(
                 "n_tokens",
                 "n_docs",
                 (F.col("docs_above") + docs.over(in_band)).alias("docs_from"),
