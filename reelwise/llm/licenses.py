@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.corpus import texts_of
 from reelwise.llm.license_templates import TEMPLATES, Template
 from reelwise.operators.skew import salted_join
-from reelwise.runtime import broadcast_if_small, materialize, small_table
+from reelwise.runtime import broadcast_if_small, lookup_table, materialize, small_table
 
 MIN_SIMILARITY = 0.75
 UNRECOGNISED = "NOASSERTION"
@@ -64,7 +64,7 @@ def scan_licenses(
     own = salted_join(passages.drop("text"), close, ["passage"]).groupBy("file").agg(_best())
     unrecognised = F.when(is_license_file, UNRECOGNISED)
     judged = materialize(
-        scanned.join(own, "file", "left").select(
+        scanned.join(lookup_table(own), "file", "left").select(
             "file",
             "doc_id",
             "path",
