@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.runtime import lookup_table, parallelism
+from reelwise.runtime import lookup_table, materialize, parallelism
 from reelwise.sources.store import FolderStore
 
 # Spark does not divide files into smaller parts than this.
@@ -15,7 +15,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     store, cores = FolderStore(spark, data_dir), parallelism(spark)
     table = store.read(name)
     is_small = store.folder(name).size() < cores * SMALLEST_SPLIT_BYTES
-    return table.repartition(cores) if is_small else table
+    return materialize(table.repartition(cores)) if is_small else table
 
 
 def valid_text(name: str = "text") -> Column:
