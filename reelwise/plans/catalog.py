@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import catalog
+from reelwise.operators.skew import salted_join
 from reelwise.runtime import materialize, run_together
 from reelwise.sources.store import output_store, read_table
 
@@ -55,7 +56,7 @@ def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored recommendation with its movie's details and poster, ready for display."""
     fetches = catalog.trim_codes(read_table(spark, data_dir, "poster_fetches"))
     movies = catalog.with_posters(read_table(spark, data_dir, "movies"), fetches)
-    enriched = read_table(spark, data_dir, "recommend").join(movies, "mid", "left")
+    enriched = salted_join(read_table(spark, data_dir, "recommend"), movies, ["mid"], "left")
     return enriched.select("uid", "mid", "rating", "film_code", *catalog.DETAILS, "poster_url")
 
 
