@@ -116,8 +116,8 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """The secrets of a text as ``(kind, start, end)`` in code points from 0, end exclusive.
 
-        They are ordered by start, then by kind as listed. Entropy does not report again what an
-        earlier span covers.
+        They are ordered by start, then by kind as listed. A secret may be found both by patterns and
+        by entropy.
         """
         kinds = F.lit([rule.kind for rule in (*self.patterns, *self.classes)])
 
@@ -125,16 +125,10 @@ class SecretScanner:
             ends = span["start"].alias("start"), span["end"].alias("end")
             return F.struct(kinds[span["order"]].alias("kind"), *ends)
 
-        def without_repeats(spans: Column) -> Column:
-            def unless_covered(span: Column, reach: Column) -> Column:
-                return F.when((span["order"] < len(self.patterns)) | (span["end"] > reach), span)
-
-            return F.array_compact(F.zip_with(spans, _reach_before(spans), unless_covered))
-
         found = [_pattern_spans(text, rule, order) for order, rule in enumerate(self.patterns)]
         if self.classes:
-            found.append(self._entropy_spans(text))
-        return F.transform(let(F.sort_array(F.concat(*found)), without_repeats), named)
+            found.append(let(F.sort_array(self._entropy_spans(text)), _without_covered))
+        return F.transform(F.sort_array(F.concat(*found)), named)
 
     def _entropy_spans(self, text: Column) -> Column:
         any_class = "".join(f"[{rule.alphabet}]" for rule in self.classes)
@@ -237,6 +231,13 @@ def _reach_before(spans: Column) -> Column:
     return F.array_prepend(running(spans["end"], lambda reach, end: F.greatest(reach, end)), 0)
 
 
+def _without_covered(spans: Column) -> Column:
+    def unless_covered(span: Column, reach: Column) -> Column:
+        return F.when(span["end"] > reach, span)
+
+    return F.array_compact(F.zip_with(spans, _reach_before(spans), unless_covered))
+
+
 def _mask(text: Column, spans: Column, mask: str) -> Column:
     def up_to(start: Column, done: Column) -> Column:
         masked = F.concat(F.substr(text, done + 1, start - done), F.lit(mask))

@@ -105,6 +105,11 @@ def test_entropy_finds_what_no_pattern_knows(spark):
     ]
 
 
+def test_patterns_and_entropy_each_report_what_they_find(spark):
+    (spans,) = spans_of(spark, [f'token = "{HEX}"'])
+    assert spans == [("assign", 9, 49), ("hex", 9, 49), ("entropy_hex", 9, 49)]
+
+
 def test_allow_list_suppresses_only_entropy(spark):
     assert spans_of(spark, [*HARMLESS, "password=example"]) == [
         *([] for _ in HARMLESS),
