@@ -13,29 +13,34 @@ class Template(NamedTuple):
     fallback: bool = False
 
 
-# The names by which each licence is commonly called.
+# The name by which each licence is commonly called.
 NAMES = {
-    "MIT": ["the MIT License"],
-    "Apache-2.0": ["the Apache License, Version 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "ISC": ["the ISC License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "Unlicense": ["the Unlicense"],
-    "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International"],
-    "CC-BY-NC-SA-4.0": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
-    "CC-BY-NC-ND-4.0": [
+    "MIT": "the MIT License",
+    "Apache-2.0": "the Apache License, Version 2.0",
+    "BSD-2-Clause": "the BSD 2-Clause License",
+    "BSD-3-Clause": "the BSD 3-Clause License",
+    "ISC": "the ISC License",
+    "MPL-1.1": "the Mozilla Public License, Version 1.1",
+    "MPL-2.0": "the Mozilla Public License, Version 2.0",
+    "GPL-1.0": "the GNU General Public License, version 1",
+    "GPL-2.0": "the GNU General Public License, version 2",
+    "GPL-3.0": "the GNU General Public License, version 3",
+    "LGPL-2.0": "the GNU Library General Public License, version 2",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
+    "LGPL-3.0": "the GNU Lesser General Public License, version 3",
+    "AGPL-3.0": "the GNU Affero General Public License, version 3",
+    "GFDL-1.2": "the GNU Free Documentation License, Version 1.2",
+    "GFDL-1.3": "the GNU Free Documentation License, Version 1.3",
+    "Unlicense": "the Unlicense",
+    "CC0-1.0": "Creative Commons CC0 1.0 Universal",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International",
+    "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-NC-ND-4.0": (
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"
-    ],
+    ),
 }
 
 # One-line notices, to be filled with an identifier or a name.
@@ -103,6 +108,10 @@ PASSAGES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
         " copy of the MPL was not distributed with this file, You can obtain one at"
     ],
+    "GPL-1.0": [
+        "GNU General Public License Version 1, February 1989",
+        GNU_HEADER.format(work="program", kind="General", version="1"),
+    ],
     "GPL-2.0": [
         "GNU General Public License Version 2, June 1991",
         GNU_HEADER.format(work="program", kind="General", version="2"),
@@ -111,6 +120,10 @@ PASSAGES = {
         "GNU General Public License Version 3, 29 June 2007",
         GNU_HEADER.format(work="program", kind="General", version="3"),
     ],
+    "LGPL-2.0": [
+        "GNU Library General Public License Version 2, June 1991",
+        GNU_HEADER.format(work="library", kind="Library General", version="2"),
+    ],
     "LGPL-2.1": [
         "GNU Lesser General Public License Version 2.1, February 1999",
         GNU_HEADER.format(work="library", kind="Lesser General", version="2.1"),
@@ -129,9 +142,9 @@ PASSAGES = {
 
 TEMPLATES = (
     *(
-        Template(identifier, notice.format(name))
-        for identifier, names in NAMES.items()
-        for name in (identifier, *names)
+        Template(identifier, notice.format(wording))
+        for identifier, name in NAMES.items()
+        for wording in (identifier, name)
         for notice in NOTICES
     ),
     *(Template(identifier, text) for identifier, texts in PASSAGES.items() for text in texts),

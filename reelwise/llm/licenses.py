@@ -21,10 +21,9 @@ LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*+(?:\.\d+)*+)?"
     r"(?:\.(?:txt|md|rst|lesser|lib))?$"
 )
-LEGAL_WORDING = (
-    r"(?i)licen[cs]|copyright|rights reserved|permission|public domain|redistribut"
-    r"|(?:released|distributed) under|cc0"
-)
+GRANT = "licen[cs]|permission|public domain|redistribut|(?:released|distributed) under|cc0"
+LEGAL_WORDING = f"(?i){GRANT}|copyright|rights reserved"
+FROM_GRANTING_LINE = rf"(?ims)^[^\n]*?(?:{GRANT}).*"
 TERM = r"\d++(?:\.\d++)*+|[\p{L}\d]++"
 COMMENT = r"(?ms)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?+)++|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
 PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
@@ -127,13 +126,18 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The comments, paragraphs and sentences with legal wording, and all of a licence file."""
-    parts = F.concat(
+    """The comments, paragraphs and sentences with legal wording, and all of a licence file.
+
+    The longer ones are also tried without the titles and names of authors that lead up to a grant.
+    """
+    blocks = F.concat(
         F.array(F.when(is_license_file, text)),
         F.regexp_extract_all(text, F.lit(COMMENT), 0),
         F.split(text, PARAGRAPH_BREAK),
-        F.split(text, SENTENCE_BREAK),
     )
+    grant = F.lit(FROM_GRANTING_LINE)
+    variants = F.transform(blocks, lambda block: F.array(block, F.regexp_substr(block, grant)))
+    parts = F.concat(F.flatten(variants), F.split(text, SENTENCE_BREAK))
     legal = F.array_distinct(F.filter(parts, lambda part: part.rlike(LEGAL_WORDING)))
     return F.when(text.rlike(LEGAL_WORDING), legal)
 
