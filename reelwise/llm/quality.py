@@ -116,11 +116,13 @@ class Cascade:
 
         If several rules would reject a document, ``rejected_by`` names the first of this cascade.
         """
-        split = texts_of(documents).withColumn("words", _words(F.col("text")))
-        measures = Measures.of(F.col("text"), F.col("words"))
-        counts = [getattr(measures, name).alias(name) for name in MEASURE_NAMES]
+
+        def counts(measures: Measures) -> Column:
+            return F.struct(*[getattr(measures, name).alias(name) for name in MEASURE_NAMES])
+
+        # A generator keeps the optimizer from copying the counting into a caller's filters.
         return (
-            split.select("doc_id", "text", *counts)
+            texts_of(documents, F.inline(F.array(_with_measures(counts))))
             .withColumn("rejected_by", self._first_rejection(Measures.in_columns()))
             .withColumn("kept", F.isnull("rejected_by"))
             .drop("text")
@@ -158,14 +160,14 @@ def _try_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Row]:
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
-    def trial(rule: Rule) -> Column:
-        rejects = F.coalesce(rule.rejects(measures), F.lit(False))
+    def timed(condition: Column) -> Column:
+        rejects = F.coalesce(condition, F.lit(False))
         return F.struct(clock().alias("began"), rejects.alias("rejects"), clock().alias("ended"))
 
-    measures = Measures.of(F.col("text"), F.col("words"))
-    split = sample.select(valid_text().alias("text")).withColumn("words", _words(F.col("text")))
-    # Inside a lambda, Spark does not lift what several rules share out of the timed stretch.
-    trials = split.select(let(F.lit(0), lambda _: F.array(*map(trial, rules))).alias("trials"))
+    def try_all(measures: Measures) -> Column:
+        return F.array(*[timed(rule.rejects(measures)) for rule in rules])
+
+    trials = sample.select(_with_measures(try_all).alias("trials"))
     times = [F.col("trials")[n]["ended"] - F.col("trials")[n]["began"] for n in range(len(rules))]
     return (
         trials.groupBy(F.col("trials.rejects").alias("rejects"))

@@ -116,8 +116,8 @@ class SecretScanner:
     def spans(self, text: Column) -> Column:
         """The secrets of a text as ``(kind, start, end)`` in code points from 0, end exclusive.
 
-        They are ordered by start, then by kind as listed. A secret may be found both by patterns and
-        by entropy.
+        They are ordered by start, then by kind as listed. A secret may be found both by patterns
+        and by entropy.
         """
         kinds = F.lit([rule.kind for rule in (*self.patterns, *self.classes)])
 

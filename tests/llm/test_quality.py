@@ -14,11 +14,13 @@ from reelwise.llm.quality import (
     REPEATED_PHRASES,
     RULES,
     TOO_SHORT,
+    WORD_CHARACTER,
     Cascade,
     Rule,
     Step,
     order_rules,
 )
+from tests.building import session_settings
 from tests.comparing import assert_matches_sql, plan_of
 from tests.llm.building import ODD_ROWS, bag, by_id, corpus, numbered_corpus, prose, stored
 
@@ -84,6 +86,13 @@ def test_a_rejected_document_meets_no_later_rule(spark):
     assert bag(in_order(TOO_SHORT, trap).keep(documents), "doc_id") == {(1,): 1}
 
 
+def test_filtering_a_report_splits_each_text_only_once(spark, site):
+    report = in_order(*RULES).report(spark.read.parquet(f"{site}/documents.parquet"))
+    with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = plan_of(report.where("kept AND n_repeat_words > 0"))
+    assert plan.count(f"{WORD_CHARACTER}+") == 1
+
+
 def test_rules_are_ordered_by_new_rejections_per_cost():
     rules = [Rule(name, lambda m: F.lit(False)) for name in ("dear", "cheap", "echo", "rare")]
     costs = [100, 1, 2, 4]
