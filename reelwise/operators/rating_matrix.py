@@ -100,10 +100,13 @@ class RatingMatrix:
         blocks: int | None = None,
         slice_pairs: int = SLICE_PAIRS,
     ):
-        spark, count = pairs.sparkSession, pairs.count()
+        spark, cores = pairs.sparkSession, parallelism(pairs.sparkSession)
+        count, *ids = pairs.agg(F.count("*"), *map(F.approx_count_distinct, OTHER_SIDE)).first()
         if not count:
             raise NoRatingsError()
-        cores, block_pairs = parallelism(spark), min(BLOCK_PAIRS, BLOCK_NUMBERS / max(width, 1))
+        # A block needs no more vectors than it has pairs, nor more than there are.
+        vectors_fit = min(BLOCK_PAIRS, max(ids)) * width <= BLOCK_NUMBERS
+        block_pairs = BLOCK_PAIRS if vectors_fit else BLOCK_NUMBERS / width
         self.blocks = blocks or cores * math.ceil(count / block_pairs / cores)
         sides = [partial(RatingLists, pairs, side, self.blocks, slice_pairs) for side in OTHER_SIDE]
         self.by_user, self.by_movie = run_together(spark, *sides)

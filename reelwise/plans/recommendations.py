@@ -16,6 +16,7 @@ from reelwise.operators.factor_model import (
 )
 from reelwise.operators.item_cf import item_neighbours, recommend_from_neighbours
 from reelwise.operators.neighbours import offer_neighbours
+from reelwise.operators.ranking import best_with_ties
 from reelwise.operators.ratings import liked
 from reelwise.operators.requests import answer_requests, request_status
 from reelwise.operators.reranking import rerank_neighbours
@@ -235,7 +236,8 @@ def history_recommend_backfill(
         .where(during_days("rated_at", first_day, last_day))
         .select(utc_date("rated_at").alias("rated_day"), "uid", "mid", "rating")
     )
-    offers = offer_neighbours(ratings, read_table(spark, data_dir, "sim_movies"), "rated_day")
+    best = best_with_ties(ratings, ["rated_day", "uid"], "rating")
+    offers = offer_neighbours(best, read_table(spark, data_dir, "sim_movies"), "rated_day")
     out = output_store(spark, out_dir, "backfill")
     table = DailyTable(out.root / "recommend_history", "rated_day")
     table.replace(offers, first_day, last_day)

@@ -16,6 +16,7 @@ from reelwise.sources.schemas import conform
 
 APPENDS = "_appends"
 SUPERSEDED = "_superseded"
+MAX_LISTED_KEYS = 1000
 
 
 class TableExistsError(FileExistsError):
@@ -81,8 +82,25 @@ def finish_creating(store: Store, names: Sequence[str], report_name: str) -> boo
     return True
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that equal one of ``keys`` in its columns, null equalling null; or the others."""
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that equal one of the materialized ``keys``, null equalling null.
+
+    The range of every column of the keys, and the values of the first if they are few, become
+    filters by which Parquet skips row groups and a database can use its index.
+    """
+    first = keys.columns[0]
+    if len(values := keys.select(first).distinct().take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+        table = table.where(F.col(first).isin([value for (value,) in values]))
+    ranges = [
+        F.when(F.every(F.isnotnull(name)), F.array(F.min(name), F.max(name))).alias(name)
+        for name in keys.columns
+    ]
+    for name, (ends,) in keys.agg(*ranges).toArrow().to_pydict().items():
+        table = table.where(F.col(name).between(*ends)) if ends else table
+    return _join_equal(table, keys, "left_semi")
+
+
+def _join_equal(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     renamed = keys.toDF(*[f"_{name}" for name in keys.columns])
     return rows.join(renamed, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in keys.columns], how)
 
@@ -179,7 +197,7 @@ class FolderStore:
         found = matching(stored.select(*keys.columns, "_metadata.file_name"), keys)
         files = [unquote(file) for (file,) in found.select("file_name").distinct().collect()]
         rows = self.spark.read.schema(stored.schema).parquet(*[(table / f).path for f in files])
-        return files, matching(rows, keys, "left_anti")
+        return files, _join_equal(rows, keys, "left_anti")
 
     def _version(self, name: str) -> int:
         pattern = re.compile(rf"{re.escape(name)}\.v([0-9]+)\.parquet")

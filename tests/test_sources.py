@@ -13,10 +13,10 @@ from reelwise.sources.database import DatabaseStore, private_database
 from reelwise.sources.folders import Folder
 from reelwise.sources.models import BrokenModelError, load_model, save_model
 from reelwise.sources.schemas import SchemaError, conform
-from reelwise.sources.store import FolderStore, TableExistsError
+from reelwise.sources.store import FolderStore, TableExistsError, matching
 from reelwise.sources.versions import MAX_LIVE_PARTS, DailyTable, VersionedTable
-from tests.building import at, vector_frame, write_tables
-from tests.comparing import assert_same
+from tests.building import at, session_settings, vector_frame, write_tables
+from tests.comparing import assert_same, plan_of
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -66,6 +66,13 @@ def test_replaced_rows_leave_the_table_once_and_others_stay(spark, store):
     assert_same(store.read("things"), [(1, 1), (1, None), (2, None), (4, 4)])
 
 
+def test_rows_to_replace_are_sought_with_filters_at_the_source(spark, store):
+    table = store.create("things", numbers(spark, *range(50)))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        filters = plan_of(matching(table, numbers(spark, 7, 9))).partition("PushedFilters")[2]
+    assert "In(n, [" in filters and "GreaterThanOrEqual(n,7)" in filters
+
+
 @pytest.mark.parametrize("ids", ["id - 9", "IF(id < 790, id, id * 1e15)", "id * 1024", "id DIV 5"])
 def test_no_database_reader_gets_twice_its_share(spark, ids):
     rows = spark.range(800).selectExpr(f"CAST({ids} AS BIGINT) AS id")
