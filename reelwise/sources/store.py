@@ -131,7 +131,8 @@ class FolderStore:
             return self.spark.read.parquet(path)
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+        quoted = ["`" + column.replace("`", "``") + "`" for column in schema.names]
+        return self.spark.read.schema(schema).parquet(path).select(quoted)
 
     def create(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new table, whole or not at all, and return it as read back."""

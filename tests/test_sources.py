@@ -94,6 +94,11 @@ def test_rows_that_a_repeated_task_commits_twice_never_reach_the_table(spark, mo
         assert_same(DatabaseStore(spark, url).create("things", numbers(spark, 1, 2)), [(1,), (2,)])
 
 
+def test_column_names_may_hold_dots_and_quotes(spark, tmp_path):
+    rows = spark.range(2).select("id", "id").toDF("a.b", "c`d")
+    assert_same(FolderStore(spark, tmp_path).create("things", rows), rows)
+
+
 def test_readers_of_a_replaced_table_are_not_disturbed(spark, tmp_path):
     store = FolderStore(spark, tmp_path)
     old = store.publish("things", numbers(spark, 1))
