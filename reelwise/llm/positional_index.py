@@ -109,7 +109,7 @@ class PositionalIndex:
         """Rows ``(phrase, n_words, offset, term, rarity)``; a phrase's rarest word has rarity 1."""
         each = F.posexplode("words").alias("offset", "term")
         words = phrases.select("phrase", F.size("words").alias("n_words"), each)
-        lists = _of_terms(self.lists, words)
+        lists = _of_terms(self.lists.select("term", "frequency"), words)
         frequencies = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
         rarest_first = Window.partitionBy("phrase").orderBy(F.zeroifnull("frequency"), "offset")
         counted = salted_join(words, frequencies, ["term"], "left")
