@@ -1,16 +1,18 @@
 """Cutting a task's texts into blocks of bounded size, and a block into words, without row loops."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from reelwise.kernels.arrays import flat, runs
 
 BLOCK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_classes(*classes: bytes) -> bytes:
@@ -39,14 +41,26 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.per_text)), self.per_text)
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``texts.mapInArrow``. A session that sets no size for Arrow batches gets that of a block.
+
+    Spark's own size suits numbers; executors hold several copies of a batch outside their heap.
+    """
+    if texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts exceed ``block_bytes`` by one text at most."""
     for batch in batches:
-        ends = np.cumsum(flat(pc.binary_length(batch[column])))
-        for start, length in zip(*runs(ends // block_bytes)):
+        sizes = flat(pc.binary_length(batch[column]))
+        for start, length in zip(*runs((np.cumsum(sizes) - sizes) // block_bytes)):
             yield batch.slice(start, length)
+    # The worker outlives its task, and would sit idle on the memory that Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

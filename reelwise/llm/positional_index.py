@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import flat, ranges, to_lists
-from reelwise.llm.blocks import split_words, text_blocks
+from reelwise.llm.blocks import map_texts, split_words, text_blocks
 from reelwise.llm.corpus import text_hash, texts_of
 from reelwise.operators.skew import salted_join
 from reelwise.runtime import lookup_table, materialize, scratch_folder
@@ -57,7 +57,7 @@ class PositionalIndex:
         numbered = texts_of(
             documents, text_hash().alias("text_hash"), F.monotonically_increasing_id().alias("doc")
         )
-        spark, lists = documents.sparkSession, numbered.mapInArrow(_invert, LISTS)
+        spark, lists = documents.sparkSession, map_texts(numbered, _invert, LISTS)
         if terms is not None:
             end_marker = spark.range(1).select(F.lit(END_OF_DOCUMENT).alias("term"))
             if _fits_broadcast(wanted := terms.select("term").union(end_marker).distinct()):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelwise.llm.blocks import map_texts
 from reelwise.llm.corpus import text_hash, texts_of, without_rows
 from reelwise.operators.grouping import component_labels
 from reelwise.operators.skew import salted_join
@@ -113,11 +114,9 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
             found = pa.array([fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
             yield batch.drop_columns("text").append_column("fingerprint", found)
 
-    rows = materialize(
-        texts_of(documents, text_hash().alias("text_hash")).mapInArrow(
-            add_fingerprints, "doc_id bigint, text_hash bigint, fingerprint bigint"
-        )
-    )
+    texts = texts_of(documents, text_hash().alias("text_hash"))
+    columns = "doc_id bigint, text_hash bigint, fingerprint bigint"
+    rows = materialize(map_texts(texts, add_fingerprints, columns))
     labels = component_labels(close_fingerprints(rows, max_distance))
     labels = labels.withColumnRenamed("node", "fingerprint")
     members = materialize(

@@ -19,6 +19,7 @@ from reelwise.llm.blocks import (
     PUNCTUATION,
     byte_classes,
     classify,
+    map_texts,
     slices,
     sum_runs,
     text_blocks,
@@ -67,7 +68,7 @@ def map_token_ids(
             encoder = encoder or Encoder(definition.value, by_word)
             yield convert(block["doc_id"], *encoder.encode(block["text"]))
 
-    return texts_of(documents).mapInArrow(encode, schema)
+    return map_texts(texts_of(documents), encode, schema)
 
 
 def splits_at_words(definition: str) -> bool:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import flat, list_lengths, list_values, to_lists
-from reelwise.llm.blocks import sum_runs, text_blocks
+from reelwise.llm.blocks import map_texts, sum_runs, text_blocks
 from reelwise.llm.corpus import texts_of
 from reelwise.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs
 from reelwise.llm.paired_logistic import SparseColumns, fit_paired_logistic, sigmoid
@@ -108,7 +108,7 @@ class ToxicityModel:
                 )
 
         columns = "doc_id bigint, score double, evidence array<string>"
-        return texts_of(documents).mapInArrow(score, columns)
+        return map_texts(texts_of(documents), score, columns)
 
 
 def _labelled_sample(
@@ -153,7 +153,7 @@ def _telling_features(examples: DataFrame, limit: int) -> dict[str, float]:
     names = ["feature", "toxic_texts", "toxic", "clean"]
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = materialize(
-        examples.mapInArrow(count, "feature string, toxic_texts double, toxic double, clean double")
+        map_texts(examples, count, "feature string, toxic_texts double, toxic double, clean double")
         .groupBy("feature")
         .agg(*[F.sum(name).alias(name) for name in names[1:]])
         .where(F.col("toxic_texts") > 1)

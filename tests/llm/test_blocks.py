@@ -76,7 +76,7 @@ def test_blocks_are_bounded_and_keep_every_row():
     batch = pa.record_batch({"text": texts})
     blocks = [block["text"].to_pylist() for block in text_blocks([batch, batch[:0]], 100)]
     assert [text for block in blocks for text in block] == texts
-    assert all(sum(map(len, block[1:])) < 100 for block in blocks)
+    assert all(sum(map(len, block[:-1])) < 100 for block in blocks)
 
 
 def test_empty_runs_sum_to_zero():
