@@ -11,20 +11,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import pieces, to_lists
-from reelwise.llm.blocks import sum_runs, text_blocks
-from reelwise.llm.corpus import texts_of
-from reelwise.llm.lm_vocabulary import MAX_BROADCAST_TOKENS, Reading, Vocabulary, read_block
+from reelwise.kernels.arrays import flat, pieces
+from reelwise.llm.blocks import map_texts, sum_runs, text_blocks, utf8_bytes
+from reelwise.llm.lm_vocabulary import MAX_BROADCAST_TOKENS, SYMBOL_TYPE, Vocabulary
 from reelwise.llm.window_network import NetworkShape, RmsProp, WindowNetwork
 from reelwise.operators.skew import salted_join
-from reelwise.runtime import materialize
 
+BLOCK_BYTES = 2 << 20
 BATCH_TOKENS = 8192
 WEIGHTS_PER_ROW = 256
 DRAWS = 1 << 20
@@ -47,9 +46,10 @@ class Schedule(NamedTuple):
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A window network with the token counts of the corpus on which it was trained."""
+    """A window network with the token counts and the symbols of the corpus that it learned."""
 
     vocabulary: Vocabulary
+    corpus: DataFrame
     network: WindowNetwork
 
     @classmethod
@@ -62,65 +62,50 @@ class MaskedModel:
     ) -> "MaskedModel":
         """Count all tokens of all rows, then train on each of them. No text is shuffled."""
         vocabulary = Vocabulary.count(documents, shape.symbols, max_broadcast)
+        corpus = vocabulary.encode(documents)
         network = WindowNetwork.from_counts(shape, vocabulary.symbol_counts, schedule.seed)
         draw = F.pmod(F.xxhash64("doc_id", F.lit(schedule.seed)), F.lit(DRAWS)) / DRAWS
         for start, end in pairwise((0.0, *schedule.stage_ends)):
-            stage = texts_of(documents).where((draw >= start) & (draw < end))
-            network = _train_stage(stage, vocabulary.common, network, schedule)
-        return cls(vocabulary, network)
+            network = _train_stage(corpus.where((draw >= start) & (draw < end)), network, schedule)
+        return cls(vocabulary, corpus, network)
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """Rows ``(doc_id, n_tokens, log_likelihood, pseudo_perplexity)``, one for each input row.
+    def score(self, documents: DataFrame | None = None) -> DataFrame:
+        """Rows ``(doc_id, n_tokens, log_likelihood, pseudo_perplexity)``; by default of the corpus.
 
         ``log_likelihood`` sums natural logarithms over the whole text. A null or empty text has no
         tokens, a sum of 0 and a null perplexity. Repeated rows and those without an id are scored
         like any other. Other columns are ignored, and an empty table gives no rows.
         """
-        scored = materialize(
-            self._score_with_common_counts(documents).withColumn(
-                "row", F.monotonically_increasing_id()
-            )
-        )
-        occurrences = scored.select("row", F.explode("rare_tokens").alias("token"))
+        encoded = self.corpus if documents is None else self.vocabulary.encode(documents)
+        occurrences = encoded.select("row", F.explode("rare_tokens").alias("token"))
         repeated = self.vocabulary.rare.where(F.col("count") > 1)
         gains = salted_join(occurrences, repeated, ["token"]).groupBy("row")
         gains = gains.agg(F.sum(F.log("count")).alias("gain"))
-        total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
-        return scored.join(gains, "row", "left").select(
+        total = F.col("log_chance") + F.col("log_share") + F.zeroifnull("gain")
+        predicted = _predict(encoded.drop("rare_tokens"), self.network)
+        return predicted.join(gains, "row", "left").select(
             "doc_id",
             "n_tokens",
             total.alias("log_likelihood"),
             F.exp(F.try_divide(-total, F.col("n_tokens"))).alias("pseudo_perplexity"),
         )
 
-    def _score_with_common_counts(self, documents: DataFrame) -> DataFrame:
-        """Score as if every token without a broadcast count had been seen once, and list those."""
-        network, common = self.network, self.vocabulary.common
-        symbol_counts = self.vocabulary.symbol_counts
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches):
-                reading = read_block(block["text"], common, network.shape.symbols)
-                codes, lengths = reading.words.codes, reading.words.per_text
-                shares = np.maximum(reading.counts, 1) / symbol_counts[reading.symbols]
-                logs = np.log(shares)[codes]
-                symbols, places = _pad(reading, network.shape)
-                for total, batch in zip(pieces(logs, BATCH_TOKENS), pieces(places, BATCH_TOKENS)):
-                    total += network.log_chances(symbols, batch)
-                is_rare = (reading.counts == 0)[codes]
-                rare = to_lists(sum_runs(is_rare, lengths), reading.hashes[codes[is_rare]])
-                yield pa.record_batch(
-                    [block["doc_id"], lengths, sum_runs(logs, lengths), rare],
-                    ["doc_id", "n_tokens", "log_likelihood", "rare_tokens"],
-                )
-
-        columns = "doc_id bigint, n_tokens bigint, log_likelihood double, rare_tokens array<bigint>"
-        return texts_of(documents).mapInArrow(score, columns)
-
-
-def _train_stage(
-    texts: DataFrame, common: Broadcast, start: WindowNetwork, schedule: Schedule
-) -> WindowNetwork:
+
+def _predict(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
+    """Replace every row's ``symbols`` with ``log_chance``, the sum of their log-probabilities."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, BLOCK_BYTES, "symbols"):
+            symbols, places = _pad(block, network.shape)
+            logs = [network.log_chances(symbols, batch) for batch in pieces(places, BATCH_TOKENS)]
+            sums = sum_runs(np.concatenate([[], *logs]), flat(block["n_tokens"]))
+            yield block.drop_columns("symbols").append_column("log_chance", pa.array(sums))
+
+    columns = encoded.drop("symbols").schema.toDDL()
+    return map_texts(encoded, predict, f"{columns}, log_chance double")
+
+
+def _train_stage(encoded: DataFrame, start: WindowNetwork, schedule: Schedule) -> WindowNetwork:
     shape, weights = start.shape, start.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +118,8 @@ def _train_stage(
                 descent.step(network.gradient(symbols, batch))
 
         tokens, latest = 0, None
-        for block in text_blocks(batches):
-            symbols, places = _pad(read_block(block["text"], common, shape.symbols), shape)
+        for block in text_blocks(batches, BLOCK_BYTES, "symbols"):
+            symbols, places = _pad(block, shape)
             if len(places):
                 tokens, latest = tokens + len(places), (symbols, places)
                 go_over(symbols, places)
@@ -145,7 +130,8 @@ def _train_stage(
             columns = [np.arange(len(rows)), pa.array(rows), np.full(len(rows), float(tokens))]
             yield pa.record_batch(columns, ["row", "weights", "tokens"])
 
-    copies = texts.mapInArrow(train, "row bigint, weights array<float>, tokens double")
+    texts = encoded.select("n_tokens", "symbols")
+    copies = map_texts(texts, train, "row bigint, weights array<float>, tokens double")
     mean = Summarizer.mean(array_to_vector("weights"), F.col("tokens"))
     averaged = dict(copies.groupBy("row").agg(mean).collect())
     if not averaged:
@@ -154,11 +140,10 @@ def _train_stage(
     return WindowNetwork(shape, np.concatenate(rows, dtype=np.float32))
 
 
-def _pad(reading: Reading, shape: NetworkShape) -> tuple[np.ndarray, np.ndarray]:
+def _pad(block: pa.RecordBatch, shape: NetworkShape) -> tuple[np.ndarray, np.ndarray]:
     """A block's symbols with padding around every text, and the places of its tokens."""
-    words = reading.words
-    places = np.arange(len(words.codes)) + shape.reach * (words.owners + 1)
-    length = len(places) + shape.reach * (len(words.per_text) + 1)
-    symbols = np.full(length, shape.symbols, np.min_scalar_type(shape.symbols))
-    symbols[places] = reading.symbols[words.codes]
+    padding_before = np.repeat(shape.reach * np.arange(1, len(block) + 1), flat(block["n_tokens"]))
+    places = np.arange(len(padding_before)) + padding_before
+    symbols = np.full(len(places) + shape.reach * (len(block) + 1), shape.symbols, SYMBOL_TYPE)
+    symbols[places] = np.frombuffer(utf8_bytes(block["symbols"])[0], SYMBOL_TYPE)
     return symbols, places

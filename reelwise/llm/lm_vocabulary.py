@@ -7,7 +7,6 @@ have its form: a capital or none, and a like ending.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelwise.kernels.arrays import flat
-from reelwise.llm.blocks import WORDS_AND_PUNCTUATION, Words, split_words, text_blocks, utf8_bytes
+from reelwise.kernels.arrays import flat, to_lists
+from reelwise.llm.blocks import (
+    WORDS_AND_PUNCTUATION,
+    map_texts,
+    slices,
+    split_words,
+    sum_runs,
+    text_blocks,
+    utf8_bytes,
+)
 from reelwise.llm.corpus import texts_of
 from reelwise.runtime import write_scratch_table
 
 MAX_BROADCAST_TOKENS = 500_000
 # One symbol in so many stands for a form rather than for a single token.
 SYMBOLS_PER_FORM = 4
-
-
-class Reading(NamedTuple):
-    """A block of texts, and for each of its distinct terms what the broadcast vocabulary knows."""
-
-    words: Words
-    hashes: np.ndarray
-    symbols: np.ndarray
-    counts: np.ndarray
+SYMBOL_TYPE = np.dtype("<u2")
+ENCODED_COLUMNS = (
+    "doc_id bigint, n_tokens bigint, symbols binary, log_share double, rare_tokens array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,8 @@ class Vocabulary:
         cls, documents: DataFrame, symbols: int, max_broadcast: int = MAX_BROADCAST_TOKENS
     ) -> "Vocabulary":
         """Count every token of every document."""
+        if not 2 * SYMBOLS_PER_FORM <= symbols <= np.iinfo(SYMBOL_TYPE).max:
+            raise ValueError(f"a vocabulary cannot have {symbols} symbols")
         forms = symbols // SYMBOLS_PER_FORM
         counts = write_scratch_table(_count_tokens(documents, forms), "vocabulary")
         commonest = counts.orderBy(F.desc("count"), "token").limit(symbols - forms).toArrow()
@@ -71,19 +75,47 @@ class Vocabulary:
         shared = context.broadcast((hashes, symbol_of, flat(common["count"])))
         return cls(shared, counts.where(~is_common).select("token", "count"), symbol_counts)
 
-
-def read_block(texts: pa.Array, common: Broadcast, symbols: int) -> Reading:
-    """Split texts into tokens and look them up. A token that is not ``common`` has count 0."""
-    words = split_words(texts, WORDS_AND_PUNCTUATION)
-    hashes, found_symbols = _hashes(words.terms), _forms(words.terms, symbols // SYMBOLS_PER_FORM)
-    known, known_symbols, known_counts = common.value
+    def encode(self, documents: DataFrame) -> DataFrame:
+        """Store each document as a numbered ``row`` of ``ENCODED_COLUMNS``.
+
+        ``log_share`` sums the logarithms of its tokens' shares of their symbols. There a token
+        without a broadcast count is taken to occur once, and is listed in ``rare_tokens``.
+        """
+        common, symbol_counts = self.common, self.symbol_counts
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                terms, codes, lengths = split_words(block["text"], WORDS_AND_PUNCTUATION)
+                hashes, symbols, counts = _look_up(terms, common.value, len(symbol_counts))
+                log_shares = np.log(np.maximum(counts, 1) / symbol_counts[symbols])
+                is_rare = (counts == 0)[codes]
+                cuts = np.append(0, np.cumsum(lengths)) * SYMBOL_TYPE.itemsize
+                yield pa.record_batch(
+                    {
+                        "doc_id": block["doc_id"],
+                        "n_tokens": lengths,
+                        "symbols": slices(symbols.astype(SYMBOL_TYPE)[codes], cuts, pa.binary()),
+                        "log_share": sum_runs(log_shares[codes], lengths),
+                        "rare_tokens": to_lists(sum_runs(is_rare, lengths), hashes[codes[is_rare]]),
+                    }
+                )
+
+        encoded = map_texts(texts_of(documents), encode, ENCODED_COLUMNS)
+        numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+        return write_scratch_table(numbered, "symbols")
+
+
+def _look_up(terms: pa.Array, common: tuple, symbols: int) -> tuple[np.ndarray, ...]:
+    """The hashes, symbols and counts of some terms. One that is not ``common`` has count 0."""
+    hashes, found_symbols = _hashes(terms), _forms(terms, symbols // SYMBOLS_PER_FORM)
+    known, known_symbols, known_counts = common
     by_hash = np.argsort(hashes)
     places = known.searchsorted(hashes[by_hash])
     is_known = places < known.searchsorted(hashes[by_hash], "right")
-    terms, places = by_hash[is_known], places[is_known]
+    found, places = by_hash[is_known], places[is_known]
     counts = np.zeros(len(hashes), np.int64)
-    found_symbols[terms], counts[terms] = known_symbols[places], known_counts[places]
-    return Reading(words, hashes, found_symbols, counts)
+    found_symbols[found], counts[found] = known_symbols[places], known_counts[places]
+    return hashes, found_symbols, counts
 
 
 def _count_tokens(documents: DataFrame, forms: int) -> DataFrame:
@@ -93,7 +125,7 @@ def _count_tokens(documents: DataFrame, forms: int) -> DataFrame:
             columns = [_hashes(words.terms), _forms(words.terms, forms), np.bincount(words.codes)]
             yield pa.record_batch(columns, ["token", "form", "count"])
 
-    partial = texts_of(documents).mapInArrow(count, "token bigint, form int, count bigint")
+    partial = map_texts(texts_of(documents), count, "token bigint, form int, count bigint")
     return partial.groupBy("token").agg(F.min("form").alias("form"), F.sum("count").alias("count"))
 
 

@@ -1,48 +1,55 @@
 """A small neural network that predicts a masked symbol from its neighbours on both sides.
 
-The neighbours' embeddings feed one hidden layer. A two-level softmax picks a group of symbols and
-then one within it (Goodman, "Classes for fast maximum entropy training", 2001). Examples are the
-columns of all matrices, so that every softmax runs across a whole batch at once.
+The neighbours' embeddings feed one hidden layer. The symbols are the leaves of a tree, and a
+softmax at every node picks a branch (Morin and Bengio, "Hierarchical probabilistic neural network
+language model", 2005). Examples are the columns of all matrices, so that a softmax serves a whole
+batch.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import prod
 from typing import NamedTuple
 
 import numpy as np
 
-from reelwise.kernels.arrays import runs
-
 SMALLEST_CHANCE = 1e-30
 LARGEST_ACTIVATION = 6
 
 
 class NetworkShape(NamedTuple):
-    """``reach`` neighbours on each side predict one of ``groups * group_size`` symbols."""
+    """``reach`` neighbours on each side predict a leaf of a tree with this ``branching``."""
 
     reach: int = 2
     embedding: int = 8
     hidden: int = 24
-    groups: int = 32
-    group_size: int = 32
+    branching: tuple[int, ...] = (8, 8, 16)
 
     @property
     def symbols(self) -> int:
         """How many symbols there are. This number itself is the padding around a text."""
-        return self.groups * self.group_size
+        return prod(self.branching)
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The shapes of embeddings, hidden weights and biases, and both output levels."""
+        """The shapes of embeddings, hidden weights and biases, and every level of the tree."""
+        nodes = [prod(self.branching[:level]) for level in range(len(self.branching))]
         return [
             (self.symbols + 1, self.embedding),
             (self.hidden, 2 * self.reach * self.embedding),
             (self.hidden, 1),
-            (self.groups, self.hidden),
-            (self.groups, self.group_size, self.hidden),
+            *[(count, branches, self.hidden) for count, branches in zip(nodes, self.branching)],
         ]
 
 
+class _Choices(NamedTuple):
+    """One level of the tree: each node's examples, their chances, and the branches they take."""
+
+    parts: list[slice]
+    chances: np.ndarray
+    taken: np.ndarray
+
+
 class WindowNetwork:
     """Layers that are views of one flat array. The last hidden unit is 1 and carries the biases."""
 
@@ -50,7 +57,7 @@ class WindowNetwork:
         ends = np.cumsum([prod(layer) for layer in shape.layers])
         self.shape = shape
         self.weights = np.zeros(ends[-1], np.float32) if weights is None else weights
-        self.embeddings, self.mix, self.bias, self.pick_group, self.pick_member = (
+        self.embeddings, self.mix, self.bias, *self.levels = (
             part.reshape(layer) for part, layer in zip(np.split(self.weights, ends), shape.layers)
         )
 
@@ -61,65 +68,70 @@ class WindowNetwork:
         network.embeddings[:] = random.normal(0, 0.3, network.embeddings.shape)
         network.mix[:] = random.normal(0, network.mix.shape[1] ** -0.5, network.mix.shape)
         network.bias[:] = 0.3
-        shares = counts.reshape(shape.groups, -1) / counts.sum()
-        network.pick_group[:, -1] = np.log(shares.sum(axis=1))
-        network.pick_member[:, :, -1] = np.log(shares / shares.sum(axis=1, keepdims=True))
+        for level in network.levels:
+            below = counts.reshape(*level.shape[:2], -1).sum(axis=2)
+            level[:, :, -1] = np.log(below / below.sum(axis=1, keepdims=True))
         return network
 
     def log_chances(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The log-probability of the symbol at each place, given only those around it."""
         order = np.argsort(symbols[places], kind="stable")
-        targets = symbols[places[order]]
-        *_, of_groups, of_members = self._forward(self._contexts(symbols, places[order]), targets)
-        groups, members = np.divmod(targets, self.shape.group_size)
-        examples, chances = np.arange(len(places)), np.empty(len(places), np.float32)
-        chances[order] = of_groups[groups, examples] * of_members[members, examples]
+        _, hidden = self._activate(self._contexts(symbols, places[order]))
+        path = self._choose(hidden, symbols[places[order]])
+        chances = np.empty(len(places), np.float32)
+        chances[order] = prod(choices.chances.take(choices.taken) for choices in path)
         return np.log(np.maximum(chances, SMALLEST_CHANCE))
 
     def gradient(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The gradient of minus the summed ``log_chances``, laid out like ``weights``."""
         places = places[np.argsort(symbols[places], kind="stable")]
-        targets, contexts = symbols[places], self._contexts(symbols, places)
-        inputs, hidden, group_errors, member_errors = self._forward(contexts, targets)
-        groups, members = np.divmod(targets, self.shape.group_size)
-        group_errors[groups, np.arange(len(places))] -= 1
-        member_errors[members, np.arange(len(places))] -= 1
-
+        contexts = self._contexts(symbols, places)
+        inputs, hidden = self._activate(contexts)
         slope = WindowNetwork(self.shape, np.zeros_like(self.weights))
-        slope.pick_group[:] = group_errors @ hidden.T
-        hidden_errors = self.pick_group.T @ group_errors
-        for group, part in self._group_parts(targets):
-            slope.pick_member[group] = member_errors[:, part] @ hidden[:, part].T
-            hidden_errors[:, part] += self.pick_member[group].T @ member_errors[:, part]
+        hidden_errors, passed_back = np.zeros_like(hidden), np.empty_like(hidden)
+        path = self._choose(hidden, symbols[places])
+        for level, level_slope, (parts, errors, taken) in zip(self.levels, slope.levels, path):
+            errors.ravel()[taken] -= 1
+            for node, node_slope, part in zip(level, level_slope, parts):
+                np.matmul(errors[:, part], hidden[:, part].T, out=node_slope)
+                np.matmul(node.T, errors[:, part], out=passed_back[:, part])
+            hidden_errors += passed_back
+
         hidden_errors *= (hidden > 0) & (hidden < LARGEST_ACTIVATION)
         hidden_errors[-1] = 0
         slope.bias[:] = hidden_errors.sum(axis=1, keepdims=True)
         slope.mix[:] = hidden_errors @ inputs
-        input_errors = (self.mix.T @ hidden_errors).reshape(-1, self.shape.embedding, len(places))
+        by_unit = self.mix.T.reshape(-1, self.shape.embedding, len(hidden)).swapaxes(0, 1)
+        input_errors = by_unit.reshape(-1, len(hidden)) @ hidden_errors
         neighbours = contexts.T.ravel().astype(np.intp)
-        for unit, column in enumerate(slope.embeddings.T):
-            column[:] = np.bincount(neighbours, input_errors[:, unit].ravel(), len(column))
+        for column, errors in zip(slope.embeddings.T, input_errors.reshape(-1, len(neighbours))):
+            column[:] = np.bincount(neighbours, errors, len(column))
         return slope.weights
 
     def _contexts(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         steps = [step for step in range(-self.shape.reach, self.shape.reach + 1) if step]
         return np.stack([symbols.take(places + step) for step in steps], axis=1)
 
-    def _forward(self, contexts: np.ndarray, sorted_targets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _activate(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = self.mix @ inputs.T
         hidden += self.bias
         np.clip(hidden, 0, LARGEST_ACTIVATION, out=hidden)
         hidden[-1] = 1
-        members = np.empty((self.shape.group_size, len(contexts)), hidden.dtype)
-        for group, part in self._group_parts(sorted_targets):
-            np.matmul(self.pick_member[group], hidden[:, part], out=members[:, part])
-        return inputs, hidden, _softmax(self.pick_group @ hidden), _softmax(members)
-
-    def _group_parts(self, sorted_targets: np.ndarray) -> Iterator[tuple[int, slice]]:
-        groups = sorted_targets // self.shape.group_size
-        for start, length in zip(*runs(groups)):
-            yield groups[start], slice(start, start + length)
+        return inputs, hidden
+
+    def _choose(self, hidden: np.ndarray, sorted_targets: np.ndarray) -> Iterator[_Choices]:
+        size, leaves = len(sorted_targets), np.arange(self.shape.symbols + 1)
+        first_examples = sorted_targets.searchsorted(leaves.astype(sorted_targets.dtype))
+        for level in self.levels:
+            nodes, branches, _ = level.shape
+            firsts = first_examples[:: self.shape.symbols // (nodes * branches)]
+            parts = [slice(*ends) for ends in pairwise(firsts[::branches].tolist())]
+            scores = np.empty((branches, size), hidden.dtype)
+            for node, part in zip(level, parts):
+                np.matmul(node, hidden[:, part], out=scores[:, part])
+            rows = np.repeat(np.tile(np.arange(branches) * size, nodes), np.diff(firsts))
+            yield _Choices(parts, _softmax(scores), rows + np.arange(size))
 
 
 class RmsProp:
