@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCAN_BLOCK = 128
+TEXT_BLOCK = 256
+
+Substring = Callable[[Column, Column], Column]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -42,3 +45,21 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     return let(let(values, cut), scan_blocks)
+
+
+def with_substrings(text: Column, body: Callable[[Substring], Column]) -> Column:
+    """``body(substring)``, where ``substring(start, end)`` counts code points of ``text`` from 0.
+
+    ``substr`` walks from the first character, so many calls on one text take quadratic time. Here
+    the text is cut into blocks once, and a substring touches only those in which it lies.
+    """
+
+    def from_blocks(blocks: Column) -> Column:
+        def substring(start: Column, end: Column) -> Column:
+            numbers = F.sequence(*[(place / TEXT_BLOCK).cast("int") for place in (start, end)])
+            around = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+            return F.substr(around, start % TEXT_BLOCK + 1, end - start)
+
+        return body(substring)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}+"), 0), from_blocks)

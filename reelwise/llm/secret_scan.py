@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import texts_of, valid_text
-from reelwise.llm.expressions import let, running
+from reelwise.llm.expressions import Substring, let, running, with_substrings
 
 
 class SecretPattern(NamedTuple):
@@ -68,6 +68,7 @@ ALLOW_LIST = (
 MASK = "[SECRET]"
 SPANS = "array<struct<start: int, order: int, end: int>>"
 ASCII_CODES = 128
+WINDOWS_PER_STRETCH = 256
 # Sums of n * log2(n) are scaled by this and kept as integers, so that they never drift.
 PRECISION = 1 << 40
 
@@ -145,6 +146,23 @@ class SecretScanner:
         return _for_matches(text, f"[{any_class}]{{{shortest},}}", 0, examine)
 
 
+def is_random(run: Column, rule: CharacterClass) -> Column:
+    """Whether any window of a run of the class's characters reaches the class's entropy.
+
+    The run is examined in stretches that overlap so that every window lies in one. The first
+    random stretch settles it, and one with too few different characters cannot be random. Encoded
+    files and padding therefore cost little more than reading them.
+    """
+    longest = WINDOWS_PER_STRETCH + rule.window - 1
+    overlapping = f"(?s)(?=(.{{{rule.window},{longest}}})).{{1,{WINDOWS_PER_STRETCH}}}"
+
+    def has_random_window(stretch: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= int(2**rule.min_entropy)
+        return is_varied & (peak_entropy(stretch, rule.window) >= rule.min_entropy)
+
+    return F.exists(F.regexp_extract_all(run, F.lit(overlapping), 1), has_random_window)
+
+
 def peak_entropy(candidate: Column, window: int) -> Column:
     """The most bits per character in any ``window`` characters of an ASCII string that long.
 
@@ -195,8 +213,7 @@ def _pattern_spans(text: Column, rule: SecretPattern, order: int) -> Column:
 
 def _random_runs(candidate: Column, start: Column, rule: CharacterClass, order: int) -> Column:
     def span(run: Column, end: Column) -> Column:
-        is_random = peak_entropy(run, rule.window) >= rule.min_entropy
-        return F.when(is_random, _span(run, start + end, order))
+        return F.when(is_random(run, rule), _span(run, start + end, order))
 
     return _for_matches(candidate, f"[{rule.alphabet}]{{{rule.window},}}", 0, span)
 
@@ -239,8 +256,11 @@ def _without_covered(spans: Column) -> Column:
 
 
 def _mask(text: Column, spans: Column, mask: str) -> Column:
-    def up_to(start: Column, done: Column) -> Column:
-        masked = F.concat(F.substr(text, done + 1, start - done), F.lit(mask))
-        return F.when(start.isNull(), F.substr(text, done + 1)).when(start >= done, masked)
+    def join_parts(substring: Substring) -> Column:
+        def up_to(start: Column, done: Column) -> Column:
+            masked = F.concat(substring(done, start), F.lit(mask))
+            return F.when(start.isNull(), F.substr(text, done + 1)).when(start >= done, masked)
+
+        return F.array_join(F.zip_with(spans["start"], _reach_before(spans), up_to), "")
 
-    return F.array_join(F.zip_with(spans["start"], _reach_before(spans), up_to), "")
+    return with_substrings(text, join_parts)

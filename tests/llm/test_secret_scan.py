@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm import jobs
-from reelwise.llm.secret_scan import SecretScanner, peak_entropy
+from reelwise.llm.secret_scan import (
+    CHARACTER_CLASSES,
+    WINDOWS_PER_STRETCH,
+    SecretScanner,
+    is_random,
+    peak_entropy,
+)
 from tests.comparing import plan_of
 from tests.llm.building import ODD_ROWS, bag, by_id, corpus, numbered_corpus, stored
 
@@ -95,6 +101,26 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
         assert found == pytest.approx(max(map(entropy, windows)), abs=1e-9)
 
 
+def test_a_single_random_window_is_found_wherever_it_lies(spark):
+    rule = CHARACTER_CLASSES[1]._replace(min_entropy=math.log2(20) - 0.01)
+    room = 2 * WINDOWS_PER_STRETCH + 5
+    texts = [
+        ("a" * before + string.ascii_lowercase[:different]).ljust(room + different, "b")
+        for different in (20, 19)
+        for before in range(room + 1)
+    ]
+    found = numbered_corpus(spark, texts).where(is_random(F.col("text"), rule))
+    assert sorted(by_id(found)) == list(range(room + 1))
+
+
+def test_encoded_files_and_lists_of_secrets_are_masked_whole(spark):
+    padding = "A" * 300_000
+    texts = [f"é {BASE64 * 30_000}.", f"{padding}{BASE64} {padding}", "é😀 token=abc123\n" * 20_000]
+    masked = by_id(SecretScanner().redact(numbered_corpus(spark, texts), "█"))
+    expected = ["é █.", f"█ {padding}", "é😀 token=█\n" * 20_000]
+    assert [masked[number].text == text for number, text in enumerate(expected)] == [True] * 3
+
+
 def test_entropy_finds_what_no_pattern_knows(spark):
     padded = "A" * 200 + BASE64.replace("+", "").replace("/", "") + "A" * 200
     assert spans_of(spark, [f"é {HEX.upper()}.", f"😀 {BASE64}", padded, f"id_{HEX.upper()}"]) == [
