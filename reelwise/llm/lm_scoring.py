@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import flat, pieces
@@ -22,11 +22,15 @@ from reelwise.llm.blocks import map_texts, sum_runs, text_blocks, utf8_bytes
 from reelwise.llm.lm_vocabulary import MAX_BROADCAST_TOKENS, SYMBOL_TYPE, Vocabulary
 from reelwise.llm.window_network import NetworkShape, RmsProp, WindowNetwork
 from reelwise.operators.skew import salted_join
+from reelwise.runtime import small_table
+from reelwise.sources.folders import Folder
+from reelwise.sources.store import FolderStore
 
 BLOCK_BYTES = 2 << 20
 BATCH_TOKENS = 8192
 WEIGHTS_PER_ROW = 256
 DRAWS = 1 << 20
+NETWORK_COLUMNS = "reach int, embedding int, hidden int, branching array<int>, weights array<float>"
 
 
 class Schedule(NamedTuple):
@@ -46,10 +50,13 @@ class Schedule(NamedTuple):
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A window network with the token counts and the symbols of the corpus that it learned."""
+    """A window network with the token counts and the symbols of the corpus that it learned.
+
+    The ``corpus`` is not saved, so a loaded model has none.
+    """
 
     vocabulary: Vocabulary
-    corpus: DataFrame
+    corpus: DataFrame | None
     network: WindowNetwork
 
     @classmethod
@@ -69,6 +76,26 @@ class MaskedModel:
             network = _train_stage(corpus.where((draw >= start) & (draw < end)), network, schedule)
         return cls(vocabulary, corpus, network)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network and all token counts to a new folder, whole or not at all."""
+
+        def write(draft: str) -> None:
+            store = FolderStore(spark, draft)
+            network = (*self.network.shape, self.network.weights)
+            store.create("network", small_table(spark, [network], NETWORK_COLUMNS))
+            self.vocabulary.save(store)
+
+        Folder(spark, path).create(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
+        """The model that was saved at ``path``, for scoring other documents on the same scale."""
+        store = FolderStore(spark, path)
+        saved = store.read("network").first()
+        shape = NetworkShape(saved.reach, saved.embedding, saved.hidden, tuple(saved.branching))
+        network = WindowNetwork(shape, np.array(saved.weights, np.float32))
+        return cls(Vocabulary.load(store), None, network)
+
     def score(self, documents: DataFrame | None = None) -> DataFrame:
         """Rows ``(doc_id, n_tokens, log_likelihood, pseudo_perplexity)``; by default of the corpus.
 
@@ -76,6 +103,8 @@ class MaskedModel:
         tokens, a sum of 0 and a null perplexity. Repeated rows and those without an id are scored
         like any other. Other columns are ignored, and an empty table gives no rows.
         """
+        if documents is None and self.corpus is None:
+            raise ValueError("a loaded model needs documents to score")
         encoded = self.corpus if documents is None else self.vocabulary.encode(documents)
         occurrences = encoded.select("row", F.explode("rare_tokens").alias("token"))
         repeated = self.vocabulary.rare.where(F.col("count") > 1)

@@ -26,12 +26,14 @@ from reelwise.llm.blocks import (
     utf8_bytes,
 )
 from reelwise.llm.corpus import texts_of
-from reelwise.runtime import write_scratch_table
+from reelwise.runtime import small_table, write_scratch_table
+from reelwise.sources.store import FolderStore
 
 MAX_BROADCAST_TOKENS = 500_000
 # One symbol in so many stands for a form rather than for a single token.
 SYMBOLS_PER_FORM = 4
 SYMBOL_TYPE = np.dtype("<u2")
+COMMON_COLUMNS = ("token", "symbol", "count")
 ENCODED_COLUMNS = (
     "doc_id bigint, n_tokens bigint, symbols binary, log_share double, rare_tokens array<bigint>"
 )
@@ -75,6 +77,22 @@ class Vocabulary:
         shared = context.broadcast((hashes, symbol_of, flat(common["count"])))
         return cls(shared, counts.where(~is_common).select("token", "count"), symbol_counts)
 
+    def save(self, store: FolderStore) -> None:
+        """Write the new tables ``common_tokens``, ``rare_tokens`` and ``symbols``."""
+        common = pa.table(dict(zip(COMMON_COLUMNS, self.common.value)))
+        symbols = list(enumerate(self.symbol_counts.tolist()))
+        store.create("common_tokens", store.spark.createDataFrame(common))
+        store.create("rare_tokens", self.rare)
+        store.create("symbols", small_table(store.spark, symbols, "symbol int, count bigint"))
+
+    @classmethod
+    def load(cls, store: FolderStore) -> "Vocabulary":
+        """The vocabulary that was saved in ``store``. Its rare tokens stay there."""
+        common = store.read("common_tokens").toArrow().sort_by("token")
+        shared = store.spark.sparkContext.broadcast(tuple(flat(common[n]) for n in COMMON_COLUMNS))
+        symbol_counts = flat(store.read("symbols").toArrow().sort_by("symbol")["count"])
+        return cls(shared, store.read("rare_tokens"), symbol_counts)
+
     def encode(self, documents: DataFrame) -> DataFrame:
         """Store each document as a numbered ``row`` of ``ENCODED_COLUMNS``.
 

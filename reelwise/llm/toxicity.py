@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import flat, list_lengths, list_values, to_lists
@@ -23,7 +23,8 @@ from reelwise.llm.corpus import texts_of
 from reelwise.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs
 from reelwise.llm.paired_logistic import SparseColumns, fit_paired_logistic, sigmoid
 from reelwise.llm.word_features import WordSets
-from reelwise.runtime import materialize
+from reelwise.runtime import materialize, small_table
+from reelwise.sources.folders import Folder
 
 BLOCK_BYTES = 2 << 20
 # A candidate feature is at least so many times as frequent in toxic texts as in clean ones.
@@ -87,6 +88,18 @@ class ToxicityModel:
         )
         return cls(bias, {name: float(value) for name, value in zip(evidence, weights) if value})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write rows ``(feature, weight)`` to a new Parquet folder; the bias has no feature."""
+        rows = [(None, self.bias), *self.weights.items()]
+        table = small_table(spark, rows, "feature string, weight double").coalesce(1)
+        Folder(spark, path).create(table.write.parquet)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that was saved at ``path``."""
+        weights = dict(spark.read.parquet(path).select("feature", "weight").collect())
+        return cls(weights.pop(None), weights)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Rows ``(doc_id, score, evidence)``: the chance of being toxic, and the features found.
 
