@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import dot
 from reelwise.operators.dense_ids import SIDE_NAMES
+from reelwise.operators.skew import lookup_join
 from reelwise.operators.vector_search import top_matches
-from reelwise.runtime import small_table
+from reelwise.runtime import run_together, small_table
 
 MOVIES_PER_USER = 5
 NEIGHBOURS_PER_MOVIE = 10
 NEIGHBOURS_PER_USER = 10
 APPROXIMATE_RECALL = 0.95
+# In a broadcast, so many factors take the room of one narrow row.
+FACTORS_PER_ROW = 4
 
 
 def vector_length(vectors: DataFrame) -> int:
@@ -35,6 +38,14 @@ class FactorModel:
         """The length of the vectors; 0 for a model without any."""
         return vector_length(self.movies) or vector_length(self.users)
 
+    @cached_property
+    def _sizes(self) -> list[int]:
+        """The sizes of the users and of the movies, in narrow rows."""
+        rank, *counts = run_together(
+            self.users.sparkSession, lambda: self.rank, self.users.count, self.movies.count
+        )
+        return [count * (1 + rank // FACTORS_PER_ROW) for count in counts]
+
     def vectors(self) -> DataFrame:
         """Both sides in one table, with ``side`` and ``entity_id`` in place of their ids."""
         users, movies = (
@@ -59,7 +70,9 @@ class FactorModel:
         """Add ``user_vector`` and ``movie_vector`` to rows with a ``uid`` and a ``mid``."""
         users = self.users.select("uid", F.col("features").alias("user_vector"))
         movies = self.movies.select("mid", F.col("features").alias("movie_vector"))
-        return pairs.join(users, "uid", how).join(movies, "mid", how)
+        user_size, movie_size = self._sizes
+        with_users = lookup_join(pairs, users, ["uid"], how, user_size)
+        return lookup_join(with_users, movies, ["mid"], how, movie_size)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = True) -> DataFrame:
         """Add the unclipped ``prediction``; pairs with an unknown id get null or are dropped."""

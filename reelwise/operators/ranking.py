@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.skew import Join, lookup_join
 from reelwise.runtime import materialize
 
 # Up to this length Spark cuts every task's rows down to the top of each key before the shuffle.
@@ -33,14 +34,16 @@ def latest_first(*columns: str) -> list[Column]:
     return [F.desc_nulls_last(column) for column in columns]
 
 
-def best_with_ties(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def best_with_ties(
+    frame: DataFrame, keys: Sequence[str], value: str, join: Join = lookup_join
+) -> DataFrame:
     """All rows that carry the greatest ``value`` of their key.
 
     A rank window would send all ties of a busy key to one task. The maximum is aggregated before
-    its shuffle, and adaptive execution splits the join back wherever it is skewed.
+    its shuffle instead, and brought back to the rows by ``join``.
     """
     greatest = frame.groupBy(*keys).agg(F.max(value).alias(value))
-    return frame.join(greatest, [*keys, value], "left_semi").select(frame.columns)
+    return join(frame, greatest, [*keys, value], "left_semi").select(frame.columns)
 
 
 def first_places(wishes: DataFrame, lists: DataFrame, key: str) -> DataFrame:

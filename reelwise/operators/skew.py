@@ -1,16 +1,43 @@
 """Joins in which one key may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.runtime import materialize, shuffle_partitions
+from reelwise.runtime import materialize, may_broadcast, shuffle_partitions
 
 MIN_BUSY_ROWS = 128
 # Even a barely busy key gets so many salts, as a few might all hash to one partition.
 MIN_SALTS = 8
 
+# A way to join ``(rows, table, keys, how)``.
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
+
+def adaptive_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join that leaves busy keys to adaptive execution. It suits one micro-batch's rows."""
+    return rows.join(table, list(keys), how)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, size: int | None = None
+) -> DataFrame:
+    """A join that sends no busy key of ``rows`` to one task, whatever the session's settings.
+
+    ``table`` is broadcast if it is small enough, and the join is salted otherwise.
+
+    Args:
+        size: the table's size in rows of a few fixed-width columns. If it is not given, the table
+            must have such rows, and is materialized and counted.
+    """
+    if size is None:
+        table = materialize(table)
+        size = table.count()
+    if may_broadcast(size):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(materialize(rows), table, keys, how)
+
 
 def salted_join(
     rows: DataFrame,
@@ -22,9 +49,9 @@ def salted_join(
     """``rows.join(table, keys, how)``, with the rows of every busy key spread over many tasks.
 
     A key is busy if it would fill over a quarter of a partition, so there are fewer than four for
-    each partition, and they can be broadcast. Their rows draw a salt from their content, and their
-    rows in ``table`` are repeated for every salt. ``rows`` is read several times, and the keys must
-    have the same types on both sides.
+    each partition, and they can be broadcast. Their rows draw a salt from their content and their
+    partition, which parts exact copies too and is the same when a task is repeated. Their rows in
+    ``table`` are repeated for every salt. ``rows`` is read several times.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -42,10 +69,17 @@ def salted_join(
     )
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(busy), key_hash == F.col("_busy_key"), "left")
+        is_busy = F.xxhash64(*[_typed_like(rows, frame, key) for key in keys]) == F.col("_busy_key")
+        marked = frame.join(F.broadcast(busy), is_busy, "left")
         return marked.select(*frame.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    left = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    left = with_salt(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts))
     right = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _typed_like(rows: DataFrame, frame: DataFrame, key: str) -> Column:
+    """A key of ``frame`` in its type in ``rows``, since equal numbers of two types hash apart."""
+    wanted, actual = (side.schema[key].dataType.simpleString() for side in (rows, frame))
+    return F.col(key) if wanted == actual else F.col(key).try_cast(wanted)

@@ -65,8 +65,8 @@ class ErrorMonitor(StreamJob):
             "window_start", window_start("received_at", self.window_seconds)
         )
         model = FactorModel(
-            batch.narrow(self.model.users, ratings.select("uid")),
-            batch.narrow(self.model.movies, ratings.select("mid")),
+            batch.keep(batch.narrow(self.model.users, ratings.select("uid"))),
+            batch.keep(batch.narrow(self.model.movies, ratings.select("mid"))),
         )
         pairs = model.attach(pair_moments(ratings, "window_start"))
         errors = squared_error(dot("user_vector", "movie_vector", self.model.rank))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelwise.operators.neighbours import (
     MINUTE_RATING,
     USER_MINUTE,
+    minute_favourites,
     minute_ratings,
     unseen_neighbours,
 )
-from reelwise.operators.ranking import best_with_ties, first_per_key, latest_first
+from reelwise.operators.ranking import first_per_key, latest_first
 from reelwise.operators.ratings import PAIR
 from reelwise.runtime import broadcast_if_small, lookup_table, run_together
 from reelwise.sources.store import FolderStore
@@ -63,7 +64,7 @@ class UnseenRecommender(StreamJob):
             .select(*PAIR, F.lit(-math.inf).alias("seen_at"))
             .unionByName(rated.select(*PAIR, F.unix_seconds("batch_start").alias("seen_at")))
         )
-        favourites = batch.keep(best_with_ties(open_minutes, USER_MINUTE, "rating"))
+        favourites = batch.keep(minute_favourites(open_minutes))
         movies = lookup_table(favourites.select("mid").distinct())
         similarities = batch.keep(self.similarities().join(movies, "mid", "left_semi"))
         candidates = unseen_neighbours(favourites, similarities, seen)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise import runtime
+from reelwise.operators.factor_model import FactorModel
+from reelwise.operators.neighbours import offer_neighbours
 from reelwise.operators.ranking import best_with_ties, first_per_key, number_rows
-from reelwise.operators.skew import salted_join
+from reelwise.operators.skew import adaptive_join, salted_join
 from reelwise.operators.splits import exact_quantile
 from reelwise.plans import evaluation, recommendations
 from tests.building import session_settings
@@ -36,6 +38,14 @@ def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
+@pytest.fixture
+def no_shortcuts(spark, monkeypatch):
+    """No table is small enough to broadcast, and adaptive execution is off."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, NO_AUTOMATIC_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 def test_scans_are_filtered_and_read_only_the_needed_columns(spark, site):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         error = plan_of(evaluation.stored_model_rmse(spark, site))
@@ -59,7 +69,7 @@ def test_the_ties_of_a_busy_key_stay_spread_over_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_settings(spark, NO_AUTOMATIC_BROADCASTS | eager_splitting):
-        best = runtime.materialize(best_with_ties(lopsided(spark), ["key"], "value"))
+        best = runtime.materialize(best_with_ties(lopsided(spark), ["key"], "value", adaptive_join))
     assert best.count() == 30_000
     assert largest_task(best) < 5000
 
@@ -73,6 +83,34 @@ def test_a_salted_join_spreads_a_busy_key_without_adaptive_execution(spark, how)
     assert largest_task(joined) < 10_000
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark):
+    table = spark.range(9).selectExpr("INT(id) AS key", "id AS other")
+    assert_same(salted_join(lopsided(spark), table, ["key"]), lopsided(spark).join(table, "key"))
+
+
+def test_ties_stay_spread_without_adaptive_execution(spark, no_shortcuts):
+    best = runtime.materialize(best_with_ties(lopsided(spark), ["key"], "value"))
+    assert_same(best, lopsided(spark))
+    assert largest_task(best) < 7500
+
+
+def test_offers_for_a_hit_stay_spread_without_adaptive_execution(spark, no_shortcuts):
+    best = lopsided(spark).selectExpr("1 AS day", "id AS uid", "key AS mid", "5D AS rating")
+    similarities = spark.range(99).selectExpr("id AS mid", "id + 1 AS sim_id", "1D AS similarity")
+    offers = runtime.materialize(offer_neighbours(best, similarities, "day"))
+    assert_same(offers, best.withColumn("mid", F.when(F.col("mid") < 99, F.col("mid") + 1)))
+    assert largest_task(offers) < 7500
+
+
+def test_predictions_for_a_hit_stay_spread_without_adaptive_execution(spark, no_shortcuts):
+    vectors = spark.range(30_000).selectExpr("id", "array(DOUBLE(id)) AS features")
+    model = FactorModel(vectors.toDF("uid", "features"), vectors.toDF("mid", "features"))
+    pairs = lopsided(spark).selectExpr("IF(id % 2 = 0, 7, id) AS uid", "key + 1 AS mid")
+    predicted = runtime.materialize(model.predict(pairs))
+    assert_same(predicted, pairs.selectExpr("*", "IF(mid < 30000, DOUBLE(uid * mid), NULL)"))
+    assert largest_task(predicted) < 7500
+
+
 def test_rows_of_a_busy_key_are_numbered_across_tasks(spark):
     rows = lopsided(spark)
     numbered = number_rows(rows, ["key"], ["id"], "number")
