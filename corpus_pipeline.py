@@ -5,6 +5,9 @@ input. The operators that they call state what becomes of nulls, empty and long
 repeated rows; an empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from reelwise.llm.packing import pack_documents
 from reelwise.llm.quality import Cascade
 from reelwise.llm.secret_scan import SecretScanner
 from reelwise.llm.simhash import drop_near_duplicates
+from reelwise.runtime import small_table
+from reelwise.session import build_session
 from reelwise.sources.store import FolderStore, output_store
 
 
@@ -62,3 +67,28 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.read(name) if out.exists(name) else out.create(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def stage_counts(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Rows ``(step, stage, rows_in, rows_out)`` for the stages that are finished in ``out_dir``."""
+    out = FolderStore(spark, out_dir)
+    names = [name for name, _ in STAGES if out.exists(name)]
+    tables = [FolderStore(spark, sf_dir).read("documents"), *map(out.read, names)]
+    counts = [table.count() for table in tables]
+    rows = [(step, *stage) for step, stage in enumerate(zip(names, counts, counts[1:]), 1)]
+    return small_table(spark, rows, "step int, stage string, rows_in bigint, rows_out bigint")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print what each stage kept."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder of the Parquet tables documents and benchmark")
+    parser.add_argument("out_dir", help="the folder that gets one table for each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, options.data_dir, options.out_dir)
+    stage_counts(spark, options.data_dir, options.out_dir).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
