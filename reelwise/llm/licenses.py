@@ -35,13 +35,14 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Rows ``(doc_id, path, license, similarity, origin, declared_in)`` for files with a ``path``.
+    """Rows ``(doc_id, path, license, similarity, origin, declared_in, other_licenses)``.
 
     ``origin`` is ``notice`` or ``license_file`` if the file's own text decides, ``inherited`` if
     the licence file ``declared_in`` of its nearest directory does, and ``none`` with a null licence
     otherwise. A licence file that matches nothing is ``NOASSERTION``, and so is what lies under it.
     The closest match wins, within a file and within a directory; ties go to the first licence, then
-    the first path, in sort order.
+    the first path, in sort order. If the deciding directory has several licence files, the sorted
+    ``other_licenses`` name what the others declare.
 
     There is one row for each input row, whether repeated or without an id. Notices are sought in
     the whole text, and a null or empty one has none. A file without a path inherits nothing. Other
@@ -73,7 +74,8 @@ def scan_licenses(
             _directory(F.col("path")).alias("directory"),
         )
     )
-    declared = judged.where(is_license_file).groupBy("directory").agg(_best("path"))
+    best = _best("path").withField("licenses", F.sort_array(F.collect_set("license")))
+    declared = judged.where(is_license_file).groupBy("directory").agg(best.alias("best"))
     governed = salted_join(judged, _nearest_declarations(judged, declared), ["directory"], "left")
 
     decides = F.col("license").isNotNull()
@@ -83,6 +85,8 @@ def scan_licenses(
     def own_or_inherited(name: str) -> Column:
         return F.when(decides, F.col(name)).otherwise(F.col("best")[name])
 
+    others = F.array_remove("best.licenses", own_or_inherited("license"))
+    others = F.when(origin.isin("license_file", "inherited"), others).otherwise(F.array())
     return governed.select(
         "doc_id",
         "path",
@@ -90,6 +94,7 @@ def scan_licenses(
         own_or_inherited("similarity").alias("similarity"),
         origin.alias("origin"),
         own_or_inherited("path").alias("declared_in"),
+        others.alias("other_licenses"),
     )
 
 

@@ -96,6 +96,8 @@ def test_files_inherit_from_the_nearest_directory(spark):
     expected.append(("a/b/own.c", "ISC", "notice", "a/b/own.c"))
     found = scan_licenses(files(spark, rows))
     assert bag(found, "path", "license", "origin", "declared_in") == Counter(expected)
+    others = {"b/a/LICENSE-APACHE": ["MIT"], "b/a/LICENSE-MIT": ["Apache-2.0"]}
+    assert all(row.other_licenses == others.get(row.declared_in, []) for row in found.collect())
 
 
 def test_odd_rows(spark):

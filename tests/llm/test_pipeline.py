@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,9 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     pieces = bag(packed, "doc_id", "piece", "start", "length", "ids")
     assert pieces == Counter(plain_pieces(masked, 2048))
     assert_best_fit(placements(packed.collect()), 2048)
+    sizes = [*map(len, (ODD_ROWS + PLANTED, good, distinct, clean, masked)), pieces.total()]
+    counts = sorted(corpus_pipeline.stage_counts(spark, data_dir, out_dir).collect())
+    assert [(row.rows_in, row.rows_out) for row in counts] == list(pairwise(sizes))
 
 
 def test_empty_table(spark, tmp_path):
