@@ -62,5 +62,11 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     assert [(row.rows_in, row.rows_out) for row in counts] == list(pairwise(sizes))
 
 
+def test_the_command_prints_what_each_stage_kept(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    corpus_pipeline.main([write_inputs(spark, tmp_path, PLANTED), f"{tmp_path}/out"])
+    assert "|1|quality_rules|5|4|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [])).collect() == []
