@@ -34,9 +34,9 @@ TOKEN_LISTS = pa.list_(pa.uint32())
 
 # The bytes with which Unicode's white space characters begin in UTF-8, beyond ASCII.
 SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-LETTER, MARK, OTHER_VISIBLE, SPACE, LINE_BREAK = range(1, 6)
+LETTER, MARK, OTHER_VISIBLE, BLANK = range(1, 5)
 CHUNK_CLASSES = byte_classes(
-    ALPHANUMERIC, PUNCTUATION, NON_ASCII.translate(None, SPACE_LEADS), b" ", b"\r\n"
+    ALPHANUMERIC, PUNCTUATION, NON_ASCII.translate(None, SPACE_LEADS), b" \r\n"
 )
 
 
@@ -91,7 +91,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     With ``by_word``, texts are cut into chunks where the tokenizer is sure to cut too. Each
-    distinct chunk is encoded once and remembered, which spares most of the work.
+    distinct chunk is encoded once and remembered, which spares most of the work. Only a text that
+    spells out a special token goes to the tokenizer whole.
     """
 
     def __init__(self, definition: str, by_word: bool):
@@ -99,7 +100,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [each.content for each in self.tokenizer.get_added_tokens_decoder().values()]
         self.speller = Tokenizer(self.tokenizer.model)
         self.speller.pre_tokenizer = self.tokenizer.pre_tokenizer
         vocabulary = self.speller.get_vocab()
@@ -109,12 +110,22 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        data, offsets = utf8_bytes(texts)
-        if not self.by_word or any(token.content.encode() in data for token in self.added):
+        if not self.by_word:
             ids = _encode(self.tokenizer, texts)
             return list_values(ids), list_lengths(ids)
+        data, offsets = utf8_bytes(texts)
+        special = [token for token in self.added if token.encode() in data]
+        if not special:
+            return self._encode_chunks(data, offsets)
+        is_whole = np.any([flat(pc.match_substring(texts, token)) for token in special], axis=0)
+        ids, lengths = self._encode_chunks(*utf8_bytes(texts.filter(~is_whole)))
+        parts = [to_lists(lengths, ids), _encode(self.tokenizer, texts.filter(is_whole))]
+        ids = pa.concat_arrays(parts).take(is_whole.argsort(kind="stable").argsort())
+        return list_values(ids), list_lengths(ids)
+
+    def _encode_chunks(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _word_boundaries(classify(data, CHUNK_CLASSES))
+        is_cut[1:-1] = _word_boundaries(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = slices(data, cuts, pa.string()).dictionary_encode()
@@ -135,7 +146,7 @@ class Encoder:
         """Encode many chunks per call, where they can follow each other without merging."""
         data, offsets = utf8_bytes(chunks)
         starts_call = np.ones(len(offsets), bool)
-        starts_call[1:-1] = ~_word_boundaries(classify(data, CHUNK_CLASSES))[offsets[1:-1] - 1]
+        starts_call[1:-1] = ~_word_boundaries(data, offsets)[offsets[1:-1] - 1]
         starts_call[::CHUNKS_PER_CALL] = True
         ids = list_values(_encode(self.speller, slices(data, offsets[starts_call], pa.string())))
         ends = np.cumsum(self.token_bytes[ids])
@@ -150,10 +161,14 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array([np.array(encoded.ids, np.uint32) for (encoded,) in calls], TOKEN_LISTS)
 
 
-def _word_boundaries(kinds: np.ndarray) -> np.ndarray:
-    """Between every two bytes, whether byte-level BPE cuts there whatever surrounds them."""
+def _word_boundaries(data: bytes, offsets: np.ndarray) -> np.ndarray:
+    """Between every two bytes, whether byte-level BPE is sure to cut there.
+
+    The last blank of a run parts from the others only if its own text goes on after it.
+    """
+    kinds = classify(data, CHUNK_CLASSES)
     before, after = kinds[:-1], kinds[1:]
-    is_blank = after >= SPACE
-    cuts = (before == LETTER) & (is_blank | (after == MARK)) | (before == MARK) & is_blank
-    cuts[:-1] |= (after[:-1] == SPACE) & (after[1:] >= LETTER) & (after[1:] <= OTHER_VISIBLE)
-    return cuts
+    goes_on = np.append((kinds >= LETTER) & (kinds <= OTHER_VISIBLE), False)
+    goes_on[offsets] = False
+    at_blank = (after == BLANK) & ((before == LETTER) | (before == MARK) | goes_on[2:])
+    return at_blank | (before == LETTER) & (after == MARK)

@@ -8,9 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelwise.llm import tokenizing
 from reelwise.llm.blocks import split_words, sum_runs, text_blocks
@@ -18,11 +20,24 @@ from reelwise.llm.tokenizing import Encoder, default_tokenizer_file, splits_at_w
 
 PARTS = [*"aZ9 .,'_-\n\r\t\x00\x1c\x85\xa0é漢😀“ 　", "  ", "'s", "'ll", " the", "word", "42"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8")).map("".join))
+BLANK_TEXTS = st.lists(st.text(" \n\ra.漢", max_size=5))
+BLANK_MERGING = "blank merging"
+
+
+def definition_of(name: str) -> str:
+    if name != BLANK_MERGING:
+        return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    # Like the vocabularies of code models, this one joins spaces and line breaks into tokens.
+    merges = [(first, second) for first in "ĠĊč" for second in "ĠĊč"]
+    tokens = [*sorted(ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = Tokenizer(BPE({token: number for number, token in enumerate(tokens)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    return tokenizer.to_str()
 
 
 @cache
 def encoders(name: str) -> tuple[Encoder, Tokenizer]:
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    definition = definition_of(name)
     return Encoder(definition, splits_at_words(definition)), Tokenizer.from_str(definition)
 
 
@@ -54,6 +69,29 @@ def test_special_token_strings_are_encoded_as_the_tokenizer_does():
     assert_encodes_alike("byte_bpe_50k.json", ["a <|endoftext|> b", "<|endof", "text|>"])
 
 
+@given(BLANK_TEXTS)
+@example(["  ", " ", "a"])
+@example(["a\n\n", "a"])
+@settings(deadline=None, max_examples=400)
+def test_blank_ends_of_neighbouring_texts_do_not_merge(texts):
+    encoders.cache_clear()
+    assert encoders(BLANK_MERGING)[0].by_word
+    assert_encodes_alike(BLANK_MERGING, texts)
+
+
+def test_the_tokenizer_gets_long_texts_in_short_parts(monkeypatch):
+    sizes, encode = [], tokenizing._encode
+
+    def watched(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+        sizes.extend(map(len, texts.to_pylist()))
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(tokenizing, "_encode", watched)
+    unspaced = "\n".join(chr(0x4E00 + line) * 9 for line in range(3000))
+    assert_encodes_alike("byte_bpe_50k.json", ["word " * 9000, "a<|endoftext|>", unspaced, ""])
+    assert max(sizes) <= 10 * tokenizing.CHUNKS_PER_CALL
+
+
 def test_other_tokenizers_see_whole_texts():
     assert not encoders("word_bpe_49k.json")[0].by_word
     assert_encodes_alike("word_bpe_49k.json", ["Hello,  World's end", "", "ÉCOLE 12.5"])
