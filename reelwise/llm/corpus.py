@@ -38,7 +38,16 @@ def without_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
     The list is counted, and while it is small enough to broadcast, no text is shuffled.
     """
-    keys = lookup_table(unwanted.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
+    return _join_list(documents, unwanted, "left_anti").select("row.*")
+
+
+def one_row_of_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Any one of the ``documents`` for each ``(doc_id, text_hash)`` that is listed."""
+    return _join_list(documents, wanted, "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def _join_list(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = lookup_table(listed.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash().alias("text_hash"))
     keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(keys, "key", "left_anti").select("row.*")
+    return keyed.join(keys, "key", how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelwise.llm.blocks import map_texts
-from reelwise.llm.corpus import text_hash, texts_of, without_rows
+from reelwise.llm.corpus import one_row_of_each, text_hash, texts_of, without_rows
 from reelwise.operators.grouping import component_labels
 from reelwise.operators.skew import salted_join
 from reelwise.runtime import materialize
@@ -52,12 +52,13 @@ def drop_near_duplicates(
     """
     members = materialize(_members(documents, shingle_words, max_distance))
     leads = F.col("precedence") == F.col("leader")
-    kept = without_rows(documents, members.where(~leads))
-    repeats = members.where(leads).groupBy("leader").count().where(F.col("count") > 1)
-    if repeats.isEmpty():
-        return kept
-    keyed = kept.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+    followers = members.where(~leads).select("doc_id", "text_hash")
+    leaders = members.where(leads).groupBy("doc_id", "text_hash").count()
+    repeated = materialize(leaders.where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return without_rows(documents, followers)
+    unrepeated = without_rows(documents, followers.union(repeated))
+    return unrepeated.union(one_row_of_each(documents, repeated))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from reelwise import runtime
 from reelwise.llm import jobs
 from reelwise.llm.simhash import (
     close_fingerprints,
@@ -94,6 +96,16 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter(expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [runtime.MAX_BROADCAST_ROWS, 0])
+def test_a_row_repeated_many_times_stays_once(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [(None, prose(60, seed=0)), *((n, prose(60, n)) for n in range(1, 9))]
+    copies = [(20, prose(60, seed=5))] * 3
+    documents = corpus(spark, rows + rows[:2] * 200 + copies)
+    kept = drop_near_duplicates(documents.withColumn("tags", F.create_map(F.lit(1), "doc_id")))
+    assert bag(kept, "doc_id", "text") == Counter(rows)
+
+
 def test_a_group_may_hold_most_rows(spark):
     base = prose(3000, seed=1)
     texts = [f"{base} edition{n % 50}" for n in range(400)] + [prose(60, n) for n in range(2, 40)]
