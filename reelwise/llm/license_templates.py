@@ -13,6 +13,17 @@ class Template(NamedTuple):
     fallback: bool = False
 
 
+# The conditions that a Creative Commons licence may have, and the edition of each version.
+COMMONS_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # The name by which each licence is commonly called.
 NAMES = {
     "MIT": "the MIT License",
@@ -20,6 +31,10 @@ NAMES = {
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
     "ISC": "the ISC License",
+    "Zlib": "the zlib License",
+    "BSL-1.0": "the Boost Software License, Version 1.0",
+    "EPL-1.0": "the Eclipse Public License, Version 1.0",
+    "EPL-2.0": "the Eclipse Public License, Version 2.0",
     "MPL-1.1": "the Mozilla Public License, Version 1.1",
     "MPL-2.0": "the Mozilla Public License, Version 2.0",
     "GPL-1.0": "the GNU General Public License, version 1",
@@ -33,14 +48,11 @@ NAMES = {
     "GFDL-1.3": "the GNU Free Documentation License, Version 1.3",
     "Unlicense": "the Unlicense",
     "CC0-1.0": "Creative Commons CC0 1.0 Universal",
-    "CC-BY-4.0": "Creative Commons Attribution 4.0 International",
-    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International",
-    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International",
-    "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International",
-    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
-    "CC-BY-NC-ND-4.0": (
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"
-    ),
+    **{
+        f"CC-{code}-{version}": f"Creative Commons {conditions} {version} {edition}"
+        for code, conditions in COMMONS_CONDITIONS.items()
+        for version, edition in COMMONS_EDITIONS.items()
+    },
 }
 
 # One-line notices, to be filled with an identifier or a name.
@@ -50,6 +62,7 @@ NOTICES = (
     "Licensed under {}.",
     "Released under {}.",
     "This work is licensed under {}.",
+    "Text is available under {}.",
     "This file is distributed under the terms of {}.",
 )
 

@@ -15,6 +15,8 @@ from reelwise.operators.skew import salted_join
 from reelwise.runtime import broadcast_if_small, lookup_table, materialize, small_table
 
 MIN_SIMILARITY = 0.75
+# A part of one licence resembles others, so a text's further licences must match almost verbatim.
+FURTHER_SIMILARITY = 0.95
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = (
@@ -28,6 +30,9 @@ TERM = r"\d++(?:\.\d++)*+|[\p{L}\d]++"
 COMMENT = r"(?ms)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?+)++|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
 PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
 SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]++(?=\p{Lu})"
+SPDX_TAG = "SPDX-License-Identifier:"
+SPDX_OPERATOR = r"(?i)\s(?:OR|AND)\s"
+SPDX_QUALIFIER = r"(?i)-only\b|-or-later\b|\sWITH\s.*"
 
 
 def scan_licenses(
@@ -41,8 +46,8 @@ def scan_licenses(
     the licence file ``declared_in`` of its nearest directory does, and ``none`` with a null licence
     otherwise. A licence file that matches nothing is ``NOASSERTION``, and so is what lies under it.
     The closest match wins, within a file and within a directory; ties go to the first licence, then
-    the first path, in sort order. If the deciding directory has several licence files, the sorted
-    ``other_licenses`` name what the others declare.
+    the first path, in sort order. The sorted ``other_licenses`` name what else the deciding text
+    states, such as the rest of an SPDX expression, and what other licence files beside it declare.
 
     There is one row for each input row, whether repeated or without an id. Notices are sought in
     the whole text, and a null or empty one has none. A file without a path inherits nothing. Other
@@ -61,7 +66,7 @@ def scan_licenses(
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
     matches = match_templates(passages.select("passage", "text").distinct(), templates)
     close = matches.where(F.col("similarity") >= min_similarity)
-    own = salted_join(passages.drop("text"), close, ["passage"]).groupBy("file").agg(_best())
+    own = _own_licenses(passages.drop("text"), close)
     unrecognised = F.when(is_license_file, UNRECOGNISED)
     judged = materialize(
         scanned.join(lookup_table(own), "file", "left").select(
@@ -71,10 +76,12 @@ def scan_licenses(
             F.coalesce("best.fallback", F.lit(True)).alias("fallback"),
             F.coalesce("best.license", unrecognised).alias("license"),
             "best.similarity",
+            F.coalesce("licenses", F.array(unrecognised)).alias("licenses"),
             _directory(F.col("path")).alias("directory"),
         )
     )
-    best = _best("path").withField("licenses", F.sort_array(F.collect_set("license")))
+    all_declared = F.array_distinct(F.flatten(F.collect_set("licenses")))
+    best = _best("path").withField("licenses", all_declared)
     declared = judged.where(is_license_file).groupBy("directory").agg(best.alias("best"))
     governed = salted_join(judged, _nearest_declarations(judged, declared), ["directory"], "left")
 
@@ -85,8 +92,8 @@ def scan_licenses(
     def own_or_inherited(name: str) -> Column:
         return F.when(decides, F.col(name)).otherwise(F.col("best")[name])
 
-    others = F.array_remove("best.licenses", own_or_inherited("license"))
-    others = F.when(origin.isin("license_file", "inherited"), others).otherwise(F.array())
+    stated = F.when(origin == "notice", F.col("licenses")).otherwise(F.col("best.licenses"))
+    others = F.sort_array(F.array_remove(stated, own_or_inherited("license")))
     return governed.select(
         "doc_id",
         "path",
@@ -94,7 +101,7 @@ def scan_licenses(
         own_or_inherited("similarity").alias("similarity"),
         origin.alias("origin"),
         own_or_inherited("path").alias("declared_in"),
-        others.alias("other_licenses"),
+        F.coalesce(others, F.array()).alias("other_licenses"),
     )
 
 
@@ -130,6 +137,18 @@ def match_templates(passages: DataFrame, templates: Sequence[Template] = TEMPLAT
     )
 
 
+def _own_licenses(passages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Rows ``(file, best, licenses)``: a file's closest match, and all licences that it states."""
+    closest = matches.groupBy("passage").agg(_best()).select("passage", "best.*")
+    is_stated = (F.col("similarity") >= FURTHER_SIMILARITY) & ~F.col("fallback")
+    return (
+        salted_join(passages, closest, ["passage"])
+        .groupBy("file")
+        .agg(_best(), F.collect_set(F.when(is_stated, F.col("license"))).alias("licenses"))
+        .withColumn("licenses", F.sort_array(F.array_union("licenses", F.array("best.license"))))
+    )
+
+
 def _passages(text: Column, is_license_file: Column) -> Column:
     """The comments, paragraphs and sentences with legal wording, and all of a licence file.
 
@@ -142,11 +161,20 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     )
     grant = F.lit(FROM_GRANTING_LINE)
     variants = F.transform(blocks, lambda block: F.array(block, F.regexp_substr(block, grant)))
-    parts = F.concat(F.flatten(variants), F.split(text, SENTENCE_BREAK))
+    parts = F.concat(F.flatten(variants), F.split(text, SENTENCE_BREAK), _single_tags(text))
     legal = F.array_distinct(F.filter(parts, lambda part: part.rlike(LEGAL_WORDING)))
     return F.when(text.rlike(LEGAL_WORDING), legal)
 
 
+def _single_tags(text: Column) -> Column:
+    """One tag for each licence in the text's SPDX expressions, such as ``MIT OR Apache-2.0``."""
+    expressions = F.regexp_extract_all(text, F.lit(f"{SPDX_TAG}(.*)"), 1)
+    return F.transform(
+        F.flatten(F.transform(expressions, lambda each: F.split(each, SPDX_OPERATOR))),
+        lambda name: F.concat(F.lit(SPDX_TAG), F.regexp_replace(name, SPDX_QUALIFIER, "")),
+    )
+
+
 def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     """Rows ``(key, term, count)``, with spellings such as licence, GPLv3 and 3.0 made uniform."""
     uniform = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))

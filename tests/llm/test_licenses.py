@@ -27,6 +27,14 @@ NOTICES = {
     f"{prose(20_000, seed=2)} Released under the MIT Licence. {prose(50, seed=3)}": "MIT",
     f"{prose(90, seed=4)}\nLicensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
+    "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": (
+        "CC-BY-SA-3.0"
+    ),
+    "Released under the Eclipse Public License v2.0.": "EPL-2.0",
+    "// Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Linux-syscall-note */": "GPL-2.0",
+    "# SPDX-License-Identifier: Frobnicator-2.0": None,
     "Licensed under GPLv3": "GPL-3.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Copyright 2001. All rights reserved.": RESERVED,
@@ -68,7 +76,25 @@ def test_cosines_match_dense_vectors(spark):
 def test_notices_are_recognised_anywhere_in_a_text(spark):
     rows = [(number, f"{number}.txt", text) for number, text in enumerate(NOTICES)]
     found = scan_licenses(files(spark, rows))
-    assert bag(found, "doc_id", "license") == Counter(enumerate(NOTICES.values()))
+    verdicts = sorted(found.select("doc_id", "license", "other_licenses").collect())
+    assert verdicts == [(number, name, []) for number, name in enumerate(NOTICES.values())]
+
+
+def test_every_licence_that_a_text_states_is_reported(spark):
+    both = f"Released under the MIT License. {prose(90, seed=1)}\nLicensed under CC BY-NC 4.0."
+    rows = [
+        (0, "lib.rs", "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-3.0-only\nfn f();"),
+        (1, "notes.txt", f"All rights reserved.\n{both}"),
+        (2, "a/LICENSE", f"{MIT_FILE}\n\n{PASSAGES['ISC'][0]}"),
+        (3, "a/b/main.c", "int x;"),
+    ]
+    found = scan_licenses(files(spark, rows)).select("doc_id", "license", "other_licenses")
+    assert sorted(found.collect()) == [
+        (0, "Apache-2.0", ["GPL-3.0", "MIT"]),
+        (1, "CC-BY-NC-4.0", ["MIT"]),
+        (2, "ISC", ["MIT"]),
+        (3, "ISC", ["MIT"]),
+    ]
 
 
 def test_files_inherit_from_the_nearest_directory(spark):
