@@ -21,6 +21,7 @@ UNSHOWN = frozenset(
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
+KEEPS_SPACES = {"normal": False, "nowrap": False, "pre": True, "pre-wrap": True}
 INDENTS = {"blockquote": "> ", "dd": "  "}
 CELL_GAP = " | "
 # These bound the padding. A wider cell is written whole, but pushes the rest of its row aside.
@@ -28,7 +29,7 @@ MAX_COLUMN_WIDTH = 60
 MAX_SPAN = 100
 
 WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)", re.IGNORECASE)
+DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 NUMBER = re.compile(r"\s*+(-?[0-9]{1,9})")
 
@@ -65,7 +66,7 @@ def render_page(html: str) -> tuple[str | None, str]:
 
 
 class StyleSheet:
-    """The ``display`` and ``visibility`` that unconditional rules give to one tag, class or id."""
+    """What unconditional rules for one tag, class or id say about showing and spacing text."""
 
     def __init__(self, css: str):
         self.rules = defaultdict(dict)
@@ -119,12 +120,13 @@ class Layout:
         if style.get("display") == "none":
             return
         visible = _is_visible(style, visible)
+        verbatim = KEEPS_SPACES.get(style.get("white-space"), verbatim or tag in PREFORMATTED)
         gap = self._gap(tag, style.get("display", ""))
         self._breaks = max(self._breaks, gap)
         margins, counters = len(self._margins), len(self._counters)
         self._begin(element)
         if tag != "table" or not self._add_grid(element, visible):
-            self._add_children(element, visible, verbatim or tag in PREFORMATTED)
+            self._add_children(element, visible, verbatim)
         del self._margins[margins:], self._counters[counters:]
         self._breaks = max(self._breaks, gap)
 
