@@ -75,11 +75,16 @@ PRECISION = 1 << 40
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """What counts as a secret. The allow-list suppresses findings by entropy, not by pattern."""
+    """What counts as a secret. The allow-list suppresses findings by entropy, not by pattern.
+
+    With ``whole_matches``, a pattern's span also covers what leads up to the secret, such as the
+    name that it is assigned to.
+    """
 
     patterns: Sequence[SecretPattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def find(self, documents: DataFrame) -> DataFrame:
         """Rows ``(doc_id, spans)``, one for each input row, whether repeated or without an id.
@@ -126,7 +131,10 @@ class SecretScanner:
             ends = span["start"].alias("start"), span["end"].alias("end")
             return F.struct(kinds[span["order"]].alias("kind"), *ends)
 
-        found = [_pattern_spans(text, rule, order) for order, rule in enumerate(self.patterns)]
+        found = [
+            _pattern_spans(text, rule, order, self.whole_matches)
+            for order, rule in enumerate(self.patterns)
+        ]
         if self.classes:
             found.append(let(F.sort_array(self._entropy_spans(text)), _without_covered))
         return F.transform(F.sort_array(F.concat(*found)), named)
@@ -204,11 +212,21 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     return math.log2(window) - lowest / (PRECISION * window)
 
 
-def _pattern_spans(text: Column, rule: SecretPattern, order: int) -> Column:
-    def span(secret: Column, end: Column) -> Column:
-        return F.when(F.length(secret) >= rule.min_length, _span(secret, end, order))
+def _pattern_spans(text: Column, rule: SecretPattern, order: int, whole_matches: bool) -> Column:
+    group = 0 if whole_matches else rule.group
+
+    def span(found: Column, end: Column) -> Column:
+        return _span(found, end, order)
+
+    def if_long_enough(span: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, span)
+
+    def checked(spans: Column) -> Column:
+        secrets = F.regexp_extract_all(text, F.lit(rule.regex), rule.group)
+        kept = F.array_compact(F.zip_with(spans, secrets, if_long_enough))
+        return F.when(F.size(spans) > 0, kept).otherwise(spans)
 
-    return _for_matches(text, rule.regex, rule.group, span)
+    return let(_for_matches(text, rule.regex, group, span), checked)
 
 
 def _random_runs(candidate: Column, start: Column, rule: CharacterClass, order: int) -> Column:

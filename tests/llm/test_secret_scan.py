@@ -45,9 +45,9 @@ HARMLESS = [
 ]
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(BASE)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -72,7 +72,7 @@ def test_job_matches_regular_expressions(spark, larger_site):
     report = jobs.secret_findings(spark, larger_site)
     found = by_id(report)
     for doc_id, text in stored(larger_site, "documents", "doc_id", "text"):
-        spans, row = base_spans(text), found[doc_id]
+        spans, row = base_spans(text, whole_matches=True), found[doc_id]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in BASE)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -87,6 +87,18 @@ def test_pattern_spans_are_in_code_points_and_in_order(spark):
         assert [span for span in spans if not span[0].startswith("entropy")] == base_spans(text)
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["é password = 'abc123'", "password = abc12", *tricky_texts()]
+    numbered_corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = by_id(jobs.secret_findings(spark, str(tmp_path)))
+
+    assert [found[0].spans, found[1].spans] == ["assign:2:20", ""]
+    for number, text in enumerate(texts):
+        listed = ",".join(":".join(map(str, span)) for span in base_spans(text, whole_matches=True))
+        assert found[number].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_incremental_entropy_equals_recounting_every_window(spark):
     draw, window = random.Random(1), 20
     alphabets = ["a", "ab", string.hexdigits, string.printable]
