@@ -1,7 +1,7 @@
 """Following one ALS fit, iteration by iteration, until its loss stops falling."""
 
 import math
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import dot
 from reelwise.operators.als import AlsSetting, random_start
 from reelwise.operators.evaluation import rows_where, squared_error
-from reelwise.operators.rating_matrix import HeldOutRatings, RatingMatrix
-from reelwise.runtime import small_table
+from reelwise.operators.rating_matrix import Alternation, HeldOutRatings, RatingMatrix
+from reelwise.runtime import run_together, small_table
 
 
 def learning_curve(
@@ -24,18 +24,22 @@ def learning_curve(
     objectives = [setting.objective()]
     ratings = RatingMatrix(train, setting.rank)
     rows, squares = train.agg(rows_where(), F.sum(squared_error(F.lit(0.0)))).first()
-    movies = random_start(ratings, objectives, seed)
-    models, losses, train_errors = [], [], []
+    held_out = HeldOutRatings(validation, ratings)
+    fit = Alternation(ratings, random_start(ratings, objectives, seed), objectives)
+    losses, train_errors, sums = [], [], []
     while len(losses) < setting.iterations and not _has_settled(losses, tolerance):
-        users, movies = ratings.alternate(movies, objectives, 1)
-        explained, penalties = _objective_terms(users, movies, setting)
+        fit.advance(1)
+        (explained, penalties), held_out_errors = run_together(
+            train.sparkSession,
+            partial(_objective_terms, *fit.vectors(), setting),
+            partial(held_out.squared_errors, fit),
+        )
         mean_error = max(0.0, squares - explained) / rows
-        models.append((users, movies))
         losses.append(mean_error + penalties / rows)
         train_errors.append(math.sqrt(mean_error))
+        sums += held_out_errors
+    fit.discard()
 
-    held_out = HeldOutRatings(validation, ratings)
-    sums = held_out.squared_errors(*map(_side_by_side, zip(*models)), [setting.rank] * len(models))
     scored = held_out.scored_rows
     validation_errors = [math.sqrt(total / scored) if scored else None for total in sums]
     curve = zip(range(1, len(losses) + 1), losses, train_errors, validation_errors)
@@ -53,11 +57,3 @@ def _objective_terms(users: DataFrame, movies: DataFrame, setting: AlsSetting) -
 
 def _has_settled(losses: list[float], tolerance: float) -> bool:
     return len(losses) > 1 and losses[-1] > losses[-2] * (1 - tolerance)
-
-
-def _side_by_side(iterations: tuple[DataFrame, ...]) -> DataFrame:
-    """One row per id with its vectors of all iterations, in order."""
-    numbered = [side.withColumn("number", F.lit(number)) for number, side in enumerate(iterations)]
-    history = F.sort_array(F.collect_list(F.struct("number", "features")))
-    by_id = reduce(DataFrame.union, numbered).groupBy("id")
-    return by_id.agg(F.flatten(history["features"]).alias("features"))
