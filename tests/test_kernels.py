@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelwise.kernels import co_rating
 from reelwise.kernels.arrays import from_matrix
 from reelwise.kernels.cells import learn_division
 from reelwise.kernels.least_squares import Objective, Observations, solve_equations
@@ -117,3 +118,26 @@ def test_cosines_too_close_for_single_precision_are_still_told_apart():
 
     by_id = dict(enumerate(vectors))
     assert_same(found, best_matches(dict(enumerate(vectors[:40])), by_id, 6, by_cosine=True))
+
+
+def test_blocks_with_different_users_give_the_best_of_their_matrix_product(monkeypatch):
+    monkeypatch.setattr(co_rating, "SCRATCH_SLOTS", 64)
+    random = np.random.default_rng(2)
+    weights = random.integers(1, 3, (40, 90)) * (random.random((40, 90)) < 0.1) / 8
+    weights[15:, 50:] = 0
+
+    def block(first: int, end: int) -> co_rating.RatedBlock:
+        uids, places = np.nonzero(weights[:, first:end])
+        mids = first + places
+        return co_rating.RatedBlock(uids, mids, weights[uids, mids], np.full(len(uids), 0.5))
+
+    (found,) = co_rating.best_partners(block(0, 50), [block(70, 90), block(50, 70)], 2)
+
+    products = weights.T @ weights
+    expected = [
+        (mid, int(other), float(products[mid, other]))
+        for mid in range(50)
+        for other in 50 + np.argsort(-products[mid, 50:], kind="stable")[:2]
+        if products[mid, other]
+    ]
+    assert_same(found.select(["mid", "sim_id", "product"]), expected)
