@@ -9,6 +9,9 @@ from reelwise.operators.factor_model import vector_length
 from reelwise.operators.least_squares import best_vectors, observations
 from reelwise.operators.messages import FIELDS, star_ratings
 from reelwise.operators.ranking import first_per_key, latest_first
+from reelwise.operators.rating_matrix import best_user_vectors
+from reelwise.operators.ratings import pair_moments
+from reelwise.runtime import materialize_step
 from reelwise.sources.store import FolderStore
 from reelwise.sources.versions import VersionedTable
 from reelwise.streaming.hourly_log import RATING_DELIVERY, DeliveryLog
@@ -40,9 +43,10 @@ class UserVectorUpdater(StreamJob):
             lambda rows: first_per_key(rows, ["id"], latest_first("rating_count")),
             bucket_by="id",
         )
-        past = observations(history.select(FIELDS).join(movies, "mid"), "uid")
-        vectors = best_vectors(past, self.objectives)
-        self.table.replace(vectors.withColumn("is_active", F.lit(False)), version=0)
+        if self.table.version() < 0:
+            past = materialize_step(pair_moments(history).drop("scatter"))
+            vectors = best_user_vectors(past, movies, *self.objectives)
+            self.table.replace(vectors.withColumn("is_active", F.lit(False)), 0, is_merged=True)
 
     def process(self, batch: MicroBatch) -> None:
         fresh = self.log.admit(star_ratings(batch.rows), batch).select(FIELDS)
@@ -50,7 +54,8 @@ class UserVectorUpdater(StreamJob):
         live = batch.keep(observations(fresh.join(movies, "mid"), "uid"))
         known = self.table.look_up(live.select("id"), batch.version - 1)
         vectors = best_vectors(live, self.objectives, earlier=known)
-        self.table.upsert(vectors.withColumn("is_active", F.lit(True)), batch.version)
+        active = vectors.withColumn("is_active", F.lit(True))
+        self.table.upsert(active, batch.version, is_merged=True)
 
     def result(self) -> DataFrame:
         active = self.table.read().where("is_active")
