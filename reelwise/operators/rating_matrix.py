@@ -21,6 +21,7 @@ from reelwise.kernels.excerpts import ColumnReader, Excerpt, held_column, stored
 from reelwise.kernels.least_squares import Objective, Observations, solve_equations
 from reelwise.operators.least_squares import SOLVED_COLUMNS, finish_split_ids
 from reelwise.operators.side_tables import SideTable, StoredTable, may_read_in_place, side_table
+from reelwise.operators.skew import join_by_id
 from reelwise.runtime import lookup_table, materialize, materialize_step, parallelism, run_together
 
 BLOCK_PAIRS = 2_000_000
@@ -253,7 +254,7 @@ class HeldOutRatings:
     def __init__(self, pairs: DataFrame, trained: RatingMatrix):
         scored = pairs
         for side in OTHER_SIDE:
-            scored = scored.join(lookup_table(trained.ids(side).toDF(side)), side, "left_semi")
+            scored = join_by_id(scored, trained.ids(side).toDF(side), side)
         scored = materialize(scored)
         totals = [F.zeroifnull(F.sum(name)) for name in ("count", "scatter")]
         self._lists, (self.rows, _), (self.scored_rows, self._scatter) = run_together(
