@@ -225,7 +225,8 @@ class Alternation:
 
     def _store(self, solved: DataFrame, has_split_ids: bool) -> StoredTable:
         """Slices are stored without an ``id``, and only they are shuffled to be summed."""
-        ids = {"owner": F.col("id"), "id": F.when(F.size("equations") == 0, F.col("id"))}
+        is_slice = F.size("equations") > 0
+        ids = {"owner": F.when(is_slice, F.col("id")), "id": F.when(~is_slice, F.col("id"))}
         table = StoredTable(self._in_columns(solved.withColumns(ids)))
         if has_split_ids:
             nothing = F.array().cast("array<double>")
