@@ -5,16 +5,19 @@ are short, but a hit with a very long list is *crowded*: its rows would outnumbe
 best of all such lists are found by one vector search instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import best_first
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.neighbours import MOVIE_PAIR, long_lists
-from reelwise.operators.ranking import best_with_ties, top_per_key
+from reelwise.operators.ranking import top_per_key
 from reelwise.operators.ratings import PAIR
+from reelwise.operators.skew import join_by_id
 from reelwise.operators.vector_search import top_matches_within
-from reelwise.runtime import lookup_table, materialize, run_together
+from reelwise.runtime import lookup_table, materialize, materialize_step, run_together
 
 CROWDED_PAIRS = 1_000_000
 SEARCHED = ["group", "id", "features"]
@@ -29,19 +32,19 @@ def rerank_neighbours(
 ) -> DataFrame:
     """Rows ``(uid, place, mid, score, favourite_count)``: each user's best unrated candidates.
 
-    ``favourite_count`` is how many of the user's best-rated movies list the candidate.
+    ``favourite_count`` is how many of the user's best-rated movies list the candidate. ``ratings``
+    is read several times.
     """
     modelled = model.movies.selectExpr("mid AS sim_id")
     links = similarities.join(modelled, "sim_id", "left_semi").select(MOVIE_PAIR).distinct()
-    rated, has_only_short_lists = run_together(
-        ratings.sparkSession,
-        lambda: materialize(ratings.groupBy(PAIR).agg(F.max("rating").alias("rating"))),
-        long_lists(links).isEmpty,
+    favourites, links = run_together(
+        ratings.sparkSession, partial(_favourites, ratings), partial(materialize_step, links)
     )
-    favourites = best_with_ties(rated, ["uid"], "rating").select(PAIR)
-    if has_only_short_lists:
+    rated = ratings.select(PAIR).distinct()
+    if long_lists(links).isEmpty():
         return _best_offers(model, _listed(favourites, links), rated, depth)
 
+    rated = materialize(rated)
     sizes = favourites.groupBy("mid").count().join(long_lists(links), "mid")
     pairs = F.col("count").cast("double") * F.col("length")
     crowded = lookup_table(sizes.where(pairs > crowded_pairs).select("mid"))
@@ -58,6 +61,13 @@ def rerank_neighbours(
     return _add_votes(materialize(best), fans, links)
 
 
+def _favourites(ratings: DataFrame) -> DataFrame:
+    """The distinct pairs that carry their user's highest rating. Only they are shuffled by pair."""
+    highest = ratings.groupBy("uid").agg(F.max("rating").alias("highest"))
+    compared = join_by_id(ratings.select(*PAIR, "rating"), highest, "uid")
+    return materialize_step(compared.where("rating = highest").select(PAIR).distinct())
+
+
 def _listed(favourites: DataFrame, links: DataFrame) -> DataFrame:
     return favourites.join(links, "mid").selectExpr("uid", "sim_id AS mid", "1 AS votes")
 
